@@ -20,7 +20,10 @@ def to_integer(text: Column | str) -> Column:
 
     Null stays null, and a number beyond 64 bits becomes null.
     """
-    return leading_number(text, INTEGER).try_cast("long")
+    # Nearly all values are plain digits, and testing for that costs far less than extracting.
+    plain = F.rlike(text, F.lit(r"\A[0-9]+\z"))
+    sign_zero_digits = F.regexp_replace(text, r"(?s)\A *([+-]?)([0-9]*).*", r"$1\0$2")
+    return F.when(plain, F.trim(text)).otherwise(sign_zero_digits).try_cast("long")
 
 
 def to_double(text: Column | str) -> Column:

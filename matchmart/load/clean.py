@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,25 @@ from matchmart.operators.rows import first_per_key
 from matchmart.schema import CSV_HEADERS, GOAL_COLUMNS, ROLES, SIDES
 
 INTEGER_COLUMNS = ("match_id", "edition_year", *GOAL_COLUMNS)
+IDENTIFIERS = ("edition_year", "match_id")
+
+
+class Needs(NamedTuple):
+    """Columns that must not be blank, and columns that must give an integer."""
+
+    filled: Sequence[str] = ()
+    integers: Sequence[str] = ()
+
+
+# What a raw row needs to be loaded, under the name of the fault if it is lacking. An empty score
+# is read as 0, so only a null or oversized one is a fault.
+REQUIREMENTS = {
+    "no_year_or_id": Needs(filled=IDENTIFIERS, integers=IDENTIFIERS),
+    "no_stage": Needs(filled=["stage_name"]),
+    "no_venue": Needs(filled=["stadium_name", "city_name"]),
+    "no_team": Needs(filled=["home_team_name", "away_team_name"]),
+    "no_score": Needs(integers=["home_goals", "away_goals"]),
+}
 
 # Every other column is just trimmed.
 _CONVERSIONS = {
@@ -34,41 +55,33 @@ def _typed(raw: DataFrame) -> DataFrame:
     return raw.select("row_no", *columns)
 
 
-def _filled(*columns: str) -> Column:
+def _filled(columns: Sequence[str]) -> Column:
     return reduce(and_, map(is_filled, columns))
 
 
-def _integers(*columns: str) -> Column:
-    return reduce(and_, (to_integer(column).isNotNull() for column in columns))
-
-
-def _requirements() -> dict[str, Column]:
-    """What a raw row needs to be loaded, each under the name of the fault if it is lacking."""
-    identifiers = ("edition_year", "match_id")
-    return {
-        "no_year_or_id": _filled(*identifiers) & _integers(*identifiers),
-        "no_stage": _filled("stage_name"),
-        "no_venue": _filled("stadium_name", "city_name"),
-        "no_team": _filled("home_team_name", "away_team_name"),
-        "no_score": _integers("home_goals", "away_goals"),
-    }
-
-
 def load_fault() -> Column:
     """The first reason why a raw row can't be loaded, or null if it can."""
-    return F.coalesce(
-        *(F.when(~met.eqNullSafe(True), fault) for fault, met in _requirements().items())
-    )
+    faults = []
+    for fault, needs in REQUIREMENTS.items():
+        values = [*map(blank_to_null, needs.filled), *map(to_integer, needs.integers)]
+        faults.append(F.when(reduce(or_, map(F.isnull, values)), fault))
+    return F.coalesce(*faults)
 
 
 def typed_rows(raw: DataFrame) -> DataFrame:
     """Every raw row that has a year and a match id, trimmed and typed. Repeats stay."""
-    return _typed(raw.where(_filled("edition_year", "match_id")))
+    return _typed(raw.where(_filled(IDENTIFIERS)))
 
 
 def loadable_rows(raw: DataFrame) -> DataFrame:
     """Every raw row that can become a match, trimmed and typed. Repeats stay."""
-    return _typed(raw.where(reduce(and_, _requirements().values())))
+    filled = [column for needs in REQUIREMENTS.values() for column in needs.filled]
+    integers = [column for needs in REQUIREMENTS.values() for column in needs.integers]
+    typed = _typed(raw.where(_filled(filled)))
+    # Spark can't push the null test below a generator. If it could, it would convert every number
+    # twice, in a method too large for the JVM to compile.
+    others = [column for column in typed.columns if column not in integers]
+    return typed.select(*others, F.inline(F.array(F.struct(*integers)))).dropna(subset=integers)
 
 
 def first_loadable_rows(raw: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ kept afterwards, so later feeds build on earlier ones and the same feed changes
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.load import feed as rules
@@ -23,15 +23,6 @@ from matchmart.sources.tables import (
 )
 from matchmart.sources.upsert import SEGMENT, SEGMENT_FIELD, KeyedTable
 
-REJECTED_TABLE = "rejected_offers"
-# Editions share folders beyond this number, so that stray ids can't multiply them.
-EDITION_SEGMENTS = 32
-
-
-def edition_segment() -> Column:
-    """A segment per edition. Corrections mostly concern the latest, so the others stay put."""
-    return F.pmod("edition_id", F.lit(EDITION_SEGMENTS))
-
 
 def insert_new_matches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -42,7 +33,7 @@ def insert_new_matches(
     matches = working_copy(model.matches.withColumn("message_id", F.lit(None).cast("long")), path)
     with scratch_scope(spark):
         screened = materialize(rules.with_invalid_reason(read_feed(spark, data_dir), model))
-        replace_table(rules.rejected(screened), table_path(folder, REJECTED_TABLE))
+        replace_table(rules.rejected(screened), table_path(folder, rules.REJECTED_TABLE))
         return append_rows(rules.first_offers(rules.accepted(screened), matches), path)
 
 
@@ -56,7 +47,7 @@ def append_fixtures_with_defaults(
     return appended_rows(before, after)
 
 
-def corrections(versions: DataFrame, current: DataFrame) -> DataFrame:
+def _corrections(versions: DataFrame, current: DataFrame) -> DataFrame:
     """The versions that are new or differ from the ``current`` table, as rows of that table."""
     whole_row = F.struct(*MATCHES.columns)
     known = current.select("match_id", SEGMENT, whole_row.alias("known"))
@@ -67,7 +58,7 @@ def corrections(versions: DataFrame, current: DataFrame) -> DataFrame:
         .select(
             *MATCHES.columns,
             kind.alias("change_kind"),
-            F.coalesce(SEGMENT, edition_segment()).alias(SEGMENT),
+            F.coalesce(SEGMENT, rules.edition_segment()).alias(SEGMENT),
         )
     )
 
@@ -82,11 +73,11 @@ def upsert_match_corrections(
     folder = output_dir or scratch_dir(spark, "matches")
     schema = MATCHES.schema_with(required("change_kind", TEXT), SEGMENT_FIELD)
     table = KeyedTable(spark, table_path(folder, "corrected_matches"), schema, ["match_id"])
-    untouched = {"change_kind": F.lit("unchanged"), SEGMENT: edition_segment()}
+    untouched = {"change_kind": F.lit("unchanged"), SEGMENT: rules.edition_segment()}
     working_copy(open_model(spark, data_dir).matches.withColumns(untouched), table.path, SEGMENT)
 
     feed = read_feed(spark, data_dir)
     incomplete = rules.rejected(rules.with_missing_reason(feed))
-    replace_table(incomplete, table_path(folder, REJECTED_TABLE))
-    table.upsert(lambda current: corrections(rules.latest_versions(feed), current))
+    replace_table(incomplete, table_path(folder, rules.REJECTED_TABLE))
+    table.upsert(lambda current: _corrections(rules.latest_versions(feed), current))
     return table.read().drop(SEGMENT)

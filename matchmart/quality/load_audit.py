@@ -30,14 +30,15 @@ def dropped_rows(raw: DataFrame) -> DataFrame:
         .agg(F.min("row_no").alias("kept_row_no"), F.count("*").alias("_copies"))
         .where(F.col("_copies") > 1)
     )
-    faulted = raw.withColumn("reason", load_fault())
-    sound = faulted.where(F.isnull("reason")).withColumn("_id", to_integer("match_id"))
-    repeats = (
-        lookup(sound, materialize(repeated), "_id")
-        .where(F.col("row_no") > F.col("kept_row_no"))
-        .select(*raw.columns, F.lit("repeat").alias("reason"), "kept_row_no")
+    judged = raw.withColumn("_fault", load_fault()).withColumn(
+        "_id", F.when(F.isnull("_fault"), to_integer("match_id"))
+    )
+    reason = F.coalesce("_fault", F.when(F.col("row_no") > F.col("kept_row_no"), "repeat"))
+    return (
+        lookup(judged, materialize(repeated), "_id", "left")
+        .where(reason.isNotNull())
+        .select(*raw.columns, reason.alias("reason"), "kept_row_no")
     )
-    return faulted.where(F.isnotnull("reason")).unionByName(repeats, allowMissingColumns=True)
 
 
 def load_balance(raw: DataFrame) -> DataFrame:

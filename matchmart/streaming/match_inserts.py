@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from matchmart.load import feed as rules
 from matchmart.model import Model
 from matchmart.operators.lookup import Lookup, lookup_all
-from matchmart.plans.apply_feed import REJECTED_TABLE
 from matchmart.reports.teams import team_names
 from matchmart.schema import FEED_SCHEMA, LONG, MATCHES, SIDES, TEXT, required
 from matchmart.scratch import materialize
@@ -25,7 +24,7 @@ def accepted_matches(spark: SparkSession, output_dir: str) -> BatchTable:
 
 def rejected_offers(spark: SparkSession, output_dir: str) -> BatchTable:
     schema = StructType([*FEED_SCHEMA, required("reason", TEXT)])
-    return BatchTable(spark, table_path(output_dir, REJECTED_TABLE), schema)
+    return BatchTable(spark, table_path(output_dir, rules.REJECTED_TABLE), schema)
 
 
 def start_match_inserts(

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from matchmart.load.feed import latest_versions
+from matchmart.load.feed import edition_segment, latest_versions
 from matchmart.operators.rows import first_per_key
-from matchmart.plans.apply_feed import edition_segment
 from matchmart.schema import FEED_SCHEMA, LONG, optional, required
 from matchmart.scratch import materialize
 from matchmart.sources.tables import table_path
