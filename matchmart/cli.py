@@ -22,6 +22,7 @@ from matchmart.ratings import jobs as ratings
 from matchmart.reports import jobs as reports
 from matchmart.scratch import scratch_scope
 from matchmart.session import build_session
+from matchmart.sources.csv_import import import_csv_folder
 from matchmart.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
@@ -41,6 +42,7 @@ def _public_functions(*modules: ModuleType) -> list[Job]:
 JOBS: dict[str, Job] = {
     job.__name__: job
     for job in (
+        import_csv_folder,
         rebuild.rebuild_match_model,
         merge.merge_export_into_model,
         merge.insert_new_officials,

@@ -82,8 +82,10 @@ def frequent_teams(raw: DataFrame, min_share: float = 0.0005, error: float = 0.0
         )
     )
     items = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked})")
+    # Spark can't combine no sketches at all. Under a constant key, an empty export has no group.
     return (
-        per_lane.agg(F.sum("mentions").alias("mentions"), items.alias("items"))
+        per_lane.groupBy(F.lit("all"))
+        .agg(F.sum("mentions").alias("mentions"), items.alias("items"))
         .select("mentions", F.inline("items").alias("team_name", "estimate"))
         .where(F.col("estimate") >= F.round(min_share * F.col("mentions"), 6))
         .drop("mentions")

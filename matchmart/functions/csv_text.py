@@ -1,27 +1,31 @@
-"""Expressions over one line of CSV text: commas between fields, inner quotes doubled."""
+"""Expressions over one line of CSV text: commas between fields, inner quotes doubled.
+
+``from_csv`` is too forgiving for an import that must be exact. It accepts broken quoting, drops a
+leading NUL and ends a line at U+FFFF.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 # A whole quoted field. The quantifiers are possessive so that long fields can't exhaust the stack.
 _QUOTED_FIELD = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"(?![^,])'
 
-CSV_DIALECT = {"quote": '"', "escape": '"'}
-
 
 def field_count(line: Column | str) -> Column:
-    """The number of fields, or null if a quote is unclosed or stands inside an unquoted field.
-
-    Spark's parser accepts both faults silently, so lines are checked before they are parsed.
-    """
+    """The number of fields, or null if a quote is unclosed or stands inside an unquoted field."""
     bare = F.regexp_replace(line, _QUOTED_FIELD, "")
     return F.when(~bare.contains('"'), F.size(F.split(bare, ",")))
 
 
-def parse_fields(line: Column | str, width: int) -> Column:
-    """A struct of ``width`` text fields by position. Empty and missing fields are null."""
-    schema = StructType([StructField(f"field_{index}", StringType()) for index in range(width)])
-    return F.from_csv(line, schema.simpleString(), CSV_DIALECT)
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def split_fields(line: Column | str) -> Column:
+    """The fields of a line that has a :func:`field_count`, as an array of unquoted texts."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*+),"))
+    has_quotes = F.contains(line, F.lit('"'))
+    return F.when(has_quotes, F.transform(fields, _unquote)).otherwise(F.split(line, ","))

@@ -38,7 +38,8 @@ def team_profiles(
         return teams.withColumn("profile", F.lit(0).cast("long"))
 
     points = teams.withColumn("features", array_to_vector(F.array(*scaled)))
-    clusters = KMeans(k=profiles, seed=seed, maxIter=50, tol=0.01).fit(points)
+    # Unlike the block solver, the row solver copes with fewer distinct points than profiles.
+    clusters = KMeans(k=profiles, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
     return clusters.transform(points).select(
         *teams.columns, F.col("prediction").cast("long").alias("profile")
     )

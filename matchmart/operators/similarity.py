@@ -11,24 +11,29 @@ def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
 
     Two texts differ by a replacement if deleting the same position makes them equal, and by an
     insertion if a deletion turns one into the other. Both are equi-joins in which every match is
-    a result, so no common prefix or suffix creates a bucket of candidates. The joins run on
-    hashes, and the last filter guards against their collisions.
+    a result, so no common prefix or suffix creates a bucket of candidates. Only hashes go through
+    these joins, however long a text is, and the last filter guards against their collisions.
     """
     text, position = F.col(column), F.col("position")
+    hashed = texts.select(F.xxhash64(text).alias("hash_a"), text)
     remainder = F.xxhash64(F.overlay(text, F.lit(""), position, 1)).alias("remainder")
     deletions = (
-        texts.where(text != "")
-        .select(text, F.explode(F.sequence(F.lit(1), F.length(text))).alias("position"))
-        .select(remainder, position, text.alias("text_a"))
+        hashed.where(text != "")
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text))))
+        .select(remainder, position, "hash_a")
     )
     replacements = deletions.join(
-        deletions.withColumnRenamed("text_a", "text_b"), ["remainder", "position"]
-    ).where(F.col("text_a") < F.col("text_b"))
-    whole = texts.select(F.xxhash64(text).alias("remainder"), text.alias("text_b"))
-    insertions = deletions.join(whole, "remainder")
+        deletions.withColumnRenamed("hash_a", "hash_b"), ["remainder", "position"]
+    ).where(F.col("hash_a") < F.col("hash_b"))
+    insertions = deletions.withColumnRenamed("remainder", "hash_b").join(
+        hashed.toDF("hash_b", "text_b"), "hash_b", "left_semi"
+    )
     return (
-        replacements.unionByName(insertions)
-        .select("text_a", "text_b")
+        replacements.select("hash_a", "hash_b")
+        .union(insertions.select("hash_a", "hash_b"))
         .distinct()
+        .join(hashed.toDF("hash_a", "text_a"), "hash_a")
+        .join(hashed.toDF("hash_b", "text_b"), "hash_b")
         .where(F.levenshtein("text_a", "text_b", 1) == 1)
+        .select("text_a", "text_b")
     )

@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from matchmart.functions.csv_text import field_count, parse_fields
+from matchmart.functions.csv_text import field_count, split_fields
 from matchmart.operators.lookup import lookup
 from matchmart.schema import CSV_HEADERS, LONG, TEXT, optional, required
-from matchmart.scratch import materialize, materialize_measured
+from matchmart.scratch import materialize
 from matchmart.session import map_concurrently
-from matchmart.sources.tables import RAW_TABLE, replace_table, table_path
+from matchmart.sources.tables import RAW_TABLE, read_table, replace_table, table_path
 
 MALFORMED_TABLE = "malformed_lines"
 
+LINE_SCHEMA = StructType([required("value", TEXT)])
 _ORIGIN = (required("source_file", TEXT), required("line_no", LONG))
+# Every field of an export is kept as text. Typing is left to the load.
 RECORD_SCHEMA = StructType(
     [required("row_no", LONG), *_ORIGIN, *(optional(name, TEXT) for name in CSV_HEADERS.values())]
 )
@@ -39,7 +41,8 @@ class Imported(NamedTuple):
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Every line of the files below a folder, with its file and the start of its input split."""
-    return reader.text(folder, recursiveFileLookup=True).select(
+    lines = reader.schema(LINE_SCHEMA).text(folder, recursiveFileLookup=True)
+    return lines.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
@@ -48,79 +51,74 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
 def _split_layouts(lines: DataFrame) -> DataFrame:
     """One row per input split: its file's header, and what turns a line's place into numbers."""
-    splits = lines.groupBy("source_file", "split_start").agg(
-        F.min("place").alias("first_place"), F.count("*").alias("size")
+    splits = materialize(
+        lines.groupBy("source_file", "split_start").agg(
+            F.min("place").alias("place"), F.count("*").alias("size")
+        )
     )
     # These windows see one row per input split, not the lines.
     earlier = (Window.unboundedPreceding, -1)
     in_file = Window.partitionBy("source_file").orderBy("split_start").rowsBetween(*earlier)
     overall = Window.orderBy("source_file", "split_start").rowsBetween(*earlier)
     shifts = {
-        name: F.coalesce(F.sum("size").over(window), F.lit(0)) - F.col("first_place") + 1
+        name: F.coalesce(F.sum("size").over(window), F.lit(0)) - F.col("place") + 1
         for name, window in (("line_shift", in_file), ("row_shift", overall))
     }
 
-    opens_file = F.col("split_start") == 0
-    first_lines = splits.where(opens_file).select(F.col("first_place").alias("place"))
+    positions = F.transform(
+        F.lit(list(CSV_HEADERS)), lambda name: (F.array_position("header", name) - 1).cast("int")
+    )
     headers = (
-        lines.where(opens_file)
-        .join(materialize(first_lines), "place", "left_semi")
-        .select("source_file", F.col("line").alias("header"), F.col("width").alias("header_width"))
+        lines.where(F.col("split_start") == 0)
+        .join(splits.select("place"), "place", "left_semi")
+        .withColumn("header", split_fields("line"))
+        .select("source_file", positions.alias("positions"), F.col("width").alias("header_width"))
     )
-    return splits.withColumns(shifts).join(headers, "source_file")
+    return splits.withColumns(shifts).drop("place", "size").join(headers, "source_file")
 
 
 def parse_lines(lines: DataFrame, after_row_no: int = 0) -> Imported:
     """Turn the result of :func:`read_lines` into records and malformed lines.
 
     ``row_no`` follows the order of the file paths, and of the lines within a file. Empty lines
-    are skipped. Columns that a header lacks are null, and unknown columns are ignored.
+    are skipped. Empty fields and columns that a header lacks are null; unknown ones are ignored.
     """
     # Writing the lines pins down their places, which a second scan might split differently.
     lines = materialize(
         lines.withColumns({"place": F.monotonically_increasing_id(), "width": field_count("line")})
     )
-    layouts, seen = materialize_measured(_split_layouts(lines), widest=F.max("header_width"))
-    widest = seen["widest"] or 1
-
-    def with_fields(rows: DataFrame, column: str) -> DataFrame:
-        parsed = rows.withColumn("fields", parse_fields(column, widest))
-        return parsed.withColumn("fields", F.array("fields.*"))
-
-    positions = [(F.array_position("fields", name) - 1).cast("int") for name in CSV_HEADERS]
-    layouts = with_fields(layouts, "header").withColumn("positions", F.array(*positions))
     body = (
-        lookup(lines, layouts.drop("header", "fields"), ["source_file", "split_start"])
+        lookup(lines, materialize(_split_layouts(lines)), ["source_file", "split_start"])
         .withColumn("line_no", F.col("place") + F.col("line_shift"))
         .where((F.col("line_no") > 1) & (F.col("line") != ""))
     )
     sound = F.coalesce(F.col("width") == F.col("header_width"), F.lit(False))
 
-    records = with_fields(body.where(sound), "line").select(
-        (F.col("place") + F.col("row_shift") + after_row_no).alias("row_no"),
-        "source_file",
-        "line_no",
-        *(
-            F.get("fields", F.col("positions")[index]).alias(name)
-            for index, name in enumerate(CSV_HEADERS.values())
-        ),
+    row_no = F.col("place") + F.col("row_shift") + after_row_no
+    values = [
+        f"nullif(get(fields, positions[{index}]), '') AS {name}"
+        for index, name in enumerate(CSV_HEADERS.values())
+    ]
+    records = (
+        body.where(sound)
+        .withColumns({"row_no": row_no, "fields": split_fields("line")})
+        .selectExpr("row_no", "source_file", "line_no", *values)
     )
     reason = F.when(F.isnull("width"), "bad_quoting").otherwise("wrong_field_count")
     malformed = body.where(~sound).select("source_file", "line_no", reason.alias("reason"), "line")
     return Imported(records, malformed)
 
 
-def write_imported(imported: Imported, records_path: str, malformed_path: str) -> Imported:
-    """Replace both tables, and return them as written."""
+def write_imported(imported: Imported, records_path: str, malformed_path: str) -> None:
     outputs = {records_path: imported.records, malformed_path: imported.malformed}
-    written = map_concurrently(
+    map_concurrently(
         imported.records.sparkSession, lambda path: replace_table(outputs[path], path), outputs
     )
-    return Imported(written[records_path], written[malformed_path])
 
 
 def import_csv_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Import a folder of CSV exports as the raw table, and set malformed lines aside."""
     imported = parse_lines(read_lines(spark.read, input_dir))
-    paths = table_path(output_dir, RAW_TABLE), table_path(output_dir, MALFORMED_TABLE)
-    return write_imported(imported, *paths).records
+    records_path = table_path(output_dir, RAW_TABLE)
+    write_imported(imported, records_path, table_path(output_dir, MALFORMED_TABLE))
+    return read_table(spark, records_path, RECORD_SCHEMA)

@@ -25,11 +25,11 @@ TEAM_NAMES = [
     "Avalo",
     "Borea",
     "Borea\t",
-    "Borea ",
+    "Borea\u00a0",
     "Côte",
     "CÔTE",
-    "Côte",
-    "C�te",
+    "Co\u0302te",
+    "C\ufffdte",
     "C\U0001f3c6te",
     "A.B (x)",
     "Delos, Isle of",
@@ -121,7 +121,7 @@ def _odd_raw_row(dice, row_no):
         "kickoff_text": dice.choice([" 07 Jun 1938 - 15:00 ", *KICKOFFS]),
         "stage_name": _mostly(dice, [" Final", "Replay", *STAGE_NAMES], BLANKS),
         "stadium_name": _mostly(dice, ["Arena", "Arena ", 'The "Old" Bowl', "Arena A"], BLANKS),
-        "city_name": _mostly(dice, ["Alfa", " Alfa", "Beta", "Ömega", "\U0001f3df", "ﬁn"], BLANKS),
+        "city_name": _mostly(dice, ["Alfa", " Alfa", "Beta", "Ömega", "\U0001f3df", "\ufb01n"], BLANKS),
         "home_team_name": _mostly(dice, [" Avalon "] * 8 + TEAM_NAMES, BLANKS),
         "away_team_name": _mostly(dice, [*TEAM_NAMES, f"Rare {row_no}"], BLANKS),
         "home_initials": _mostly(dice, ["AVA", " AVA"], BLANKS, 0.03),
