@@ -9,7 +9,7 @@ from matchmart.functions.text import official_name
 from matchmart.load.clean import loadable_rows
 from matchmart.load.dimensions import VENUE_NAMES, venues
 from matchmart.model import Model
-from matchmart.operators.lookup import Lookup, lookup_all
+from matchmart.operators.lookup import Lookup, TinyLookup, lookup_all
 from matchmart.operators.rows import first_per_key
 from matchmart.schema import MATCHES, ROLES, SIDES
 from matchmart.scratch import materialize
@@ -35,8 +35,8 @@ def match_facts(raw: DataFrame, dimensions: Model) -> DataFrame:
     name = F.col("official_name")
     teams = {side: teams_on(dimensions, side).drop(f"{side}_initials") for side in SIDES}
     lookups = [
-        Lookup(dimensions.editions, "edition_year"),
-        Lookup(dimensions.stages, "stage_name"),
+        TinyLookup(dimensions.editions, "edition_year"),
+        TinyLookup(dimensions.stages, "stage_name"),
         Lookup(materialize(venues(dimensions)), VENUE_NAMES),
         *(Lookup(teams[side], f"{side}_team_name") for side in SIDES),
         *(Lookup(_officials_in(dimensions, role, name), role, "left") for role in ROLES),
@@ -51,8 +51,8 @@ def with_names(matches: DataFrame, model: Model, official_label: Column) -> Data
     ``official_label`` is an expression over the officials table that fills the role columns.
     """
     lookups = [
-        Lookup(model.editions, "edition_id", "left"),
-        Lookup(model.stages, "stage_id", "left"),
+        TinyLookup(model.editions, "edition_id", "left"),
+        TinyLookup(model.stages, "stage_id", "left"),
         Lookup(materialize(venues(model)), "stadium_id", "left"),
         *(Lookup(teams_on(model, side), f"{side}_team_id", "left") for side in SIDES),
         *(

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.model import Model
-from matchmart.operators.lookup import Lookup, lookup_all
+from matchmart.operators.lookup import Lookup, TinyLookup, lookup_all
 from matchmart.operators.rows import absent_rows, first_per_key
-from matchmart.schema import MATCHES
+from matchmart.schema import EDITIONS, MATCHES, STAGES
 from matchmart.sources.tables import conform
 
 REJECTED_TABLE = "rejected_offers"
@@ -43,7 +43,8 @@ def with_invalid_reason(feed: DataFrame, model: Model) -> DataFrame:
     for column, parent in MATCHES.parents.items():
         found = f"_found_{column}"
         ids = model[parent].select(F.col(parent.key).alias(column), F.lit(True).alias(found))
-        lookups.append(Lookup(ids, column, "left"))
+        kind = TinyLookup if parent in (EDITIONS, STAGES) else Lookup
+        lookups.append(kind(ids, column, "left"))
         faults.append(F.when(F.isnotnull(column) & F.isnull(found), f"unknown_{column}"))
     checked = lookup_all(with_missing_reason(feed), lookups)
     return checked.select(*feed.columns, F.coalesce("reason", *faults).alias("reason"))

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from matchmart.operators.lookup import (
     PIECE,
+    SALT,
     Lookup,
     find_hot_keys,
     fits_broadcast,
     lookup,
     lookup_all,
+    with_salt,
 )
 from matchmart.scratch import materialize, materialize_measured
 from matchmart.session import shuffle_partitions
@@ -41,7 +43,8 @@ def edge_join(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
         if laid_out is None:
             [hot] = find_hot_keys(edges, [["src"]])
             laid_out = (
-                hot.deal(edges)
+                hot.deal(with_salt(edges))
+                .drop(SALT)
                 .repartition(shuffle_partitions(edges.sparkSession), "src", PIECE)
                 .sortWithinPartitions("src", PIECE)
                 .persist()

@@ -7,7 +7,6 @@ counted first; their rows are dealt over several pieces, and only their table ro
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,9 +17,19 @@ from pyspark.sql import functions as F
 from matchmart.scratch import materialize
 from matchmart.session import broadcast_limit, shuffle_partitions
 
-PIECE = "_piece"
-# A key is hot if it holds more than a quarter of an average shuffle partition.
-PIECES_PER_PARTITION = 4
+SALT, PIECE = "_salt", "_piece"
+# The size from which a key is hot, and the size of its pieces, in average shuffle partitions.
+HOT_SIZE, PIECE_SIZE = 1 / 4, 1 / 32
+TINY_BYTES = 2**20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, which for a written table comes from its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 @dataclass(frozen=True)
@@ -35,6 +44,31 @@ class Lookup:
     def key(self) -> list[str]:
         return [self.on] if isinstance(self.on, str) else list(self.on)
 
+    def small_table(self) -> DataFrame | None:
+        """The table, if joining it needs no shuffle."""
+        return self.table if fits_broadcast(self.table) else None
+
+
+class TinyLookup(Lookup):
+    """A table that isn't expected to grow with the data, such as a list of years.
+
+    If its size bears that out, it is broadcast even where the session does not do so by itself.
+    """
+
+    def small_table(self) -> DataFrame | None:
+        if estimated_bytes(self.table) <= TINY_BYTES:
+            return F.broadcast(self.table)
+        return super().small_table()
+
+
+def with_salt(rows: DataFrame) -> DataFrame:
+    """Add a number that scatters rows, and that a retried task computes again identically.
+
+    It mixes the two leading columns, where tables keep their ids, with the task's number, which
+    separates even exact copies.
+    """
+    return rows.withColumn(SALT, F.xxhash64(F.spark_partition_id(), *rows.columns[:2]))
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -43,9 +77,9 @@ class HotKeys:
     key: list[str]
     pieces: dict[int, int]
 
-    def deal(self, rows: DataFrame) -> DataFrame:
-        """Give every row one piece. A retried task gives its rows the same pieces again."""
-        return self._with_piece(rows, F.spark_partition_id() % F.col("_pieces"))
+    def deal(self, salted: DataFrame) -> DataFrame:
+        """Give every row one of the pieces of its key."""
+        return self._with_piece(salted, F.pmod(SALT, "_pieces").cast("int"))
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Repeat every row for each piece of its key."""
@@ -56,7 +90,7 @@ class HotKeys:
             "_hash": pa.array(self.pieces.keys(), pa.int64()),
             "_pieces": pa.array(self.pieces.values(), pa.int32()),
         }
-        # Fewer than PIECES_PER_PARTITION values per shuffle partition can be hot.
+        # Fewer than 1 / HOT_SIZE values per shuffle partition can be hot.
         hot = F.broadcast(rows.sparkSession.createDataFrame(pa.table(columns)))
         return (
             rows.join(hot, F.xxhash64(*self.key) == F.col("_hash"), "left")
@@ -68,28 +102,16 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[list[str]]) -> list[HotKeys]:
     """Count the hot values of several keys in one pass."""
-    slots = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    # The constant after the keys counts all rows, so no count is higher than its own.
+    # The constant after the keys counts all rows, so the highest count is the total.
     hashes = F.array(*(F.xxhash64(*key) for key in keys), F.lit(0))
-    heaviest = (
-        rows.select(F.posexplode(hashes).alias("key_no", "hash"))
-        .groupBy("key_no", "hash")
-        .agg(F.count("*").alias("size"))
-        .orderBy(F.desc("size"))
-        .take(slots * len(keys) + 1)
-    )
-    found = [HotKeys(key, {}) for key in keys]
-    for value in heaviest:
-        pieces = math.ceil(value.size * slots / heaviest[0].size)
-        if pieces > 1 and value.key_no < len(keys):
-            found[value.key_no].pieces[value.hash] = pieces
-    return found
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within the session's broadcast limit."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= broadcast_limit(rows.sparkSession)
+    counts = rows.select(F.posexplode(hashes).alias("key_no", "hash")).groupBy("key_no", "hash").count()
+    total = counts.agg(F.max("count")).scalar()
+    size = F.col("count") / total * shuffle_partitions(rows.sparkSession)
+    hot = counts.where(size > HOT_SIZE).withColumn("pieces", F.ceil(size / PIECE_SIZE)).collect()
+    return [
+        HotKeys(key, {value.hash: value.pieces for value in hot if value.key_no == key_no})
+        for key_no, key in enumerate(keys)
+    ]
 
 
 def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], *, costly: bool = False) -> DataFrame:
@@ -98,21 +120,29 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], *, costly: bool = Fal
     Counting hot keys reads the rows a second time. Pass ``costly`` if they come out of a shuffle:
     they are then written once rather than computed twice.
     """
-    large = [index for index, item in enumerate(lookups) if not fits_broadcast(item.table)]
+    large, small = [], []
+    for item in lookups:
+        table = item.small_table()
+        if table is None:
+            large.append(item)
+        else:
+            small.append(Lookup(table, item.on, item.how))
     if large and costly:
         rows = materialize(rows)
-    hot_keys = {}
-    if large and not fits_broadcast(rows):
-        hot_keys = dict(zip(large, find_hot_keys(rows, [lookups[index].key for index in large])))
-
-    for index, item in enumerate(lookups):
-        hot = hot_keys.get(index)
-        if hot and hot.pieces:
+    if large and fits_broadcast(rows):
+        small, large = small + large, []
+
+    hot_keys = find_hot_keys(rows, [item.key for item in large]) if large else []
+    if large:
+        rows = with_salt(rows)
+    for item in small:
+        rows = rows.join(item.table, item.key, item.how)
+    for item, hot in zip(large, hot_keys):
+        if hot.pieces:
             rows = hot.deal(rows).join(hot.copy(item.table), [*item.key, PIECE], item.how)
-            rows = rows.drop(PIECE)
         else:
             rows = rows.join(item.table, item.key, item.how)
-    return rows
+    return rows.drop(SALT, PIECE) if large else rows
 
 
 def lookup(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.model import Model
-from matchmart.operators.lookup import Lookup, lookup, lookup_all
+from matchmart.operators.lookup import Lookup, TinyLookup, lookup, lookup_all
 from matchmart.operators.rows import top_k_resolved
 from matchmart.reports.teams import team_names
 from matchmart.views import appearances, goal_margin
@@ -15,7 +15,7 @@ from matchmart.views import appearances, goal_margin
 def top_attendance(model: Model, limit: int = 10) -> DataFrame:
     """Which matches drew the largest crowds?"""
     details = [
-        Lookup(model.editions, "edition_id"),
+        TinyLookup(model.editions, "edition_id"),
         Lookup(team_names(model, "home_team_id", "home_team"), "home_team_id"),
         Lookup(team_names(model, "away_team_id", "away_team"), "away_team_id"),
         Lookup(model.stadiums, "stadium_id"),
@@ -42,8 +42,8 @@ def top_attendance(model: Model, limit: int = 10) -> DataFrame:
 
 def _biggest_wins(model: Model, sides: DataFrame, limit: int) -> DataFrame:
     details = [
-        Lookup(model.editions, "edition_id"),
-        Lookup(model.stages.withColumnRenamed("stage_name", "stage"), "stage_id"),
+        TinyLookup(model.editions, "edition_id"),
+        TinyLookup(model.stages.withColumnRenamed("stage_name", "stage"), "stage_id"),
         Lookup(team_names(model, "team_id", "winner"), "team_id"),
         Lookup(team_names(model, "opponent_id", "loser"), "opponent_id"),
     ]

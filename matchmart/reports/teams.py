@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.numbers import round_half_away
 from matchmart.model import Model
-from matchmart.operators.lookup import Lookup, lookup, lookup_all
+from matchmart.operators.lookup import Lookup, TinyLookup, lookup_all
 from matchmart.operators.rows import top_k
 from matchmart.views import appearances, dated_matches, pairing, total_goals
 
@@ -28,7 +28,7 @@ def team_names(model: Model, id_column: str = "team_id", name_column: str = "tea
 def matches_in_stages(model: Model, labels: Sequence[str]) -> DataFrame:
     """The matches whose stage has exactly one of the labels."""
     stages = model.stages.where(F.col("stage_name").isin(list(labels)))
-    return lookup(model.matches, stages, "stage_id", "left_semi")
+    return lookup_all(model.matches, [TinyLookup(stages, "stage_id", "left_semi")])
 
 
 def team_editions(model: Model) -> DataFrame:

@@ -59,11 +59,8 @@ def conform(rows: DataFrame, table: Table, *keep: str) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write rows in place of whatever the table held, and return the written table."""
-    if partition_by:
-        # Rebalancing gathers each folder's rows into few files, yet splits an outsized folder.
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    else:
-        writer = rows.write
+    # Every task writes its own share of each folder, so a large folder costs no shuffle.
+    writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 

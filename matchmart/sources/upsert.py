@@ -59,7 +59,7 @@ class KeyedTable:
                 changed, list(self.key), "left_anti"
             )
             staged_in = scratch_dir(self.spark, "segments")
-            kept.unionByName(changed).hint("rebalance", SEGMENT).write.parquet(staged_in)
+            kept.unionByName(changed).write.parquet(staged_in)
             files.write_text(self.spark, self._journal(step), staged_in + _STAGED)
             self._finish(step)
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from matchmart.load import feed as rules
 from matchmart.model import Model
-from matchmart.operators.lookup import Lookup, lookup_all
+from matchmart.operators.lookup import Lookup, TinyLookup, lookup_all
 from matchmart.reports.teams import team_names
 from matchmart.schema import FEED_SCHEMA, LONG, MATCHES, SIDES, TEXT, required
 from matchmart.scratch import materialize
@@ -59,7 +59,7 @@ def inserted_scores(model: Model, output_dir: str) -> DataFrame:
         for side in SIDES
     ]
     matches = accepted_matches(model.teams.sparkSession, output_dir).read()
-    return lookup_all(matches, [Lookup(model.editions, "edition_id"), *teams]).select(
+    return lookup_all(matches, [TinyLookup(model.editions, "edition_id"), *teams]).select(
         "match_id",
         "message_id",
         "edition_year",

@@ -10,7 +10,7 @@ from matchmart.load.dimensions import all_new_members
 from matchmart.load.facts import match_facts, teams_on
 from matchmart.load.normalize import append_members
 from matchmart.model import Model
-from matchmart.operators.lookup import Lookup, lookup_all
+from matchmart.operators.lookup import Lookup, TinyLookup, lookup_all
 from matchmart.schema import LONG, MATCHES, SIDES, required
 from matchmart.scratch import materialize
 from matchmart.sources import files
@@ -69,7 +69,7 @@ def loaded_scores(spark: SparkSession, model_dir: str) -> DataFrame:
     """The loaded matches by year and team name, each with the raw row that it came from."""
     dimensions = _dimensions(spark, model_dir)
     lookups = [
-        Lookup(dimensions.editions, "edition_id"),
+        TinyLookup(dimensions.editions, "edition_id"),
         *(Lookup(teams_on(dimensions, side), f"{side}_team_id") for side in SIDES),
     ]
     return lookup_all(_facts(spark, model_dir).read(), lookups).select(

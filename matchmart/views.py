@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.model import Model
-from matchmart.operators.lookup import lookup
+from matchmart.operators.lookup import TinyLookup, lookup_all
 
 POINTS_FOR_WIN, POINTS_FOR_DRAW = 3, 1
 
 
 def dated_matches(model: Model) -> DataFrame:
     """The matches of known editions, with their ``edition_year``."""
-    return lookup(model.matches, model.editions, "edition_id")
+    return lookup_all(model.matches, [TinyLookup(model.editions, "edition_id")])
 
 
 def contested(matches: DataFrame) -> DataFrame:
