@@ -6,7 +6,7 @@ A stretch is one band of match ids within one year, and as ids are unique, no ba
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ def _timeline(model: Model) -> DataFrame:
     return dated_matches(Model.of({MATCHES: banded, EDITIONS: model.editions}))
 
 
-def _with_history(rows: DataFrame, group: Sequence[str], **folds: Mapping[str, Column]) -> DataFrame:
+def _with_history(rows: DataFrame, group: list[str], **folds: Mapping[str, Column]) -> DataFrame:
     return with_earlier(rows, group, ["edition_year", "id_band"], ["match_id"], **folds)
 
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchmart.functions.text import blank_to_null, official_name
+from matchmart.functions.text import is_filled, official_name
 from matchmart.load.clean import team_mentions
 from matchmart.schema import ROLES, SIDES
 from matchmart.views import contested, pairing
@@ -24,42 +25,36 @@ HLL_LOG_REGISTERS = 14
 
 
 def _lane() -> Column:
-    return F.spark_partition_id() % MERGE_LANES
+    return (F.spark_partition_id() % MERGE_LANES).alias("lane")
 
 
-def _distinct_sketches(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Per group, a HyperLogLog ``sketch`` of the values and the exact ``row_count``."""
-    return (
-        rows.withColumn("lane", _lane())
-        .groupBy(group, "lane")
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg(value, HLL_LOG_REGISTERS).alias("sketch"))
-        .groupBy(group)
-        .agg(F.sum("rows").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
-    )
+def _distinct_sketch(column: str) -> Column:
+    return F.hll_sketch_agg(column, HLL_LOG_REGISTERS)
 
 
 def dimension_sizes(raw: DataFrame) -> DataFrame:
     """About how many distinct non-blank values of each ``kind`` an export holds."""
-    city, stadium = blank_to_null("city_name"), blank_to_null("stadium_name")
-    # The length keeps ('A', 'BC') apart from ('AB', 'C').
-    venue = F.concat(F.octet_length(stadium).cast("string"), F.lit(":"), stadium, city)
-    sources = {
-        "city": [city],
-        "stadium": [venue],
-        "team": [blank_to_null(f"{side}_team_name") for side in SIDES],
-        "stage": [blank_to_null("stage_name")],
-        "official": [blank_to_null(official_name(role)) for role in ROLES],
-        "match": [blank_to_null("match_id")],
-    }
 
-    def sketch_of(values: Sequence[Column]) -> Column:
-        sketches = (F.hll_sketch_agg(value.cast("binary"), HLL_LOG_REGISTERS) for value in values)
-        return reduce(F.hll_union, sketches)
+    def hashed(*texts: Column | str) -> Column:
+        return F.when(reduce(and_, map(is_filled, texts)), F.xxhash64(*map(F.trim, texts)))
 
+    sources = {
+        "city": {"city": hashed("city_name")},
+        "stadium": {"stadium": hashed("stadium_name", "city_name")},
+        "team": {side: hashed(f"{side}_team_name") for side in SIDES},
+        "stage": {"stage": hashed("stage_name")},
+        "official": {role: hashed(official_name(role)) for role in ROLES},
+        "match": {"match": hashed("match_id")},
+    }
+    hashes = (value.alias(name) for values in sources.values() for name, value in values.items())
+    per_lane = (
+        reduce(F.hll_union, map(_distinct_sketch, names)).alias(kind)
+        for kind, names in sources.items()
+    )
     return (
-        raw.withColumn("lane", _lane())
+        raw.select(_lane(), *hashes)
         .groupBy("lane")
-        .agg(*(sketch_of(values).alias(kind) for kind, values in sources.items()))
+        .agg(*per_lane)
         .agg(*(F.hll_sketch_estimate(F.hll_union_agg(kind)).alias(kind) for kind in sources))
         .unpivot([], list(sources), "kind", "estimate")
     )
@@ -74,7 +69,7 @@ def frequent_teams(raw: DataFrame, min_share: float = 0.0005, error: float = 0.0
     tracked = math.ceil(3.5 * 0.75 / error)
     per_lane = (
         team_mentions(raw)
-        .withColumn("lane", _lane())
+        .select(_lane(), "team_name")
         .groupBy("lane")
         .agg(
             F.count("*").alias("mentions"),
@@ -111,11 +106,21 @@ def attendance_quantiles(
     )
 
 
+def _merged_per_edition(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy("edition_year").agg(
+        F.sum("match_count").alias("match_count"), F.hll_union_agg("sketch").alias("sketch")
+    )
+
+
 def pairing_summaries(matches: DataFrame) -> DataFrame:
     """One small row per ``edition_year``: its ``match_count`` and a ``sketch`` of who met whom."""
-    pairs = contested(matches).select("edition_year", F.xxhash64(*pairing()).alias("pairing"))
-    summaries = _distinct_sketches(pairs, "edition_year", "pairing")
-    return summaries.withColumnRenamed("row_count", "match_count")
+    return (
+        contested(matches)
+        .select("edition_year", _lane(), F.xxhash64(*pairing()).alias("pairing"))
+        .groupBy("edition_year", "lane")
+        .agg(F.count("*").alias("match_count"), _distinct_sketch("pairing").alias("sketch"))
+        .transform(_merged_per_edition)
+    )
 
 
 def pairings_to_date(summaries: DataFrame) -> DataFrame:
@@ -125,13 +130,9 @@ def pairings_to_date(summaries: DataFrame) -> DataFrame:
     """
     # This window sees one row per edition.
     so_far = Window.orderBy("edition_year").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        summaries.groupBy("edition_year")
-        .agg(F.sum("match_count").alias("match_count"), F.hll_union_agg("sketch").alias("sketch"))
-        .select(
-            "edition_year",
-            "match_count",
-            F.hll_sketch_estimate("sketch").alias("pairings"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("pairings_to_date"),
-        )
+    return _merged_per_edition(summaries).select(
+        "edition_year",
+        "match_count",
+        F.hll_sketch_estimate("sketch").alias("pairings"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("pairings_to_date"),
     )

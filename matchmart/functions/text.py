@@ -39,7 +39,7 @@ def fold_spelling(text: Column | str) -> Column:
 
 
 def names_official(value: Column | str) -> Column:
-    """Whether the value has the ``NAME (COUNTRY)`` form, judged by its opening parenthesis."""
+    """Whether the value has the ``NAME (COUNTRY)`` form, going by its opening parenthesis."""
     return F.contains(value, F.lit("("))
 
 

@@ -1,4 +1,4 @@
-"""Writing predictions together with a verdict on them."""
+"""Writing predictions together with a measure of their errors."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ import json
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchmart.scratch import observed
 from matchmart.sources import files
 from matchmart.sources.tables import replace_table, table_path
 
@@ -45,12 +46,11 @@ def publish_predictions(
 
     The evaluation is logged and written beside the table.
     """
-    observation = Observation()
-    measured = predictions.observe(
-        observation,
-        F.count(errors.model).alias("matches"),
-        F.avg(errors.model).alias("model"),
-        F.avg(errors.baseline).alias("baseline"),
+    measured, observation = observed(
+        predictions,
+        matches=F.count(errors.model),
+        model=F.avg(errors.model),
+        baseline=F.avg(errors.baseline),
     )
     written = replace_table(measured.select(*columns), table_path(folder, name))
     evaluation = Evaluation(errors.metric, **observation.get)

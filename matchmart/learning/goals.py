@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matchmart.operators.lookup import Lookup, lookup, lookup_all
 from matchmart.schema import SIDES
 from matchmart.scratch import materialize
-from matchmart.views import appearances
+from matchmart.views import appearances, outcome
 
 OUTCOMES = ("home", "draw", "away")
 # The slope at which the logistic curve is closest to the normal distribution.
@@ -25,12 +25,6 @@ def counted_goals(column: str) -> Column:
     return F.greatest(column, F.lit(0))
 
 
-def outcome() -> Column:
-    """``'home'``, ``'draw'`` or ``'away'``, by full-time goals."""
-    home, away = F.col("home_goals"), F.col("away_goals")
-    return F.when(home > away, "home").when(home < away, "away").otherwise("draw")
-
-
 @dataclass(frozen=True)
 class GoalModel:
     """A side scores its side's mean, times its own attack, times its opponent's defence.
@@ -56,7 +50,8 @@ class GoalModel:
             * F.coalesce(f"{other}_defence", F.lit(1.0))
             for side, other in (SIDES, reversed(SIDES))
         }
-        return lookup_all(matches, lookups).withColumns(expected).select(*matches.columns, *expected)
+        rated = lookup_all(matches, lookups)
+        return rated.withColumns(expected).select(*matches.columns, *expected)
 
     def outcome_chances(self, matches: DataFrame) -> DataFrame:
         """Add ``p_home``, ``p_draw`` and ``p_away`` by an ordered logit on the expected margin.
@@ -88,7 +83,7 @@ def fit_goal_model(
 
     A strength is the ratio of actual to expected goals. ``prior_goals`` are added to both, which
     pulls short records towards 1, and older matches count for less. Attack is fitted first, so
-    that a defence is judged by the attacks that it faced.
+    that a defence is measured against the attacks that it faced.
     """
     overall = matches.agg(
         F.count("*").alias("matches"),

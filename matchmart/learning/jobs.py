@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from matchmart.learning.attendance import fit_attendance_model
 from matchmart.learning.evaluation import Errors, publish_predictions
-from matchmart.learning.goals import OUTCOMES, GoalModel, counted_goals, fit_goal_model, outcome
+from matchmart.learning.goals import OUTCOMES, GoalModel, counted_goals, fit_goal_model
 from matchmart.learning.profiles import team_profiles
 from matchmart.schema import SIDES
 from matchmart.scratch import scratch_dir
 from matchmart.sources.store import open_model
-from matchmart.views import contested, dated_matches
+from matchmart.views import contested, dated_matches, outcome
 
 FIRST_PREDICTED_YEAR = 2018
 GOALS_TABLE, OUTCOMES_TABLE, ATTENDANCE_TABLE = "goals", "outcomes", "attendance"

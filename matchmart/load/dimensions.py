@@ -55,9 +55,11 @@ def offered_teams(raw: DataFrame) -> DataFrame:
 
 def offered_officials(raw: DataFrame) -> DataFrame:
     """Each official's name with the country given in their most senior role, earliest first."""
-    spellings = official_values(raw).groupBy("value", "role_no").agg(F.min("row_no").alias("row_no"))
     return (
-        split_official(spellings)
+        official_values(raw)
+        .groupBy("value", "role_no")
+        .agg(F.min("row_no").alias("row_no"))
+        .transform(split_official)
         .groupBy("official_name")
         .agg(F.min_by("country", F.struct("role_no", "row_no")).alias("country"))
     )

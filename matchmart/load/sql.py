@@ -44,7 +44,7 @@ WITH typed AS (
                AS is_keyed
     FROM raw_matches
 ),
-judged AS (
+screened AS (
     SELECT *,
            CASE WHEN match_id IS NULL OR edition_year IS NULL THEN 'no_year_or_id'
                 WHEN coalesce(stage_name, '') = '' THEN 'no_stage'
@@ -56,7 +56,7 @@ judged AS (
     FROM typed
 ),
 loaded AS (
-    SELECT * FROM judged WHERE fault IS NULL
+    SELECT * FROM screened WHERE fault IS NULL
     QUALIFY row_no = min(row_no) OVER (PARTITION BY match_id)
 ),
 team_offers AS (

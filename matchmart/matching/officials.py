@@ -13,15 +13,17 @@ Profiles are never compared pairwise: each looks up the best profile under a nam
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.numbers import to_integer
-from matchmart.functions.text import blank_to_null, fold_spelling
+from matchmart.functions.text import blank_to_null, fold_spelling, is_filled
 from matchmart.operators.graph import both_ways, connected_components
 from matchmart.operators.keys import number_rows
 from matchmart.operators.lookup import Lookup, lookup, lookup_all
-from matchmart.operators.rows import first_per_key, union_all
+from matchmart.operators.rows import first_per_key
 from matchmart.operators.similarity import one_edit_pairs
 from matchmart.schema import ROLES
 from matchmart.scratch import materialize
@@ -33,23 +35,33 @@ MISSPELLING_RARITY = 2
 _NAME_ONLY, _COUNTRY, _COLLEAGUE = range(3)
 
 
+def _spelling_id(value: str) -> Column:
+    """A hash that stands for a written value, so that the large joins carry no text."""
+    return F.when(is_filled(value), F.xxhash64(F.trim(value)))
+
+
 def _spellings(raw: DataFrame) -> DataFrame:
     """Each distinct written value that has a name, with its parts and its number of mentions."""
     name = F.regexp_replace(F.substring_index("written_as", "(", 1), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
-    country = F.upper(fold_spelling(F.regexp_extract("written_as", r"\(([^()]*)", 1)))
-    return (
+    parts = {
+        "spelling": _spelling_id("written_as"),
+        "name": name,
+        "folded": fold_spelling(name),
+        "country": F.upper(F.regexp_extract("written_as", r"\([\s\p{Z}]*([^()\s\p{Z}]*)", 1)),
+    }
+    counted = (
         raw.select(F.explode(F.array(*map(F.trim, ROLES))).alias("written_as"))
         .groupBy("written_as")
         .agg(F.count("*").alias("mentions"))
-        .withColumns({"name": name, "folded": fold_spelling(name), "country": country})
     )
+    return materialize(counted.withColumns(parts)).where(F.col("folded") != "")
 
 
 def _profiles(spellings: DataFrame) -> DataFrame:
     """Profiles numbered from the best attested: those with a country first, then by mentions."""
-    commonest = F.min_by("name", F.struct(-F.col("mentions"), "name"))
     totals = spellings.groupBy("folded", "country").agg(
-        commonest.alias("name"),
+        F.xxhash64("folded").alias("name_id"),
+        F.min_by("name", F.struct(-F.col("mentions"), "name")).alias("name"),
         F.sum("mentions").alias("mentions"),
         (F.col("country") == "").alias("stateless"),
         (-F.sum("mentions")).alias("rarity"),
@@ -57,93 +69,98 @@ def _profiles(spellings: DataFrame) -> DataFrame:
     return number_rows(totals, ["stateless", "rarity", "folded", "country"], "profile")
 
 
-def _duties(raw: DataFrame, spellings: DataFrame) -> DataFrame:
-    """One row per mention: its ``match_id``, ``profile``, and the folded names of its colleagues."""
-    person = spellings.select("written_as", F.struct("profile", "folded"))
-    rows = raw.select(
-        to_integer(blank_to_null("match_id")).alias("match_id"),
-        *(F.trim(role).alias(role) for role in ROLES),
+def _candidate_names(profiles: DataFrame) -> DataFrame:
+    """For each ``name_id``, every ``candidate`` name under which the same person may also go."""
+    names = profiles.groupBy("folded").count()
+    shared = names.where(F.col("count") > 1).select("folded", "folded")
+    near = both_ways(one_edit_pairs(names, "folded").toDF("src", "dst"))
+    pairs = near.union(shared)
+    return pairs.select(F.xxhash64("src").alias("name_id"), F.xxhash64("dst").alias("candidate"))
+
+
+def _clues(raw: DataFrame, spellings: DataFrame, profiles: DataFrame) -> DataFrame:
+    """What is known about each of the profiles: one row per ``kind`` of evidence and ``clue``."""
+    roles = list(permutations(ROLES, 2))
+    pairs = F.stack(F.lit(len(roles)), *(_spelling_id(role) for pair in roles for role in pair))
+    crews = raw.select(pairs.alias("spelling", "colleague")).dropna()
+
+    traits = ["profile", "name_id", "mentions", "stateless"]
+    own = lookup(spellings.select("spelling", "profile"), profiles.select(*traits), "profile")
+    colleagues = spellings.select("spelling", "name_id").toDF("colleague", "clue")
+    with_country = profiles.where(~F.col("stateless"))
+    return (
+        lookup_all(crews, [Lookup(materialize(own), "spelling"), Lookup(colleagues, "colleague")])
+        .select(*traits, F.lit(_COLLEAGUE).alias("kind"), "clue")
+        .distinct()
+        .union(with_country.select(*traits, F.lit(_COUNTRY), F.xxhash64("country")))
+        .union(profiles.select(*traits, F.lit(_NAME_ONLY), F.lit(0)))
     )
-    crews = lookup_all(rows, [Lookup(person.toDF(role, f"as_{role}"), role, "left") for role in ROLES])
 
-    def duty(role: str) -> Column:
-        colleagues = F.array(*(f"as_{other}.folded" for other in ROLES if other != role))
-        return F.struct(F.col(f"as_{role}.profile").alias("profile"), colleagues.alias("colleagues"))
 
-    return crews.select("match_id", F.inline(F.array(*map(duty, ROLES)))).dropna(subset="profile")
-
-
-def _attachments(profiles: DataFrame, duties: DataFrame) -> DataFrame:
+def _attachments(clues: DataFrame, candidates: DataFrame) -> DataFrame:
     """Edges from each profile to the better attested one that it is a variant of, if any."""
-    worked_with = duties.select("profile", F.explode("colleagues").alias("clue")).dropna().distinct()
-    own = profiles.select("profile", "folded", "mentions", "stateless", "country")
-    clues = materialize(
-        union_all(
-            [
-                own.withColumns({"kind": F.lit(_NAME_ONLY), "clue": F.lit("")}),
-                own.where(~own.stateless).withColumns({"kind": F.lit(_COUNTRY), "clue": own.country}),
-                lookup(worked_with, own, "profile", costly=True).withColumn("kind", F.lit(_COLLEAGUE)),
-            ]
-        )
-    )
-    best = clues.groupBy(F.col("folded").alias("candidate"), "kind", "clue").agg(
+    best = clues.groupBy(F.col("name_id").alias("candidate"), "kind", "clue").agg(
         F.min("profile").alias("target"), F.min_by("mentions", "profile").alias("target_mentions")
     )
-
-    names = profiles.groupBy("folded").count()
-    shared_names = names.where(F.col("count") > 1).select("folded", "folded")
-    near_names = both_ways(one_edit_pairs(names, "folded").toDF("src", "dst"))
-    candidates = materialize(near_names.union(shared_names).toDF("folded", "candidate"))
-
-    same_name, has_evidence = F.col("folded") == F.col("candidate"), F.col("kind") > _NAME_ONLY
+    same_name, has_evidence = F.col("name_id") == F.col("candidate"), F.col("kind") > _NAME_ONLY
     much_rarer = F.col("mentions") * MISSPELLING_RARITY <= F.col("target_mentions")
-    plausible = F.when(same_name, has_evidence | F.col("stateless")).otherwise(
-        has_evidence & much_rarer
-    )
-    together = clues.where(F.col("kind") == _COLLEAGUE).where(F.col("clue") != F.col("folded"))
+    plausible = (same_name & F.col("stateless")) | (has_evidence & (same_name | much_rarer))
+    colleagues = clues.where((F.col("kind") == _COLLEAGUE) & (F.col("clue") != F.col("name_id")))
+    met = colleagues.select("profile", F.col("clue").alias("candidate"))
     scored = (
-        lookup(clues, candidates, "folded")
+        lookup(clues, candidates, "name_id")
         .join(best, ["candidate", "kind", "clue"])
         .where((F.col("target") < F.col("profile")) & plausible)
         .groupBy("profile", "candidate", "target", same_name.alias("same_name"))
         .agg(F.sum("kind").alias("evidence"))
-        .join(together.selectExpr("profile", "clue AS candidate"), ["profile", "candidate"], "left_anti")
+        .join(met, ["profile", "candidate"], "left_anti")
     )
     chosen = first_per_key(scored, ["profile"], [F.desc("same_name"), F.desc("evidence"), "target"])
     return chosen.select(F.col("profile").alias("src"), F.col("target").alias("dst"))
 
 
+def _people(raw: DataFrame, grouped: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per ``group`` of spellings: its best attested profile, and its distinct matches."""
+    duties = raw.select(
+        to_integer(blank_to_null("match_id")).alias("match_id"),
+        F.array(*map(_spelling_id, ROLES)).alias("crew"),
+    ).select("match_id", F.explode("crew").alias("spelling"))
+    group_of = grouped.select("spelling", "profile", "group")
+    return (
+        lookup(duties.dropna(subset="spelling"), group_of, "spelling")
+        .groupBy("group")
+        .agg(F.min("profile").alias("profile"), F.count_distinct("match_id").alias("matches"))
+        .join(profiles, "profile")
+        .select(
+            "group",
+            F.col("profile").alias("person_id"),
+            F.col("name").alias("person_name"),
+            blank_to_null("country").alias("person_country"),
+            F.col("matches").alias("person_matches"),
+        )
+    )
+
+
 def identities(raw: DataFrame) -> DataFrame:
     """Each way an official is written, and the person behind it.
 
     A person goes by the name and country of their best attested profile. ``person_matches`` counts
     the distinct match ids over all their spellings. Values without a name belong to nobody.
     """
-    spellings = materialize(_spellings(raw)).where(F.col("folded") != "")
+    spellings = _spellings(raw)
     profiles = _profiles(spellings)
-    keyed = profiles.select("folded", "country", "profile")
-    spellings = materialize(lookup(spellings, keyed, ["folded", "country"]))
-    duties = materialize(_duties(raw, spellings))
-
-    groups = connected_components(materialize(_attachments(profiles, duties)))
-    members = materialize(
-        profiles.join(groups.toDF("profile", "group"), "profile", "left").withColumn(
+    key = ["folded", "country"]
+    profile_of = profiles.select(*key, "profile", "name_id")
+    spellings = materialize(lookup(spellings, profile_of, key).drop("name", *key))
+
+    candidates = materialize(_candidate_names(profiles))
+    in_doubt = profiles.join(candidates, "name_id", "left_semi")
+    clues = materialize(_clues(raw, spellings, in_doubt))
+    groups = connected_components(materialize(_attachments(clues, candidates)))
+    grouped = materialize(
+        lookup(spellings, groups.toDF("profile", "group"), "profile", "left").withColumn(
             "group", F.coalesce("group", "profile")
         )
     )
-    group_of = members.select("profile", "group")
-    head = F.min(F.struct("profile", "name", "country"))
-    matches = (
-        lookup(duties.drop("colleagues"), group_of, "profile")
-        .groupBy("group")
-        .agg(F.count_distinct("match_id").alias("person_matches"))
-    )
-    people = members.groupBy("group").agg(
-        head["profile"].alias("person_id"),
-        head["name"].alias("person_name"),
-        blank_to_null(head["country"]).alias("person_country"),
-    )
-    grouped = lookup(spellings.select("written_as", "mentions", "profile"), group_of, "profile")
-    return lookup(grouped, materialize(people.join(matches, "group")), "group", costly=True).drop(
-        "group", "profile"
-    )
+    people = materialize(_people(raw, grouped, profiles))
+    return lookup(grouped.select("written_as", "mentions", "group"), people, "group").drop("group")

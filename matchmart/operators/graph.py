@@ -22,8 +22,11 @@ from matchmart.operators.lookup import (
     lookup_all,
     with_salt,
 )
-from matchmart.scratch import materialize, materialize_measured
+from matchmart.scratch import materialize, materialize_measured, observed, scratch_dir
 from matchmart.session import shuffle_partitions
+from matchmart.sources.tables import append_rows
+
+ENDS = ("src", "dst")
 
 
 @contextmanager
@@ -61,15 +64,15 @@ def edge_join(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
 def both_ways(edges: DataFrame) -> DataFrame:
     """Every edge in both directions, with its other columns."""
     ends = F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst")
-    return edges.select(ends, *(name for name in edges.columns if name not in ("src", "dst")))
+    return edges.select(ends, *(name for name in edges.columns if name not in ENDS))
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> tuple[DataFrame, int]:
     """Replace both ends of every link by their leaders. Returns the links left and their number."""
-    ends = [Lookup(leaders.toDF(end, f"{end}_leader", f"{end}_rank"), end) for end in ("src", "dst")]
+    ends = [Lookup(leaders.toDF(end, f"{end}_leader", f"{end}_rank"), end) for end in ENDS]
     src, dst = (
         F.struct(F.col(f"{end}_leader").alias("node"), F.col(f"{end}_rank").alias("rank"))
-        for end in ("src", "dst")
+        for end in ENDS
     )
     low, high = F.least(src, dst), F.greatest(src, dst)
     contracted = (
@@ -85,9 +88,8 @@ def _contract(links: DataFrame, leaders: DataFrame) -> tuple[DataFrame, int]:
 
 def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each node, the best of itself and its neighbours: by rank, then at random."""
-    choices = [
-        name for node in ("src", "dst") for end in ("src", "dst") for name in (node, end, f"{end}_rank")
-    ]
+    choices = [name for node in ENDS for end in ENDS for name in (node, end, f"{end}_rank")]
+    # The rank fills the top byte, and a hash the rest.
     priority = F.shiftleft("rank", 56) + F.shiftrightunsigned(F.xxhash64("leader", F.lit(seed)), 8)
     return materialize(
         links.select(F.stack(F.lit(4), *choices).alias("node", "leader", "rank"))
@@ -134,27 +136,20 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ``via`` is the lowest of the nodes one step nearer that lead to the node.
     """
     no_node = F.lit(None).cast(sources.schema["node"].dataType)
-    reached = materialize(
-        sources.select("node", F.lit(0).cast("long").alias("distance"), no_node.alias("via"))
-    )
+    folder = scratch_dir(edges.sparkSession, "paths")
+    start = sources.select("node", F.lit(0).cast("long").alias("distance"), no_node.alias("via"))
+    reached = append_rows(start, folder)
     with edge_join(edges) as join:
         for distance in count():
-            frontier = reached.where(F.col("distance") == distance).select("node", "distance")
-            arrivals = join(frontier).select("dst", F.lit(None), "src", F.col("distance") + 1)
-            is_known = F.isnotnull("distance")
-            merged = (
-                reached.withColumn("arrival", F.lit(None))
-                .union(arrivals)
-                .groupBy("node")
-                .agg(
-                    F.coalesce(F.min("distance"), F.min("arrival")).alias("distance"),
-                    F.when(F.bool_or(is_known), F.min(F.when(is_known, F.col("via"))))
-                    .otherwise(F.min("via"))
-                    .alias("via"),
-                )
+            arrivals, observation = observed(
+                join(reached.where(F.col("distance") == distance).select("node", "distance"))
+                .groupBy(F.col("dst").alias("node"))
+                .agg((F.min("distance") + 1).alias("distance"), F.min("src").alias("via"))
+                .join(reached, "node", "left_anti"),
+                nodes=F.count("*"),
             )
-            reached, seen = materialize_measured(merged, farthest=F.max("distance"))
-            if (seen["farthest"] or 0) <= distance:
+            reached = append_rows(arrivals, folder)
+            if not observation.get["nodes"]:
                 return reached
 
 

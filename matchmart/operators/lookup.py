@@ -104,7 +104,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[list[str]]) -> list[HotKeys]:
     """Count the hot values of several keys in one pass."""
     # The constant after the keys counts all rows, so the highest count is the total.
     hashes = F.array(*(F.xxhash64(*key) for key in keys), F.lit(0))
-    counts = rows.select(F.posexplode(hashes).alias("key_no", "hash")).groupBy("key_no", "hash").count()
+    values = rows.select(F.posexplode(hashes).alias("key_no", "hash"))
+    counts = values.groupBy("key_no", "hash").count()
     total = counts.agg(F.max("count")).scalar()
     size = F.col("count") / total * shuffle_partitions(rows.sparkSession)
     hot = counts.where(size > HOT_SIZE).withColumn("pieces", F.ceil(size / PIECE_SIZE)).collect()

@@ -22,8 +22,9 @@ def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text))))
         .select(remainder, position, "hash_a")
     )
+    # Spark's size estimate overlooks that there is a row per letter, and would broadcast them.
     replacements = deletions.join(
-        deletions.withColumnRenamed("hash_a", "hash_b"), ["remainder", "position"]
+        deletions.withColumnRenamed("hash_a", "hash_b").hint("merge"), ["remainder", "position"]
     ).where(F.col("hash_a") < F.col("hash_b"))
     insertions = deletions.withColumnRenamed("remainder", "hash_b").join(
         hashed.toDF("hash_b", "text_b"), "hash_b", "left_semi"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from matchmart.model import Model
 from matchmart.operators.constraints import null_counts, orphans, repeated_keys
 from matchmart.operators.rows import union_all
 from matchmart.schema import CITIES, DIMENSIONS, MATCHES, STADIUMS, TABLES, Table
+from matchmart.session import map_concurrently
 
-VIOLATIONS_NAMED_IN_ERROR = 20
+VIOLATIONS_NAMED_PER_TABLE = 10
 
 
 class IntegrityError(ValueError):
@@ -65,26 +67,22 @@ def missing_parents(rows: DataFrame, label: str, table: Table, model: Model) ->
     return _labelled(missing, label)
 
 
-def violations(rows: Model, parents: Model) -> DataFrame:
-    """Everything that is wrong with seven tables, as one line of text per finding."""
-    findings = []
-    for table in TABLES:
-        findings += [
-            key_violations(rows[table], table.name, table.unique_keys).select(
-                F.format_string("%s: %s = %s is repeated", "table_name", "key_columns", "key_value")
-            ),
-            required_column_nulls(rows[table], table.name, table)
-            .where(F.col("null_count") > 0)
-            .select(F.format_string("%s: %s has nulls", "table_name", "column_name")),
-        ]
-        if table.parents:
-            text = "%s: %s = %d is unknown"
-            findings.append(
-                missing_parents(rows[table], table.name, table, parents).select(
-                    F.format_string(text, "table_name", "column_name", "missing_id")
-                )
-            )
-    return union_all(found.toDF("violation") for found in findings)
+def violations(rows: DataFrame, table: Table, parents: Model) -> DataFrame:
+    """Everything that is wrong with the rows of a table, as one line of text per finding."""
+
+    def describe(findings: DataFrame, text: str, *columns: str) -> DataFrame:
+        return findings.select(F.format_string(f"{table.name}: {text}", *columns)).toDF("violation")
+
+    repeats = key_violations(rows, table.name, table.unique_keys)
+    nulls = null_counts(rows, table.required_columns).where(F.col("null_count") > 0)
+    found = [
+        describe(repeats, "%s = %s is repeated", "key_columns", "key_value"),
+        describe(nulls, "%s has nulls", "column_name"),
+    ]
+    if table.parents:
+        missing = missing_parents(rows, table.name, table, parents)
+        found.append(describe(missing, "%s = %d is unknown", "column_name", "missing_id"))
+    return union_all(found)
 
 
 def validate(rows: Model, parents: Model | None = None) -> None:
@@ -92,9 +90,14 @@ def validate(rows: Model, parents: Model | None = None) -> None:
 
     Ids are looked up in ``parents``, which is needed if ``rows`` are only additions to a model.
     """
-    found = violations(rows, parents or rows).orderBy("violation").take(VIOLATIONS_NAMED_IN_ERROR)
-    if found:
-        raise IntegrityError("; ".join(finding.violation for finding in found))
+
+    def examples(table: Table) -> list[str]:
+        found = violations(rows[table], table, parents or rows).orderBy("violation")
+        return [finding.violation for finding in found.take(VIOLATIONS_NAMED_PER_TABLE)]
+
+    found = map_concurrently(rows.matches.sparkSession, examples, TABLES)
+    if any(found.values()):
+        raise IntegrityError("; ".join(chain.from_iterable(found.values())))
 
 
 def unused_members(model: Model) -> DataFrame:

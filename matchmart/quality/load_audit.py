@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.numbers import DECIMAL, INTEGER, leading_number, to_integer
@@ -16,7 +16,9 @@ from matchmart.load.clean import (
     team_mentions,
 )
 from matchmart.operators.lookup import lookup
+from matchmart.schema import SIDES
 from matchmart.scratch import materialize
+from matchmart.views import outcome
 
 
 def dropped_rows(raw: DataFrame) -> DataFrame:
@@ -30,12 +32,12 @@ def dropped_rows(raw: DataFrame) -> DataFrame:
         .agg(F.min("row_no").alias("kept_row_no"), F.count("*").alias("_copies"))
         .where(F.col("_copies") > 1)
     )
-    judged = raw.withColumn("_fault", load_fault()).withColumn(
+    screened = raw.withColumn("_fault", load_fault()).withColumn(
         "_id", F.when(F.isnull("_fault"), to_integer("match_id"))
     )
     reason = F.coalesce("_fault", F.when(F.col("row_no") > F.col("kept_row_no"), "repeat"))
     return (
-        lookup(judged, materialize(repeated), "_id", "left")
+        lookup(screened, materialize(repeated), "_id", "left")
         .where(reason.isNotNull())
         .select(*raw.columns, reason.alias("reason"), "kept_row_no")
     )
@@ -97,21 +99,14 @@ def attribute_conflicts(raw: DataFrame) -> DataFrame:
 
 def changed_scores(raw: DataFrame, matches: DataFrame) -> DataFrame:
     """Stored matches for which an export has another score. An insert-only load ignores them."""
-
-    def scores(source: str) -> list[Column]:
-        return [F.col(name).alias(f"{source}_{name}") for name in ("home_goals", "away_goals")]
-
-    def outcome(source: str) -> Column:
-        home, away = F.col(f"{source}_home_goals"), F.col(f"{source}_away_goals")
-        return F.when(home > away, "home").when(home < away, "away").otherwise("draw")
-
+    offered, stored = (
+        [f"{source}_{side}_goals" for side in SIDES] for source in ("export", "stored")
+    )
+    score = ["home_goals", "away_goals"]
+    export = first_loadable_rows(raw).select("match_id", "row_no", *score)
     return (
-        first_loadable_rows(raw)
-        .select("match_id", "row_no", *scores("export"))
-        .join(matches.select("match_id", *scores("stored")), "match_id")
-        .where(
-            (F.col("export_home_goals") != F.col("stored_home_goals"))
-            | (F.col("export_away_goals") != F.col("stored_away_goals"))
-        )
-        .withColumn("outcome_changed", outcome("export") != outcome("stored"))
+        export.toDF("match_id", "row_no", *offered)
+        .join(matches.select("match_id", *score).toDF("match_id", *stored), "match_id")
+        .where(F.array(*offered) != F.array(*stored))
+        .withColumn("outcome_changed", outcome(*offered) != outcome(*stored))
     )

@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.model import Model
-from matchmart.operators.lookup import Lookup, lookup, lookup_all
+from matchmart.operators.lookup import lookup, lookup_all
 from matchmart.reports.finals import FINAL, note_names
-from matchmart.reports.teams import matches_in_stages, team_names
 from matchmart.schema import FIXTURE_KEY, GOAL_COLUMNS, ROLES, SIDES
 from matchmart.scratch import materialize
-from matchmart.views import contested
+from matchmart.views import contested, matches_in_stages, side_names
 
 
 def _row_rules() -> dict[str, Column]:
@@ -56,10 +55,6 @@ def unclear_finals(model: Model, stage: str = FINAL) -> DataFrame:
     They agree if the note names exactly the side that wins without it, where a level final goes
     to the away side, or if there is no note and the score decides.
     """
-    names = [
-        Lookup(team_names(model, f"{side}_team_id", f"{side}_team"), f"{side}_team_id")
-        for side in SIDES
-    ]
     home_named, away_named = note_names("home_team"), note_names("away_team")
     level = F.col("home_goals") == F.col("away_goals")
     problem = (
@@ -70,7 +65,7 @@ def unclear_finals(model: Model, stage: str = FINAL) -> DataFrame:
         .when(home_named != (F.col("home_goals") > F.col("away_goals")), "note_names_loser")
     )
     return (
-        lookup_all(contested(matches_in_stages(model, [stage])), names)
+        lookup_all(contested(matches_in_stages(model, [stage])), side_names(model))
         .withColumn("problem", problem)
         .where(F.isnotnull("problem"))
         .select("match_id", "home_team", "away_team", "home_goals", "away_goals", "problem")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations, permutations
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.functions.text import blank_to_null
+from matchmart.operators.lookup import lookup
+from matchmart.scratch import materialize
 
 
 def _sum_or_zero(value: Column | str) -> Column:
@@ -54,45 +56,69 @@ def column_profiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _recurring_pairs(cells: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """``from_no``, ``to_no``, ``value`` and ``size`` of every two values that share several rows.
+
+    Both directions of a pair of columns follow from the same counts, so only one is counted.
+    """
+    number = {name: index for index, name in enumerate(cells.columns)}
+    stacked = ", ".join(f"{number[a]}, {number[b]}, `{a}`, `{b}`" for a, b in pairs)
+    return (
+        cells.selectExpr(f"stack({len(pairs)}, {stacked}) AS (a_no, b_no, a, b)")
+        .dropna()
+        .groupBy("a_no", "b_no", "a", "b")
+        .agg(F.count("*").alias("size"))
+        .where(F.col("size") > 1)
+        .selectExpr("stack(2, a_no, b_no, a, b_no, a_no, b) AS (from_no, to_no, value)", "size")
+    )
+
+
 def column_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each ordered pair of columns, how far the first determines the second.
 
     ``rows_against`` is the fewest rows to remove so that every value of the first has only one
     value of the second. Rows where either is blank aren't used.
+
+    Every value keeps at least one row, and more only where it recurs with the same partner. Put
+    the most nearly unique column first: its many single values are then never paired at all.
     """
-    # Both directions of a pair follow from the same joint counts, so only one is counted.
-    directions = list(permutations(columns, 2))
-    pairs = list(combinations(columns, 2))
-    forward = F.lit([directions.index((a, b)) for a, b in pairs])
-    backward = F.lit([directions.index((b, a)) for a, b in pairs])
-
-    values = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs))
-    joint = (
-        rows.select(*(blank_to_null(name).alias(name) for name in columns))
-        .select(F.posexplode(values).alias("pair_no", "values"))
-        .select("pair_no", "values.*")
-        .dropna()
-        .groupBy("pair_no", "a", "b")
-        .agg(F.count("*").alias("size"))
-    )
-    both_ways = F.stack(F.lit(2), F.get(forward, "pair_no"), "a", F.get(backward, "pair_no"), "b")
-    per_value = (
-        joint.select(both_ways.alias("direction", "value"), "size")
-        .groupBy("direction", "value")
-        .agg(F.sum("size").alias("size"), (F.sum("size") - F.max("size")).alias("against"))
+    cells = rows.select(*(blank_to_null(name).alias(name) for name in columns))
+    numbers, (identifier, *others) = range(len(columns)), columns
+
+    # For every value, in how many of its rows each column is filled.
+    filled = [F.isnotnull(name).alias(f"with_{number}") for number, name in enumerate(columns)]
+    values = materialize(
+        cells.select(F.posexplode(F.array(*columns)).alias("from_no", "value"), *filled)
+        .where(F.isnotnull("value"))
+        .groupBy("from_no", "value")
+        .agg(*(F.count_if(f"with_{number}").alias(f"with_{number}") for number in numbers))
     )
-    all_directions = _listing(rows.sparkSession, range(len(directions)), "direction")
-    sources, targets = (F.lit(list(names)) for names in zip(*directions))
+
+    repeated = values.where("from_no = 0 AND with_0 > 1").select(F.col("value").alias(identifier))
+    identified = cells.dropna(subset=identifier)
+    repeats = lookup(identified, materialize(repeated), identifier, "left_semi").select(*columns)
+    recurring = _recurring_pairs(repeats, [(identifier, other) for other in others])
+    if len(others) > 1:
+        recurring = recurring.union(_recurring_pairs(cells, list(combinations(others, 2))))
+    kept = [F.max(F.when(F.col("to_no") == number, F.col("size"))) for number in numbers]
+    best = recurring.groupBy("from_no", "value").agg(F.array(*kept).alias("kept"))
+
+    size, against = F.col("size"), F.col("size") - F.coalesce(F.get("kept", "to_no"), F.lit(1))
+    sizes = F.posexplode(F.array(*(f"with_{number}" for number in numbers))).alias("to_no", "size")
+    names = F.lit(list(columns))
     return (
-        per_value.unionByName(all_directions, allowMissingColumns=True)
-        .groupBy("direction")
+        values.join(best, ["from_no", "value"], "left")
+        .unionByName(_listing(rows.sparkSession, numbers, "from_no"), allowMissingColumns=True)
+        .select("from_no", "kept", sizes)
+        .where(F.col("from_no") != F.col("to_no"))
+        .groupBy("from_no", "to_no")
         .agg(
-            F.get(sources, "direction").alias("from_column"),
-            F.get(targets, "direction").alias("to_column"),
-            _sum_or_zero("size").alias("row_count"),
-            F.count("value").alias("value_count"),
-            F.count_if(F.col("against") > 0).alias("ambiguous_values"),
-            _sum_or_zero("against").alias("rows_against"),
+            F.get(names, "from_no").alias("from_column"),
+            F.get(names, "to_no").alias("to_column"),
+            _sum_or_zero(size).alias("row_count"),
+            F.count_if(size > 0).alias("value_count"),
+            F.count_if(against > 0).alias("ambiguous_values"),
+            _sum_or_zero(F.when(against > 0, against)).alias("rows_against"),
         )
-        .drop("direction")
+        .drop("from_no", "to_no")
     )

@@ -132,7 +132,8 @@ WITH finals AS (
 )
 SELECT * EXCLUDE (home_named, away_named),
        CASE WHEN home_named IS NULL THEN if(home_goals = away_goals, 'level_without_note', NULL)
-            WHEN home_named = away_named THEN if(home_named, 'note_names_both', 'note_names_neither')
+            WHEN home_named = away_named
+                THEN if(home_named, 'note_names_both', 'note_names_neither')
             WHEN home_named AND home_goals = away_goals THEN 'level_won_by_home'
             WHEN home_named AND home_goals < away_goals THEN 'note_names_loser'
             WHEN away_named AND home_goals > away_goals THEN 'note_names_loser'
@@ -141,13 +142,13 @@ FROM finals WHERE problem IS NOT NULL
 """
 
 DROPPED_ROWS = f"""{RAW_VIEWS}
-SELECT judged.row_no, coalesce(judged.fault, 'repeat') AS reason, loaded.row_no AS kept_row_no
-FROM judged LEFT JOIN loaded ON judged.fault IS NULL AND judged.match_id = loaded.match_id
-WHERE judged.row_no IS DISTINCT FROM loaded.row_no
+SELECT screened.row_no, coalesce(screened.fault, 'repeat') AS reason, loaded.row_no AS kept_row_no
+FROM screened LEFT JOIN loaded ON screened.fault IS NULL AND screened.match_id = loaded.match_id
+WHERE screened.row_no IS DISTINCT FROM loaded.row_no
 """
 
 LOAD_BALANCE = f"""{RAW_VIEWS},
-fates AS (SELECT *, row_no IN (SELECT row_no FROM loaded) AS is_loaded FROM judged)
+fates AS (SELECT *, row_no IN (SELECT row_no FROM loaded) AS is_loaded FROM screened)
 SELECT edition_year, count(*) AS raw_rows, count(*) FILTER (is_loaded) AS loaded_rows,
        count(*) FILTER (fault IS NULL AND NOT is_loaded) AS repeated_rows,
        count(fault) AS faulty_rows

@@ -17,7 +17,9 @@ from matchmart.views import appearances, contested, dated_matches, goal_margin
 ELO_SCALE = 400
 
 
-def margin_ratings(matches: DataFrame, prior_matches: int = 5, tolerance: float = 5e-4) -> DataFrame:
+def margin_ratings(
+    matches: DataFrame, prior_matches: int = 5, tolerance: float = 5e-4
+) -> DataFrame:
     """Each team's rating in goals: its mean margin plus the mean rating of its opponents.
 
     The means include ``prior_matches`` draws against an average side. That keeps short records
@@ -49,8 +51,9 @@ def _play_edition(meetings: DataFrame, ratings: DataFrame, start: float, pace: f
     ]
     own, opposing = F.coalesce("rating", F.lit(start)), F.coalesce("opponent_rating", F.lit(start))
     expected = F.col("match_count") / (1 + F.pow(10.0, (opposing - own) / ELO_SCALE))
+    surprise = F.col("result") - expected
     played = lookup_all(meetings, lookups).select(
-        "team_id", own.alias("rating"), "match_count", (F.col("result") - expected).alias("surprise")
+        "team_id", own.alias("rating"), "match_count", surprise.alias("surprise")
     )
     change = F.coalesce(F.try_divide(F.sum("surprise"), F.sum("match_count")), F.lit(0.0))
     return (

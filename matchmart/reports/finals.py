@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from matchmart.functions.text import ascii_lower
 from matchmart.model import Model
 from matchmart.operators.lookup import lookup
-from matchmart.reports.teams import matches_in_stages, team_names
-from matchmart.views import appearances
+from matchmart.views import appearances, matches_in_stages, team_names
 
 FINAL = "Final"
 

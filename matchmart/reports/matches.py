@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 from matchmart.model import Model
 from matchmart.operators.lookup import Lookup, TinyLookup, lookup, lookup_all
 from matchmart.operators.rows import top_k_resolved
-from matchmart.reports.teams import team_names
-from matchmart.views import appearances, goal_margin
+from matchmart.views import appearances, goal_margin, side_names, team_names
 
 
 def top_attendance(model: Model, limit: int = 10) -> DataFrame:
     """Which matches drew the largest crowds?"""
     details = [
         TinyLookup(model.editions, "edition_id"),
-        Lookup(team_names(model, "home_team_id", "home_team"), "home_team_id"),
-        Lookup(team_names(model, "away_team_id", "away_team"), "away_team_id"),
+        *side_names(model),
         Lookup(model.stadiums, "stadium_id"),
     ]
     best = top_k_resolved(

@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.numbers import round_half_away
 from matchmart.model import Model
-from matchmart.operators.lookup import Lookup, TinyLookup, lookup_all
+from matchmart.operators.lookup import Lookup, lookup_all
 from matchmart.operators.rows import top_k
-from matchmart.views import appearances, dated_matches, pairing, total_goals
+from matchmart.views import (
+    appearances,
+    dated_matches,
+    matches_in_stages,
+    pairing,
+    team_names,
+    total_goals,
+)
 
 # The labels under which group stages have been played.
 GROUP_STAGES = (
@@ -21,16 +28,6 @@ GROUP_STAGES = (
 )
 
 
-def team_names(model: Model, id_column: str = "team_id", name_column: str = "team") -> DataFrame:
-    return model.teams.select("team_id", "team_name").toDF(id_column, name_column)
-
-
-def matches_in_stages(model: Model, labels: Sequence[str]) -> DataFrame:
-    """The matches whose stage has exactly one of the labels."""
-    stages = model.stages.where(F.col("stage_name").isin(list(labels)))
-    return lookup_all(model.matches, [TinyLookup(stages, "stage_id", "left_semi")])
-
-
 def team_editions(model: Model) -> DataFrame:
     """Each team's totals in each edition that it played. Five reports start from these."""
     scored = F.col("goals_for")

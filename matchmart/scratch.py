@@ -72,8 +72,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and also take aggregates over the rows as they are written."""
+def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """Have the first action on the returned rows also take some aggregates over them."""
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *aggregates)), observation.get
+    return rows.observe(observation, *aggregates), observation
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, and also take aggregates over the rows as they are written."""
+    rows, observation = observed(rows, **measures)
+    return materialize(rows), observation.get

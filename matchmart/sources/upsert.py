@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchmart.schema import LONG, required
-from matchmart.scratch import materialize_measured, scratch_dir, scratch_scope
+from matchmart.scratch import observed, scratch_dir, scratch_scope
 from matchmart.sources import files
-from matchmart.sources.tables import read_or_empty, read_table
+from matchmart.sources.tables import read_or_empty, replace_table
 
 SEGMENT = "segment"
 SEGMENT_FIELD = required(SEGMENT, LONG)
 
-_STAGED, _APPLIED = "\nstaged", "applied"
+# A journal entry names the staged folder. It counts only if it was written through to this end.
+_STAGED = "\nstaged"
 
 
 @dataclass(frozen=True)
@@ -51,17 +52,21 @@ class KeyedTable:
             return
 
         with scratch_scope(self.spark):
-            current = self.read()
-            changed, seen = materialize_measured(changes(current), touched=F.collect_set(SEGMENT))
-            if not seen["touched"]:
-                return
-            kept = current.where(F.col(SEGMENT).isin(seen["touched"])).join(
-                changed, list(self.key), "left_anti"
-            )
             staged_in = scratch_dir(self.spark, "segments")
-            kept.unionByName(changed).write.parquet(staged_in)
-            files.write_text(self.spark, self._journal(step), staged_in + _STAGED)
-            self._finish(step)
+            if self._stage(changes, staged_in):
+                files.write_text(self.spark, self._journal(step), staged_in + _STAGED)
+                self._finish(step)
+
+    def _stage(self, changes: Callable[[DataFrame], DataFrame], folder: str) -> bool:
+        """Write the changed rows and the rest of their segments. False if nothing changes."""
+        current = self.read()
+        changed, observation = observed(changes(current), touched=F.collect_set(SEGMENT))
+        changed = replace_table(changed, f"{folder}/changed")
+        touched = observation.get["touched"]
+        if any(files.exists(self.spark, f"{self.path}/{SEGMENT}={each}") for each in touched):
+            neighbours = current.where(F.col(SEGMENT).isin(touched))
+            neighbours.join(changed, list(self.key), "left_anti").write.parquet(f"{folder}/kept")
+        return bool(touched)
 
     def _journal(self, step: int) -> str:
         return f"{self.path}/_journal/{step}"
@@ -69,13 +74,14 @@ class KeyedTable:
     def _finish(self, step: int) -> bool:
         """Apply a step that is staged but not applied. False if it never got as far as that."""
         journal = self._journal(step)
-        if files.exists(self.spark, f"{journal}.{_APPLIED}"):
+        if files.exists(self.spark, f"{journal}.applied"):
             return True
         entry = files.read_text(self.spark, journal) or ""
         if not entry.endswith(_STAGED):
             return False
-        staged = read_table(self.spark, entry.removesuffix(_STAGED), self.schema)
+        reader = self.spark.read.schema(self.schema)
+        staged = reader.parquet(entry.removesuffix(_STAGED), recursiveFileLookup=True)
         writer = staged.write.partitionBy(SEGMENT).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
-        files.write_text(self.spark, f"{journal}.{_APPLIED}", "")
+        files.write_text(self.spark, f"{journal}.applied", "")
         return True

@@ -8,13 +8,13 @@ from pyspark.sql.types import StructType
 
 from matchmart.load import feed as rules
 from matchmart.model import Model
-from matchmart.operators.lookup import Lookup, TinyLookup, lookup_all
-from matchmart.reports.teams import team_names
-from matchmart.schema import FEED_SCHEMA, LONG, MATCHES, SIDES, TEXT, required
+from matchmart.operators.lookup import TinyLookup, lookup_all
+from matchmart.schema import FEED_SCHEMA, LONG, MATCHES, TEXT, required
 from matchmart.scratch import materialize
 from matchmart.session import map_concurrently
 from matchmart.sources.tables import table_path
 from matchmart.streaming.runner import BatchTable, Trigger, start_batches
+from matchmart.views import side_names
 
 
 def accepted_matches(spark: SparkSession, output_dir: str) -> BatchTable:
@@ -54,12 +54,9 @@ def start_match_inserts(
 
 def inserted_scores(model: Model, output_dir: str) -> DataFrame:
     """The accepted matches by year and team name, each with the message that brought it."""
-    teams = [
-        Lookup(team_names(model, f"{side}_team_id", f"{side}_team"), f"{side}_team_id")
-        for side in SIDES
-    ]
+    names = [TinyLookup(model.editions, "edition_id"), *side_names(model)]
     matches = accepted_matches(model.teams.sparkSession, output_dir).read()
-    return lookup_all(matches, [TinyLookup(model.editions, "edition_id"), *teams]).select(
+    return lookup_all(matches, names).select(
         "match_id",
         "message_id",
         "edition_year",

@@ -26,7 +26,7 @@ def _facts(spark: SparkSession, model_dir: str) -> KeyedTable:
 
 
 def _dimensions(spark: SparkSession, model_dir: str) -> Model:
-    return Model(lambda table: read_or_empty(spark, table_path(model_dir, table.name), table.schema))
+    return Model(lambda each: read_or_empty(spark, table_path(model_dir, each.name), each.schema))
 
 
 def start_match_load(

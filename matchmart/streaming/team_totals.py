@@ -41,7 +41,7 @@ def _totals(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 def _newer_versions(messages: DataFrame, history: DataFrame) -> DataFrame:
-    """Each match whose current ``version`` the messages change, and the one that it ``replaced``."""
+    """Each match whose current ``version`` the messages change, and the one ``replaced``."""
     offered = materialize(
         latest_versions(messages).select("match_id", F.struct(*_VERSION_FIELDS).alias("version"))
     )
@@ -69,6 +69,11 @@ def _differences(changes: DataFrame) -> DataFrame:
     )
 
 
+def _added(totals: DataFrame, differences: DataFrame) -> DataFrame:
+    sums = ((F.zeroifnull(name) + F.col(f"more_{name}")).alias(name) for name in _MEASURES)
+    return differences.join(totals, [*_KEY, SEGMENT], "left").select(*_KEY, *sums, SEGMENT)
+
+
 def start_team_totals(
     feed: DataFrame, output_dir: str, trigger: Trigger | None = None
 ) -> StreamingQuery:
@@ -80,16 +85,10 @@ def start_team_totals(
     spark = feed.sparkSession
     history = BatchTable(spark, table_path(output_dir, "match_versions"), _HISTORY)
     totals = _totals(spark, output_dir)
-    updated = [(F.coalesce(name, F.lit(0)) + F.col(f"more_{name}")).alias(name) for name in _MEASURES]
 
     def count_batch(messages: DataFrame, batch_id: int) -> None:
         changes = history.write(_newer_versions(messages, history.read_before(batch_id)), batch_id)
-        totals.upsert(
-            lambda current: _differences(changes)
-            .join(current, [*_KEY, SEGMENT], "left")
-            .select(*_KEY, *updated, SEGMENT),
-            step=batch_id,
-        )
+        totals.upsert(lambda current: _added(current, _differences(changes)), step=batch_id)
 
     return start_batches(feed, count_batch, output_dir, "team_totals", trigger)
 

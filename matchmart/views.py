@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.model import Model
-from matchmart.operators.lookup import TinyLookup, lookup_all
+from matchmart.operators.lookup import Lookup, TinyLookup, lookup_all
+from matchmart.schema import SIDES
 
 POINTS_FOR_WIN, POINTS_FOR_DRAW = 3, 1
 
@@ -16,6 +19,24 @@ def dated_matches(model: Model) -> DataFrame:
     return lookup_all(model.matches, [TinyLookup(model.editions, "edition_id")])
 
 
+def team_names(model: Model, id_column: str = "team_id", name_column: str = "team") -> DataFrame:
+    return model.teams.select("team_id", "team_name").toDF(id_column, name_column)
+
+
+def side_names(model: Model) -> list[Lookup]:
+    """The lookups that give a match its ``home_team`` and ``away_team``."""
+    return [
+        Lookup(team_names(model, f"{side}_team_id", f"{side}_team"), f"{side}_team_id")
+        for side in SIDES
+    ]
+
+
+def matches_in_stages(model: Model, labels: Sequence[str]) -> DataFrame:
+    """The matches whose stage has exactly one of the labels."""
+    stages = model.stages.where(F.col("stage_name").isin(list(labels)))
+    return lookup_all(model.matches, [TinyLookup(stages, "stage_id", "left_semi")])
+
+
 def contested(matches: DataFrame) -> DataFrame:
     """Leave out the slips in which a team plays itself."""
     return matches.where(F.col("home_team_id") != F.col("away_team_id"))
@@ -66,6 +87,12 @@ def total_goals() -> Column:
     return F.col("home_goals") + F.col("away_goals")
 
 
+def outcome(home_goals: str = "home_goals", away_goals: str = "away_goals") -> Column:
+    """``'home'``, ``'draw'`` or ``'away'``, by default going by a match's full-time goals."""
+    home, away = F.col(home_goals), F.col(away_goals)
+    return F.when(home > away, "home").when(home < away, "away").otherwise("draw")
+
+
 def pairing() -> list[Column]:
     """``team_a_id`` and ``team_b_id``: a match's teams in id order, whoever was at home."""
     teams = ("home_team_id", "away_team_id")

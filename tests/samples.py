@@ -36,6 +36,7 @@ TEAM_NAMES = [
     "X",
     "Y",
 ]
+CITY_NAMES = ["Alfa", " Alfa", "Beta", "Ömega", "\U0001f3df", "\ufb01n"]
 OFFICIALS = [
     *BLANKS,
     "ONE Ann (AAA)",
@@ -121,7 +122,7 @@ def _odd_raw_row(dice, row_no):
         "kickoff_text": dice.choice([" 07 Jun 1938 - 15:00 ", *KICKOFFS]),
         "stage_name": _mostly(dice, [" Final", "Replay", *STAGE_NAMES], BLANKS),
         "stadium_name": _mostly(dice, ["Arena", "Arena ", 'The "Old" Bowl', "Arena A"], BLANKS),
-        "city_name": _mostly(dice, ["Alfa", " Alfa", "Beta", "Ömega", "\U0001f3df", "\ufb01n"], BLANKS),
+        "city_name": _mostly(dice, CITY_NAMES, BLANKS),
         "home_team_name": _mostly(dice, [" Avalon "] * 8 + TEAM_NAMES, BLANKS),
         "away_team_name": _mostly(dice, [*TEAM_NAMES, f"Rare {row_no}"], BLANKS),
         "home_initials": _mostly(dice, ["AVA", " AVA"], BLANKS, 0.03),

@@ -78,4 +78,5 @@ def test_known_values(spark, function):
     [(2.5, 0, 3.0), (-2.5, 0, -3.0), (0.125, 2, 0.13), (201 / 200, 2, 1.0), (28.75, 1, 28.8)],
 )
 def test_halves_go_away_from_zero(spark, value, places, expected):
-    assert spark.range(1).select(numbers.round_half_away(F.lit(value), places)).first()[0] == expected
+    rounded = numbers.round_half_away(F.lit(value), places)
+    assert spark.range(1).select(rounded).first()[0] == expected

@@ -36,7 +36,8 @@ def test_evidence_joins_variants_and_keeps_strangers_apart(spark):
     found = resolve(spark, [*[[ann, bo]] * 10, *variants.items(), *strangers, ["(AAA)", " "]])
 
     person = found[ann]
-    assert {text for text, row in found.items() if row.person_id == person.person_id} == {ann, *variants}
+    spellings = {text for text, row in found.items() if row.person_id == person.person_id}
+    assert spellings == {ann, *variants}
     assert (person.person_name, person.person_country) == ("MÖLDER Ann", "AAA")
     assert (person.mentions, person.person_matches) == (11, 11 + len(variants))
     assert len({row.person_id for row in found.values()}) == 7
@@ -48,7 +49,9 @@ def test_corrupted_mentions_find_their_person(spark):
     def word(size):
         return "".join(dice.choices(string.ascii_lowercase, k=size))
 
-    def corrupt(name, country):
+    def write_down(name, country):
+        if dice.random() >= 0.05:
+            return f"{name} ({country})"
         cut = dice.randrange(7)
         return dice.choice(
             [
@@ -67,7 +70,7 @@ def test_corrupted_mentions_find_their_person(spark):
     truth, crews = {}, []
     for _ in range(3000):
         people = dice.sample(dice.choice(regions), 3)
-        crews.append([corrupt(*p) if dice.random() < 0.05 else "{} ({})".format(*p) for p in people])
+        crews.append([write_down(*person) for person in people])
         truth.update(zip(crews[-1], people))
 
     found = resolve(spark, crews)
@@ -80,7 +83,8 @@ def test_corrupted_mentions_find_their_person(spark):
 
 
 def test_every_named_value_gets_one_person(spark, odd_dir, as_if_large):
-    values = [(row[role] or "").strip(" ") for row in records(odd_dir, "raw_matches") for role in ROLES]
+    raw = records(odd_dir, "raw_matches")
+    values = [(row[role] or "").strip(" ") for row in raw for role in ROLES]
     named = [value for value in values if value.split("(")[0]]
     found = resolve_official_identities(spark, odd_dir).collect()
     assert sorted(row.written_as for row in found) == sorted(set(named))

@@ -63,10 +63,10 @@ def test_attendance_beats_the_median(spark, data_dir, tmp_path):
     known = [row["attendance"] for row in earlier if (row["attendance"] or 0) > 0]
     unknown = [row for row in earlier if (row["attendance"] or 0) <= 0]
     estimates = by_match(jobs.estimate_attendance(spark, data_dir, str(tmp_path)), later + unknown)
-    judged = [pair for pair in estimates.values() if (pair[0] or 0) > 0]
+    counted = [pair for pair in estimates.values() if (pair[0] or 0) > 0]
     usual = median(known)
-    error = mean(abs(actual - estimate) for actual, estimate in judged)
-    baseline = mean(abs(actual - usual) for actual, _ in judged)
+    error = mean(abs(actual - estimate) for actual, estimate in counted)
+    baseline = mean(abs(actual - usual) for actual, _ in counted)
     assert error < 0.75 * baseline
     reported = read_evaluation(spark, str(tmp_path), jobs.ATTENDANCE_TABLE)
     assert (reported.model, reported.baseline) == pytest.approx((error, baseline), rel=1e-3)

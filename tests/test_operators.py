@@ -30,7 +30,8 @@ def largest_partition(rows):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
     table = spark.range(300).selectExpr("id AS key", "-id AS value")
-    assert_same_rows(rows_of(lookup(skewed, table, "key", how)), rows_of(skewed.join(table, "key", how)))
+    expected = rows_of(skewed.join(table, "key", how))
+    assert_same_rows(rows_of(lookup(skewed, table, "key", how)), expected)
 
 
 def test_lookup_spreads_hot_and_null_keys(spark, skewed, as_if_large, configure):
@@ -66,9 +67,9 @@ def test_present_rows_win_and_then_the_first_offer(spark):
     assert absent_rows(offered, present.union(added), ["key"], ["place"]).isEmpty()
 
 
-@pytest.mark.parametrize("kept_from, expected", [(0, [0, 1]), (199, [199, 200]), (999, [999])])
-def test_ranking_is_exact_when_the_shortlist_falls_short(spark, kept_from, expected):
-    best = top_k_resolved(spark.range(1000), lambda rows: rows.where(f"id >= {kept_from}"), ["id"], 2)
+@pytest.mark.parametrize("lowest, expected", [(0, [0, 1]), (199, [199, 200]), (999, [999])])
+def test_ranking_is_exact_when_the_shortlist_falls_short(spark, lowest, expected):
+    best = top_k_resolved(spark.range(1000), lambda rows: rows.where(f"id >= {lowest}"), ["id"], 2)
     assert [row.id for row in best.collect()] == expected
 
 

@@ -105,9 +105,9 @@ def test_a_merge_keeps_ids_and_adds_nothing_twice(spark, tmp_path):
     merge.merge_export_into_model(spark, data_dir, str(folder))
 
     merged = open_model(spark, str(folder))
-    assert sorted(rows_of(merged.teams)) == [(7, "Borea", None), (40, "Avalon", "AVA"), (41, "Corin", None)]
+    assert set(rows_of(merged.teams)) == {*STORED["stored_teams"], (41, "Corin", None)}
     assert sorted(rows_of(merged.stadiums)) == [(3, "Arena", 8), (4, "Arena", 9), (5, "Bowl", 8)]
-    matches = merged.matches.select("match_id", "stadium_id", "away_team_id", "referee_id", "home_goals")
+    matches = merged.matches["match_id", "stadium_id", "away_team_id", "referee_id", "home_goals"]
     assert sorted(rows_of(matches)) == [(1, 3, 7, None, 2), (2, 4, 41, 5, 1)]
 
     before = contents(folder, lambda table: table.stored_name)
@@ -136,7 +136,8 @@ def test_fixtures_are_appended_once_beside_the_stored_rows(spark, tmp_path):
     folder = str(tmp_path / "out")
     runs = [apply_feed.append_fixtures_with_defaults(spark, data_dir, folder).count() for _ in "12"]
     assert runs == [1, 0]
-    written = open_model(spark, folder).matches.select("match_id", "stadium_id", "home_goals", "attendance")
+    matches = open_model(spark, folder).matches
+    written = matches.select("match_id", "stadium_id", "home_goals", "attendance")
     assert sorted(rows_of(written)) == [(1, 3, 2, None), (2, 77, 0, None)]
 
 

@@ -94,7 +94,8 @@ def test_margin_ratings_meet_their_equations(spark, folder):
         played[team] += 1
         total[team] += margin + rating[opponent]
     assert_same_rows([row[:2] for row in result], played.items())
-    assert rating == pytest.approx({team: total[team] / (played[team] + 5) for team in played}, abs=1e-3)
+    expected = {team: total[team] / (played[team] + 5) for team in played}
+    assert rating == pytest.approx(expected, abs=1e-3)
 
 
 def test_the_solver_never_returns_an_unfinished_answer(spark):
@@ -117,7 +118,8 @@ def test_elo(spark, folder):
         surprises = defaultdict(list)
         for team, opponent, margin in by_year[year]:
             result = 0.5 if margin == 0 else margin > 0
-            surprises[team].append(result - 1 / (1 + 10 ** ((rating[opponent] - rating[team]) / 400)))
+            chance = 1 / (1 + 10 ** ((rating[opponent] - rating[team]) / 400))
+            surprises[team].append(result - chance)
         for team, values in surprises.items():
             after = rating[team] + 100 * sum(values) / len(values)
             expected[year, team] = pytest.approx((len(values), rating[team], after), rel=1e-12)

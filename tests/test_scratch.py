@@ -13,7 +13,8 @@ def folder_of(table):
 
 
 def test_tables_go_to_the_shared_folder(spark):
-    assert folder_of(materialize(spark.range(3))).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    assert folder_of(materialize(spark.range(3))).parent == shared
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -25,7 +26,7 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_scope_removes_only_what_it_made(spark):
     before = folder_of(materialize(spark.range(3)))
     with scratch_scope(spark):
-        made = map_concurrently(spark, lambda size: folder_of(materialize(spark.range(size))), [1, 2])
+        made = map_concurrently(spark, lambda n: folder_of(materialize(spark.range(n))), [1, 2])
         assert all(folder.exists() for folder in made.values())
     assert before.exists() and not any(folder.exists() for folder in made.values())
 

@@ -15,10 +15,24 @@ from matchmart.plans.sql import FEED_VIEWS, REBUILT_ROW_COUNTS
 from matchmart.quality.integrity import row_counts, validate
 from matchmart.schema import FEED_SCHEMA, MATCHES, RAW_SCHEMA
 from matchmart.sources.tables import read_raw
-from matchmart.streaming import csv_inbox, feed_health, jobs, match_inserts, match_load, runner
-from matchmart.streaming import team_totals
+from matchmart.streaming import (
+    csv_inbox,
+    feed_health,
+    jobs,
+    match_inserts,
+    match_load,
+    runner,
+    team_totals,
+)
 from tests.samples import match, message, odd_tables, raw_row
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, records, rows_of, run_sql
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    records,
+    rows_of,
+    run_sql,
+)
 
 
 @pytest.fixture
@@ -76,7 +90,8 @@ def test_shuffled_raw_rows_end_as_a_rebuild_does(spark, odd_dir, tmp_path, run):
         result = run(jobs.watch_raw_rows)
         teams.append(records(tmp_path / "out", "dim_team"))
 
-    assert_matches_sql(result, odd_dir, f"{RAW_VIEWS} SELECT {', '.join(result.columns)} FROM loaded")
+    statement = f"{RAW_VIEWS} SELECT {', '.join(result.columns)} FROM loaded"
+    assert_matches_sql(result, odd_dir, statement)
     assert all(team in teams[1] for team in teams[0])
     model = open_model(spark, str(tmp_path / "out"))
     validate(model)
@@ -114,7 +129,8 @@ def test_totals_of_a_shuffled_feed(odd_dir, tmp_path, run):
         SELECT edition_id, team_id, count(*), count(*) FILTER (own > other), sum(own), sum(other)
         FROM (
             SELECT edition_id, unnest([home_team_id, away_team_id]) AS team_id,
-                   unnest([home_goals, away_goals]) AS own, unnest([away_goals, home_goals]) AS other
+                   unnest([home_goals, away_goals]) AS own,
+                   unnest([away_goals, home_goals]) AS other
             FROM latest WHERE home_team_id <> away_team_id
         ) GROUP BY edition_id, team_id"""
     assert_same_rows(rows_of(result), run_sql(odd_dir, statement)[1])
