@@ -31,6 +31,8 @@ from matchmart.scratch import materialize
 # A misspelling is taken to be at least this many times rarer than the right spelling.
 MISSPELLING_RARITY = 2
 
+# Around a name: the tail of an HTML tag left by scraping, and white space of any kind.
+_DEBRIS = r"^(?:.*>)?[\s\p{Z}]*|[\s\p{Z}]+$"
 # What two profiles can have in common, from the weakest evidence to the strongest.
 _NAME_ONLY, _COUNTRY, _COLLEAGUE = range(3)
 
@@ -42,7 +44,7 @@ def _spelling_id(value: str) -> Column:
 
 def _spellings(raw: DataFrame) -> DataFrame:
     """Each distinct written value that has a name, with its parts and its number of mentions."""
-    name = F.regexp_replace(F.substring_index("written_as", "(", 1), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    name = F.regexp_replace(F.substring_index("written_as", "(", 1), _DEBRIS, "")
     parts = {
         "spelling": _spelling_id("written_as"),
         "name": name,

@@ -23,6 +23,7 @@ def test_evidence_joins_variants_and_keeps_strangers_apart(spark):
         "MÖLDER  Ann( AAA)\t": None,
         "MÖLDER Ann (AAA) (reserve)": None,
         "MÖLDER Ann": None,
+        'li">MÖLDER Ann (AAA)': None,
         "M\ufffdLDER Ann (AAA)": None,
         "MÖLDER Ann (QZX)": bo,
         "MÖLER Ann": bo,
