@@ -9,7 +9,7 @@ from matchmart.model import Model
 from matchmart.operators.lookup import lookup
 from matchmart.operators.running import with_earlier
 from matchmart.scratch import materialize
-from matchmart.views import appearances, by_side, contested, dated_matches, goal_margin, points
+from matchmart.views import appearances, contested, dated_matches, goal_margin, points
 
 
 def all_time_records(model: Model) -> DataFrame:
@@ -94,7 +94,7 @@ def head_to_head(model: Model) -> DataFrame:
 
 def comebacks(matches: DataFrame) -> DataFrame:
     """How often each team won from behind at half-time, or lost from ahead."""
-    lead = by_side("home_goals_ht", "away_goals_ht") - by_side("away_goals_ht", "home_goals_ht")
+    lead = F.expr("(home_goals_ht - away_goals_ht) * if(is_home, 1, -1)")
     came_back = (lead < 0) & F.col("won")
     return (
         appearances(contested(matches).dropna(subset=["home_goals_ht", "away_goals_ht"]))

@@ -1,7 +1,7 @@
 """Distinct counts, quantiles and frequent values.
 
 Every task builds a sketch of fixed size. A large scan has so many tasks that merging their sketches
-in one place would be the bottleneck, so they are merged in lanes first.
+in one place would be the bottleneck, so those that Spark can merge twice go through lanes first.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -45,7 +45,7 @@ def normalize(raw: DataFrame, folder: str, *, strict: bool = False) -> Model:
 
 
 def append_members(
-    added: dict[Table, DataFrame], path_of: Callable[[Table], str]
+    added: Mapping[Table, DataFrame], paths: Mapping[Table, str]
 ) -> dict[Table, DataFrame]:
     """Append new members to the written dimensions, and return the whole dimensions.
 
@@ -54,7 +54,7 @@ def append_members(
     spark = added[TEAMS].sparkSession
 
     def append(table: Table) -> DataFrame:
-        return append_rows(conform(added[table], table), path_of(table))
+        return append_rows(conform(added[table], table), paths[table])
 
     whole = map_concurrently(spark, append, [table for table in DIMENSIONS if not table.parents])
     return whole | {table: append(table) for table in DIMENSIONS if table.parents}

@@ -10,19 +10,15 @@ from pyspark.sql import functions as F
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Key values that several rows hold, with their ``copies``. A null never repeats anything."""
-    return (
-        rows.dropna(subset=list(key))
-        .groupBy(*key)
-        .agg(F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    counted = rows.dropna(subset=list(key)).groupBy(*key).count()
+    return counted.where("count > 1").withColumnRenamed("count", "copies")
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name``, ``row_count`` and ``null_count`` for each column, from a single scan."""
-    nulls = [F.count_if(F.isnull(column)).alias(column) for column in columns]
+    nulls = (f"count_if(`{column}` IS NULL) AS `{column}`" for column in columns)
     return (
-        rows.agg(F.count("*").alias("row_count"), *nulls)
+        rows.selectExpr("count(*) AS row_count", *nulls)
         .unpivot("row_count", list(columns), "column_name", "null_count")
         .select("column_name", "row_count", "null_count")
     )
@@ -35,9 +31,9 @@ def orphans(child: DataFrame, columns: Sequence[str], parent: DataFrame, key: st
     """
     return (
         child.unpivot([], list(columns), "column_name", "missing_id")
-        .where(F.col("missing_id").isNotNull())
+        .dropna()
         .groupBy("column_name", "missing_id")
         .agg(F.count("*").alias("row_count"))
-        .join(parent.select(F.col(key).alias("missing_id")), "missing_id", "left_anti")
+        .join(parent.select(key).toDF("missing_id"), "missing_id", "left_anti")
         .select("column_name", "missing_id", "row_count")
     )

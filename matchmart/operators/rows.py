@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from matchmart.scratch import materialize_measured
 
-# How many rows to try first for each one that a ranking needs.
-SHORTLIST_FACTOR = 100
+# How many rows a shortlist holds beyond those that the ranking needs.
+SHORTLIST_RESERVE = 1000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -52,6 +52,6 @@ def top_k_resolved(
     Joining a whole table for the sake of a few rows is wasteful, so the leading rows are tried
     first. If too few of them survive, all rows are resolved.
     """
-    shortlist = top_k(rows, order, limit * SHORTLIST_FACTOR)
+    shortlist = top_k(rows, order, limit + SHORTLIST_RESERVE)
     best, seen = materialize_measured(resolve(shortlist), survivors=F.count("*"))
     return top_k(best if seen["survivors"] >= limit else resolve(rows), order, limit)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matchmart.load import feed as rules
 from matchmart.schema import MATCHES, TEXT, required
 from matchmart.scratch import materialize, scratch_dir, scratch_scope
-from matchmart.sources.store import open_model
+from matchmart.sources.store import open_model, table_paths
 from matchmart.sources.tables import (
     append_rows,
     appended_rows,
@@ -23,13 +23,15 @@ from matchmart.sources.tables import (
 )
 from matchmart.sources.upsert import SEGMENT, SEGMENT_FIELD, KeyedTable
 
+CORRECTED_TABLE = "corrected_matches"
+
 
 def insert_new_matches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Insert the first valid offer of every unknown match, and set invalid offers aside."""
     model, folder = open_model(spark, data_dir), output_dir or scratch_dir(spark, "matches")
-    path = table_path(folder, MATCHES.stored_name)
+    path = table_paths(spark, folder)[MATCHES]
     matches = working_copy(model.matches.withColumn("message_id", F.lit(None).cast("long")), path)
     with scratch_scope(spark):
         screened = materialize(rules.with_invalid_reason(read_feed(spark, data_dir), model))
@@ -41,7 +43,7 @@ def append_fixtures_with_defaults(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append the feed's unplayed matches with the default score, and show the appended rows."""
-    path = table_path(output_dir or scratch_dir(spark, "matches"), MATCHES.stored_name)
+    path = table_paths(spark, output_dir or scratch_dir(spark, "matches"))[MATCHES]
     before = working_copy(open_model(spark, data_dir).matches, path)
     after = append_rows(rules.new_fixtures(read_feed(spark, data_dir), before), path)
     return appended_rows(before, after)
@@ -68,11 +70,12 @@ def upsert_match_corrections(
 ) -> DataFrame:
     """Let each match's latest complete version replace the stored one, or be inserted.
 
+    The copy is a table of its own, split into segments so that rows can be replaced cheaply. Its
     ``change_kind`` says what last happened to a row since the copy was made.
     """
     folder = output_dir or scratch_dir(spark, "matches")
     schema = MATCHES.schema_with(required("change_kind", TEXT), SEGMENT_FIELD)
-    table = KeyedTable(spark, table_path(folder, "corrected_matches"), schema, ["match_id"])
+    table = KeyedTable(spark, table_path(folder, CORRECTED_TABLE), schema, ["match_id"])
     untouched = {"change_kind": F.lit("unchanged"), SEGMENT: rules.edition_segment()}
     working_copy(open_model(spark, data_dir).matches.withColumns(untouched), table.path, SEGMENT)
 

@@ -1,8 +1,12 @@
-"""Adding an export to an existing model without rebuilding it."""
+"""Adding an export to an existing model without rebuilding it.
+
+The jobs work on a copy of the model in ``output_dir``, which is made on first use. If that is the
+model's own folder, they change the model in place.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +19,11 @@ from matchmart.quality.integrity import row_counts, validate
 from matchmart.schema import DIMENSIONS, MATCHES, OFFICIALS, STADIUMS, TABLES, Table
 from matchmart.scratch import materialize, scratch_dir, scratch_scope
 from matchmart.session import map_concurrently
-from matchmart.sources.store import open_model
-from matchmart.sources.tables import append_rows, conform, read_raw, table_path, working_copy
+from matchmart.sources.store import open_model, table_paths
+from matchmart.sources.tables import append_rows, conform, read_raw, working_copy
 
 
-def merge_export(raw: DataFrame, model: Model, path_of: Callable[[Table], str]) -> Model:
+def merge_export(raw: DataFrame, model: Model, paths: Mapping[Table, str]) -> Model:
     """Append an export's new members and matches to the written tables of a model.
 
     Existing rows and ids stay. The additions are validated first and appended parents first, so
@@ -35,8 +39,8 @@ def merge_export(raw: DataFrame, model: Model, path_of: Callable[[Table], str])
         added[MATCHES] = materialize(conform(new_matches, MATCHES))
         validate(Model.of(added), parents=dimensions)
 
-        merged = append_members(added, path_of)
-        merged[MATCHES] = append_rows(added[MATCHES], path_of(MATCHES))
+        merged = append_members(added, paths)
+        merged[MATCHES] = append_rows(added[MATCHES], paths[MATCHES])
     return Model.of(merged)
 
 
@@ -44,19 +48,17 @@ def merge_export_into_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the raw export into a working copy of the model, and count what each table gained."""
-    stored, folder = open_model(spark, data_dir), output_dir or scratch_dir(spark, "model")
-
-    def path_of(table: Table) -> str:
-        return table_path(folder, table.stored_name)
+    stored = open_model(spark, data_dir)
+    paths = table_paths(spark, output_dir or scratch_dir(spark, "model"))
 
     def counts(model: Model, name: str) -> DataFrame:
         return row_counts(model, lambda table: table.stored_name).toDF("table_name", name)
 
     before = Model.of(
-        map_concurrently(spark, lambda table: working_copy(stored[table], path_of(table)), TABLES)
+        map_concurrently(spark, lambda table: working_copy(stored[table], paths[table]), TABLES)
     )
     counted_before = materialize(counts(before, "rows_before"))
-    after = merge_export(read_raw(spark, data_dir), before, path_of)
+    after = merge_export(read_raw(spark, data_dir), before, paths)
     return (
         counted_before.join(counts(after, "rows_after"), "table_name")
         .withColumn("rows_added", F.col("rows_after") - F.col("rows_before"))
@@ -69,7 +71,7 @@ def insert_new_officials(
 ) -> DataFrame:
     """Add the raw export's unknown officials to a working copy of the stored ones."""
     stored = open_model(spark, data_dir).officials
-    path = table_path(output_dir or scratch_dir(spark, "officials"), OFFICIALS.stored_name)
+    path = table_paths(spark, output_dir or scratch_dir(spark, "officials"))[OFFICIALS]
     known = Model.of({OFFICIALS: working_copy(stored, path)})
     with scratch_scope(spark):
         added = new_members(read_raw(spark, data_dir), OFFICIALS, known)

@@ -49,20 +49,18 @@ def _play_edition(meetings: DataFrame, ratings: DataFrame, start: float, pace: f
         Lookup(ratings.toDF("team_id", "rating"), "team_id", "left"),
         Lookup(ratings.toDF("opponent_id", "opponent_rating"), "opponent_id", "left"),
     ]
-    own, opposing = F.coalesce("rating", F.lit(start)), F.coalesce("opponent_rating", F.lit(start))
-    expected = F.col("match_count") / (1 + F.pow(10.0, (opposing - own) / ELO_SCALE))
-    surprise = F.col("result") - expected
-    played = lookup_all(meetings, lookups).select(
-        "team_id", own.alias("rating"), "match_count", surprise.alias("surprise")
-    )
-    change = F.coalesce(F.try_divide(F.sum("surprise"), F.sum("match_count")), F.lit(0.0))
+    expected = f"match_count / (1 + pow(10, (opponent_rating - rating) / {ELO_SCALE}))"
     return (
-        played.union(ratings.select("*", F.lit(0), F.lit(0.0)))
-        .groupBy("team_id")
-        .agg(
-            F.sum("match_count").alias("match_count"),
-            F.max("rating").alias("rating_before"),
-            (F.max("rating") + pace * change).alias("rating_after"),
+        lookup_all(meetings, lookups)
+        .fillna(start, ["rating", "opponent_rating"])
+        .selectExpr("team_id", "rating", "match_count", f"result - {expected} AS surprise")
+        .union(ratings.selectExpr("*", "0", "0D"))
+        .groupBy("team_id", "rating")
+        .sum("match_count", "surprise")
+        .toDF("team_id", "rating_before", "match_count", "surprise")
+        .selectExpr(
+            "* EXCEPT (surprise)",
+            f"rating_before + {pace}D * surprise / greatest(match_count, 1) AS rating_after",
         )
     )
 

@@ -31,14 +31,15 @@ class Table:
     """A table of the model. Its first field is the primary key.
 
     ``name`` is what the table is called in a model that this library built, and
-    ``stored_name`` what it is called in a model taken over from earlier loads.
+    ``stored_name`` what it is called in a model taken over from earlier loads. ``defaults`` are
+    SQL expressions, and ``parents`` says to which table each id column points.
     """
 
     name: str
     stored_name: str
     fields: tuple[StructField, ...]
     natural_key: tuple[str, ...] = ()
-    defaults: Mapping[str, object] = field(default_factory=dict)
+    defaults: Mapping[str, str] = field(default_factory=dict)
     parents: Mapping[str, Table] = field(default_factory=dict)
 
     @property
@@ -124,7 +125,7 @@ MATCHES = Table(
         optional("attendance", DOUBLE),
         optional("win_note", TEXT),
     ),
-    defaults={"home_goals": 0, "away_goals": 0},
+    defaults={"home_goals": "0", "away_goals": "0"},
     parents={
         "edition_id": EDITIONS,
         "stage_id": STAGES,

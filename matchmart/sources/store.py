@@ -50,17 +50,18 @@ def write_status(spark: SparkSession, folder: str, status: Status) -> None:
     files.write_text(spark, f"{folder}/{STATUS_FILE}", json.dumps(asdict(status)))
 
 
-def open_model(spark: SparkSession, folder: str) -> Model:
-    """The model in a folder, read with its declared schemas."""
+def table_paths(spark: SparkSession, folder: str) -> dict[Table, str]:
+    """Where each table of the model in a folder lies. An unfinished model is refused."""
     status = read_status(spark, folder)
     if status and not status.finished:
         raise UnfinishedModelError(f"The model in {folder} is unfinished. Run its load again.")
+    return {each: table_path(folder, each.name if status else each.stored_name) for each in TABLES}
 
-    def open_table(table: Table) -> DataFrame:
-        name = table.name if status else table.stored_name
-        return read_table(spark, table_path(folder, name), table.schema)
 
-    return Model(open_table)
+def open_model(spark: SparkSession, folder: str) -> Model:
+    """The model in a folder, read with its declared schemas."""
+    paths = table_paths(spark, folder)
+    return Model(lambda table: read_table(spark, paths[table], table.schema))
 
 
 def write_model_table(rows: DataFrame, folder: str, table: Table) -> DataFrame:

@@ -6,7 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from matchmart.schema import FEED_SCHEMA, RAW_SCHEMA, Table
 from matchmart.sources import files
@@ -19,17 +19,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def _as_field(value: str, field: StructField) -> str:
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}"
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read exactly the declared columns, in their declared order."""
-    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+    table = spark.read.schema(schema).parquet(path)
+    # Spark moves a partition column to the end, and adds one that wasn't declared.
+    return table if table.columns == schema.names else table.select(*schema.names)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table that may not have been written yet."""
     if files.exists(spark, path):
         return read_table(spark, path, schema)
-    columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(0).selectExpr(*(_as_field("NULL", field) for field in schema)).limit(0)
 
 
 def read_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,14 +52,9 @@ def conform(rows: DataFrame, table: Table, *keep: str) -> DataFrame:
 
     A column that the rows lack takes the table's default, or null if it has none.
     """
-    supplied = set(rows.columns)
-    columns = [
-        (F.col(field.name) if field.name in supplied else F.lit(table.defaults.get(field.name)))
-        .cast(field.dataType)
-        .alias(field.name)
-        for field in table.fields
-    ]
-    return rows.select(*columns, *keep)
+    values = {**table.defaults, **{name: name for name in rows.columns}}
+    columns = (_as_field(values.get(field.name, "NULL"), field) for field in table.fields)
+    return rows.selectExpr(*columns, *keep)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -26,29 +26,53 @@ def _hours(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, table_path(output_dir, "feed_health"), schema, ["hour_start"])
 
 
-def hourly_health(feed: DataFrame) -> DataFrame:
-    """Deliveries, and distinct, incomplete and late messages per UTC hour, of a table or a stream.
+def _running_counts(feed: DataFrame) -> DataFrame:
+    """The deliveries so far of every message, and of every hour under a null ``message_id``.
 
-    There is deliberately no watermark: a message counts however late it is, and only once however
-    long after it is repeated. A stream therefore keeps every message id in its state store.
+    This is an aggregate rather than ``dropDuplicates`` so that a flood of copies is reduced before
+    the shuffle. A message ``is_new`` if all its deliveries came in one batch, which shows in
+    ``current_timestamp()``: in a stream that is the batch's time, and the same on a repeat.
     """
     delay = F.unix_micros("received_at") - F.unix_micros("sent_at")
-    deliveries = with_missing_reason(feed.where(F.isnotnull("sent_at"))).select(
-        F.window("sent_at", "1 hour")["start"].alias("hour_start"),
-        "message_id",
-        F.isnotnull("reason").alias("incomplete"),
-        (delay > LATE_AFTER_MICROS).alias("late"),
+    message = ["hour_start", "message_id", "incomplete", "late"]
+    return (
+        with_missing_reason(feed.where(F.isnotnull("sent_at")))
+        .select(
+            F.window("sent_at", "1 hour")["start"].alias("hour_start"),
+            "message_id",
+            F.isnotnull("reason").alias("incomplete"),
+            (delay > LATE_AFTER_MICROS).alias("late"),
+            F.current_timestamp().alias("batch_time"),
+        )
+        .groupingSets([message, ["hour_start"]], *message)
+        .agg(
+            F.count("*").alias("so_far"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
     )
-    # Each delivery is one row without a message id, and each distinct message one with it.
+
+
+def _updated_hours(hours: DataFrame, changed_counts: DataFrame) -> DataFrame:
+    """The rows of the hours that a batch touched, with its new messages added."""
+    is_hour = F.isnull("message_id")
+    new = ~is_hour & F.col("is_new")
+    counted = {
+        "messages": new,
+        "incomplete_messages": new & F.col("incomplete"),
+        "late_messages": new & F.col("late"),
+    }
     return (
-        deliveries.dropDuplicates(["message_id"])
-        .unionByName(deliveries.select("hour_start"), allowMissingColumns=True)
-        .groupBy("hour_start")
+        changed_counts.groupBy("hour_start")
         .agg(
-            F.count_if(F.isnull("message_id")).alias("deliveries"),
-            F.count("message_id").alias("messages"),
-            F.count_if("incomplete").alias("incomplete_messages"),
-            F.count_if("late").alias("late_messages"),
+            F.max(F.when(is_hour, F.col("so_far"))).alias("so_far"),
+            *(F.count_if(condition).alias(f"new_{name}") for name, condition in counted.items()),
+        )
+        .join(hours, "hour_start", "left")
+        .select(
+            "hour_start",
+            F.col("so_far").alias("deliveries"),
+            *((F.zeroifnull(name) + F.col(f"new_{name}")).alias(name) for name in counted),
+            F.floor(F.unix_seconds("hour_start") / SECONDS_PER_SEGMENT).alias(SEGMENT),
         )
     )
 
@@ -56,17 +80,20 @@ def hourly_health(feed: DataFrame) -> DataFrame:
 def start_feed_health(
     feed: DataFrame, output_dir: str, trigger: Trigger | None = None
 ) -> StreamingQuery:
-    """Keep :func:`hourly_health` as a written table, in which late rows update their hour."""
+    """Keep a table of deliveries, and distinct, incomplete and late messages, per UTC hour.
+
+    There is deliberately no watermark: a message counts however late it is, and only once however
+    long after it is repeated. The state store therefore keeps one small entry per message.
+    """
     hours = _hours(feed.sparkSession, output_dir)
-    segment = F.floor(F.unix_seconds("hour_start") / SECONDS_PER_SEGMENT)
 
-    def write_hours(changed: DataFrame, batch_id: int) -> None:
+    def write_hours(changed_counts: DataFrame, batch_id: int) -> None:
         # Spark commits its state only if the batch is read, so this happens even on a repeat.
-        changed = materialize(changed.withColumn(SEGMENT, segment))
-        hours.upsert(lambda current: changed, step=batch_id)
+        changed_counts = materialize(changed_counts)
+        hours.upsert(lambda current: _updated_hours(current, changed_counts), step=batch_id)
 
-    stream = hourly_health(feed)
-    return start_batches(stream, write_hours, output_dir, "feed_health", trigger, "update")
+    counts = _running_counts(feed)
+    return start_batches(counts, write_hours, output_dir, "feed_health", trigger, "update")
 
 
 def read_feed_health(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from matchmart.load.facts import match_facts, teams_on
 from matchmart.load.normalize import append_members
 from matchmart.model import Model
 from matchmart.operators.lookup import Lookup, TinyLookup, lookup_all
-from matchmart.schema import LONG, MATCHES, SIDES, required
+from matchmart.schema import DIMENSIONS, LONG, MATCHES, SIDES, required
 from matchmart.scratch import materialize
 from matchmart.sources import files
 from matchmart.sources.store import Status, read_status, write_status
@@ -40,12 +40,13 @@ def start_match_load(
     """
     spark = raw.sparkSession
     facts = _facts(spark, model_dir)
+    paths = {table: table_path(model_dir, table.name) for table in DIMENSIONS}
 
     def load_batch(rows: DataFrame, batch_id: int) -> None:
         # The batch is read once per table, and as Parquet each read takes only its own columns.
         rows = materialize(rows)
         added = all_new_members(rows, _dimensions(spark, model_dir))
-        dimensions = append_members(added, lambda table: table_path(model_dir, table.name))
+        dimensions = append_members(added, paths)
 
         def new_or_earlier(current: DataFrame) -> DataFrame:
             loaded = current.select("match_id", SEGMENT, F.col("row_no").alias("loaded_row_no"))

@@ -42,32 +42,27 @@ def contested(matches: DataFrame) -> DataFrame:
     return matches.where(F.col("home_team_id") != F.col("away_team_id"))
 
 
-def by_side(if_home: str, if_away: str) -> Column:
-    """Of two columns, the one that belongs to the side of an appearance."""
-    return F.when(F.col("is_home"), F.col(if_home)).otherwise(F.col(if_away))
-
-
 def appearances(matches: DataFrame) -> DataFrame:
     """Every match once for each of its teams, from that team's point of view.
 
     This stands in for a join on "home or away", which Spark could only run as a nested loop. A
     team that plays itself appears once, as the home side, and both wins and loses unless it draws.
     """
-    self_match = F.col("home_team_id") == F.col("away_team_id")
-    beat_itself = self_match & (F.col("home_goals") != F.col("away_goals"))
-    scored, conceded = by_side("home_goals", "away_goals"), by_side("away_goals", "home_goals")
+    beat_itself = "(team_id = opponent_id AND goals_for <> goals_against)"
     return (
-        matches.withColumn("is_home", F.explode(F.lit([True, False])))
-        .where(F.col("is_home") | ~self_match)
-        .withColumns(
-            {
-                "team_id": by_side("home_team_id", "away_team_id"),
-                "opponent_id": by_side("away_team_id", "home_team_id"),
-                "goals_for": scored,
-                "goals_against": conceded,
-                "won": (scored > conceded) | beat_itself,
-                "lost": (scored < conceded) | beat_itself,
-            }
+        matches.selectExpr("*", "explode(array(true, false)) AS is_home")
+        .where("is_home OR home_team_id <> away_team_id")
+        .selectExpr(
+            "*",
+            "if(is_home, home_team_id, away_team_id) AS team_id",
+            "if(is_home, away_team_id, home_team_id) AS opponent_id",
+            "if(is_home, home_goals, away_goals) AS goals_for",
+            "if(is_home, away_goals, home_goals) AS goals_against",
+        )
+        .selectExpr(
+            "*",
+            f"goals_for > goals_against OR {beat_itself} AS won",
+            f"goals_for < goals_against OR {beat_itself} AS lost",
         )
     )
 

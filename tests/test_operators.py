@@ -67,9 +67,9 @@ def test_present_rows_win_and_then_the_first_offer(spark):
     assert absent_rows(offered, present.union(added), ["key"], ["place"]).isEmpty()
 
 
-@pytest.mark.parametrize("lowest, expected", [(0, [0, 1]), (199, [199, 200]), (999, [999])])
+@pytest.mark.parametrize("lowest, expected", [(0, [0, 1]), (1001, [1001, 1002]), (4999, [4999])])
 def test_ranking_is_exact_when_the_shortlist_falls_short(spark, lowest, expected):
-    best = top_k_resolved(spark.range(1000), lambda rows: rows.where(f"id >= {lowest}"), ["id"], 2)
+    best = top_k_resolved(spark.range(5000), lambda rows: rows.where(f"id >= {lowest}"), ["id"], 2)
     assert [row.id for row in best.collect()] == expected
 
 

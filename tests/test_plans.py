@@ -116,6 +116,16 @@ def test_a_merge_keeps_ids_and_adds_nothing_twice(spark, tmp_path):
     assert contents(folder, lambda table: table.stored_name) == before
 
 
+def test_a_built_model_can_be_extended_in_place(spark, tmp_path):
+    export, feed = [raw_row(2, away_team_name="Corin")], [message(1, match(3))]
+    folder = write_tables(tmp_path, raw_matches=export, match_feed=feed)
+    rebuild.rebuild_model(frame(spark, [raw_row(1)], RAW_SCHEMA), folder)
+    merge.merge_export_into_model(spark, folder, folder)
+    apply_feed.insert_new_matches(spark, folder, folder)
+    matches = open_model(spark, folder).matches.select("match_id", "away_team_id")
+    assert sorted(rows_of(matches)) == [(1, 2), (2, 3), (3, 2)]
+
+
 @pytest.mark.parametrize(
     "job",
     [
