@@ -1,8 +1,4 @@
-"""Distinct counts, quantiles and frequent values.
-
-Every task builds a sketch of fixed size. A large scan has so many tasks that merging their sketches
-in one place would be the bottleneck, so those that Spark can merge twice go through lanes first.
-"""
+"""Distinct counts, quantiles and frequent values. Every task builds a sketch of fixed size."""
 
 from __future__ import annotations
 
@@ -16,18 +12,14 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.text import is_filled, official_name
 from matchmart.load.clean import team_mentions
+from matchmart.operators.rows import in_few_tasks
 from matchmart.schema import ROLES, SIDES
 from matchmart.views import contested, pairing
 
-MERGE_LANES = 256
 # 2^14 registers give a standard error of 0.8%, in at most 8 KB per sketch.
 HLL_LOG_REGISTERS = 14
 
 
-def _lane() -> Column:
-    return (F.spark_partition_id() % MERGE_LANES).alias("lane")
-
-
 def _distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(column, HLL_LOG_REGISTERS)
 
@@ -47,17 +39,12 @@ def dimension_sizes(raw: DataFrame) -> DataFrame:
         "match": {"match": hashed("match_id")},
     }
     hashes = (value.alias(name) for values in sources.values() for name, value in values.items())
-    per_lane = (
-        reduce(F.hll_union, map(_distinct_sketch, names)).alias(kind)
+    estimates = (
+        F.hll_sketch_estimate(reduce(F.hll_union, map(_distinct_sketch, names))).alias(kind)
         for kind, names in sources.items()
     )
-    return (
-        raw.select(_lane(), *hashes)
-        .groupBy("lane")
-        .agg(*per_lane)
-        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(kind)).alias(kind) for kind in sources))
-        .unpivot([], list(sources), "kind", "estimate")
-    )
+    sizes = in_few_tasks(raw.select(*hashes)).agg(*estimates)
+    return sizes.unpivot([], list(sources), "kind", "estimate")
 
 
 def frequent_teams(raw: DataFrame, min_share: float = 0.0005, error: float = 0.0001) -> DataFrame:
@@ -67,20 +54,10 @@ def frequent_teams(raw: DataFrame, min_share: float = 0.0005, error: float = 0.0
     """
     # A frequent-items sketch errs by at most 3.5 / its slots, and fills three quarters of them.
     tracked = math.ceil(3.5 * 0.75 / error)
-    per_lane = (
-        team_mentions(raw)
-        .select(_lane(), "team_name")
-        .groupBy("lane")
-        .agg(
-            F.count("*").alias("mentions"),
-            F.expr(f"approx_top_k_accumulate(team_name, {tracked})").alias("sketch"),
-        )
-    )
-    items = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked})")
-    # Spark can't combine no sketches at all. Under a constant key, an empty export has no group.
+    items = F.expr(f"approx_top_k(team_name, {tracked}, {tracked})")
     return (
-        per_lane.groupBy(F.lit("all"))
-        .agg(F.sum("mentions").alias("mentions"), items.alias("items"))
+        in_few_tasks(team_mentions(raw))
+        .agg(F.count("*").alias("mentions"), items.alias("items"))
         .select("mentions", F.inline("items").alias("team_name", "estimate"))
         .where(F.col("estimate") >= F.round(min_share * F.col("mentions"), 6))
         .drop("mentions")
@@ -97,7 +74,7 @@ def attendance_quantiles(
     shares = [percent / 100 for percent in percents]
     quantiles = F.percentile_approx("attendance", shares, math.ceil(1 / rank_error))
     return (
-        matches.where(F.isnotnull("attendance"))
+        in_few_tasks(matches.where(F.isnotnull("attendance")))
         .rollup("edition_year")
         .agg(
             F.count("*").alias("match_count"),
@@ -106,20 +83,13 @@ def attendance_quantiles(
     )
 
 
-def _merged_per_edition(summaries: DataFrame) -> DataFrame:
-    return summaries.groupBy("edition_year").agg(
-        F.sum("match_count").alias("match_count"), F.hll_union_agg("sketch").alias("sketch")
-    )
-
-
 def pairing_summaries(matches: DataFrame) -> DataFrame:
     """One small row per ``edition_year``: its ``match_count`` and a ``sketch`` of who met whom."""
+    pairs = contested(matches).select("edition_year", F.xxhash64(*pairing()).alias("pairing"))
     return (
-        contested(matches)
-        .select("edition_year", _lane(), F.xxhash64(*pairing()).alias("pairing"))
-        .groupBy("edition_year", "lane")
+        in_few_tasks(pairs)
+        .groupBy("edition_year")
         .agg(F.count("*").alias("match_count"), _distinct_sketch("pairing").alias("sketch"))
-        .transform(_merged_per_edition)
     )
 
 
@@ -130,9 +100,13 @@ def pairings_to_date(summaries: DataFrame) -> DataFrame:
     """
     # This window sees one row per edition.
     so_far = Window.orderBy("edition_year").rowsBetween(Window.unboundedPreceding, 0)
-    return _merged_per_edition(summaries).select(
-        "edition_year",
-        "match_count",
-        F.hll_sketch_estimate("sketch").alias("pairings"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("pairings_to_date"),
+    return (
+        summaries.groupBy("edition_year")
+        .agg(F.sum("match_count").alias("match_count"), F.hll_union_agg("sketch").alias("sketch"))
+        .select(
+            "edition_year",
+            "match_count",
+            F.hll_sketch_estimate("sketch").alias("pairings"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("pairings_to_date"),
+        )
     )

@@ -31,5 +31,6 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     last_range = seen["last_range"] or 0
     sizes = dict(placed.groupBy(range_no).count().collect()) if last_range else {}
     starts = accumulate((sizes.get(number, 0) for number in range(last_range)), initial=after + 1)
-    number = F.get(F.lit(list(starts)), range_no) + F.col("_place") % (1 << _ROW_BITS)
+    first_in_range = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[range_no]
+    number = first_in_range + F.col("_place") % (1 << _ROW_BITS)
     return placed.select(number.alias(name), *rows.columns)

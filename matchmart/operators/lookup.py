@@ -20,7 +20,6 @@ from matchmart.session import broadcast_limit, shuffle_partitions
 SALT, PIECE = "_salt", "_piece"
 # The size from which a key is hot, and the size of its pieces, in average shuffle partitions.
 HOT_SIZE, PIECE_SIZE = 1 / 4, 1 / 32
-TINY_BYTES = 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -49,14 +48,17 @@ class Lookup:
         return self.table if fits_broadcast(self.table) else None
 
 
+@dataclass(frozen=True)
 class TinyLookup(Lookup):
-    """A table that isn't expected to grow with the data, such as a list of years.
+    """A table that stays tiny beside the rows however they grow, such as a list of years.
 
     If its size bears that out, it is broadcast even where the session does not do so by itself.
     """
 
+    max_bytes: int = 2**20
+
     def small_table(self) -> DataFrame | None:
-        if estimated_bytes(self.table) <= TINY_BYTES:
+        if estimated_bytes(self.table) <= self.max_bytes:
             return F.broadcast(self.table)
         return super().small_table()
 

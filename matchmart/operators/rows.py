@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.scratch import materialize_measured
+from matchmart.session import shuffle_partitions
 
 # How many rows a shortlist holds beyond those that the ranking needs.
 SHORTLIST_RESERVE = 1000
@@ -19,6 +20,16 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), parts)
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Read rows in just enough tasks to keep the cluster busy.
+
+    This is for steps that merge one result per task, such as a sketch, in a single place. A large
+    scan would otherwise send them hundreds of thousands.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of every key.
 
@@ -52,6 +63,6 @@ def top_k_resolved(
     Joining a whole table for the sake of a few rows is wasteful, so the leading rows are tried
     first. If too few of them survive, all rows are resolved.
     """
-    shortlist = top_k(rows, order, limit + SHORTLIST_RESERVE)
+    shortlist = top_k(in_few_tasks(rows), order, limit + SHORTLIST_RESERVE)
     best, seen = materialize_measured(resolve(shortlist), survivors=F.count("*"))
     return top_k(best if seen["survivors"] >= limit else resolve(rows), order, limit)

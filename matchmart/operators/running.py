@@ -14,6 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchmart.operators.rows import in_few_tasks
 from matchmart.session import shuffle_partitions
 
 TRAILING_BLOCK_ROWS = 4096
@@ -26,7 +27,7 @@ def with_bands(rows: DataFrame, column: str, name: str, bands: int | None = None
     """
     bands = bands or shuffle_partitions(rows.sparkSession)
     shares = [number / bands for number in range(1, bands)]
-    cuts = sorted(set(rows.approxQuantile(column, shares, 0.1 / bands)))
+    cuts = sorted(set(in_few_tasks(rows).approxQuantile(column, shares, 0.1 / bands)))
     if not cuts:
         return rows.withColumn(name, F.lit(0))
     banding = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol=name)

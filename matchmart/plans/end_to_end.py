@@ -10,9 +10,9 @@ from matchmart.operators.rows import top_k
 from matchmart.plans.rebuild import rebuild_model
 from matchmart.quality.integrity import row_counts
 from matchmart.reports.book import publish_reports
+from matchmart.reports.teams import goals_by_team
 from matchmart.sources.csv_import import import_csv_folder
 from matchmart.sources.tables import read_raw, replace_table, table_path
-from matchmart.views import appearances
 
 REPORTS_FOLDER = "reports"
 AUDIT_TABLE = "row_counts"
@@ -46,9 +46,5 @@ def raw_to_top_scorers(
         .where(F.col("edition_year").between(first_year, last_year))
         .withColumnsRenamed({"home_team_name": "home_team_id", "away_team_name": "away_team_id"})
     )
-    totals = (
-        appearances(matches)
-        .groupBy(F.col("team_id").alias("team"))
-        .agg(F.sum("goals_for").alias("total_goals"))
-    )
+    totals = goals_by_team(matches).withColumnRenamed("team_id", "team")
     return top_k(totals, [F.desc("total_goals"), "team"], limit)

@@ -38,13 +38,7 @@ REPORTS = {
 }
 CONTENTS_TABLE = "contents"
 
-_FROM_TEAM_EDITIONS = {
-    "top_scorers",
-    "underdog_winners",
-    "best_debuts",
-    "most_conceded",
-    "scoring_editions",
-}
+_FROM_TEAM_EDITIONS = {"underdog_winners", "best_debuts", "most_conceded", "scoring_editions"}
 
 Selection = Sequence[str] | Mapping[str, Mapping[str, Any]]
 

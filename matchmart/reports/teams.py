@@ -15,6 +15,7 @@ from matchmart.views import (
     appearances,
     dated_matches,
     matches_in_stages,
+    matches_in_years,
     pairing,
     team_names,
     total_goals,
@@ -29,7 +30,7 @@ GROUP_STAGES = (
 
 
 def team_editions(model: Model) -> DataFrame:
-    """Each team's totals in each edition that it played. Five reports start from these."""
+    """Each team's totals in each edition that it played. Four reports start from these."""
     scored = F.col("goals_for")
     return (
         appearances(dated_matches(model))
@@ -46,6 +47,10 @@ def team_editions(model: Model) -> DataFrame:
     )
 
 
+def goals_by_team(matches: DataFrame) -> DataFrame:
+    return appearances(matches).groupBy("team_id").agg(F.sum("goals_for").alias("total_goals"))
+
+
 def _best_teams(
     model: Model, totals: DataFrame, measures: Sequence[str], limit: int, *tie_breaks: str
 ) -> DataFrame:
@@ -63,12 +68,7 @@ def top_scorers(
     model: Model, first_year: int = 2002, last_year: int = 2010, limit: int = 10
 ) -> DataFrame:
     """Which teams scored the most goals in a range of years?"""
-    totals = (
-        team_editions(model)
-        .where(F.col("edition_year").between(first_year, last_year))
-        .groupBy("team_id")
-        .agg(F.sum("goals_for").alias("total_goals"))
-    )
+    totals = goals_by_team(matches_in_years(model, first_year, last_year))
     return _best_teams(model, totals, ["total_goals"], limit)
 
 

@@ -15,13 +15,16 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from matchmart.functions.csv_text import field_count, split_fields
-from matchmart.operators.lookup import lookup
+from matchmart.operators.lookup import TinyLookup, lookup_all
 from matchmart.schema import CSV_HEADERS, LONG, TEXT, optional, required
 from matchmart.scratch import materialize
 from matchmart.session import map_concurrently
 from matchmart.sources.tables import RAW_TABLE, read_table, replace_table, table_path
 
 MALFORMED_TABLE = "malformed_lines"
+# Enough to broadcast a row for each split of over 100 TB, rather than shuffle all that text.
+MAX_LAYOUT_BYTES = 32 * 2**20
+_SPLIT = ["source_file", "split_start"]
 
 LINE_SCHEMA = StructType([required("value", TEXT)])
 _ORIGIN = (required("source_file", TEXT), required("line_no", LONG))
@@ -52,9 +55,7 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 def _split_layouts(lines: DataFrame) -> DataFrame:
     """One row per input split: its file's header, and what turns a line's place into numbers."""
     splits = materialize(
-        lines.groupBy("source_file", "split_start").agg(
-            F.min("place").alias("place"), F.count("*").alias("size")
-        )
+        lines.groupBy(*_SPLIT).agg(F.min("place").alias("place"), F.count("*").alias("size"))
     )
     # These windows see one row per input split, not the lines.
     earlier = (Window.unboundedPreceding, -1)
@@ -87,8 +88,9 @@ def parse_lines(lines: DataFrame, after_row_no: int = 0) -> Imported:
     lines = materialize(
         lines.withColumns({"place": F.monotonically_increasing_id(), "width": field_count("line")})
     )
+    layouts = TinyLookup(materialize(_split_layouts(lines)), _SPLIT, max_bytes=MAX_LAYOUT_BYTES)
     body = (
-        lookup(lines, materialize(_split_layouts(lines)), ["source_file", "split_start"])
+        lookup_all(lines, [layouts])
         .withColumn("line_no", F.col("place") + F.col("line_shift"))
         .where((F.col("line_no") > 1) & (F.col("line") != ""))
     )

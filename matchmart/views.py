@@ -31,10 +31,25 @@ def side_names(model: Model) -> list[Lookup]:
     ]
 
 
+def _matches_of(model: Model, members: DataFrame, key: str) -> DataFrame:
+    """The matches of a few members, at most one for each label or year that the caller named.
+
+    Unlike a join, a list of ids reaches the scan, which can then skip the other matches.
+    """
+    ids = [member[key] for member in members.select(key).collect()]
+    return model.matches.where(F.col(key).isin(ids))
+
+
 def matches_in_stages(model: Model, labels: Sequence[str]) -> DataFrame:
     """The matches whose stage has exactly one of the labels."""
     stages = model.stages.where(F.col("stage_name").isin(list(labels)))
-    return lookup_all(model.matches, [TinyLookup(stages, "stage_id", "left_semi")])
+    return _matches_of(model, stages, "stage_id")
+
+
+def matches_in_years(model: Model, first_year: int, last_year: int) -> DataFrame:
+    """The matches of the editions from one year to another, both included."""
+    editions = model.editions.where(F.col("edition_year").between(first_year, last_year))
+    return _matches_of(model, editions, "edition_id")
 
 
 def contested(matches: DataFrame) -> DataFrame:

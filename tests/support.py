@@ -20,6 +20,13 @@ SCHEMAS = {
     **{table.stored_name: table.schema for table in TABLES},
 }
 
+# Settings under which small tables take the paths of large ones: no broadcasts, several partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 
 def arrow_table(rows, schema):
     """Rows given as dicts, in which a missing column is null, or as tuples."""

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives that result, on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from matchmart.analytics import sql as analytics
@@ -9,7 +11,7 @@ from matchmart.matching import sql as matching
 from matchmart.plans import sql as plans
 from matchmart.quality import sql as quality
 from matchmart.reports import sql as reports
-from tests.support import assert_matches_sql, plan_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of
 
 RANKINGS = {
     "raw_to_top_scorers": plans.RAW_TOP_SCORERS,
@@ -78,22 +80,29 @@ STATEMENTS = RANKINGS | {
 }
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
-pytestmark = pytest.mark.parametrize("name", STATEMENTS)
-
-
-def check(spark, name, folder):
-    result = JOBS[name](spark, folder)
-    assert_matches_sql(result, folder, STATEMENTS[name], ordered=name in RANKINGS)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan_of(result)]
 
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected comparisons, a few at a time, since small jobs leave most cores idle.
 
-def test_on_ordinary_tables(spark, name, data_dir):
-    check(spark, name, data_dir)
+    The odd tables get a session of their own, in which they take the paths meant for large ones.
+    """
+    folder, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "odd_dir":
+        for setting, value in AS_IF_LARGE.items():
+            session.conf.set(setting, value)
 
+    def compare(name):
+        result = JOBS[name](session, folder)
+        assert_matches_sql(result, folder, STATEMENTS[name], ordered=name in RANKINGS)
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan_of(result)]
 
-def test_on_odd_tables_without_broadcasts(spark, name, odd_dir, as_if_large):
-    check(spark, name, odd_dir)
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
 
 
-def test_on_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_gives_the_result_of_its_sql(comparisons, name):
+    comparisons[name].result()
