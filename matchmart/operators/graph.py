@@ -22,7 +22,7 @@ from matchmart.operators.lookup import (
     lookup_all,
     with_salt,
 )
-from matchmart.scratch import materialize, materialize_measured, observed, scratch_dir
+from matchmart.scratch import Iterations, materialize, materialize_measured, observed, scratch_dir
 from matchmart.session import shuffle_partitions
 from matchmart.sources.tables import append_rows
 
@@ -70,16 +70,15 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def _contract(links: DataFrame, leaders: DataFrame) -> tuple[DataFrame, int]:
     """Replace both ends of every link by their leaders. Returns the links left and their number."""
     ends = [Lookup(leaders.toDF(end, f"{end}_leader", f"{end}_rank"), end) for end in ENDS]
-    src, dst = (
-        F.struct(F.col(f"{end}_leader").alias("node"), F.col(f"{end}_rank").alias("rank"))
-        for end in ENDS
-    )
-    low, high = F.least(src, dst), F.greatest(src, dst)
     contracted = (
-        lookup_all(links.select("src", "dst"), ends)
-        .where(F.col("src_leader") != F.col("dst_leader"))
-        .select(low["node"], low["rank"], high["node"], high["rank"])
-        .toDF("src", "src_rank", "dst", "dst_rank")
+        lookup_all(links.select(*ENDS), ends)
+        .where("src_leader <> dst_leader")
+        .selectExpr(
+            "least(src_leader, dst_leader) AS src",
+            "greatest(src_leader, dst_leader) AS dst",
+            "if(src_leader < dst_leader, src_rank, dst_rank) AS src_rank",
+            "if(src_leader < dst_leader, dst_rank, src_rank) AS dst_rank",
+        )
         .distinct()
     )
     contracted, seen = materialize_measured(contracted, links=F.count("*"))
@@ -160,32 +159,28 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     score spreads it over all nodes.
     """
     ends = F.stack(F.lit(2), "src", "weight", "dst", F.lit(0).cast(edges.schema["weight"].dataType))
-    stuck = F.col("out_weight") == 0
-    state, seen = materialize_measured(
-        edges.select(ends.alias("node", "weight"))
+    out_weight, received = F.col("out_weight"), F.col("received")
+    totals = [F.sum(out_weight).alias("out_weight"), F.sum(received).alias("received")]
+    stuck_received = F.sum(F.when(out_weight == 0, received))
+    loop = Iterations(edges.sparkSession)
+    state, size = loop.advance(
+        edges.select(ends.alias("node", "out_weight"), F.lit(0.0).alias("received"))
         .groupBy("node")
-        .agg(F.sum("weight").alias("out_weight"), F.lit(0.0).alias("received")),
-        nodes=F.count("*"),
-        stuck_nodes=F.count_if(stuck),
+        .agg(*totals),
+        nodes=F.greatest(F.count("*"), F.lit(1)),
+        stuck=F.count_if(out_weight == 0),
     )
-    nodes, stuck_nodes = max(seen["nodes"], 1), seen["stuck_nodes"]
 
     # A score is a part that is the same for all nodes, plus the damped sum that came along edges.
-    common, stuck_received = 1 / nodes, 0.0
-    with edge_join(edges.where(F.col("weight") > 0)) as join:
+    common = 1 / size["nodes"]
+    stuck_score = common * size["stuck"]
+    with edge_join(edges.where("weight > 0")) as join:
         for _ in range(iterations):
-            share = (common + damping * F.col("received")) / F.col("out_weight")
-            passed = join(state.where(~stuck).select("node", share.alias("share"))).select(
-                "dst", F.lit(0), F.col("share") * F.col("weight")
-            )
-            stuck_score = common * stuck_nodes + damping * stuck_received
-            common = (1 - damping + damping * stuck_score) / nodes
-            state, seen = materialize_measured(
-                state.withColumn("received", F.lit(0.0))
-                .union(passed)
-                .groupBy("node")
-                .agg(F.sum("out_weight").alias("out_weight"), F.sum("received").alias("received")),
-                stuck_received=F.sum(F.when(stuck, F.col("received"))),
-            )
-            stuck_received = seen["stuck_received"] or 0.0
-    return state.select("node", (common + damping * F.col("received")).alias("score"))
+            share = f"({common}D + {damping}D * received) / out_weight AS share"
+            shares = state.where("out_weight > 0").selectExpr("node", share)
+            passed = join(shares).selectExpr("dst", "0", "share * weight")
+            gathered = state.selectExpr("node", "out_weight", "0D AS received").union(passed)
+            state, seen = loop.advance(gathered.groupBy("node").agg(*totals), stuck=stuck_received)
+            common = (1 - damping + damping * stuck_score) / size["nodes"]
+            stuck_score = common * size["stuck"] + damping * (seen["stuck"] or 0.0)
+    return state.select("node", (common + damping * received).alias("score"))

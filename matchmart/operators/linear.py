@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.operators.graph import edge_join
-from matchmart.scratch import materialize_measured
+from matchmart.scratch import Iterations
 
 
 class NotConvergedError(RuntimeError):
@@ -25,45 +25,43 @@ def solve_symmetric(
     The method is conjugate gradients, scaled by the diagonal, in the form of Chronopoulos and Gear
     (1989). That form takes all its sums at one point, so an iteration is one pass over the edges.
     """
-    residual, diagonal = F.col("residual"), F.col("diagonal")
     # How far a node is from meeting its equation, and the system's matrix applied to those gaps.
-    gap, gap_image = residual / diagonal, residual - F.col("neighbour_gaps")
-
-    state = equations.select(
+    gap, gap_image = "(residual / diagonal)", "(residual - neighbour_gaps)"
+    sums = {
+        "error": F.expr(f"sum({gap} * residual)"),
+        "curvature": F.expr(f"sum({gap} * {gap_image})"),
+        "widest_gap": F.expr(f"coalesce(max(abs({gap})), 0)"),
+    }
+    state = equations.selectExpr(
         "node",
-        diagonal.cast("double"),
-        F.col("constant").cast("double").alias("residual"),
-        *(F.lit(0.0).alias(name) for name in ("value", "direction", "image", "neighbour_gaps")),
+        "double(diagonal) AS diagonal",
+        "double(constant) AS residual",
+        *(f"0D AS {name}" for name in ("value", "direction", "image", "neighbour_gaps")),
     )
     totals = [F.sum(name).alias(name) for name in state.columns[1:]]
-    sums = {
-        "error": F.sum(gap * residual),
-        "curvature": F.sum(gap * gap_image),
-        "widest_gap": F.max(F.abs(gap)),
-    }
-    last_error, step = None, 1.0
+
+    loop, last_error, step = Iterations(edges.sparkSession), None, 1.0
     with edge_join(edges) as join:
         for _ in range(max_iterations):
-            passed = join(state.select("node", gap.alias("gap"))).select(
-                F.col("dst").alias("node"), (F.col("gap") * F.col("weight")).alias("neighbour_gaps")
-            )
+            gaps = state.selectExpr("node", f"{gap} AS gap")
+            passed = join(gaps).selectExpr("dst AS node", "gap * weight AS neighbour_gaps")
             gathered = state.unionByName(passed, allowMissingColumns=True).groupBy("node")
-            state, seen = materialize_measured(gathered.agg(*totals), **sums)
-            if (seen["widest_gap"] or 0.0) <= tolerance:
+            state, seen = loop.advance(gathered.agg(*totals), **sums)
+            if seen["widest_gap"] <= tolerance:
                 return state.select("node", "value")
 
             momentum = seen["error"] / last_error if last_error else 0.0
             step = seen["error"] / (seen["curvature"] - momentum * seen["error"] / step)
             last_error = seen["error"]
-            direction = gap + momentum * F.col("direction")
-            image = gap_image + momentum * F.col("image")
-            state = state.withColumns(
-                {
-                    "residual": residual - step * image,
-                    "value": F.col("value") + step * direction,
-                    "direction": direction,
-                    "image": image,
-                    "neighbour_gaps": F.lit(0.0),
-                }
+            direction = f"({gap} + {momentum}D * direction)"
+            image = f"({gap_image} + {momentum}D * image)"
+            state = state.selectExpr(
+                "node",
+                "diagonal",
+                f"residual - {step}D * {image} AS residual",
+                f"value + {step}D * {direction} AS value",
+                f"{direction} AS direction",
+                f"{image} AS image",
+                "0D AS neighbour_gaps",
             )
     raise NotConvergedError(f"No solution within {tolerance} after {max_iterations} iterations")

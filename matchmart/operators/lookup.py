@@ -8,7 +8,8 @@ counted first; their rows are dealt over several pieces, and only their table ro
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -117,35 +118,31 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[list[str]]) -> list[HotKeys]:
     ]
 
 
+def _join(rows: DataFrame, item: Lookup) -> DataFrame:
+    return rows.join(item.table, item.key, item.how)
+
+
 def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], *, costly: bool = False) -> DataFrame:
     """Join several tables to ``rows``, which must hold all the key columns.
 
     Counting hot keys reads the rows a second time. Pass ``costly`` if they come out of a shuffle:
     they are then written once rather than computed twice.
     """
-    large, small = [], []
-    for item in lookups:
-        table = item.small_table()
-        if table is None:
-            large.append(item)
-        else:
-            small.append(Lookup(table, item.on, item.how))
+    sized = [(item, item.small_table()) for item in lookups]
+    small = [replace(item, table=table) for item, table in sized if table is not None]
+    large = [item for item, table in sized if table is None]
     if large and costly:
         rows = materialize(rows)
-    if large and fits_broadcast(rows):
-        small, large = small + large, []
-
-    hot_keys = find_hot_keys(rows, [item.key for item in large]) if large else []
-    if large:
-        rows = with_salt(rows)
-    for item in small:
-        rows = rows.join(item.table, item.key, item.how)
+    if not large or fits_broadcast(rows):
+        return reduce(_join, small + large, rows)
+
+    hot_keys = find_hot_keys(rows, [item.key for item in large])
+    rows = reduce(_join, small, with_salt(rows))
     for item, hot in zip(large, hot_keys):
         if hot.pieces:
-            rows = hot.deal(rows).join(hot.copy(item.table), [*item.key, PIECE], item.how)
-        else:
-            rows = rows.join(item.table, item.key, item.how)
-    return rows.drop(SALT, PIECE) if large else rows
+            rows, item = hot.deal(rows), Lookup(hot.copy(item.table), [*item.key, PIECE], item.how)
+        rows = _join(rows, item)
+    return rows.drop(SALT, PIECE)
 
 
 def lookup(

@@ -50,6 +50,7 @@ def _play_edition(meetings: DataFrame, ratings: DataFrame, start: float, pace: f
         Lookup(ratings.toDF("opponent_id", "opponent_rating"), "opponent_id", "left"),
     ]
     expected = f"match_count / (1 + pow(10, (opponent_rating - rating) / {ELO_SCALE}))"
+    # Teams that sat out come through the union, with no matches and no surprise.
     return (
         lookup_all(meetings, lookups)
         .fillna(start, ["rating", "opponent_rating"])

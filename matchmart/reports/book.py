@@ -17,7 +17,7 @@ from matchmart.session import map_concurrently
 from matchmart.sources.tables import replace_table, table_path
 
 REPORTS = {
-    report.__name__: report
+    f"report_{report.__name__}": report
     for report in (
         teams.top_scorers,
         teams.underdog_winners,
@@ -38,7 +38,12 @@ REPORTS = {
 }
 CONTENTS_TABLE = "contents"
 
-_FROM_TEAM_EDITIONS = {"underdog_winners", "best_debuts", "most_conceded", "scoring_editions"}
+_FROM_TEAM_EDITIONS = (
+    teams.underdog_winners,
+    teams.best_debuts,
+    teams.most_conceded,
+    teams.scoring_editions,
+)
 
 Selection = Sequence[str] | Mapping[str, Mapping[str, Any]]
 
@@ -78,7 +83,7 @@ def publish_reports(model: Model, folder: str, reports: Selection | None = None)
     # Spark recognises the cached plan inside every report that starts from it.
     shared = teams.team_editions(model)
     try:
-        if len(chosen.keys() & _FROM_TEAM_EDITIONS) > 1:
+        if sum(REPORTS[name] in _FROM_TEAM_EDITIONS for name in chosen) > 1:
             shared.persist().count()
         entries = map_concurrently(shared.sparkSession, publish, chosen)
     finally:

@@ -1,5 +1,7 @@
 """What the reports return, stated independently in DuckDB SQL. The tests compare the two."""
 
+from matchmart.reports.teams import GROUP_STAGES
+
 # One row per match and team, shared by the statements that look at teams.
 SIDES = """
 WITH sides AS (
@@ -76,7 +78,7 @@ ORDER BY away_wins DESC, team LIMIT 10
 GROUP_STAGE_WINS = f"""{SIDES}
 SELECT team, count(*) AS group_matches, count(*) FILTER (won) AS wins
 FROM sides_by_stage
-WHERE regexp_full_match(stage_name, 'Group [1-6A-H]|First round|Preliminary round')
+WHERE stage_name IN {GROUP_STAGES}
 GROUP BY team_id, team HAVING group_matches >= 6
 ORDER BY wins DESC, team LIMIT 10
 """

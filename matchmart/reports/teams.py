@@ -23,7 +23,20 @@ from matchmart.views import (
 
 # The labels under which group stages have been played.
 GROUP_STAGES = (
-    *(f"Group {label}" for label in "123456ABCDEFGH"),
+    "Group 1",
+    "Group 2",
+    "Group 3",
+    "Group 4",
+    "Group 5",
+    "Group 6",
+    "Group A",
+    "Group B",
+    "Group C",
+    "Group D",
+    "Group E",
+    "Group F",
+    "Group G",
+    "Group H",
     "First round",
     "Preliminary round",
 )

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from itertools import cycle
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -64,12 +65,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a written table."""
-    spark = rows.sparkSession
-    folder = scratch_dir(spark, "table")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write(rows, scratch_dir(rows.sparkSession, "table"))
 
 
 def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
@@ -83,3 +86,18 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     """Like :func:`materialize`, and also take aggregates over the rows as they are written."""
     rows, observation = observed(rows, **measures)
     return materialize(rows), observation.get
+
+
+class Iterations:
+    """Writes the successive states of a loop, each computed from the one before it.
+
+    Two folders take turns, so the space used doesn't grow with the number of iterations.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folders = cycle([scratch_dir(spark, "state"), scratch_dir(spark, "state")])
+
+    def advance(self, state: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :func:`materialize_measured`. The state before the last is no longer readable."""
+        state, observation = observed(state, **measures)
+        return _write(state, next(self._folders)), observation.get

@@ -27,10 +27,14 @@ Win conditions,Attendance,Referee,Assistant 1,Assistant 2
 """
 
 EXPECTED = {
-    "top_scorers": [("Corin", 8), ("Borea", 2), ("Avalon", 1)],
-    "underdog_winners": [("Avalon", 2, 2, 1167), ("Corin", 3, 1, 2501), ("Borea", 3, 1, 2000)],
-    "best_debuts": [("Avalon", 1930, 2, 6, 1, 1501)],
-    "most_conceded": [
+    "report_top_scorers": [("Corin", 8), ("Borea", 2), ("Avalon", 1)],
+    "report_underdog_winners": [
+        ("Avalon", 2, 2, 1167),
+        ("Corin", 3, 1, 2501),
+        ("Borea", 3, 1, 2000),
+    ],
+    "report_best_debuts": [("Avalon", 1930, 2, 6, 1, 1501)],
+    "report_most_conceded": [
         ("Borea", 2002, 7),
         ("Borea", 1930, 5),
         ("Avalon", 2010, 2),
@@ -40,22 +44,22 @@ EXPECTED = {
         ("Corin", 1930, 1),
         ("Corin", 2002, 0),
     ],
-    "scoring_editions": [("Corin", 3, 9), ("Avalon", 2, 7), ("Borea", 1, 2)],
-    "away_wins": [],
-    "group_stage_wins": [],
-    "rivalries": [],
-    "unbeaten_finalists": [("Avalon", 1, 1, 0), ("Borea", 1, 1, 0)],
-    "finalists_without_title": [("Avalon", 1)],
-    "edition_goals": [(1930, 2, 7, 3.5), (2002, 1, 7, 7), (2010, 2, 6, 3)],
-    "draw_rate": [(1930, 2, 1, 50), (2002, 1, 0, 0), (2010, 2, 0, 0)],
-    "lowest_attendance": [(1930, 2, 1501, 1000, 2001), (2010, 2, 1750, 500, 3000)],
-    "top_attendance": [
+    "report_scoring_editions": [("Corin", 3, 9), ("Avalon", 2, 7), ("Borea", 1, 2)],
+    "report_away_wins": [],
+    "report_group_stage_wins": [],
+    "report_rivalries": [],
+    "report_unbeaten_finalists": [("Avalon", 1, 1, 0), ("Borea", 1, 1, 0)],
+    "report_finalists_without_title": [("Avalon", 1)],
+    "report_edition_goals": [(1930, 2, 7, 3.5), (2002, 1, 7, 7), (2010, 2, 6, 3)],
+    "report_draw_rate": [(1930, 2, 1, 50), (2002, 1, 0, 0), (2010, 2, 0, 0)],
+    "report_lowest_attendance": [(1930, 2, 1501, 1000, 2001), (2010, 2, 1750, 500, 3000)],
+    "report_top_attendance": [
         (2010, "Borea", "Corin", 2, 1, "Bowl", "Beta", 3000),
         (1930, "Avalon", "Corin", 1, 1, "Arena", "Beta", 2001),
         (1930, "Avalon", "Borea", 5, 0, "Arena", "Alfa", 1000),
         (2010, "Avalon", "Avalon", 1, 2, "Bowl", "Beta", 500),
     ],
-    "biggest_home_wins": [
+    "report_biggest_home_wins": [
         (1930, "Avalon", "Borea", 5, 0, 5, "Group 1"),
         (2010, "Borea", "Corin", 2, 1, 1, "Final"),
     ],
@@ -121,13 +125,16 @@ def test_report_parameters(model, report, parameters, expected):
 
 
 def test_a_book_of_chosen_reports(model, tmp_path):
-    [entry] = publish_reports(model, str(tmp_path), {"rivalries": {"min_meetings": 2}}).collect()
-    assert (entry.report_name, entry.row_count) == ("rivalries", 1)
+    chosen = {"report_rivalries": {"min_meetings": 2}}
+    [entry] = publish_reports(model, str(tmp_path), chosen).collect()
+    assert (entry.report_name, entry.row_count) == ("report_rivalries", 1)
     assert json.loads(entry.parameters) == {"min_meetings": 2, "limit": 10}
-    assert written(tmp_path, "rivalries") == [("Borea", "Corin", 2, 10)]
+    assert written(tmp_path, "report_rivalries") == [("Borea", "Corin", 2, 10)]
 
 
-@pytest.mark.parametrize("reports", [["draw_rate", "typo"], {"draw_rate": {"typo": 1}}])
+@pytest.mark.parametrize(
+    "reports", [["report_draw_rate", "typo"], {"report_draw_rate": {"typo": 1}}]
+)
 def test_a_mistyped_book_writes_nothing(model, tmp_path, reports):
     with pytest.raises((ValueError, TypeError), match="typo"):
         publish_reports(model, str(tmp_path), reports)
@@ -142,4 +149,4 @@ def test_own_sql(spark, output_dir):
 def test_the_command_line_passes_parameters_and_saves(spark, output_dir, tmp_path):
     saved = str(tmp_path / "best.parquet")
     main(["raw_to_top_scorers", output_dir, "--set", "limit=2", "--save", saved], spark)
-    assert written(tmp_path, "best") == EXPECTED["top_scorers"][:2]
+    assert written(tmp_path, "best") == EXPECTED["report_top_scorers"][:2]
