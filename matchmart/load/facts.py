@@ -11,7 +11,7 @@ from matchmart.load.dimensions import VENUE_NAMES, venues
 from matchmart.model import Model
 from matchmart.operators.lookup import Lookup, TinyLookup, lookup_all
 from matchmart.operators.rows import first_per_key
-from matchmart.schema import MATCHES, ROLES, SIDES
+from matchmart.schema import CSV_HEADERS, MATCHES, ROLES, SIDES
 from matchmart.scratch import materialize
 
 
@@ -61,3 +61,10 @@ def with_names(matches: DataFrame, model: Model, official_label: Column) -> Data
         ),
     ]
     return lookup_all(matches, lookups)
+
+
+def flat_matches(model: Model) -> DataFrame:
+    """Every match with the columns of an export, and its officials as ``NAME (COUNTRY)``."""
+    with_country = F.concat("official_name", F.lit(" ("), "country", F.lit(")"))
+    label = F.when(F.col("country") != "", with_country).otherwise(F.col("official_name"))
+    return with_names(model.matches, model, label).select(*CSV_HEADERS.values())

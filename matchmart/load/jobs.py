@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from matchmart.load import clean
 from matchmart.load.dimensions import link_to_cities, new_members, refuse_conflicting_initials
-from matchmart.load.facts import with_names
+from matchmart.load.facts import flat_matches, with_names
 from matchmart.load.normalize import normalize
 from matchmart.schema import (
     CITIES,
-    CSV_HEADERS,
     EDITIONS,
     GOAL_COLUMNS,
     OFFICIALS,
@@ -109,9 +108,6 @@ def flatten_match_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Join the model back into one wide table shaped like an export, with a folder per edition."""
-    model = open_model(spark, data_dir)
-    with_country = F.format_string("%s (%s)", "official_name", "country")
-    label = F.when(F.col("country") != "", with_country).otherwise(F.col("official_name"))
-    flat = with_names(model.matches, model, label).select(*CSV_HEADERS.values())
+    flat = flat_matches(open_model(spark, data_dir))
     folder = output_dir or scratch_dir(spark, "flat")
     return replace_table(flat, table_path(folder, FLAT_TABLE), partition_by="edition_year")

@@ -2,6 +2,7 @@
 
 Each works on a copy of the stored matches in ``output_dir``. The copy is made on first use and
 kept afterwards, so later feeds build on earlier ones and the same feed changes nothing twice.
+The table of rejected offers beside it is that of the latest run.
 """
 
 from __future__ import annotations

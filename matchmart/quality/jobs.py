@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchmart.load.normalize import normalize
 from matchmart.operators.rows import union_all
 from matchmart.quality import integrity, load_audit, plausibility, profile
 from matchmart.schema import DIMENSIONS, FIXTURE_KEY, MATCHES, RAW_TEXT_COLUMNS, STADIUMS
@@ -105,6 +106,12 @@ def compare_export_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audit.changed_scores(read_raw(spark, data_dir), open_model(spark, data_dir).matches)
 
 
+def normalization_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalise the raw export on trial, and list the values that the model doesn't give back."""
+    raw = read_raw(spark, data_dir)
+    return load_audit.lost_values(raw, normalize(raw, scratch_dir(spark, "model")))
+
+
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every text column of the raw export."""
     return profile.column_profiles(read_raw(spark, data_dir), RAW_TEXT_COLUMNS)

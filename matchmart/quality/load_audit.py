@@ -15,8 +15,10 @@ from matchmart.load.clean import (
     official_mentions,
     team_mentions,
 )
+from matchmart.load.facts import flat_matches
+from matchmart.model import Model
 from matchmart.operators.lookup import lookup
-from matchmart.schema import SIDES
+from matchmart.schema import CSV_HEADERS, SIDES
 from matchmart.scratch import materialize
 from matchmart.views import outcome
 
@@ -110,3 +112,25 @@ def changed_scores(raw: DataFrame, matches: DataFrame) -> DataFrame:
         .where(F.array(*offered) != F.array(*stored))
         .withColumn("outcome_changed", outcome(*offered) != outcome(*stored))
     )
+
+
+def lost_values(raw: DataFrame, model: Model) -> DataFrame:
+    """Every field of a loaded row that comes back different when its model is joined up again.
+
+    No rows means that the normalisation was lossless. Fields are compared after typing.
+    """
+    columns = [name for name in CSV_HEADERS.values() if name != "match_id"]
+    fields = ", ".join(
+        f"'{name}', string(loaded.{name}), string(modelled.{name})" for name in columns
+    )
+    loaded, modelled = (
+        rows.select("match_id", F.struct(*columns).alias(name))
+        for name, rows in (("loaded", first_loadable_rows(raw)), ("modelled", flat_matches(model)))
+    )
+    return (
+        loaded.join(modelled, "match_id")
+        .where("loaded <> modelled")
+        .selectExpr("match_id", f"stack({len(columns)}, {fields})")
+        .toDF("match_id", "column_name", "raw_value", "model_value")
+        .where("raw_value IS DISTINCT FROM model_value")
+    )

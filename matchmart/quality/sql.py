@@ -189,6 +189,26 @@ FROM loaded JOIN stored_matches AS kept USING (match_id)
 WHERE export_home_goals <> stored_home_goals OR export_away_goals <> stored_away_goals
 """
 
+# Only initials and officials pass through a dimension that can overrule them.
+LOST_VALUES = f"""{RAW_VIEWS},
+cells AS (
+    SELECT *, if(column_name = 'home_initials', home_team_name, away_team_name) AS side_name
+    FROM loaded UNPIVOT INCLUDE NULLS (
+        raw_value FOR column_name IN (home_initials, away_initials, referee, assistant1, assistant2)
+    )
+),
+teams AS (
+    SELECT team_name, first(initials ORDER BY row_no, side) AS initials
+    FROM team_offers GROUP BY team_name
+)
+SELECT match_id, column_name, raw_value,
+       if(column_name LIKE '%initials', initials,
+          official_name || coalesce(' (' || nullif(country, '') || ')', '')) AS model_value
+FROM cells JOIN teams ON team_name = side_name
+LEFT JOIN best_offers ON official_name = trim(regexp_extract(raw_value, '^([^(]*)[(]', 1), ' ')
+WHERE raw_value IS DISTINCT FROM model_value
+"""
+
 COLUMN_PROFILES = """
 WITH cells AS (
     SELECT column_name, text, nullif(trim(text, ' '), '') AS value, true AS is_cell

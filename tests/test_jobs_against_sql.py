@@ -62,6 +62,7 @@ STATEMENTS = RANKINGS | {
     "misread_numbers": quality.MISREAD_NUMBERS,
     "dimension_attribute_conflicts": quality.ATTRIBUTE_CONFLICTS,
     "compare_export_with_store": quality.CHANGED_SCORES,
+    "normalization_losses": quality.LOST_VALUES,
     "profile_raw_columns": quality.COLUMN_PROFILES,
     "find_column_dependencies": quality.COLUMN_DEPENDENCIES,
     "team_appearances": analytics.APPEARANCES,
