@@ -99,6 +99,17 @@ def _clues(raw: DataFrame, spellings: DataFrame, profiles: DataFrame) -> DataFra
     )
 
 
+def _options(clues: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each ``profile``'s ``candidate`` names that have a better attested profile.
+
+    A busy official thus never multiplies their many colleagues by their many misspellings.
+    """
+    profiles = clues.where(F.col("kind") == _NAME_ONLY).select("name_id", "profile")
+    leading = profiles.groupBy("name_id").min("profile").toDF("candidate", "leading")
+    options = lookup(profiles, lookup(candidates, leading, "candidate"), "name_id")
+    return options.where(F.col("leading") < F.col("profile")).select("profile", "candidate")
+
+
 def _attachments(clues: DataFrame, candidates: DataFrame) -> DataFrame:
     """Edges from each profile to the better attested one that it is a variant of, if any."""
     best = clues.groupBy(F.col("name_id").alias("candidate"), "kind", "clue").agg(
@@ -110,7 +121,7 @@ def _attachments(clues: DataFrame, candidates: DataFrame) -> DataFrame:
     colleagues = clues.where((F.col("kind") == _COLLEAGUE) & (F.col("clue") != F.col("name_id")))
     met = colleagues.select("profile", F.col("clue").alias("candidate"))
     scored = (
-        lookup(clues, candidates, "name_id")
+        lookup(clues, materialize(_options(clues, candidates)), "profile")
         .join(best, ["candidate", "kind", "clue"])
         .where((F.col("target") < F.col("profile")) & plausible)
         .groupBy("profile", "candidate", "target", same_name.alias("same_name"))
