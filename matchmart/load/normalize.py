@@ -15,8 +15,9 @@ from matchmart.load.facts import match_facts
 from matchmart.model import Model
 from matchmart.schema import DIMENSIONS, MATCHES, TEAMS, Table
 from matchmart.session import map_concurrently
+from matchmart.sources import files
 from matchmart.sources.store import Status, write_model_table, write_status
-from matchmart.sources.tables import append_rows, conform, replace_table, table_path
+from matchmart.sources.tables import append_rows, conform, read_table, replace_table, table_path
 
 CONFLICTS_TABLE = "team_initials_conflicts"
 
@@ -54,6 +55,9 @@ def append_members(
     spark = added[TEAMS].sparkSession
 
     def append(table: Table) -> DataFrame:
+        if added[table].isEmpty() and files.exists(spark, paths[table]):
+            # Appending nothing would still add a file, and a stream does this in every batch.
+            return read_table(spark, paths[table], table.schema)
         return append_rows(conform(added[table], table), paths[table])
 
     whole = map_concurrently(spark, append, [table for table in DIMENSIONS if not table.parents])

@@ -43,12 +43,16 @@ class Imported(NamedTuple):
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Every line of the files below a folder, with its file and the start of its input split."""
-    lines = reader.schema(LINE_SCHEMA).text(folder, recursiveFileLookup=True)
+    """Every line of the files below a folder, with its file and the start of its input split.
+
+    Lines end in LF or CRLF. A carriage return anywhere else belongs to its field.
+    """
+    lines = reader.schema(LINE_SCHEMA).text(folder, lineSep="\n", recursiveFileLookup=True)
+    text = F.col("value")
     return lines.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
+        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
     )
 
 

@@ -62,7 +62,7 @@ def test_values_and_order_survive_when_files_are_split_over_tasks(spark, tmp_pat
     dice = random.Random(3)
 
     def cell():
-        return "".join(dice.choices('a,"" \\\t#\'é\U0001f3c6\x00\uffff', k=dice.randrange(6)))
+        return "".join(dice.choices('a,"" \\\t\r#\'é\U0001f3c6\x00\uffff', k=dice.randrange(6)))
 
     expected = [(cell(), cell(), cell()) for _ in range(3000)]
     expected[1234] = ("long", 'a "note", ' * 5000, "")

@@ -112,6 +112,7 @@ def test_a_merge_keeps_ids_and_adds_nothing_twice(spark, tmp_path):
 
     before = contents(folder, lambda table: table.stored_name)
     again = merge.merge_export_into_model(spark, data_dir, str(folder)).collect()
+    assert set(open_model(spark, str(folder)).teams.inputFiles()) == set(merged.teams.inputFiles())
     assert [table.rows_added for table in again] == [0] * 7
     assert contents(folder, lambda table: table.stored_name) == before
 
