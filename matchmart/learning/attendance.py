@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,28 @@ from pyspark.sql import functions as F
 from matchmart.operators.lookup import Lookup, lookup_all
 from matchmart.scratch import materialize
 
-# The factors in the order of fitting, each with the number of average matches that is added to
-# every member's own. A stadium shows its size at once; a team's pull is small and noisy.
-FACTOR_PRIORS = {"stage_id": 1.0, "stadium_id": 0.5, "home_team_id": 20.0, "away_team_id": 20.0}
+
+class Factor(NamedTuple):
+    """Columns whose ids each have an effect, shrunk by adding ``prior`` average matches."""
+
+    columns: tuple[str, ...]
+    prior: float
+
+
+# In the order of fitting. A stadium shows its size at once; a team's pull is small and noisy.
+FACTORS = (
+    Factor(("stage_id",), prior=1.0),
+    Factor(("stadium_id",), prior=0.5),
+    Factor(("home_team_id", "away_team_id"), prior=30.0),
+)
 
 
 @dataclass(frozen=True)
 class AttendanceModel:
-    """An additive model of log attendance, whose estimates stay within the range it has seen."""
+    """An additive model of log attendance, whose estimates stay within the range it has seen.
+
+    ``effects`` holds a table of ids and their effects for each column of a factor.
+    """
 
     median: float
     intercept: float
@@ -29,9 +44,12 @@ class AttendanceModel:
 
     def with_log_estimate(self, matches: DataFrame) -> DataFrame:
         """Add ``log_estimate``. A null or unseen member of a factor has no effect."""
-        lookups = [Lookup(effect, factor, "left") for factor, effect in self.effects.items()]
+        lookups = [
+            Lookup(table.toDF(column, f"{column}_effect"), column, "left")
+            for column, table in self.effects.items()
+        ]
         trend = self.intercept + self.yearly_growth * F.col("edition_year")
-        effects = (F.coalesce(f"{factor}_effect", F.lit(0.0)) for factor in self.effects)
+        effects = (F.coalesce(f"{column}_effect", F.lit(0.0)) for column in self.effects)
         estimate = sum(effects, start=trend).alias("log_estimate")
         return lookup_all(matches, lookups).select(*matches.columns, estimate)
 
@@ -43,7 +61,7 @@ class AttendanceModel:
 
 
 def fit_attendance_model(
-    matches: DataFrame, factor_priors: Mapping[str, float] = FACTOR_PRIORS
+    matches: DataFrame, factors: Sequence[Factor] = FACTORS
 ) -> AttendanceModel:
     """Learn from the matches that drew a crowd. Each factor explains what the earlier ones left."""
     attendance, log_attendance = F.col("attendance"), F.log("attendance")
@@ -58,12 +76,14 @@ def fit_attendance_model(
     median, intercept, growth, low, high = (value or 0.0 for value in overall)
 
     model = AttendanceModel(median, intercept, growth, (low, high))
-    for factor, prior in factor_priors.items():
+    for columns, prior in factors:
         shrunk_mean = F.sum(log_attendance - F.col("log_estimate")) / (F.count("*") + prior)
-        effect = (
-            model.with_log_estimate(crowds.where(F.isnotnull(factor)))
-            .groupBy(factor)
-            .agg(shrunk_mean.alias(f"{factor}_effect"))
+        effects = materialize(
+            model.with_log_estimate(crowds)
+            .withColumn("member", F.explode(F.array(*columns)))
+            .where(F.isnotnull("member"))
+            .groupBy("member")
+            .agg(shrunk_mean.alias("effect"))
         )
-        model = replace(model, effects={**model.effects, factor: materialize(effect)})
+        model = replace(model, effects={**model.effects, **dict.fromkeys(columns, effects)})
     return model

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.model import Model
-from matchmart.operators.lookup import Lookup, TinyLookup, lookup_all
+from matchmart.operators.constraints import orphans
+from matchmart.operators.lookup import TinyLookup, fits_broadcast, lookup_all
 from matchmart.operators.rows import absent_rows, first_per_key
-from matchmart.schema import EDITIONS, MATCHES, STAGES
+from matchmart.schema import MATCHES, Table
+from matchmart.scratch import materialize
+from matchmart.session import map_concurrently
 from matchmart.sources.tables import conform
 
 REJECTED_TABLE = "rejected_offers"
@@ -38,14 +41,27 @@ def with_missing_reason(feed: DataFrame) -> DataFrame:
 
 
 def with_invalid_reason(feed: DataFrame, model: Model) -> DataFrame:
-    """Like :func:`with_missing_reason`, and ``unknown_<column>`` for an id without a row."""
+    """Like :func:`with_missing_reason`, and ``unknown_<column>`` for an id without a row.
+
+    Joining a large dimension would shuffle the feed once per column. The feed's few unknown ids
+    are then found first, and joined instead.
+    """
+
+    def unknown_ids(parent: Table) -> DataFrame:
+        missing = orphans(feed, MATCHES.columns_by_parent[parent], model[parent], parent.key)
+        return materialize(missing.select("missing_id").distinct())
+
+    known = {parent: model[parent].select(parent.key) for parent in MATCHES.columns_by_parent}
+    large = [parent for parent, ids in known.items() if not fits_broadcast(ids)]
+    unknown = map_concurrently(feed.sparkSession, unknown_ids, large)
+
     lookups, faults = [], []
     for column, parent in MATCHES.parents.items():
-        found = f"_found_{column}"
-        ids = model[parent].select(F.col(parent.key).alias(column), F.lit(True).alias(found))
-        kind = TinyLookup if parent in (EDITIONS, STAGES) else Lookup
-        lookups.append(kind(ids, column, "left"))
-        faults.append(F.when(F.isnotnull(column) & F.isnull(found), f"unknown_{column}"))
+        listed = f"_listed_{column}"
+        ids = unknown.get(parent, known[parent]).toDF(column).withColumn(listed, F.lit(True))
+        is_unknown = F.isnotnull(listed) if parent in unknown else F.isnull(listed)
+        lookups.append(TinyLookup(ids, column, "left"))
+        faults.append(F.when(F.isnotnull(column) & is_unknown, f"unknown_{column}"))
     checked = lookup_all(with_missing_reason(feed), lookups)
     return checked.select(*feed.columns, F.coalesce("reason", *faults).alias("reason"))
 

@@ -25,13 +25,6 @@ def _labelled(rows: DataFrame, label: str) -> DataFrame:
     return rows.select(F.lit(label).alias("table_name"), "*")
 
 
-def _columns_by_parent(table: Table) -> dict[Table, list[str]]:
-    grouped: dict[Table, list[str]] = {}
-    for column, parent in table.parents.items():
-        grouped.setdefault(parent, []).append(column)
-    return grouped
-
-
 def row_counts(model: Model, label: Callable[[Table], str] = lambda table: table.name) -> DataFrame:
     """``table_name`` and ``row_count`` of the seven tables."""
     return union_all(
@@ -62,7 +55,7 @@ def missing_parents(rows: DataFrame, label: str, table: Table, model: Model) ->
     """Every id in rows shaped like ``table`` for which the model has no row."""
     missing = union_all(
         orphans(rows, columns, model[parent], parent.key)
-        for parent, columns in _columns_by_parent(table).items()
+        for parent, columns in table.columns_by_parent.items()
     )
     return _labelled(missing, label)
 
@@ -104,7 +97,7 @@ def unused_members(model: Model) -> DataFrame:
     """Dimension rows that no match uses. A city is used through its stadiums."""
     used = {
         parent: model.matches.select(F.explode(F.array(*columns)).alias(parent.key)).distinct()
-        for parent, columns in _columns_by_parent(MATCHES).items()
+        for parent, columns in MATCHES.columns_by_parent.items()
     }
     used_stadiums = model.stadiums.join(used[STADIUMS], STADIUMS.key, "left_semi")
     used[CITIES] = used_stadiums.select(CITIES.key).distinct()

@@ -62,6 +62,13 @@ class Table:
     def required_columns(self) -> list[str]:
         return [column.name for column in self.fields if not column.nullable]
 
+    @property
+    def columns_by_parent(self) -> dict[Table, list[str]]:
+        grouped: dict[Table, list[str]] = {}
+        for column, parent in self.parents.items():
+            grouped.setdefault(parent, []).append(column)
+        return grouped
+
     def schema_with(self, *extra: StructField) -> StructType:
         """The declared schema followed by a job's own bookkeeping columns."""
         return StructType([*self.fields, *extra])
