@@ -110,7 +110,10 @@ def all_new_members(raw: DataFrame, known: Model | None = None) -> dict[Table, D
     added = map_concurrently(
         raw.sparkSession, lambda table: new_members(raw, table, known), DIMENSIONS
     )
-    cities = added[CITIES] if known is None else known.cities.unionByName(added[CITIES])
+    cities = added[CITIES]
+    if known is not None:
+        lowest_id = F.min("city_id").alias("city_id")
+        cities = cities.unionByName(known.cities.groupBy("city_name").agg(lowest_id))
     return added | {STADIUMS: link_to_cities(added[STADIUMS], cities)}
 
 

@@ -20,27 +20,32 @@ def teams_on(model: Model, side: str) -> DataFrame:
     return model.teams.toDF(*(f"{side}_{name}" for name in model.teams.columns))
 
 
-def _officials_in(model: Model, role: str, label: Column) -> DataFrame:
-    return model.officials.select(F.col("official_id").alias(f"{role}_id"), label.alias(role))
-
-
-def match_facts(raw: DataFrame, dimensions: Model) -> DataFrame:
+def match_facts(raw: DataFrame, dimensions: Model, *, unique_names: bool = True) -> DataFrame:
     """One fact row per match id, from its earliest loadable row, followed by that ``row_no``.
 
     An official written without a country is looked up under the empty name, so the role stays
     null unless the dimension has such a member. Names are resolved before repeats are dropped,
     so that this shuffle carries ids rather than text.
+
+    Dimensions from elsewhere may lack ``unique_names``. A name then stands for its lowest id.
     """
-    rows = loadable_rows(raw).withColumns({role: official_name(role) for role in ROLES})
-    name = F.col("official_name")
-    teams = {side: teams_on(dimensions, side).drop(f"{side}_initials") for side in SIDES}
+
+    def ids(members: DataFrame, key: str, *names: str) -> DataFrame:
+        if unique_names:
+            return members.select(*names, key)
+        return members.groupBy(*names).agg(F.min(key).alias(key))
+
+    teams = ids(dimensions.teams, "team_id", "team_name")
+    officials = ids(dimensions.officials, "official_id", "official_name")
+    team_columns = [(f"{side}_team_name", f"{side}_team_id") for side in SIDES]
     lookups = [
-        TinyLookup(dimensions.editions, "edition_year"),
-        TinyLookup(dimensions.stages, "stage_name"),
-        Lookup(materialize(venues(dimensions)), VENUE_NAMES),
-        *(Lookup(teams[side], f"{side}_team_name") for side in SIDES),
-        *(Lookup(_officials_in(dimensions, role, name), role, "left") for role in ROLES),
+        TinyLookup(ids(dimensions.editions, "edition_id", "edition_year"), "edition_year"),
+        TinyLookup(ids(dimensions.stages, "stage_id", "stage_name"), "stage_name"),
+        Lookup(materialize(ids(venues(dimensions), "stadium_id", *VENUE_NAMES)), VENUE_NAMES),
+        *(Lookup(teams.toDF(name, key), name) for name, key in team_columns),
+        *(Lookup(officials.toDF(role, f"{role}_id"), role, "left") for role in ROLES),
     ]
+    rows = loadable_rows(raw).withColumns({role: official_name(role) for role in ROLES})
     resolved = lookup_all(rows, lookups).select(*MATCHES.columns, "row_no")
     return first_per_key(resolved, ["match_id"], ["row_no"])
 
@@ -50,15 +55,13 @@ def with_names(matches: DataFrame, model: Model, official_label: Column) -> Data
 
     ``official_label`` is an expression over the officials table that fills the role columns.
     """
+    officials = model.officials.select("official_id", official_label)
     lookups = [
         TinyLookup(model.editions, "edition_id", "left"),
         TinyLookup(model.stages, "stage_id", "left"),
         Lookup(materialize(venues(model)), "stadium_id", "left"),
         *(Lookup(teams_on(model, side), f"{side}_team_id", "left") for side in SIDES),
-        *(
-            Lookup(_officials_in(model, role, official_label), f"{role}_id", "left")
-            for role in ROLES
-        ),
+        *(Lookup(officials.toDF(f"{role}_id", role), f"{role}_id", "left") for role in ROLES),
     ]
     return lookup_all(matches, lookups)
 

@@ -35,7 +35,8 @@ def merge_export(raw: DataFrame, model: Model, paths: Mapping[Table, str]) -> Mo
         dimensions = Model.of(
             {table: model[table].unionByName(conform(added[table], table)) for table in DIMENSIONS}
         )
-        new_matches = match_facts(raw, dimensions).join(model.matches, "match_id", "left_anti")
+        offered = match_facts(raw, dimensions, unique_names=False)
+        new_matches = offered.join(model.matches, "match_id", "left_anti")
         added[MATCHES] = materialize(conform(new_matches, MATCHES))
         validate(Model.of(added), parents=dimensions)
 

@@ -117,6 +117,21 @@ def test_a_merge_keeps_ids_and_adds_nothing_twice(spark, tmp_path):
     assert contents(folder, lambda table: table.stored_name) == before
 
 
+def test_a_name_that_is_stored_twice_stands_for_its_lowest_id(spark, tmp_path):
+    stored = STORED | {
+        "stored_cities": [(8, "Alfa"), (2, "Alfa")],
+        "stored_teams": [*STORED["stored_teams"], (30, "Avalon", None)],
+    }
+    export = [raw_row(2), raw_row(3, stadium_name="Bowl")]
+    data_dir, folder = write_tables(tmp_path / "in", raw_matches=export, **stored), tmp_path / "out"
+    merge.merge_export_into_model(spark, data_dir, str(folder))
+
+    merged = open_model(spark, str(folder))
+    assert sorted(rows_of(merged.stadiums)) == [(3, "Arena", 8), (4, "Bowl", 2)]
+    matches = merged.matches.select("match_id", "stadium_id", "home_team_id")
+    assert sorted(rows_of(matches)) == [(1, 3, 40), (2, 3, 30), (3, 4, 30)]
+
+
 def test_a_built_model_can_be_extended_in_place(spark, tmp_path):
     export, feed = [raw_row(2, away_team_name="Corin")], [message(1, match(3))]
     folder = write_tables(tmp_path, raw_matches=export, match_feed=feed)
