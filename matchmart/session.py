@@ -20,7 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark averages block sizes, which hides skew from re-planning.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Noting the Python call site of every expression triples the time it takes to build a plan.
+    # Noting the Python call site of every expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load alone generates several hundred classes, and the default cache keeps one hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
