@@ -34,10 +34,14 @@ def read_text(spark: SparkSession, location: str) -> str | None:
         stream.close()
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     file_system, path = hadoop_path(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    write_bytes(spark, location, text.encode())
