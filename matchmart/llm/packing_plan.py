@@ -9,11 +9,13 @@ on the capacity of a sequence, and not on the number of pieces.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
 Pattern = tuple[int, ...]
+# Chooses among pieces, which come longest first, some that fit into a room.
+Fill = Callable[[Iterator[int], int], Iterator[int]]
 
 FIT_ROUNDS = 8
 GRADIENT_STEPS = 100
@@ -80,27 +82,41 @@ def _fitting_pieces(supply: np.ndarray, room: int) -> Iterator[int]:
         yield from [length] * min(int(supply[length]), room // length)
 
 
-def _best_fit(supply: np.ndarray) -> Pattern:
-    """The longest piece, and those that leave the least room beside it. Long ones go first."""
-    longest = int(np.flatnonzero(supply)[-1])
-    room, others = len(supply) - 1 - longest, supply.copy()
-    others[longest] -= 1
+def _tightest_fill(pieces: Iterator[int], room: int) -> Iterator[int]:
+    """The pieces that leave the least room, with as few of the short ones as possible."""
     # Bit n says that some of the pieces tried so far add up to n.
     sums, within_room, tried = 1, (2 << room) - 1, []
-    for length in _fitting_pieces(others, room):
+    for length in pieces:
         tried.append((length, sums))
         sums |= (sums << length) & within_room
         if sums >> room:
             break
-    pattern, missing = [longest], sums.bit_length() - 1
+    missing = sums.bit_length() - 1
     for length, sums_without in reversed(tried):
         if not sums_without >> missing & 1:
-            pattern.append(length)
+            yield length
             missing -= length
-    return tuple(sorted(pattern, reverse=True))
 
 
-def _round_and_complete(fitted: dict[Pattern, float], histogram: np.ndarray) -> dict[Pattern, int]:
+def _longest_fill(pieces: Iterator[int], room: int) -> Iterator[int]:
+    """The longest piece that still fits, again and again."""
+    for length in pieces:
+        if length <= room:
+            yield length
+            room -= length
+
+
+def _next_pattern(supply: np.ndarray, fill: Fill) -> Pattern:
+    """The longest piece that is left, and what fills the room beside it."""
+    longest = int(np.flatnonzero(supply)[-1])
+    room, others = len(supply) - 1 - longest, supply.copy()
+    others[longest] -= 1
+    return (longest, *sorted(fill(_fitting_pieces(others, room), room), reverse=True))
+
+
+def _round_and_complete(
+    fitted: dict[Pattern, float], histogram: np.ndarray, fill: Fill
+) -> dict[Pattern, int]:
     """Use each fitted pattern as often as its pieces last, and pack the rest by best fit."""
     supply, plan = histogram.copy(), Counter()
 
@@ -112,7 +128,7 @@ def _round_and_complete(fitted: dict[Pattern, float], histogram: np.ndarray) ->
     for pattern in sorted(fitted, key=lambda pattern: (len(pattern), -fitted[pattern])):
         use(pattern, round(fitted[pattern]))
     while left_over := int(supply.sum()):
-        use(_best_fit(supply), left_over)
+        use(_next_pattern(supply, fill), left_over)
     return dict(+plan)
 
 
@@ -122,11 +138,12 @@ def plan_packing(histogram: np.ndarray) -> dict[Pattern, int]:
     ``histogram[n]`` counts the pieces of length ``n``, from 0 (none) to the capacity.
     """
     capacity, fitted = len(histogram) - 1, fit_patterns(histogram)
-    plan = _round_and_complete(fitted, histogram)
+    plan = _round_and_complete(fitted, histogram, _tightest_fill)
     padding = {pattern: (capacity - sum(pattern)) * repeats for pattern, repeats in plan.items()}
     if sum(padding.values()) <= TOLERATED_PADDING * capacity * sum(plan.values()):
         return plan
     # One very common length leaves many equal gaps. Short pieces do more good there than in threes.
     gap = capacity - sum(max(padding, key=padding.get))
     sparing = {each: count for each, count in fitted.items() if len(each) < 3 or min(each) > gap}
-    return min(plan, _round_and_complete(sparing, histogram), key=lambda each: sum(each.values()))
+    second = _round_and_complete(sparing, histogram, _longest_fill)
+    return min(plan, second, key=lambda each: sum(each.values()))
