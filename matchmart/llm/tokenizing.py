@@ -30,6 +30,8 @@ SEGMENT_BYTES = 2**16
 # A tokenizer library needs hundreds of bytes for every token of a call.
 LIBRARY_BATCH_BYTES = 2**17
 REMEMBERED_WORDS = 600_000
+# Appended to a SentencePiece model, these bytes turn off its dummy prefix and its trimming of spaces.
+_LEAVE_SPACES_ALONE = b"\x1a\x04\x18\x00\x20\x00"
 
 EncodeAll = Callable[[list[str]], list[list[int]]]
 
@@ -186,9 +188,8 @@ def library_encoder(content: bytes) -> Encoder:
     """The encoder of a ``tokenizers`` JSON file or a SentencePiece model, kept between tasks."""
     if content.startswith(b"{"):
         return _tokenizers_encoder(content)
-    model = SentencePieceProcessor(model_proto=content, num_threads=1)
-    model.override_normalizer_spec(add_dummy_prefix=False, remove_extra_whitespaces=False)
-    return piece_encoder(content, model.encode)
+    model = SentencePieceProcessor(model_proto=content + _LEAVE_SPACES_ALONE)
+    return piece_encoder(content, lambda texts: model.encode(texts, num_threads=1))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
