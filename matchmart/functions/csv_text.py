@@ -9,23 +9,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A whole quoted field. The quantifiers are possessive so that long fields can't exhaust the stack.
-_QUOTED_FIELD = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"(?![^,])'
+# Text between quotes. The quantifiers are possessive so that long fields can't exhaust the stack.
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+# A quote opens such text only at the start of a field. Anywhere else it is a character.
+_QUOTED = rf'"(?<![^,]"){_QUOTED_TEXT}"'
 
 
 def field_count(line: Column | str) -> Column:
-    """The number of fields, or null if a quote is unclosed or stands inside an unquoted field."""
-    bare = F.regexp_replace(line, _QUOTED_FIELD, "")
-    return F.when(~bare.contains('"'), F.size(F.split(bare, ",")))
+    """The number of fields, or null if a quote is unclosed."""
+    bare = F.regexp_replace(line, _QUOTED, "_")
+    return F.when(~(bare.startswith('"') | bare.contains(',"')), F.size(F.split(bare, ",")))
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    inner, rest = (F.regexp_extract(field, f'(?s)^"({_QUOTED_TEXT})"(.*)', n) for n in (1, 2))
+    unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def split_fields(line: Column | str) -> Column:
     """The fields of a line that has a :func:`field_count`, as an array of unquoted texts."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*+),"))
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"((?:{_QUOTED})?[^,]*+),"))
     has_quotes = F.contains(line, F.lit('"'))
     return F.when(has_quotes, F.transform(fields, _unquote)).otherwise(F.split(line, ","))

@@ -7,23 +7,20 @@ line is checked against its own file's header before it is parsed.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from matchmart.functions.csv_text import field_count, split_fields
-from matchmart.operators.lookup import TinyLookup, lookup_all
 from matchmart.schema import CSV_HEADERS, LONG, TEXT, optional, required
-from matchmart.scratch import materialize
-from matchmart.session import map_concurrently
+from matchmart.scratch import materialize_measured, observed
+from matchmart.session import default_settings
 from matchmart.sources.tables import RAW_TABLE, read_table, replace_table, table_path
 
 MALFORMED_TABLE = "malformed_lines"
-# Enough to broadcast a row for each split of over 100 TB, rather than shuffle all that text.
-MAX_LAYOUT_BYTES = 32 * 2**20
+# A row of some 300 bytes per split is broadcast up to this many, which is 64 TB of text by default.
+MAX_BROADCAST_SPLITS = 2**19
 _SPLIT = ["source_file", "split_start"]
 
 LINE_SCHEMA = StructType([required("value", TEXT)])
@@ -35,13 +32,6 @@ RECORD_SCHEMA = StructType(
 MALFORMED_SCHEMA = StructType([*_ORIGIN, required("reason", TEXT), required("line", TEXT)])
 
 
-class Imported(NamedTuple):
-    """The records as raw rows, and the lines that were set aside."""
-
-    records: DataFrame
-    malformed: DataFrame
-
-
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Every line of the files below a folder, with its file and the start of its input split.
 
@@ -58,73 +48,78 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
 def _split_layouts(lines: DataFrame) -> DataFrame:
     """One row per input split: its file's header, and what turns a line's place into numbers."""
-    splits = materialize(
-        lines.groupBy(*_SPLIT).agg(F.min("place").alias("place"), F.count("*").alias("size"))
+    first_line = F.min_by("opening_line", "place").alias("first_line")
+    splits = (
+        lines.withColumn("opening_line", F.when(F.col("split_start") == 0, F.col("line")))
+        .groupBy(*_SPLIT)
+        .agg(F.min("place").alias("first_place"), F.count("*").alias("size"), first_line)
     )
     # These windows see one row per input split, not the lines.
-    earlier = (Window.unboundedPreceding, -1)
-    in_file = Window.partitionBy("source_file").orderBy("split_start").rowsBetween(*earlier)
-    overall = Window.orderBy("source_file", "split_start").rowsBetween(*earlier)
-    shifts = {
-        name: F.coalesce(F.sum("size").over(window), F.lit(0)) - F.col("place") + 1
-        for name, window in (("line_shift", in_file), ("row_shift", overall))
-    }
-
+    in_file = Window.partitionBy("source_file").orderBy("split_start")
+    overall = Window.orderBy("source_file", "split_start")
     positions = F.transform(
         F.lit(list(CSV_HEADERS)), lambda name: (F.array_position("header", name) - 1).cast("int")
     )
-    headers = (
-        lines.where(F.col("split_start") == 0)
-        .join(splits.select("place"), "place", "left_semi")
-        .withColumn("header", split_fields("line"))
-        .select("source_file", positions.alias("positions"), F.col("width").alias("header_width"))
+    return (
+        splits.withColumn("first_line", F.first("first_line").over(in_file))
+        .withColumn("lines_before", F.sum("size").over(in_file) - F.col("size"))
+        .withColumn("header", split_fields("first_line"))
+        .withColumns({"positions": positions, "header_width": field_count("first_line")})
+        .drop("first_line", "header")
+        .withColumn("rows_before", F.sum("size").over(overall) - F.col("size"))
+    )
+
+
+def _numbered_lines(lines: DataFrame, after_row_no: int) -> DataFrame:
+    """The lines below the headers that aren't empty, with their numbers and their file's layout."""
+    lines = lines.withColumn("place", F.monotonically_increasing_id())
+    layouts, seen = materialize_measured(_split_layouts(lines), splits=F.count("*"))
+    if seen["splits"] <= MAX_BROADCAST_SPLITS:
+        layouts = F.broadcast(layouts)
+    in_split = F.col("place") - F.col("first_place") + 1
+    checked = F.when(in_split.between(1, F.col("size")), in_split).otherwise(
+        F.raise_error("The files were changed or split anew during their import.")
+    )
+    return (
+        lines.join(layouts, _SPLIT, "left")
+        .withColumn("line_no", F.coalesce("lines_before", F.lit(0)) + checked)
+        .withColumn("row_no", F.col("rows_before") + in_split + after_row_no)
+        .where((F.col("line_no") > 1) & (F.col("line") != ""))
     )
-    return splits.withColumns(shifts).drop("place", "size").join(headers, "source_file")
 
 
-def parse_lines(lines: DataFrame, after_row_no: int = 0) -> Imported:
-    """Turn the result of :func:`read_lines` into records and malformed lines.
+def import_lines(
+    lines: DataFrame, records_path: str, malformed_path: str, after_row_no: int = 0
+) -> None:
+    """Write the result of :func:`read_lines` as records and malformed lines.
 
     ``row_no`` follows the order of the file paths, and of the lines within a file. Empty lines
     are skipped. Empty fields and columns that a header lacks are null; unknown ones are ignored.
+
+    A first scan only finds the headers and counts lines. The second parses and writes the records,
+    and a third follows if that met malformed lines. No line is written twice.
     """
-    # Writing the lines pins down their places, which a second scan might split differently.
-    lines = materialize(
-        lines.withColumns({"place": F.monotonically_increasing_id(), "width": field_count("line")})
-    )
-    layouts = TinyLookup(materialize(_split_layouts(lines)), _SPLIT, max_bytes=MAX_LAYOUT_BYTES)
-    body = (
-        lookup_all(lines, [layouts])
-        .withColumn("line_no", F.col("place") + F.col("line_shift"))
-        .where((F.col("line_no") > 1) & (F.col("line") != ""))
-    )
+    spark = lines.sparkSession
     sound = F.coalesce(F.col("width") == F.col("header_width"), F.lit(False))
-
-    row_no = F.col("place") + F.col("row_shift") + after_row_no
     values = [
         f"nullif(get(fields, positions[{index}]), '') AS {name}"
         for index, name in enumerate(CSV_HEADERS.values())
     ]
-    records = (
-        body.where(sound)
-        .withColumns({"row_no": row_no, "fields": split_fields("line")})
-        .selectExpr("row_no", "source_file", "line_no", *values)
-    )
     reason = F.when(F.isnull("width"), "bad_quoting").otherwise("wrong_field_count")
-    malformed = body.where(~sound).select("source_file", "line_no", reason.alias("reason"), "line")
-    return Imported(records, malformed)
-
-
-def write_imported(imported: Imported, records_path: str, malformed_path: str) -> None:
-    outputs = {records_path: imported.records, malformed_path: imported.malformed}
-    map_concurrently(
-        imported.records.sparkSession, lambda path: replace_table(outputs[path], path), outputs
-    )
+    # Splits depend on the number of cores, and must not move if executors come or go meanwhile.
+    same_splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, same_splits):
+        body = _numbered_lines(lines, after_row_no).withColumn("width", field_count("line"))
+        counted, observation = observed(body, malformed=F.count_if(~sound))
+        records = counted.where(sound).withColumn("fields", split_fields("line"))
+        replace_table(records.selectExpr("row_no", "source_file", "line_no", *values), records_path)
+        malformed = body.where(~sound & F.lit(observation.get["malformed"] > 0))
+        malformed = malformed.withColumn("reason", reason).select(*MALFORMED_SCHEMA.names)
+        replace_table(malformed, malformed_path)
 
 
 def import_csv_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Import a folder of CSV exports as the raw table, and set malformed lines aside."""
-    imported = parse_lines(read_lines(spark.read, input_dir))
-    records_path = table_path(output_dir, RAW_TABLE)
-    write_imported(imported, records_path, table_path(output_dir, MALFORMED_TABLE))
-    return read_table(spark, records_path, RECORD_SCHEMA)
+    records, malformed = (table_path(output_dir, name) for name in (RAW_TABLE, MALFORMED_TABLE))
+    import_lines(read_lines(spark.read, input_dir), records, malformed)
+    return read_table(spark, records, RECORD_SCHEMA)

@@ -11,9 +11,8 @@ from matchmart.sources.csv_import import (
     MALFORMED_SCHEMA,
     MALFORMED_TABLE,
     RECORD_SCHEMA,
-    parse_lines,
+    import_lines,
     read_lines,
-    write_imported,
 )
 from matchmart.sources.tables import RAW_TABLE, table_path
 from matchmart.streaming.runner import BatchTable, Trigger, file_stream, start_batches
@@ -36,8 +35,8 @@ def start_csv_import(
     records, malformed = _tables(spark, output_dir)
 
     def import_batch(lines: DataFrame, batch_id: int) -> None:
-        imported = parse_lines(lines, after_row_no=batch_id * ROWS_PER_BATCH)
-        write_imported(imported, records.folder(batch_id), malformed.folder(batch_id))
+        folders = records.folder(batch_id), malformed.folder(batch_id)
+        import_lines(lines, *folders, after_row_no=batch_id * ROWS_PER_BATCH)
 
     lines = read_lines(file_stream(spark), inbox)
     return start_batches(lines, import_batch, output_dir, "csv_import", trigger)

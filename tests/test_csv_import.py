@@ -5,7 +5,7 @@ import gzip
 import random
 
 from matchmart.sources.csv_import import import_csv_folder
-from tests.support import records, rows_of
+from tests.support import records, rows_of, work_of
 
 
 def imported(spark, tmp_path, contents):
@@ -53,6 +53,31 @@ def test_malformed_lines_are_set_aside_with_their_place(spark, tmp_path):
     ]
 
 
+def test_lines_are_read_as_the_csv_module_reads_them(spark, tmp_path):
+    dice = random.Random(5)
+    lines = ['1930,The "Old" Bowl,1', '1930,"The" Old "Bowl",1', '1930,6" Gun,1', '1930,"Bowl,1']
+    lines += ["".join(dice.choices('a,,"" ', k=dice.randrange(1, 10))) for _ in range(3000)]
+    raw = imported(spark, tmp_path, {"a.csv": "\n".join(["Year,Stadium,MatchID", *lines])})
+
+    # After an unclosed quote, the module runs on into the next line.
+    parsed = {number: list(csv.reader([line, "next"])) for number, line in enumerate(lines, 2)}
+    assert rows_of(raw.select("line_no", "edition_year", "stadium_name", "match_id")) == [
+        (number, *(field or None for field in fields))
+        for number, (fields, *following) in parsed.items()
+        if following and len(fields) == 3
+    ]
+    assert raw.first().stadium_name == 'The "Old" Bowl'
+    malformed = records(tmp_path / "out", "malformed_lines")
+    unclosed = {line["line_no"] for line in malformed if line["reason"] == "bad_quoting"}
+    assert unclosed == {number for number, rows in parsed.items() if len(rows) == 1}
+
+
+def test_every_line_is_written_once(spark, tmp_path):
+    text = "Year,City\n" + "1930,Alfa\n" * 900 + "1934\n" * 100
+    work = work_of(spark, lambda: imported(spark, tmp_path, {"a.csv": text}))
+    assert work["written"] == 1000 + 1 and work["shuffled"] < 10
+
+
 def test_an_empty_folder_gives_an_empty_table(spark, tmp_path):
     assert imported(spark, tmp_path, {}).isEmpty()
 

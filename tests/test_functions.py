@@ -61,8 +61,10 @@ CASES = {
         'a,"' + 'long ""note"", ' * 20_000 + '"': 2,
         'a,"b': None,
         'a,"b""': None,
-        'a"b",c': None,
-        '"a"b,c': None,
+        'a"b",c': 2,
+        '"a"b,c': 2,
+        'a"b,c",d': 3,
+        'a"b,"c': None,
     },
 }
 
