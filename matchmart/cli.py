@@ -16,7 +16,7 @@ from matchmart.estimates import jobs as estimates
 from matchmart.learning import jobs as learning
 from matchmart.load import jobs as load
 from matchmart.matching import jobs as matching
-from matchmart.plans import apply_feed, end_to_end, merge, rebuild
+from matchmart.plans import apply_feed, end_to_end, history, merge, rebuild, team_merge, upkeep
 from matchmart.quality import jobs as quality
 from matchmart.ratings import jobs as ratings
 from matchmart.reports import jobs as reports
@@ -46,7 +46,9 @@ JOBS: dict[str, Job] = {
         rebuild.rebuild_match_model,
         merge.merge_export_into_model,
         merge.insert_new_officials,
-        *_public_functions(end_to_end, apply_feed, load, reports, quality, analytics),
+        team_merge.merge_team_spellings,
+        history.match_version_history,
+        *_public_functions(end_to_end, apply_feed, upkeep, load, reports, quality, analytics),
         *_public_functions(matching, ratings, estimates, learning, streaming),
     )
 }

@@ -1,4 +1,7 @@
-"""Distinct counts, quantiles and frequent values. Every task builds a sketch of fixed size."""
+"""Distinct counts, quantiles and frequent values.
+
+Every task builds a sketch of fixed size. The sketches are merged in groups, and then the groups.
+"""
 
 from __future__ import annotations
 
@@ -12,16 +15,18 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.text import is_filled, official_name
 from matchmart.load.clean import team_mentions
-from matchmart.operators.rows import in_few_tasks
+from matchmart.operators.rows import with_merge_group
 from matchmart.schema import ROLES, SIDES
 from matchmart.views import contested, pairing
 
 # 2^14 registers give a standard error of 0.8%, in at most 8 KB per sketch.
 HLL_LOG_REGISTERS = 14
+# A quantile sketch of size k errs in rank by less than this over k, 99 times in 100.
+KLL_ERROR_FACTOR = 3
 
 
 def _distinct_sketch(column: str) -> Column:
-    return F.hll_sketch_agg(column, HLL_LOG_REGISTERS)
+    return F.hll_sketch_agg(column, HLL_LOG_REGISTERS).alias(column)
 
 
 def dimension_sizes(raw: DataFrame) -> DataFrame:
@@ -38,13 +43,18 @@ def dimension_sizes(raw: DataFrame) -> DataFrame:
         "official": {role: hashed(official_name(role)) for role in ROLES},
         "match": {"match": hashed("match_id")},
     }
-    hashes = (value.alias(name) for values in sources.values() for name, value in values.items())
+    hashes = {name: value for values in sources.values() for name, value in values.items()}
     estimates = (
-        F.hll_sketch_estimate(reduce(F.hll_union, map(_distinct_sketch, names))).alias(kind)
+        F.hll_sketch_estimate(reduce(F.hll_union, map(F.hll_union_agg, names))).alias(kind)
         for kind, names in sources.items()
     )
-    sizes = in_few_tasks(raw.select(*hashes)).agg(*estimates)
-    return sizes.unpivot([], list(sources), "kind", "estimate")
+    return (
+        with_merge_group(raw.select(*hashes.values()).toDF(*hashes))
+        .groupBy("merge_group")
+        .agg(*map(_distinct_sketch, hashes))
+        .agg(*estimates)
+        .unpivot([], list(sources), "kind", "estimate")
+    )
 
 
 def frequent_teams(raw: DataFrame, min_share: float = 0.0005, error: float = 0.0001) -> DataFrame:
@@ -54,10 +64,14 @@ def frequent_teams(raw: DataFrame, min_share: float = 0.0005, error: float = 0.0
     """
     # A frequent-items sketch errs by at most 3.5 / its slots, and fills three quarters of them.
     tracked = math.ceil(3.5 * 0.75 / error)
-    items = F.expr(f"approx_top_k(team_name, {tracked}, {tracked})")
+    sketch = F.expr(f"approx_top_k_accumulate(team_name, {tracked})")
+    items = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked})")
     return (
-        in_few_tasks(team_mentions(raw))
-        .agg(F.count("*").alias("mentions"), items.alias("items"))
+        with_merge_group(team_mentions(raw))
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("mentions"), sketch.alias("sketch"))
+        .groupBy(F.lit("all"))
+        .agg(F.sum("mentions").alias("mentions"), items.alias("items"))
         .select("mentions", F.inline("items").alias("team_name", "estimate"))
         .where(F.col("estimate") >= F.round(min_share * F.col("mentions"), 6))
         .drop("mentions")
@@ -69,27 +83,38 @@ def attendance_quantiles(
 ) -> DataFrame:
     """Attendance percentiles per ``edition_year``, and over all years under a null year.
 
-    Each is an attendance that occurs, and its rank is off by at most the share ``rank_error``.
+    Each is an attendance that occurs, and its rank is rarely off by the share ``rank_error``.
     """
-    shares = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx("attendance", shares, math.ceil(1 / rank_error))
+    # The sketch would skip NaN, which Spark sorts last.
+    value = F.nanvl("attendance", F.lit(math.inf))
+    sketch = F.kll_sketch_agg_double(value, math.ceil(KLL_ERROR_FACTOR / rank_error))
+
+    def quantile(percent: int) -> Column:
+        found = F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100))
+        return F.when(found < math.inf, found).otherwise(F.col("highest")).alias(f"p{percent}")
+
     return (
-        in_few_tasks(matches.where(F.isnotnull("attendance")))
+        with_merge_group(matches.where(F.isnotnull("attendance")))
+        .groupBy("edition_year", "merge_group")
+        .agg(F.count("*").alias("count"), F.max("attendance").alias("highest"), sketch.alias("part"))
         .rollup("edition_year")
         .agg(
-            F.count("*").alias("match_count"),
-            *(quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
+            F.sum("count").alias("match_count"),
+            F.max("highest").alias("highest"),
+            F.kll_merge_agg_double("part").alias("sketch"),
         )
+        .select("edition_year", "match_count", *map(quantile, percents))
     )
 
 
 def pairing_summaries(matches: DataFrame) -> DataFrame:
-    """One small row per ``edition_year``: its ``match_count`` and a ``sketch`` of who met whom."""
-    pairs = contested(matches).select("edition_year", F.xxhash64(*pairing()).alias("pairing"))
+    """A few small rows per ``edition_year``: a ``match_count`` and a ``sketch`` of pairings."""
+    pairs = contested(matches).select("edition_year", F.xxhash64(*pairing()).alias("sketch"))
     return (
-        in_few_tasks(pairs)
-        .groupBy("edition_year")
-        .agg(F.count("*").alias("match_count"), _distinct_sketch("pairing").alias("sketch"))
+        with_merge_group(pairs)
+        .groupBy("edition_year", "merge_group")
+        .agg(F.count("*").alias("match_count"), _distinct_sketch("sketch"))
+        .drop("merge_group")
     )
 
 

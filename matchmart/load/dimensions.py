@@ -7,6 +7,8 @@ reduces the export to distinct values before its first shuffle, so a hot name co
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +17,11 @@ from matchmart.functions.numbers import to_integer
 from matchmart.functions.text import blank_to_null
 from matchmart.load.clean import official_values, split_official, team_mentions
 from matchmart.model import Model
+from matchmart.operators.bloom import narrow_to
 from matchmart.operators.keys import number_rows
 from matchmart.operators.lookup import lookup
 from matchmart.schema import CITIES, DIMENSIONS, EDITIONS, OFFICIALS, STADIUMS, STAGES, TEAMS, Table
+from matchmart.scratch import materialize
 from matchmart.session import map_concurrently
 
 VENUE_NAMES = ["stadium_name", "city_name"]
@@ -65,7 +69,7 @@ def offered_officials(raw: DataFrame) -> DataFrame:
     )
 
 
-_OFFERED: dict[Table, Callable[[DataFrame], DataFrame]] = {
+OFFERED: dict[Table, Callable[[DataFrame], DataFrame]] = {
     EDITIONS: offered_editions,
     CITIES: lambda raw: _distinct_filled(raw, "city_name"),
     STADIUMS: lambda raw: _distinct_filled(raw, *VENUE_NAMES),
@@ -75,6 +79,18 @@ _OFFERED: dict[Table, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+class Extension(NamedTuple):
+    """The members that an export adds to a dimension, and the names and ids of all that it has."""
+
+    added: DataFrame
+    named: DataFrame
+
+
+def member_names(table: Table) -> list[str]:
+    """The columns by which an export names a member."""
+    return VENUE_NAMES if table is STADIUMS else list(table.natural_key)
+
+
 def venues(model: Model) -> DataFrame:
     """The stadiums with their city's name, which is null if the city is unknown."""
     return lookup(model.stadiums, model.cities, "city_id", "left")
@@ -85,19 +101,12 @@ def highest_id(members: DataFrame, table: Table) -> int:
     return members.agg(F.greatest(F.max(table.key), F.lit(0))).first()[0]
 
 
-def new_members(raw: DataFrame, table: Table, known: Model | None = None) -> DataFrame:
-    """The members that an export adds to a dimension, with gapless ids in name order.
+def new_members(raw: DataFrame, table: Table) -> DataFrame:
+    """The members of an export, with gapless ids from 1 in name order.
 
-    Ids start at 1, or after the highest id of the ``known`` model. Stadiums come with their
-    city's name; :func:`link_to_cities` turns it into an id.
+    Stadiums come with their city's name; :func:`link_to_cities` turns it into an id.
     """
-    names = VENUE_NAMES if table is STADIUMS else list(table.natural_key)
-    members = _OFFERED[table](raw)
-    if known is None:
-        return number_rows(members, names, table.key)
-    present = venues(known) if table is STADIUMS else known[table]
-    unknown = members.join(present.select(*names), names, "left_anti")
-    return number_rows(unknown, names, table.key, after=highest_id(known[table], table))
+    return number_rows(OFFERED[table](raw), member_names(table), table.key)
 
 
 def link_to_cities(stadiums: DataFrame, cities: DataFrame) -> DataFrame:
@@ -105,16 +114,40 @@ def link_to_cities(stadiums: DataFrame, cities: DataFrame) -> DataFrame:
     return linked.select("stadium_id", "stadium_name", "city_id", "city_name")
 
 
-def all_new_members(raw: DataFrame, known: Model | None = None) -> dict[Table, DataFrame]:
+def new_dimensions(raw: DataFrame) -> dict[Table, DataFrame]:
     """:func:`new_members` of all six dimensions, with the stadiums linked to their cities."""
-    added = map_concurrently(
-        raw.sparkSession, lambda table: new_members(raw, table, known), DIMENSIONS
-    )
-    cities = added[CITIES]
-    if known is not None:
-        lowest_id = F.min("city_id").alias("city_id")
-        cities = cities.unionByName(known.cities.groupBy("city_name").agg(lowest_id))
-    return added | {STADIUMS: link_to_cities(added[STADIUMS], cities)}
+    members = map_concurrently(raw.sparkSession, partial(new_members, raw), DIMENSIONS)
+    return members | {STADIUMS: materialize(link_to_cities(members[STADIUMS], members[CITIES]))}
+
+
+def _possible_namesakes(model: Model, table: Table, offered: DataFrame) -> DataFrame:
+    if table is not STADIUMS:
+        return narrow_to(model[table], offered, table.natural_key)
+    cities = narrow_to(model.cities, offered, ["city_name"])
+    stadiums = narrow_to(model.stadiums, offered, ["stadium_name"])
+    return venues(Model.of({CITIES: cities, STADIUMS: narrow_to(stadiums, cities, ["city_id"])}))
+
+
+def extend_dimension(raw: DataFrame, model: Model, table: Table) -> Extension:
+    """Number an export's unknown members in name order, after the highest id of a model.
+
+    Only the stored members that the export may name are shuffled. A name that is stored several
+    times stands for its lowest id.
+    """
+    names, offered = member_names(table), materialize(OFFERED[table](raw))
+    namesakes = _possible_namesakes(model, table, offered)
+    known = materialize(namesakes.groupBy(*names).agg(F.min(table.key).alias(table.key)))
+    unknown = offered.join(known, names, "left_anti")
+    added = number_rows(unknown, names, table.key, after=highest_id(model[table], table))
+    return Extension(added, known.unionByName(added.select(*known.columns)))
+
+
+def extend_dimensions(raw: DataFrame, model: Model) -> tuple[dict[Table, DataFrame], Model]:
+    """What an export adds to all six dimensions, and the dimensions to resolve its names with."""
+    extended = map_concurrently(raw.sparkSession, partial(extend_dimension, raw, model), DIMENSIONS)
+    added = {table: extension.added for table, extension in extended.items()}
+    added[STADIUMS] = materialize(link_to_cities(added[STADIUMS], extended[CITIES].named))
+    return added, Model(lambda table: extended[table].named)
 
 
 def conflicting_teams(teams: DataFrame) -> DataFrame:

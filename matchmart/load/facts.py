@@ -2,52 +2,121 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.text import official_name
 from matchmart.load.clean import loadable_rows
-from matchmart.load.dimensions import VENUE_NAMES, venues
+from matchmart.load.dimensions import VENUE_NAMES, member_names, venues
 from matchmart.model import Model
-from matchmart.operators.lookup import Lookup, TinyLookup, lookup_all
-from matchmart.operators.rows import first_per_key
-from matchmart.schema import CSV_HEADERS, MATCHES, ROLES, SIDES
+from matchmart.operators.lookup import (
+    Lookup,
+    TinyLookup,
+    fits_broadcast,
+    lookup_all,
+    lookup_by_role,
+)
+from matchmart.operators.rows import first_per_key, union_all
+from matchmart.schema import (
+    CSV_HEADERS,
+    GOAL_COLUMNS,
+    MATCHES,
+    OFFICIALS,
+    ROLES,
+    SIDES,
+    STADIUMS,
+    TEAMS,
+    Table,
+)
 from matchmart.scratch import materialize
 
-
-def teams_on(model: Model, side: str) -> DataFrame:
-    """The teams, with column names as one side of a match has them: ``home_team_id``, ..."""
-    return model.teams.toDF(*(f"{side}_{name}" for name in model.teams.columns))
-
-
-def match_facts(raw: DataFrame, dimensions: Model, *, unique_names: bool = True) -> DataFrame:
-    """One fact row per match id, from its earliest loadable row, followed by that ``row_no``.
-
-    An official written without a country is looked up under the empty name, so the role stays
-    null unless the dimension has such a member. Names are resolved before repeats are dropped,
-    so that this shuffle carries ids rather than text.
-
-    Dimensions from elsewhere may lack ``unique_names``. A name then stands for its lowest id.
+# A match with years and names in place of its ids.
+NAMED_COLUMNS = (
+    "match_id",
+    "edition_year",
+    "stage_name",
+    *VENUE_NAMES,
+    "home_team_name",
+    "away_team_name",
+    *ROLES,
+    "kickoff_text",
+    *GOAL_COLUMNS,
+    "attendance",
+    "win_note",
+)
+# The dimensions that grow with the matches, and the names behind each id that points to one.
+_GROWING = (STADIUMS, TEAMS, OFFICIALS)
+_NAMED_BY = {
+    "stadium_id": VENUE_NAMES,
+    **{f"{side}_team_id": [f"{side}_team_name"] for side in SIDES},
+    **{f"{role}_id": [role] for role in ROLES},
+}
+_DESCRIBED_BY = _NAMED_BY | {
+    f"{side}_team_id": [f"{side}_team_name", f"{side}_initials"] for side in SIDES
+}
+
+
+def _written_venues(model: Model) -> DataFrame:
+    """The stadiums with their city's name, which those that a load has just numbered still have."""
+    named = "city_name" in model.stadiums.columns
+    return model.stadiums if named else materialize(venues(model))
+
+
+def _tagged(table: Table, columns: Sequence[str]) -> Column:
+    """A key that means one member among all growing dimensions, or null if the first column is."""
+    key = F.struct(F.lit(_GROWING.index(table)).alias("table"), F.array(*columns).alias("parts"))
+    return F.when(F.isnotnull(columns[0]), key)
+
+
+def _fact_columns(resolved: DataFrame) -> DataFrame:
+    unnamed = (F.col(role).eqNullSafe("") & F.isnull(f"{role}_id") for role in ROLES)
+    bits = sum(F.shiftleft(flag.cast("long"), place) for place, flag in enumerate(unnamed))
+    return resolved.select(*MATCHES.columns, "row_no", bits.alias("unnamed_roles"))
+
+
+def match_facts(raw: DataFrame, dimensions: Model, stored: DataFrame | None = None) -> DataFrame:
+    """One fact row per match id that is not ``stored``, from its earliest loadable row.
+
+    The dimensions must have every member of the export once. An official written without a
+    country is looked up under the empty name, so the role stays null unless there is such a
+    member. The match's columns are followed by its ``row_no``, and by ``unnamed_roles``, which has
+    a bit for each role that stayed null for that reason.
+
+    Small dimensions are joined before repeats are dropped, so that the only shuffle carries ids.
+    With large ones, repeats go first, and the names alone pass through a single join.
     """
 
-    def ids(members: DataFrame, key: str, *names: str) -> DataFrame:
-        if unique_names:
-            return members.select(*names, key)
-        return members.groupBy(*names).agg(F.min(key).alias(key))
+    def first_new(rows: DataFrame) -> DataFrame:
+        firsts = first_per_key(rows, ["match_id"], ["row_no"])
+        return firsts if stored is None else firsts.join(stored, "match_id", "left_anti")
 
-    teams = ids(dimensions.teams, "team_id", "team_name")
-    officials = ids(dimensions.officials, "official_id", "official_name")
-    team_columns = [(f"{side}_team_name", f"{side}_team_id") for side in SIDES]
+    members = {table: dimensions[table] for table in _GROWING}
+    members[STADIUMS] = _written_venues(dimensions)
+    members = {each: rows.select(each.key, *member_names(each)) for each, rows in members.items()}
+    officials = {role: official_name(role) for role in ROLES}
+    rows = loadable_rows(raw).withColumns(officials)
     lookups = [
-        TinyLookup(ids(dimensions.editions, "edition_id", "edition_year"), "edition_year"),
-        TinyLookup(ids(dimensions.stages, "stage_id", "stage_name"), "stage_name"),
-        Lookup(materialize(ids(venues(dimensions), "stadium_id", *VENUE_NAMES)), VENUE_NAMES),
-        *(Lookup(teams.toDF(name, key), name) for name, key in team_columns),
-        *(Lookup(officials.toDF(role, f"{role}_id"), role, "left") for role in ROLES),
+        TinyLookup(dimensions.editions, "edition_year", "left"),
+        TinyLookup(dimensions.stages, "stage_name", "left"),
     ]
-    rows = loadable_rows(raw).withColumns({role: official_name(role) for role in ROLES})
-    resolved = lookup_all(rows, lookups).select(*MATCHES.columns, "row_no")
-    return first_per_key(resolved, ["match_id"], ["row_no"])
+    if all(map(fits_broadcast, members.values())):
+        for column, names in _NAMED_BY.items():
+            ids = members[MATCHES.parents[column]].toDF(column, *names)
+            lookups.append(Lookup(ids, names, "left"))
+        return first_new(_fact_columns(lookup_all(rows, lookups)))
+
+    keys = {column: _tagged(MATCHES.parents[column], names) for column, names in _NAMED_BY.items()}
+    ids = union_all(
+        members[table].select(_tagged(table, member_names(table)), table.key).toDF("key", "value")
+        for table in _GROWING
+    )
+    # Hot names are counted in the export itself, which needs no conversion and no sorting.
+    trimmed = {name: F.trim(name) for names in _NAMED_BY.values() for name in names}
+    named = raw.withColumns(trimmed | officials)
+    resolved = lookup_by_role(first_new(rows), "match_id", keys, ids, like=named)
+    return _fact_columns(lookup_all(resolved, lookups))
 
 
 def with_names(matches: DataFrame, model: Model, official_label: Column) -> DataFrame:
@@ -55,15 +124,33 @@ def with_names(matches: DataFrame, model: Model, official_label: Column) -> Data
 
     ``official_label`` is an expression over the officials table that fills the role columns.
     """
-    officials = model.officials.select("official_id", official_label)
+    members = {
+        STADIUMS: _written_venues(model).select("stadium_id", *VENUE_NAMES),
+        TEAMS: model.teams.select(*TEAMS.columns),
+        OFFICIALS: model.officials.select("official_id", official_label.alias("label")),
+    }
     lookups = [
         TinyLookup(model.editions, "edition_id", "left"),
         TinyLookup(model.stages, "stage_id", "left"),
-        Lookup(materialize(venues(model)), "stadium_id", "left"),
-        *(Lookup(teams_on(model, side), f"{side}_team_id", "left") for side in SIDES),
-        *(Lookup(officials.toDF(f"{role}_id", role), f"{role}_id", "left") for role in ROLES),
     ]
-    return lookup_all(matches, lookups)
+    if all(map(fits_broadcast, members.values())):
+        for column, names in _DESCRIBED_BY.items():
+            described = members[MATCHES.parents[column]].toDF(column, *names)
+            lookups.append(Lookup(described, column, "left"))
+        return lookup_all(matches, lookups)
+
+    keys = {f"_{column}": _tagged(MATCHES.parents[column], [column]) for column in _DESCRIBED_BY}
+    descriptions = union_all(
+        rows.select(_tagged(table, [table.key]), F.array(*rows.columns[1:])).toDF("key", "value")
+        for table, rows in members.items()
+    )
+    texts = {
+        name: F.col(f"_{column}")[place]
+        for column, names in _DESCRIBED_BY.items()
+        for place, name in enumerate(names)
+    }
+    described = lookup_by_role(matches, "match_id", keys, descriptions)
+    return lookup_all(described.withColumns(texts).drop(*keys), lookups)
 
 
 def flat_matches(model: Model) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.model import Model
+from matchmart.operators.bloom import narrow_to
 from matchmart.operators.constraints import orphans
 from matchmart.operators.lookup import TinyLookup, fits_broadcast, lookup_all
 from matchmart.operators.rows import absent_rows, first_per_key
@@ -15,8 +16,6 @@ from matchmart.session import map_concurrently
 from matchmart.sources.tables import conform
 
 REJECTED_TABLE = "rejected_offers"
-# Editions share folders beyond this number, so that stray ids can't multiply them.
-EDITION_SEGMENTS = 32
 # What is known about a match before it is played.
 FIXTURE_COLUMNS = (
     "match_id",
@@ -29,11 +28,6 @@ FIXTURE_COLUMNS = (
 )
 
 
-def edition_segment() -> Column:
-    """A segment per edition. Corrections mostly concern the latest, so the others stay put."""
-    return F.pmod("edition_id", F.lit(EDITION_SEGMENTS))
-
-
 def with_missing_reason(feed: DataFrame) -> DataFrame:
     """Add ``reason``: the first required column that is null, as ``missing_<column>``, if any."""
     faults = [F.when(F.isnull(name), f"missing_{name}") for name in MATCHES.required_columns]
@@ -48,7 +42,9 @@ def with_invalid_reason(feed: DataFrame, model: Model) -> DataFrame:
     """
 
     def unknown_ids(parent: Table) -> DataFrame:
-        missing = orphans(feed, MATCHES.columns_by_parent[parent], model[parent], parent.key)
+        columns = MATCHES.columns_by_parent[parent]
+        used = feed.select(F.explode(F.array(*columns)).alias(parent.key))
+        missing = orphans(feed, columns, narrow_to(known[parent], used, [parent.key]), parent.key)
         return materialize(missing.select("missing_id").distinct())
 
     known = {parent: model[parent].select(parent.key) for parent in MATCHES.columns_by_parent}

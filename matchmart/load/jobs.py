@@ -10,22 +10,12 @@ from pyspark.sql import functions as F
 
 from matchmart.load import clean
 from matchmart.load.dimensions import link_to_cities, new_members, refuse_conflicting_initials
-from matchmart.load.facts import flat_matches, with_names
+from matchmart.load.facts import NAMED_COLUMNS, flat_matches, with_names
 from matchmart.load.normalize import normalize
-from matchmart.schema import (
-    CITIES,
-    EDITIONS,
-    GOAL_COLUMNS,
-    OFFICIALS,
-    ROLES,
-    STADIUMS,
-    STAGES,
-    TEAMS,
-    Table,
-)
+from matchmart.schema import CITIES, EDITIONS, OFFICIALS, STADIUMS, STAGES, TEAMS, Table
 from matchmart.scratch import scratch_dir
 from matchmart.session import map_concurrently
-from matchmart.sources.store import open_model
+from matchmart.sources.store import open_model, write_model
 from matchmart.sources.tables import read_raw, replace_table, table_path
 
 FLAT_TABLE = "flat_matches"
@@ -87,21 +77,9 @@ def load_teams(
 
 def load_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the dimensions and the fact table, and show the loaded matches by name."""
-    model = normalize(read_raw(spark, data_dir), output_dir or scratch_dir(spark, "model"))
-    return with_names(model.matches, model, F.col("official_name")).select(
-        "match_id",
-        "edition_year",
-        "stage_name",
-        "stadium_name",
-        "city_name",
-        "home_team_name",
-        "away_team_name",
-        *ROLES,
-        "kickoff_text",
-        *GOAL_COLUMNS,
-        "attendance",
-        "win_note",
-    )
+    folder = output_dir or scratch_dir(spark, "model")
+    model = write_model(normalize(read_raw(spark, data_dir)), folder)
+    return with_names(model.matches, model, F.col("official_name")).select(*NAMED_COLUMNS)
 
 
 def flatten_match_model(

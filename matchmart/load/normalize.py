@@ -6,59 +6,39 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from matchmart.load.dimensions import (
-    all_new_members,
-    conflicting_teams,
-    refuse_conflicting_initials,
-)
+from matchmart.load.dimensions import new_dimensions, refuse_conflicting_initials
 from matchmart.load.facts import match_facts
 from matchmart.model import Model
 from matchmart.schema import DIMENSIONS, MATCHES, TEAMS, Table
 from matchmart.session import map_concurrently
-from matchmart.sources import files
-from matchmart.sources.store import Status, write_model_table, write_status
-from matchmart.sources.tables import append_rows, conform, read_table, replace_table, table_path
+from matchmart.sources.tables import conform
+from matchmart.sources.upsert import KeyedTable
 
-CONFLICTS_TABLE = "team_initials_conflicts"
 
+def normalize(raw: DataFrame, *, strict: bool = False) -> Model:
+    """The seven tables of an export. The members are numbered, and the matches not yet computed.
 
-def normalize(raw: DataFrame, folder: str, *, strict: bool = False) -> Model:
-    """Write the seven tables of an export to a folder, and return them as a model.
-
-    Teams with conflicting initials keep their first ones and are listed beside the model. With
-    ``strict`` they stop the load before anything is written.
+    Teams with conflicting initials keep their first ones and are flagged. With ``strict`` they
+    stop the load.
     """
-    spark = raw.sparkSession
-    members = all_new_members(raw)
+    dimensions = new_dimensions(raw)
     if strict:
-        refuse_conflicting_initials(members[TEAMS])
-
-    outputs = {table.name: conform(members[table], table) for table in DIMENSIONS}
-    outputs[CONFLICTS_TABLE] = conflicting_teams(members[TEAMS])
-    write_status(spark, folder, Status(finished=False))
-    written = map_concurrently(
-        spark, lambda name: replace_table(outputs[name], table_path(folder, name)), outputs
-    )
-    tables = {table: written[table.name] for table in DIMENSIONS}
-    tables[MATCHES] = write_model_table(match_facts(raw, Model.of(tables)), folder, MATCHES)
-    write_status(spark, folder, Status(finished=True))
-    return Model.of(tables)
+        refuse_conflicting_initials(dimensions[TEAMS])
+    matches = conform(match_facts(raw, Model.of(dimensions)), MATCHES)
+    return Model.of(dimensions | {MATCHES: matches})
 
 
-def append_members(
-    added: Mapping[Table, DataFrame], paths: Mapping[Table, str]
-) -> dict[Table, DataFrame]:
-    """Append new members to the written dimensions, and return the whole dimensions.
+def append_members(added: Mapping[Table, DataFrame], tables: Mapping[Table, KeyedTable]) -> None:
+    """Append new members to the written dimensions.
 
     Parents go first, so a stop at any point leaves no stadium without its city.
     """
-    spark = added[TEAMS].sparkSession
 
-    def append(table: Table) -> DataFrame:
-        if added[table].isEmpty() and files.exists(spark, paths[table]):
-            # Appending nothing would still add a file, and a stream does this in every batch.
-            return read_table(spark, paths[table], table.schema)
-        return append_rows(conform(added[table], table), paths[table])
+    def append(table: Table) -> None:
+        # Appending nothing would still add a file, and a stream does this in every batch.
+        if not added[table].isEmpty():
+            tables[table].append(added[table])
 
-    whole = map_concurrently(spark, append, [table for table in DIMENSIONS if not table.parents])
-    return whole | {table: append(table) for table in DIMENSIONS if table.parents}
+    for has_parents in (False, True):
+        level = [table for table in DIMENSIONS if bool(table.parents) == has_parents]
+        map_concurrently(added[TEAMS].sparkSession, append, level)

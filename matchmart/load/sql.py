@@ -141,11 +141,10 @@ SELECT match_id, edition_year, stage_name, stadium_name, city_name, home_team_na
 FROM loaded
 """
 
-FLAT_MATCHES = """
-WITH labels AS (
-    SELECT official_id, concat(official_name, ' (' || nullif(country, '') || ')') AS label
-    FROM stored_officials
-)
+
+def named_matches(official_label: str) -> str:
+    return f"""
+WITH labels AS (SELECT official_id, {official_label} AS label FROM stored_officials)
 SELECT match_id, edition_year, kickoff_text, stage_name, stadium_name, city_name,
        home.team_name AS home_team_name, away.team_name AS away_team_name,
        home.initials AS home_initials, away.initials AS away_initials,
@@ -161,3 +160,6 @@ LEFT JOIN stored_cities USING (city_id)
 LEFT JOIN stored_teams AS home ON home.team_id = home_team_id
 LEFT JOIN stored_teams AS away ON away.team_id = away_team_id
 """
+
+
+FLAT_MATCHES = named_matches("concat(official_name, ' (' || nullif(country, '') || ')')")

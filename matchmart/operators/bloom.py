@@ -9,12 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.operators.lookup import fits_broadcast
+
 WORD_BITS = 20
 BITS_PER_KEY = 4
+# Up to this many keys are listed in the scan instead, which can then skip files and row groups.
+MAX_LISTED_KEYS = 200
 
 
 def _word_and_mask(key: Sequence[str]) -> tuple[Column, Column]:
@@ -43,3 +48,28 @@ def mark_possible(rows: DataFrame, keys: DataFrame, key: Sequence[str], name: st
 def possibly_among(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every row whose key is among ``keys``, and a few others."""
     return mark_possible(rows, keys, key, "_possible").where("_possible").drop("_possible")
+
+
+def narrow_to(table: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The part of a table that an equi-join with ``keys`` can touch, or somewhat more.
+
+    Joining a batch with the result costs what the batch holds, however large the table is.
+    ``keys`` may be read twice, so they should be cheap to compute.
+    """
+    if fits_broadcast(table):
+        return table
+    listed = keys.select(*key).take(MAX_LISTED_KEYS + 1)
+    if len(listed) > MAX_LISTED_KEYS:
+        return possibly_among(table, keys, key)
+    tests = (F.col(name).isin(list({row[name] for row in listed} - {None})) for name in key)
+    return table.where(reduce(and_, tests))
+
+
+def without_keys(table: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An anti join that shuffles only those rows of a table that it may remove."""
+    keys = keys.select(*key)
+    if fits_broadcast(keys):
+        return table.join(keys, list(key), "left_anti").select(*table.columns)
+    marked = mark_possible(table, keys, key, "_possible")
+    cleared = marked.where("_possible").join(keys, list(key), "left_anti")
+    return marked.where("NOT _possible").unionByName(cleared).drop("_possible")

@@ -12,6 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.operators.bloom import narrow_to
 from matchmart.operators.lookup import (
     PIECE,
     SALT,
@@ -140,13 +141,16 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     reached = append_rows(start, folder)
     with edge_join(edges) as join:
         for distance in count():
-            arrivals, observation = observed(
+            arrivals = (
                 join(reached.where(F.col("distance") == distance).select("node", "distance"))
                 .groupBy(F.col("dst").alias("node"))
                 .agg((F.min("distance") + 1).alias("distance"), F.min("src").alias("via"))
-                .join(reached, "node", "left_anti"),
-                nodes=F.count("*"),
             )
+            if not fits_broadcast(reached):
+                arrivals = materialize(arrivals)
+                reached = narrow_to(reached, arrivals, ["node"])
+            arrivals = arrivals.join(reached, "node", "left_anti")
+            arrivals, observation = observed(arrivals, nodes=F.count("*"))
             reached = append_rows(arrivals, folder)
             if not observation.get["nodes"]:
                 return reached

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matchmart.scratch import materialize_measured
 
 # monotonically_increasing_id() counts rows in its low 33 bits and keeps the partition above them.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
@@ -25,12 +25,12 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
         .sortWithinPartitions(*order)
         .withColumn("_place", F.monotonically_increasing_id())
     )
-    range_no = F.shiftright("_place", _ROW_BITS).cast("int")
+    range_no = F.shiftright("_place", ROW_BITS).cast("int")
     placed, seen = materialize_measured(ranged, last_range=F.max(range_no))
 
     last_range = seen["last_range"] or 0
     sizes = dict(placed.groupBy(range_no).count().collect()) if last_range else {}
     starts = accumulate((sizes.get(number, 0) for number in range(last_range)), initial=after + 1)
     first_in_range = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[range_no]
-    number = first_in_range + F.col("_place") % (1 << _ROW_BITS)
+    number = first_in_range + F.col("_place") % (1 << ROW_BITS)
     return placed.select(number.alias(name), *rows.columns)

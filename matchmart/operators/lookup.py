@@ -7,7 +7,7 @@ counted first; their rows are dealt over several pieces, and only their table ro
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -122,11 +122,18 @@ def _join(rows: DataFrame, item: Lookup) -> DataFrame:
     return rows.join(item.table, item.key, item.how)
 
 
-def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], *, costly: bool = False) -> DataFrame:
+def lookup_all(
+    rows: DataFrame,
+    lookups: Sequence[Lookup],
+    *,
+    costly: bool = False,
+    like: DataFrame | None = None,
+) -> DataFrame:
     """Join several tables to ``rows``, which must hold all the key columns.
 
     Counting hot keys reads the rows a second time. Pass ``costly`` if they come out of a shuffle:
-    they are then written once rather than computed twice.
+    they are then written once rather than computed twice. Or pass cheaper rows whose keys are
+    spread ``like`` theirs, to be counted instead.
     """
     sized = [(item, item.small_table()) for item in lookups]
     small = [replace(item, table=table) for item, table in sized if table is not None]
@@ -136,7 +143,7 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], *, costly: bool = Fal
     if not large or fits_broadcast(rows):
         return reduce(_join, small + large, rows)
 
-    hot_keys = find_hot_keys(rows, [item.key for item in large])
+    hot_keys = find_hot_keys(rows if like is None else like, [item.key for item in large])
     rows = reduce(_join, small, with_salt(rows))
     for item, hot in zip(large, hot_keys):
         if hot.pieces:
@@ -155,3 +162,29 @@ def lookup(
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for an inner, left, semi or anti join, safe from hot keys."""
     return lookup_all(rows, [Lookup(table, on, how)], costly=costly)
+
+
+def lookup_by_role(
+    rows: DataFrame,
+    row_key: str,
+    keys: Mapping[str, Column],
+    table: DataFrame,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Add a column per entry of ``keys``: the ``value`` that a table has for that ``key``, if any.
+
+    One join per role would shuffle the wide rows once for each. Here the keys alone go through a
+    single join, and the values come back by ``row_key``, which must be unique.
+    """
+
+    def mentions(source: DataFrame) -> DataFrame:
+        by_role = F.posexplode(F.array(*keys.values())).alias("role", "key")
+        return source.select(row_key, by_role).where(F.isnotnull("key"))
+
+    counted = mentions(rows if like is None else like)
+    found = lookup_all(mentions(rows), [Lookup(table, "key")], like=counted)
+    values = (
+        F.max(F.when(F.col("role") == role, F.col("value"))).alias(name)
+        for role, name in enumerate(keys)
+    )
+    return rows.join(found.groupBy(row_key).agg(*values), row_key, "left")

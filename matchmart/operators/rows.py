@@ -8,11 +8,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchmart.operators.bloom import narrow_to
+from matchmart.operators.keys import ROW_BITS
+from matchmart.operators.lookup import estimated_bytes
 from matchmart.scratch import materialize_measured
-from matchmart.session import shuffle_partitions
 
 # How many rows a shortlist holds beyond those that the ranking needs.
 SHORTLIST_RESERVE = 1000
+MERGE_GROUPS = 512
+# The size of a scan from which one task should no longer merge the shortlists of all others.
+TWO_LEVEL_BYTES = MERGE_GROUPS * 128 * 2**20
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -20,14 +25,13 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), parts)
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Read rows in just enough tasks to keep the cluster busy.
+def with_merge_group(rows: DataFrame) -> DataFrame:
+    """Add a ``merge_group`` that all rows of a task share.
 
-    This is for steps that merge one result per task, such as a sketch, in a single place. A large
-    scan would otherwise send them hundreds of thousands.
+    A large scan has hundreds of thousands of tasks. Merging their sketches or shortlists by group
+    first keeps any one task from receiving them all.
     """
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -44,7 +48,8 @@ def absent_rows(
     offered: DataFrame, present: DataFrame, key: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """What an insert that ignores conflicts adds: the first offered row of every new key."""
-    return first_per_key(offered, key, order).join(present.select(*key), list(key), "left_anti")
+    present = narrow_to(present.select(*key), offered, key)
+    return first_per_key(offered, key, order).join(present, list(key), "left_anti")
 
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -52,6 +57,16 @@ def top_k(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFra
     return rows.orderBy(*order).limit(limit)
 
 
+def top_k_in_two_levels(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
+    """Exactly :func:`top_k`, with the best rows of all tasks merged in groups first."""
+    in_task = F.monotonically_increasing_id() % (1 << ROW_BITS)
+    in_group = F.row_number().over(Window.partitionBy("merge_group").orderBy(*order)) - 1
+    best = with_merge_group(rows.sortWithinPartitions(*order))
+    for place in (in_task, in_group):
+        best = best.withColumn("_place", place).where(F.col("_place") < limit)
+    return top_k(best.select(*rows.columns), order, limit)
+
+
 def top_k_resolved(
     rows: DataFrame,
     resolve: Callable[[DataFrame], DataFrame],
@@ -63,6 +78,7 @@ def top_k_resolved(
     Joining a whole table for the sake of a few rows is wasteful, so the leading rows are tried
     first. If too few of them survive, all rows are resolved.
     """
-    shortlist = top_k(in_few_tasks(rows), order, limit + SHORTLIST_RESERVE)
+    choose = top_k_in_two_levels if estimated_bytes(rows) > TWO_LEVEL_BYTES else top_k
+    shortlist = choose(rows, order, limit + SHORTLIST_RESERVE)
     best, seen = materialize_measured(resolve(shortlist), survivors=F.count("*"))
     return top_k(best if seen["survivors"] >= limit else resolve(rows), order, limit)

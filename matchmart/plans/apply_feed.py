@@ -1,8 +1,8 @@
 """Three ways of applying the feed to the match table.
 
-Each works on a copy of the stored matches in ``output_dir``. The copy is made on first use and
-kept afterwards, so later feeds build on earlier ones and the same feed changes nothing twice.
-The table of rejected offers beside it is that of the latest run.
+Each works on a copy of the stored matches in ``output_dir``, or in place if that is the model's own
+folder. The copy is made on first use and kept afterwards, so later feeds build on earlier ones and
+the same feed changes nothing twice. The table of rejected offers is that of the latest run.
 """
 
 from __future__ import annotations
@@ -11,20 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.load import feed as rules
-from matchmart.schema import MATCHES, TEXT, required
+from matchmart.schema import LONG, MATCHES, TEXT, optional
 from matchmart.scratch import materialize, scratch_dir, scratch_scope
-from matchmart.sources.store import open_model, table_paths
-from matchmart.sources.tables import (
-    append_rows,
-    appended_rows,
-    read_feed,
-    replace_table,
-    table_path,
-    working_copy,
-)
-from matchmart.sources.upsert import SEGMENT, SEGMENT_FIELD, KeyedTable
+from matchmart.sources.store import open_model, working_tables
+from matchmart.sources.tables import read_feed, replace_table, table_path
+from matchmart.sources.upsert import KeyedTable
 
-CORRECTED_TABLE = "corrected_matches"
+
+def _working_matches(spark: SparkSession, data_dir: str, folder: str) -> KeyedTable:
+    return working_tables(open_model(spark, data_dir), folder, [MATCHES])[MATCHES]
 
 
 def insert_new_matches(
@@ -32,37 +27,31 @@ def insert_new_matches(
 ) -> DataFrame:
     """Insert the first valid offer of every unknown match, and set invalid offers aside."""
     model, folder = open_model(spark, data_dir), output_dir or scratch_dir(spark, "matches")
-    path = table_paths(spark, folder)[MATCHES]
-    matches = working_copy(model.matches.withColumn("message_id", F.lit(None).cast("long")), path)
+    matches = _working_matches(spark, data_dir, folder).with_columns(optional("message_id", LONG))
     with scratch_scope(spark):
         screened = materialize(rules.with_invalid_reason(read_feed(spark, data_dir), model))
         replace_table(rules.rejected(screened), table_path(folder, rules.REJECTED_TABLE))
-        return append_rows(rules.first_offers(rules.accepted(screened), matches), path)
+        matches.append(rules.first_offers(rules.accepted(screened), matches.read()))
+    return matches.read()
 
 
 def append_fixtures_with_defaults(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append the feed's unplayed matches with the default score, and show the appended rows."""
-    path = table_paths(spark, output_dir or scratch_dir(spark, "matches"))[MATCHES]
-    before = working_copy(open_model(spark, data_dir).matches, path)
-    after = append_rows(rules.new_fixtures(read_feed(spark, data_dir), before), path)
-    return appended_rows(before, after)
+    matches = _working_matches(spark, data_dir, output_dir or scratch_dir(spark, "matches"))
+    fixtures = materialize(rules.new_fixtures(read_feed(spark, data_dir), matches.read()))
+    matches.append(fixtures)
+    return matches.rows_near(fixtures).join(fixtures, "match_id", "left_semi")
 
 
 def _corrections(versions: DataFrame, current: DataFrame) -> DataFrame:
-    """The versions that are new or differ from the ``current`` table, as rows of that table."""
+    """The versions that are new or differ from the ``current`` rows, with their ``change_kind``."""
     whole_row = F.struct(*MATCHES.columns)
-    known = current.select("match_id", SEGMENT, whole_row.alias("known"))
-    kind = F.when(F.isnull("known"), "inserted").otherwise("updated")
     return (
-        versions.join(known, "match_id", "left")
+        versions.join(current.select("match_id", whole_row.alias("known")), "match_id", "left")
         .where(~whole_row.eqNullSafe(F.col("known")))
-        .select(
-            *MATCHES.columns,
-            kind.alias("change_kind"),
-            F.coalesce(SEGMENT, rules.edition_segment()).alias(SEGMENT),
-        )
+        .withColumn("change_kind", F.when(F.isnull("known"), "inserted").otherwise("updated"))
     )
 
 
@@ -71,17 +60,11 @@ def upsert_match_corrections(
 ) -> DataFrame:
     """Let each match's latest complete version replace the stored one, or be inserted.
 
-    The copy is a table of its own, split into segments so that rows can be replaced cheaply. Its
-    ``change_kind`` says what last happened to a row since the copy was made.
+    Only the rows that change are written. ``change_kind`` says what this job last did to a row.
     """
-    folder = output_dir or scratch_dir(spark, "matches")
-    schema = MATCHES.schema_with(required("change_kind", TEXT), SEGMENT_FIELD)
-    table = KeyedTable(spark, table_path(folder, CORRECTED_TABLE), schema, ["match_id"])
-    untouched = {"change_kind": F.lit("unchanged"), SEGMENT: rules.edition_segment()}
-    working_copy(open_model(spark, data_dir).matches.withColumns(untouched), table.path, SEGMENT)
-
-    feed = read_feed(spark, data_dir)
+    folder, feed = output_dir or scratch_dir(spark, "matches"), read_feed(spark, data_dir)
+    matches = _working_matches(spark, data_dir, folder).with_columns(optional("change_kind", TEXT))
     incomplete = rules.rejected(rules.with_missing_reason(feed))
     replace_table(incomplete, table_path(folder, rules.REJECTED_TABLE))
-    table.upsert(lambda current: _corrections(rules.latest_versions(feed), current))
-    return table.read().drop(SEGMENT)
+    matches.upsert(_corrections(rules.latest_versions(feed), matches.rows_near(feed)))
+    return matches.read().fillna({"change_kind": "unchanged"})

@@ -11,57 +11,48 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.load.dimensions import all_new_members, highest_id, new_members
+from matchmart.functions.numbers import to_integer
+from matchmart.load.dimensions import extend_dimension, extend_dimensions, highest_id
 from matchmart.load.facts import match_facts
 from matchmart.load.normalize import append_members
 from matchmart.model import Model
 from matchmart.quality.integrity import row_counts, validate
-from matchmart.schema import DIMENSIONS, MATCHES, OFFICIALS, STADIUMS, TABLES, Table
+from matchmart.schema import MATCHES, OFFICIALS, Table
 from matchmart.scratch import materialize, scratch_dir, scratch_scope
-from matchmart.session import map_concurrently
-from matchmart.sources.store import open_model, table_paths
-from matchmart.sources.tables import append_rows, conform, read_raw, working_copy
+from matchmart.sources.store import open_model, read_model, working_tables
+from matchmart.sources.tables import read_raw
+from matchmart.sources.upsert import KeyedTable
 
 
-def merge_export(raw: DataFrame, model: Model, paths: Mapping[Table, str]) -> Model:
-    """Append an export's new members and matches to the written tables of a model.
+def merge_export(raw: DataFrame, tables: Mapping[Table, KeyedTable]) -> None:
+    """Append an export's new members and matches to the tables of a model.
 
     Existing rows and ids stay. The additions are validated first and appended parents first, so
     a merge that stops leaves a sound model and the next one adds only what is still missing.
     """
     with scratch_scope(raw.sparkSession):
-        added = all_new_members(raw, model)
-        added[STADIUMS] = materialize(added[STADIUMS])
-        dimensions = Model.of(
-            {table: model[table].unionByName(conform(added[table], table)) for table in DIMENSIONS}
-        )
-        offered = match_facts(raw, dimensions, unique_names=False)
-        new_matches = offered.join(model.matches, "match_id", "left_anti")
-        added[MATCHES] = materialize(conform(new_matches, MATCHES))
+        added, dimensions = extend_dimensions(raw, read_model(tables))
+        stored = tables[MATCHES].rows_near(raw.select(to_integer("match_id").alias("match_id")))
+        added[MATCHES] = materialize(match_facts(raw, dimensions, stored))
         validate(Model.of(added), parents=dimensions)
-
-        merged = append_members(added, paths)
-        merged[MATCHES] = append_rows(added[MATCHES], paths[MATCHES])
-    return Model.of(merged)
+        append_members(added, tables)
+        tables[MATCHES].append(added[MATCHES])
 
 
 def merge_export_into_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the raw export into a working copy of the model, and count what each table gained."""
-    stored = open_model(spark, data_dir)
-    paths = table_paths(spark, output_dir or scratch_dir(spark, "model"))
+    tables = working_tables(open_model(spark, data_dir), output_dir or scratch_dir(spark, "model"))
 
-    def counts(model: Model, name: str) -> DataFrame:
-        return row_counts(model, lambda table: table.stored_name).toDF("table_name", name)
+    def counts(name: str) -> DataFrame:
+        counted = row_counts(read_model(tables), lambda table: table.stored_name)
+        return counted.toDF("table_name", name)
 
-    before = Model.of(
-        map_concurrently(spark, lambda table: working_copy(stored[table], paths[table]), TABLES)
-    )
-    counted_before = materialize(counts(before, "rows_before"))
-    after = merge_export(read_raw(spark, data_dir), before, paths)
+    before = materialize(counts("rows_before"))
+    merge_export(read_raw(spark, data_dir), tables)
     return (
-        counted_before.join(counts(after, "rows_after"), "table_name")
+        before.join(counts("rows_after"), "table_name")
         .withColumn("rows_added", F.col("rows_after") - F.col("rows_before"))
         .select("table_name", "rows_before", "rows_added", "rows_after")
     )
@@ -71,10 +62,10 @@ def insert_new_officials(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add the raw export's unknown officials to a working copy of the stored ones."""
-    stored = open_model(spark, data_dir).officials
-    path = table_paths(spark, output_dir or scratch_dir(spark, "officials"))[OFFICIALS]
-    known = Model.of({OFFICIALS: working_copy(stored, path)})
+    stored = open_model(spark, data_dir)
+    last_stored_id = highest_id(stored.officials, OFFICIALS)
+    tables = working_tables(stored, output_dir or scratch_dir(spark, "officials"), [OFFICIALS])
     with scratch_scope(spark):
-        added = new_members(read_raw(spark, data_dir), OFFICIALS, known)
-        officials = append_rows(conform(added, OFFICIALS), path)
-    return officials.withColumn("is_new", F.col("official_id") > highest_id(stored, OFFICIALS))
+        extension = extend_dimension(read_raw(spark, data_dir), read_model(tables), OFFICIALS)
+        tables[OFFICIALS].append(extension.added)
+    return tables[OFFICIALS].read().withColumn("is_new", F.col("official_id") > last_stored_id)

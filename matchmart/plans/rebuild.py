@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.load.normalize import CONFLICTS_TABLE, normalize
+from matchmart.load.dimensions import conflicting_teams
+from matchmart.load.facts import match_facts
+from matchmart.load.normalize import normalize
 from matchmart.model import Model
 from matchmart.quality.integrity import row_counts, validate
-from matchmart.schema import TEAMS
 from matchmart.scratch import scratch_dir, scratch_scope
-from matchmart.sources.store import Status, open_model, read_status, write_model
-from matchmart.sources.tables import read_raw, read_table, replace_table, table_path
+from matchmart.session import default_settings
+from matchmart.sources.store import dimensions_of_run, write_dimensions, write_matches
+from matchmart.sources.tables import read_raw, replace_table, table_path
+
+CONFLICTS_TABLE = "team_initials_conflicts"
+# Without this, a cached table keeps every shuffle partition, and is written as that many files.
+_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 log = logging.getLogger(__name__)
 
@@ -22,12 +29,16 @@ def _log_progress(step: str) -> None:
     log.info("Rebuild: wrote the %s", step)
 
 
-def _staged_earlier(spark: SparkSession, folder: str, run_id: str | None) -> str | None:
-    """Where a stopped attempt of the same run left its validated model, if it is still there."""
-    status = read_status(spark, folder)
-    if run_id is None or status is None or status.run_id != run_id:
-        return None
-    return status.staged_in if read_status(spark, status.staged_in) else None
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[None]:
+    """Compute rows once for all actions in the block. Lost parts are computed again."""
+    with default_settings(rows.sparkSession, _MERGE_SMALL_PARTITIONS):
+        rows.persist()
+    try:
+        rows.count()
+        yield
+    finally:
+        rows.unpersist()
 
 
 def rebuild_model(
@@ -40,21 +51,27 @@ def rebuild_model(
 ) -> Model:
     """Replace the model in a folder by that of an export, and return it.
 
-    The new model is built and validated in scratch space, so a refused load leaves the old one
-    untouched. A stop during the replacement leaves the folder marked as unfinished, and running
-    the rebuild again repairs it. An attempt with the same ``run_id`` is taken to have the same
-    export, and goes on from the model that was already validated.
+    The new model is validated before anything is written, so a refused load leaves the old one
+    untouched. Teams with conflicting initials are listed beside it. A stop during the replacement
+    leaves the folder marked as unfinished, and running the rebuild again repairs it. An attempt
+    with the same ``run_id`` is taken to have the same export, and keeps the written dimensions.
+
+    ``progress`` is told when the ``"dimensions"`` and the ``"matches"`` have been written.
     """
     spark = raw.sparkSession
-    with scratch_scope(spark):
-        staged_in = _staged_earlier(spark, folder, run_id)
-        if staged_in is None:
-            staged_in = scratch_dir(spark, "model")
-            validate(normalize(raw, staged_in, strict=strict))
-        conflicts = read_table(spark, table_path(staged_in, CONFLICTS_TABLE), TEAMS.schema)
-        replace_table(conflicts, table_path(folder, CONFLICTS_TABLE))
-        unfinished = Status(finished=False, run_id=run_id, staged_in=staged_in)
-        return write_model(open_model(spark, staged_in), folder, unfinished, progress)
+    with scratch_scope(spark, keep_on_failure=False):
+        if dimensions := dimensions_of_run(spark, folder, run_id):
+            written = write_matches(match_facts(raw, dimensions), folder)
+        else:
+            model = normalize(raw, strict=strict)
+            with _cached(model.matches):
+                validate(model)
+                replace_table(conflicting_teams(model.teams), table_path(folder, CONFLICTS_TABLE))
+                write_dimensions(model, folder, run_id)
+                progress("dimensions")
+                written = write_matches(model.matches, folder)
+    progress("matches")
+    return written
 
 
 def rebuild_match_model(

@@ -14,10 +14,9 @@ latest AS (
         PARTITION BY match_id ORDER BY sent_at DESC NULLS LAST, message_id DESC
     ) = 1
 ),
-inserted AS (
+sound AS (
     SELECT * FROM complete
-    WHERE match_id NOT IN (SELECT match_id FROM stored_matches)
-      AND edition_id IN (SELECT edition_id FROM stored_editions)
+    WHERE edition_id IN (SELECT edition_id FROM stored_editions)
       AND stage_id IN (SELECT stage_id FROM stored_stages)
       AND home_team_id IN (SELECT team_id FROM stored_teams)
       AND away_team_id IN (SELECT team_id FROM stored_teams)
@@ -25,6 +24,9 @@ inserted AS (
       AND (referee_id IS NULL OR referee_id IN (SELECT official_id FROM stored_officials))
       AND (assistant1_id IS NULL OR assistant1_id IN (SELECT official_id FROM stored_officials))
       AND (assistant2_id IS NULL OR assistant2_id IN (SELECT official_id FROM stored_officials))
+),
+inserted AS (
+    SELECT * FROM sound WHERE match_id NOT IN (SELECT match_id FROM stored_matches)
     QUALIFY message_id = min(message_id) OVER (PARTITION BY match_id)
 )"""
 
@@ -124,3 +126,70 @@ SELECT team, sum(goals)::BIGINT AS total_goals
 FROM scorers WHERE edition_year >= 2002 AND edition_year <= 2010 GROUP BY team
 ORDER BY total_goals DESC, team LIMIT 10
 """
+
+MAINTAINED_SCORES = f"""{FEED_VIEWS},
+corrected AS (
+    SELECT * FROM (FROM sound UNION ALL BY NAME FROM stored_matches)
+    QUALIFY row_number() OVER (
+        PARTITION BY match_id ORDER BY sent_at DESC NULLS LAST, message_id DESC NULLS LAST
+    ) = 1
+)
+SELECT match_id, edition_year, home.team_name AS home_team_name, away.team_name AS away_team_name,
+       home_goals, away_goals
+FROM corrected
+LEFT JOIN stored_editions USING (edition_id)
+LEFT JOIN stored_teams AS home ON home.team_id = home_team_id
+LEFT JOIN stored_teams AS away ON away.team_id = away_team_id
+UNION ALL
+SELECT match_id, edition_year, home_team_name, away_team_name, home_goals, away_goals
+FROM ({RAW_VIEWS} FROM loaded) ANTI JOIN corrected USING (match_id)
+"""
+
+MATCH_VERSIONS = f"""{FEED_VIEWS},
+versions AS (
+    SELECT *, row(*COLUMNS(* EXCLUDE (message_id, sent_at, received_at))) AS content
+    FROM (FROM complete UNION ALL BY NAME FROM stored_matches)
+),
+changes AS (
+    SELECT * FROM versions
+    QUALIFY content IS DISTINCT FROM lag(content) OVER (
+        PARTITION BY match_id ORDER BY sent_at NULLS FIRST, message_id NULLS FIRST
+    )
+)
+SELECT match_id, row_number() OVER sent AS version_no, message_id, sent_at AS valid_from,
+       lead(sent_at) OVER sent AS valid_to, lead(match_id) OVER sent IS NULL AS is_current,
+       * EXCLUDE (match_id, message_id, sent_at, received_at, content)
+FROM changes
+WINDOW sent AS (PARTITION BY match_id ORDER BY sent_at NULLS FIRST, message_id NULLS FIRST)
+"""
+
+MERGED_TEAM_RECORDS = """
+WITH RECURSIVE links AS (
+    SELECT unnest([a, b]) AS name, unnest([b, a]) AS other
+    FROM (SELECT trim(name_a, ' ') AS a, trim(name_b, ' ') AS b FROM team_name_pairs)
+    WHERE a <> '' AND b <> ''
+),
+reached (team_id, name) AS (
+    SELECT team_id, team_name FROM stored_teams
+    UNION
+    SELECT team_id, other FROM reached JOIN links USING (name)
+),
+survivors AS (
+    SELECT stored_teams.team_id AS old_team_id, min(reached.team_id) AS team_id
+    FROM stored_teams JOIN reached ON name = team_name GROUP BY ALL
+),
+sides (old_team_id, own, other) AS (
+    SELECT home_team_id, home_goals, away_goals FROM stored_matches
+    UNION ALL
+    SELECT away_team_id, away_goals, home_goals FROM stored_matches
+    WHERE (SELECT team_id FROM survivors WHERE old_team_id = away_team_id)
+          IS DISTINCT FROM (SELECT team_id FROM survivors WHERE old_team_id = home_team_id)
+),
+records AS (
+    SELECT team_id, count(own) AS match_count, coalesce(sum(own), 0)::BIGINT AS goals_for,
+           coalesce(sum(other), 0)::BIGINT AS goals_against
+    FROM survivors LEFT JOIN sides USING (old_team_id) GROUP BY team_id
+)
+SELECT old_team_id, team_id, team_name, initials, match_count, goals_for, goals_against
+FROM survivors JOIN stored_teams USING (team_id) JOIN records USING (team_id)
+"""

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.load.normalize import normalize
 from matchmart.operators.rows import union_all
-from matchmart.quality import integrity, load_audit, plausibility, profile
+from matchmart.quality import integrity, load_audit, model_diff, plausibility, profile
 from matchmart.schema import DIMENSIONS, FIXTURE_KEY, MATCHES, RAW_TEXT_COLUMNS, STADIUMS
 from matchmart.scratch import scratch_dir
-from matchmart.sources.store import open_model
+from matchmart.sources.store import open_model, write_model
 from matchmart.sources.tables import FEED_TABLE, read_feed, read_raw, replace_table, table_path
 
 DROPPED_TABLE = "dropped_raw_rows"
@@ -106,10 +106,15 @@ def compare_export_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audit.changed_scores(read_raw(spark, data_dir), open_model(spark, data_dir).matches)
 
 
+def diff_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the members and matches that a rebuild from the raw export would add, drop or change."""
+    return model_diff.rebuild_differences(read_raw(spark, data_dir), open_model(spark, data_dir))
+
+
 def normalization_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise the raw export on trial, and list the values that the model doesn't give back."""
     raw = read_raw(spark, data_dir)
-    return load_audit.lost_values(raw, normalize(raw, scratch_dir(spark, "model")))
+    return load_audit.lost_values(raw, write_model(normalize(raw), scratch_dir(spark, "model")))
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:

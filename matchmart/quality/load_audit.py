@@ -17,6 +17,7 @@ from matchmart.load.clean import (
 )
 from matchmart.load.facts import flat_matches
 from matchmart.model import Model
+from matchmart.operators.bloom import narrow_to
 from matchmart.operators.lookup import lookup
 from matchmart.schema import CSV_HEADERS, SIDES
 from matchmart.scratch import materialize
@@ -28,21 +29,21 @@ def dropped_rows(raw: DataFrame) -> DataFrame:
 
     A sound row is dropped as a ``'repeat'`` if an earlier one, ``kept_row_no``, has its match id.
     """
-    repeated = (
+    repeated = materialize(
         loadable_rows(raw)
         .groupBy(F.col("match_id").alias("_id"))
         .agg(F.min("row_no").alias("kept_row_no"), F.count("*").alias("_copies"))
         .where(F.col("_copies") > 1)
     )
-    screened = raw.withColumn("_fault", load_fault()).withColumn(
-        "_id", F.when(F.isnull("_fault"), to_integer("match_id"))
-    )
-    reason = F.coalesce("_fault", F.when(F.col("row_no") > F.col("kept_row_no"), "repeat"))
-    return (
-        lookup(screened, materialize(repeated), "_id", "left")
-        .where(reason.isNotNull())
-        .select(*raw.columns, reason.alias("reason"), "kept_row_no")
+    screened = raw.withColumn("reason", load_fault())
+    # Faulty rows need no join, and of the sound ones only those whose id may be repeated.
+    sound = screened.where(F.isnull("reason")).withColumn("_id", to_integer("match_id"))
+    repeats = (
+        lookup(narrow_to(sound, repeated, ["_id"]), repeated, "_id")
+        .where(F.col("row_no") > F.col("kept_row_no"))
+        .select(*raw.columns, F.lit("repeat").alias("reason"), "kept_row_no")
     )
+    return repeats.unionByName(screened.where(F.isnotnull("reason")), allowMissingColumns=True)
 
 
 def load_balance(raw: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the quality checks return, stated independently in DuckDB SQL. The tests compare the two."""
 
+from matchmart.load import sql as load
 from matchmart.load.sql import DECIMAL_PATTERN, INTEGER_PATTERN, RAW_VIEWS
 from matchmart.reports.sql import ascii_lower
 
@@ -245,3 +246,69 @@ FROM (
     for target in _DEPENDENCY_COLUMNS
     if source != target
 )
+
+_COMPARED_IN_MATCHES = """
+    edition_year stage_name stadium_name city_name home_team_name away_team_name referee assistant1
+    assistant2 kickoff_text home_goals away_goals home_goals_ht away_goals_ht attendance win_note
+""".split()
+
+
+def _items(tables: dict[str, str]) -> str:
+    """One row per member and match of a model, with its compared values as (name, text) pairs."""
+
+    def part(kind: str, key: str, *compared: str, city: str = "NULL") -> str:
+        pairs = ", ".join(f"['{name}', {name}::VARCHAR]" for name in sorted(compared))
+        return f"""
+            SELECT '{kind}' AS kind, {key}::VARCHAR AS natural_key, {city}::VARCHAR AS city,
+                   [{pairs}]::VARCHAR[][] AS pairs
+            FROM ({tables[kind]})
+            QUALIFY row_number() OVER (PARTITION BY natural_key, city ORDER BY {kind}_id) = 1"""
+
+    parts = [
+        part("edition", "edition_year"),
+        part("stage", "stage_name"),
+        part("city", "city_name"),
+        part("stadium", "stadium_name", city="city_name"),
+        part("team", "team_name", "initials"),
+        part("official", "official_name", "country"),
+        part("match", "match_id", *_COMPARED_IN_MATCHES),
+    ]
+    return " UNION ALL ".join(parts)
+
+
+_STORED_MODEL = {
+    "edition": "FROM stored_editions",
+    "stage": "FROM stored_stages",
+    "city": "FROM stored_cities",
+    "stadium": "FROM stored_stadiums LEFT JOIN stored_cities USING (city_id)",
+    "team": "FROM stored_teams",
+    "official": "FROM stored_officials",
+    "match": load.named_matches("official_name"),
+}
+_REBUILT_MODEL = {
+    "edition": load.EDITION_DIMENSION,
+    "stage": load.STAGE_DIMENSION,
+    "city": load.CITY_DIMENSION,
+    "stadium": load.STADIUM_DIMENSION,
+    "team": load.TEAM_DIMENSION,
+    "official": load.OFFICIAL_DIMENSION,
+    "match": load.LOADED_MATCHES,
+}
+
+REBUILD_DIFFERENCES = f"""
+WITH sides AS (
+    SELECT kind, natural_key, city AS city_name, any_value(pairs) FILTER (was_stored) AS earlier,
+           any_value(pairs) FILTER (NOT was_stored) AS later
+    FROM (
+        SELECT *, true AS was_stored FROM ({_items(_STORED_MODEL)})
+        UNION ALL
+        SELECT *, false FROM ({_items(_REBUILT_MODEL)})
+    ) GROUP BY ALL
+)
+SELECT kind, natural_key, city_name,
+       if(earlier IS NULL, 'added', if(later IS NULL, 'dropped', 'changed')) AS change_kind,
+       CASE change_kind WHEN 'changed' THEN array_to_string([
+           pair[1][1] FOR pair IN list_zip(earlier, later) IF pair[1][2] IS DISTINCT FROM pair[2][2]
+       ], ',') END AS changed_columns
+FROM sides WHERE earlier IS DISTINCT FROM later
+"""

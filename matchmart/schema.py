@@ -191,3 +191,7 @@ FEED_SCHEMA = StructType(
         *(optional(column.name, column.dataType) for column in MATCHES.fields),
     ]
 )
+
+NAME_PAIRS_SCHEMA = StructType(
+    [required("pair_id", LONG), optional("name_a", TEXT), optional("name_b", TEXT)]
+)

@@ -38,9 +38,9 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
 
-def scratch_dir(spark: SparkSession, label: str) -> str:
-    """The path of a new folder that nothing else uses."""
-    folder = f"{shared_root(spark)}/matchmart-{label}-{uuid.uuid4().hex}"
+def scratch_dir(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """The path of a new folder that nothing else uses, by default in the shared one."""
+    folder = f"{parent or shared_root(spark)}/matchmart-{label}-{uuid.uuid4().hex}"
     made = _made_in_scope.get()
     if made is not None:
         made.append(folder)
@@ -48,21 +48,25 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made inside the block once it has succeeded.
+def scratch_scope(spark: SparkSession, *, keep_on_failure: bool = True) -> Iterator[None]:
+    """Remove the scratch folders made inside the block once it is over.
 
-    DataFrames built inside must not be used afterwards. After a failure the folders stay, so
-    that the work can be inspected or resumed.
+    DataFrames built inside must not be used afterwards. After a failure the folders stay by
+    default, so that the work can be inspected or resumed.
     """
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:
         yield
+    except BaseException:
+        if keep_on_failure:
+            made.clear()
+        raise
     finally:
         _made_in_scope.reset(token)
-    for folder in made:
-        file_system, path = hadoop_path(spark, folder)
-        file_system.delete(path, True)
+        for folder in made:
+            file_system, path = hadoop_path(spark, folder)
+            file_system.delete(path, True)
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:

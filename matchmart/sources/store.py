@@ -8,8 +8,8 @@ without the file holds a model from earlier loads, whose tables have their ``sto
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,8 @@ from matchmart.model import Model
 from matchmart.schema import DIMENSIONS, MATCHES, TABLES, Table
 from matchmart.session import map_concurrently
 from matchmart.sources import files
-from matchmart.sources.tables import conform, read_table, replace_table, table_path
+from matchmart.sources.tables import conform, table_path, working_copy
+from matchmart.sources.upsert import KeyedTable
 
 STATUS_FILE = "_model_status.json"
 
@@ -28,11 +29,11 @@ class UnfinishedModelError(RuntimeError):
 
 @dataclass(frozen=True)
 class Status:
-    """How the last write ended. An unfinished one may say where to resume it from."""
+    """How the last write ended. An unfinished one names its run once the dimensions are written."""
 
     finished: bool
+    stored_names: bool = False
     run_id: str | None = None
-    staged_in: str | None = None
 
 
 def read_status(spark: SparkSession, folder: str) -> Status | None:
@@ -40,55 +41,103 @@ def read_status(spark: SparkSession, folder: str) -> Status | None:
     if text is None:
         return None
     try:
-        return Status(**json.loads(text))
+        noted = json.loads(text)
     except json.JSONDecodeError:
         # Only a write that broke off leaves a status that can't be read.
         return Status(finished=False)
+    return Status(noted["finished"], noted.get("stored_names", False), noted.get("run_id"))
 
 
 def write_status(spark: SparkSession, folder: str, status: Status) -> None:
     files.write_text(spark, f"{folder}/{STATUS_FILE}", json.dumps(asdict(status)))
 
 
-def table_paths(spark: SparkSession, folder: str) -> dict[Table, str]:
-    """Where each table of the model in a folder lies. An unfinished model is refused."""
-    status = read_status(spark, folder)
-    if status and not status.finished:
+def _tables(spark: SparkSession, folder: str, stored_names: bool) -> dict[Table, KeyedTable]:
+    names = {table: table.stored_name if stored_names else table.name for table in TABLES}
+    return {
+        table: KeyedTable(spark, table_path(folder, name), table.schema, [table.key])
+        for table, name in names.items()
+    }
+
+
+def _uses_stored_names(spark: SparkSession, folder: str) -> bool:
+    """Whether a model that is written to a folder takes the place of ``stored_`` tables."""
+    return any(files.exists(spark, table_path(folder, table.stored_name)) for table in TABLES)
+
+
+def model_tables(spark: SparkSession, folder: str) -> dict[Table, KeyedTable]:
+    """The tables of the model in a folder, through which every writer goes.
+
+    An unfinished model is refused.
+    """
+    status = read_status(spark, folder) or Status(finished=True, stored_names=True)
+    if not status.finished:
         raise UnfinishedModelError(f"The model in {folder} is unfinished. Run its load again.")
-    return {each: table_path(folder, each.name if status else each.stored_name) for each in TABLES}
+    return _tables(spark, folder, status.stored_names)
+
+
+def read_model(tables: Mapping[Table, KeyedTable]) -> Model:
+    return Model(lambda table: tables[table].read())
 
 
 def open_model(spark: SparkSession, folder: str) -> Model:
     """The model in a folder, read with its declared schemas."""
-    paths = table_paths(spark, folder)
-    return Model(lambda table: read_table(spark, paths[table], table.schema))
+    return read_model(model_tables(spark, folder))
 
 
-def write_model_table(rows: DataFrame, folder: str, table: Table) -> DataFrame:
-    """Replace one table of a model, and return the written table."""
-    return replace_table(conform(rows, table), table_path(folder, table.name))
+def working_tables(
+    stored: Model, folder: str, needed: Sequence[Table] = TABLES
+) -> dict[Table, KeyedTable]:
+    """Tables of the model in a folder. Those that it lacks start as copies of the stored ones."""
+    spark = stored[needed[0]].sparkSession
+    tables = model_tables(spark, folder)
+    map_concurrently(spark, lambda table: working_copy(stored[table], tables[table].path), needed)
+    return {table: tables[table] for table in needed}
 
 
-def write_model(
-    model: Model,
-    folder: str,
-    meanwhile: Status = Status(finished=False),
-    progress: Callable[[str], None] = lambda step: None,
-) -> Model:
-    """Replace all seven tables, parents first, and return the written model.
+def tables_to_extend(spark: SparkSession, folder: str) -> dict[Table, KeyedTable]:
+    """The tables of the model in a folder, which starts empty if there is none."""
+    if read_status(spark, folder) is None and not _uses_stored_names(spark, folder):
+        write_status(spark, folder, Status(finished=True))
+    tables = model_tables(spark, folder)
+    return map_concurrently(spark, lambda table: tables[table].created(), TABLES)
 
-    The folder has the status ``meanwhile`` until the last table is complete. ``progress`` is told
-    when the ``"dimensions"`` and the ``"matches"`` have been written.
-    """
-    spark = model.matches.sparkSession
-    write_status(spark, folder, meanwhile)
-    for step, tables in (("dimensions", DIMENSIONS), ("matches", [MATCHES])):
-        map_concurrently(spark, lambda each: write_model_table(model[each], folder, each), tables)
-        progress(step)
-    write_status(spark, folder, Status(finished=True))
+
+def write_dimensions(model: Model, folder: str, run_id: str | None = None) -> None:
+    """Begin to replace the model in a folder, under the table names that it has."""
+    spark = model.teams.sparkSession
+    status = Status(finished=False, stored_names=_uses_stored_names(spark, folder))
+    tables = _tables(spark, folder, status.stored_names)
+    write_status(spark, folder, status)
+    map_concurrently(
+        spark, lambda table: tables[table].overwrite(conform(model[table], table)), DIMENSIONS
+    )
+    write_status(spark, folder, replace(status, run_id=run_id))
+
+
+def dimensions_of_run(spark: SparkSession, folder: str, run_id: str | None) -> Model | None:
+    """The dimensions that a stopped attempt of a run wrote, if it got as far as that."""
+    status = read_status(spark, folder)
+    if run_id is None or status is None or status.run_id != run_id:
+        return None
+    return read_model(_tables(spark, folder, status.stored_names))
+
+
+def write_matches(matches: DataFrame, folder: str) -> Model:
+    """Complete what :func:`write_dimensions` began, and return the written model."""
+    spark = matches.sparkSession
+    stored_names = read_status(spark, folder).stored_names
+    _tables(spark, folder, stored_names)[MATCHES].overwrite(conform(matches, MATCHES))
+    write_status(spark, folder, Status(finished=True, stored_names=stored_names))
     return open_model(spark, folder)
 
 
+def write_model(model: Model, folder: str) -> Model:
+    """Replace all seven tables, parents first, and return the written model."""
+    write_dimensions(model, folder)
+    return write_matches(model.matches, folder)
+
+
 def register_views(model: Model) -> None:
     """Open the model to SQL. Each table answers to both of its names."""
     for table in TABLES:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from matchmart.schema import FEED_SCHEMA, RAW_SCHEMA, Table
+from matchmart.schema import FEED_SCHEMA, NAME_PAIRS_SCHEMA, RAW_SCHEMA, Table
 from matchmart.sources import files
 
 RAW_TABLE = "raw_matches"
 FEED_TABLE = "match_feed"
+NAME_PAIRS_TABLE = "team_name_pairs"
+
+
+class LayoutError(RuntimeError):
+    """A write would put files and partition folders side by side, which hides the files."""
 
 
 def table_path(folder: str, name: str) -> str:
@@ -47,6 +49,11 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table_path(folder, FEED_TABLE), FEED_SCHEMA)
 
 
+def read_name_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of names that were confirmed to mean the same team."""
+    return read_table(spark, table_path(folder, NAME_PAIRS_TABLE), NAME_PAIRS_SCHEMA)
+
+
 def conform(rows: DataFrame, table: Table, *keep: str) -> DataFrame:
     """Give rows a table's columns and types, matched by name, followed by the ``keep`` columns.
 
@@ -66,18 +73,14 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -
 
 
 def append_rows(rows: DataFrame, path: str) -> DataFrame:
-    """Add rows to a table, and return the whole table."""
+    """Add rows to a table that has no partition folders, and return the whole table."""
+    if files.names_like(rows.sparkSession, path, "*=*"):
+        raise LayoutError(f"{path} is partitioned, so Spark would not see files added at its top.")
     rows.write.mode("append").parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def appended_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """What a table gained between two readings. Only the new files are scanned."""
-    new_files = set(after.inputFiles()) - set(before.inputFiles())
-    return after.where(F.col("_metadata.file_name").isin(list(map(posixpath.basename, new_files))))
-
-
-def working_copy(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def working_copy(rows: DataFrame, path: str) -> DataFrame:
     """The table at ``path``, which starts as a copy of ``rows`` if it isn't there yet.
 
     A table that is already there is never written over, unless it is a copy that broke off.
@@ -86,6 +89,6 @@ def working_copy(rows: DataFrame, path: str, partition_by: str | None = None) ->
     if files.exists(spark, path) and files.read_text(spark, marker) in (None, "finished"):
         return read_table(spark, path, rows.schema)
     files.write_text(spark, marker, "started")
-    copied = replace_table(rows, path, partition_by)
+    copied = replace_table(rows, path)
     files.write_text(spark, marker, "finished")
     return copied

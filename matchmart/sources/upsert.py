@@ -1,87 +1,146 @@
-"""Updating rows of a Parquet table in place, in a way that survives a stop at any point."""
+"""Parquet tables whose rows can be replaced by key, in a way that survives a stop at any point.
+
+The files at the top of a table's folder are its base. An upsert leaves them alone and writes only
+the changed rows, as the next numbered folder below ``_changes``. Readers here take the latest row of
+each key. Other Parquet readers see just the base, until a compaction folds the changes into it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import posixpath
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from matchmart.operators.bloom import narrow_to, without_keys
+from matchmart.operators.rows import first_per_key
 from matchmart.schema import LONG, required
 from matchmart.scratch import observed, scratch_dir, scratch_scope
 from matchmart.sources import files
-from matchmart.sources.tables import read_or_empty, replace_table
-
-SEGMENT = "segment"
-SEGMENT_FIELD = required(SEGMENT, LONG)
+from matchmart.sources.tables import append_rows, read_or_empty, read_table, replace_table
 
-# A journal entry names the staged folder. It counts only if it was written through to this end.
+STEP = "step"
+# Changes count once their folder has this file.
+_COMMITTED = "_COMMITTED"
+# A note that names a staged copy counts only if it was written through to this end.
 _STAGED = "\nstaged"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, partitioned by a ``segment`` that a key never leaves.
-
-    An update rewrites only the segments that it touches. Their new content is staged in the
-    shared folder and noted in a journal first, because swapping folders isn't atomic: whoever
-    comes next can then finish an update that broke off.
-    """
+    """A table with one row per key. It may have only one writer at a time."""
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
 
-    def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, self.schema)
+    def with_columns(self, *extra: StructField) -> KeyedTable:
+        """The same table with a writer's bookkeeping columns, which are null in others' rows."""
+        return replace(self, schema=StructType([*self.schema, *extra]))
 
-    def upsert(self, changes: Callable[[DataFrame], DataFrame], step: int | None = None) -> None:
-        """Insert or replace the rows that ``changes`` derives from the current table.
+    def created(self) -> KeyedTable:
+        """This table, written without rows if it isn't there yet."""
+        if not files.exists(self.spark, self.path):
+            replace_table(read_or_empty(self.spark, self.path, self.schema), self.path)
+        return self
 
-        Each ``step`` takes effect exactly once, however often it is called for; a stream passes
-        its batch id. By default the update is a new step.
+    def read(self) -> DataFrame:
+        """The current rows. Of the base, only rows that may have changed are shuffled."""
+        base, changes = self._parts()
+        if changes is None:
+            return base
+        return without_keys(base, changes, self.key).unionByName(self._latest(changes))
+
+    def rows_near(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys and perhaps of a few others, to be joined with them."""
+        base, changes = self._parts()
+        if changes is None:
+            return narrow_to(base, keys, self.key)
+        versions = changes.unionByName(base.withColumn(STEP, F.lit(-1)))
+        return self._latest(narrow_to(versions, keys, self.key))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys are all new."""
+        self._finish_rewrite()
+        append_rows(rows.select(*self.schema.names), self.path)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace rows with distinct keys, all of them or none."""
+        self._finish_rewrite()
+        folder = self._step_folder(len(self.created()._step_folders()))
+        rows, observation = observed(rows.select(*self.schema.names), changes=F.count("*"))
+        replace_table(rows, folder)
+        if observation.get["changes"]:
+            files.write_text(self.spark, f"{folder}/{_COMMITTED}", "")
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the base and all changes by rows from elsewhere."""
+        replace_table(rows, self.path)
+        if self._staged_copy():
+            files.write_text(self.spark, self._note, "")
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the whole table by rows that may be computed from it.
+
+        They are staged beside the table first. Until the table is complete again, readers use that
+        copy, and if this stops, the next writer finishes it.
         """
-        if step is None:
-            step = 0
-            while self._finish(step):
-                step += 1
-        elif self._finish(step):
-            return
-
         with scratch_scope(self.spark):
-            staged_in = scratch_dir(self.spark, "segments")
-            if self._stage(changes, staged_in):
-                files.write_text(self.spark, self._journal(step), staged_in + _STAGED)
-                self._finish(step)
-
-    def _stage(self, changes: Callable[[DataFrame], DataFrame], folder: str) -> bool:
-        """Write the changed rows and the rest of their segments. False if nothing changes."""
-        current = self.read()
-        changed, observation = observed(changes(current), touched=F.collect_set(SEGMENT))
-        changed = replace_table(changed, f"{folder}/changed")
-        touched = observation.get["touched"]
-        if any(files.exists(self.spark, f"{self.path}/{SEGMENT}={each}") for each in touched):
-            neighbours = current.where(F.col(SEGMENT).isin(touched))
-            neighbours.join(changed, list(self.key), "left_anti").write.parquet(f"{folder}/kept")
-        return bool(touched)
-
-    def _journal(self, step: int) -> str:
-        return f"{self.path}/_journal/{step}"
-
-    def _finish(self, step: int) -> bool:
-        """Apply a step that is staged but not applied. False if it never got as far as that."""
-        journal = self._journal(step)
-        if files.exists(self.spark, f"{journal}.applied"):
-            return True
-        entry = files.read_text(self.spark, journal) or ""
-        if not entry.endswith(_STAGED):
-            return False
-        reader = self.spark.read.schema(self.schema)
-        staged = reader.parquet(entry.removesuffix(_STAGED), recursiveFileLookup=True)
-        writer = staged.write.partitionBy(SEGMENT).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-        files.write_text(self.spark, f"{journal}.applied", "")
-        return True
+            staged = scratch_dir(self.spark, "rewrite", posixpath.dirname(self.path))
+            replace_table(rows, staged)
+            files.write_text(self.spark, self._note, posixpath.basename(staged) + _STAGED)
+            self._finish_rewrite()
+
+    def compact(self) -> int:
+        """Fold the changes into the base, keeping every writer's columns. Returns their number.
+
+        The new base is sorted by key, so that looking up a few keys skips most of it.
+        """
+        self._finish_rewrite()
+        if steps := self._step_folders():
+            reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+            written = reader.parquet(self.path, *steps).schema
+            extra = (column for column in written if column.name not in self.schema.names)
+            rows = self.with_columns(*extra).read()
+            self.rewrite(rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key))
+        return len(steps)
+
+    @property
+    def _note(self) -> str:
+        return f"{self.path}.rewrite"
+
+    def _staged_copy(self) -> str | None:
+        note = files.read_text(self.spark, self._note) or ""
+        folder = posixpath.join(posixpath.dirname(self.path), note.removesuffix(_STAGED))
+        return folder if note.endswith(_STAGED) else None
+
+    def _finish_rewrite(self) -> None:
+        if staged := self._staged_copy():
+            self.overwrite(self.spark.read.parquet(staged))
+
+    def _step_folder(self, step: int) -> str:
+        return f"{self.path}/_changes/{STEP}={step}"
+
+    def _step_folders(self) -> list[str]:
+        """The committed changes. Only the last folder can be that of an upsert that broke off."""
+        begun = files.names_like(self.spark, f"{self.path}/_changes", f"{STEP}=*")
+        folders = list(map(self._step_folder, range(len(begun))))
+        complete = not folders or files.exists(self.spark, f"{folders[-1]}/{_COMMITTED}")
+        return folders if complete else folders[:-1]
+
+    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
+        """The base, and the changes with their ``step`` if there are any."""
+        if staged := self._staged_copy():
+            return read_table(self.spark, staged, self.schema), None
+        base = read_table(self.spark, self.path, self.schema)
+        if not (steps := self._step_folders()):
+            return base, None
+        reader = self.spark.read.schema(self.with_columns(required(STEP, LONG)).schema)
+        return base, reader.option("basePath", f"{self.path}/_changes").parquet(*steps)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self.key, [F.desc(STEP)]).drop(STEP)

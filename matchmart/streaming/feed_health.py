@@ -10,19 +10,26 @@ from pyspark.sql.types import StructType
 from matchmart.load.feed import with_missing_reason
 from matchmart.schema import INSTANT, LONG, required
 from matchmart.scratch import materialize
+from matchmart.session import default_settings
 from matchmart.sources.tables import table_path
-from matchmart.sources.upsert import SEGMENT, SEGMENT_FIELD, KeyedTable
-from matchmart.streaming.runner import Trigger, start_batches
+from matchmart.sources.upsert import KeyedTable
+from matchmart.streaming.runner import Trigger, start_batches, update_once
 
 LATE_AFTER_MICROS = 3600 * 10**6
-SECONDS_PER_SEGMENT = 30 * 24 * 3600
+# The monitor remembers every message id, so its state belongs on disk, not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-_COUNTS = ["deliveries", "messages", "incomplete_messages", "late_messages"]
+_MESSAGE_COUNTS = ["messages", "incomplete_messages", "late_messages"]
 
 
-def _hours(spark: SparkSession, output_dir: str) -> KeyedTable:
-    counts = (required(name, LONG) for name in _COUNTS)
-    schema = StructType([required("hour_start", INSTANT), *counts, SEGMENT_FIELD])
+def hours_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    counts = (required(name, LONG) for name in ("deliveries", *_MESSAGE_COUNTS))
+    schema = StructType([required("hour_start", INSTANT), *counts])
     return KeyedTable(spark, table_path(output_dir, "feed_health"), schema, ["hour_start"])
 
 
@@ -52,28 +59,14 @@ def _running_counts(feed: DataFrame) -> DataFrame:
     )
 
 
-def _updated_hours(hours: DataFrame, changed_counts: DataFrame) -> DataFrame:
-    """The rows of the hours that a batch touched, with its new messages added."""
+def _hour_updates(changed_counts: DataFrame) -> DataFrame:
+    """For each hour that a batch touched, its deliveries so far and its new messages."""
     is_hour = F.isnull("message_id")
     new = ~is_hour & F.col("is_new")
-    counted = {
-        "messages": new,
-        "incomplete_messages": new & F.col("incomplete"),
-        "late_messages": new & F.col("late"),
-    }
-    return (
-        changed_counts.groupBy("hour_start")
-        .agg(
-            F.max(F.when(is_hour, F.col("so_far"))).alias("so_far"),
-            *(F.count_if(condition).alias(f"new_{name}") for name, condition in counted.items()),
-        )
-        .join(hours, "hour_start", "left")
-        .select(
-            "hour_start",
-            F.col("so_far").alias("deliveries"),
-            *((F.zeroifnull(name) + F.col(f"new_{name}")).alias(name) for name in counted),
-            F.floor(F.unix_seconds("hour_start") / SECONDS_PER_SEGMENT).alias(SEGMENT),
-        )
+    counted = zip(_MESSAGE_COUNTS, (new, new & F.col("incomplete"), new & F.col("late")))
+    return changed_counts.groupBy("hour_start").agg(
+        F.max(F.when(is_hour, F.col("so_far"))).alias("so_far"),
+        *(F.count_if(condition).alias(f"new_{name}") for name, condition in counted),
     )
 
 
@@ -85,16 +78,18 @@ def start_feed_health(
     There is deliberately no watermark: a message counts however late it is, and only once however
     long after it is repeated. The state store therefore keeps one small entry per message.
     """
-    hours = _hours(feed.sparkSession, output_dir)
+    spark = feed.sparkSession
+    hours = hours_table(spark, output_dir).created()
+    values = {name: F.zeroifnull(name) + F.col(f"new_{name}") for name in _MESSAGE_COUNTS}
+    values["deliveries"] = F.col("so_far")
 
     def write_hours(changed_counts: DataFrame, batch_id: int) -> None:
-        # Spark commits its state only if the batch is read, so this happens even on a repeat.
-        changed_counts = materialize(changed_counts)
-        hours.upsert(lambda current: _updated_hours(current, changed_counts), step=batch_id)
+        update_once(hours, materialize(_hour_updates(changed_counts)), values, batch_id)
 
-    counts = _running_counts(feed)
-    return start_batches(counts, write_hours, output_dir, "feed_health", trigger, "update")
+    with default_settings(spark, STATE_ON_DISK):
+        counts = _running_counts(feed)
+        return start_batches(counts, write_hours, output_dir, "feed_health", trigger, "update")
 
 
 def read_feed_health(spark: SparkSession, output_dir: str) -> DataFrame:
-    return _hours(spark, output_dir).read().drop(SEGMENT)
+    return hours_table(spark, output_dir).read()

@@ -10,8 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.schema import FEED_SCHEMA, RAW_SCHEMA
 from matchmart.sources.store import open_model
-from matchmart.streaming import csv_inbox, feed_health, match_inserts, match_load, team_totals
+from matchmart.streaming import (
+    corrections,
+    csv_inbox,
+    feed_health,
+    match_inserts,
+    match_load,
+    team_totals,
+)
 from matchmart.streaming.runner import Trigger, watch_parquet
+from matchmart.views import named_scores
 
 
 def _trigger(every: str | None) -> Trigger:
@@ -44,6 +52,15 @@ def watch_new_matches(
     return match_inserts.inserted_scores(model, output_dir)
 
 
+def watch_corrections(
+    spark: SparkSession, inbox: str, output_dir: str, *, every: str | None = None
+) -> DataFrame:
+    """Keep the model in the output folder at the latest valid version of each match in a feed."""
+    feed = watch_parquet(spark, inbox, FEED_SCHEMA)
+    corrections.start_corrections(feed, output_dir, _trigger(every)).awaitTermination()
+    return named_scores(open_model(spark, output_dir))
+
+
 def watch_team_totals(
     spark: SparkSession, inbox: str, output_dir: str, *, every: str | None = None
 ) -> DataFrame:

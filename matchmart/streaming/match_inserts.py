@@ -39,7 +39,7 @@ def start_match_inserts(
     accepted, rejected = accepted_matches(spark, output_dir), rejected_offers(spark, output_dir)
 
     def insert_batch(offers: DataFrame, batch_id: int) -> None:
-        screened = materialize(rules.with_invalid_reason(offers, model))
+        screened = materialize(rules.with_invalid_reason(materialize(offers), model))
         present = model.matches.select("match_id").union(
             accepted.read_before(batch_id).select("match_id")
         )

@@ -6,27 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchmart.load.dimensions import all_new_members
-from matchmart.load.facts import match_facts, teams_on
+from matchmart.load.dimensions import extend_dimensions
+from matchmart.load.facts import match_facts
 from matchmart.load.normalize import append_members
-from matchmart.model import Model
-from matchmart.operators.lookup import Lookup, TinyLookup, lookup_all
-from matchmart.schema import DIMENSIONS, LONG, MATCHES, SIDES, required
+from matchmart.schema import LONG, MATCHES, OFFICIALS, ROLES, optional
 from matchmart.scratch import materialize
 from matchmart.sources import files
-from matchmart.sources.store import Status, read_status, write_status
-from matchmart.sources.tables import read_or_empty, table_path
-from matchmart.sources.upsert import SEGMENT, SEGMENT_FIELD, KeyedTable
+from matchmart.sources.store import model_tables, read_model, tables_to_extend
+from matchmart.sources.upsert import KeyedTable
 from matchmart.streaming.runner import Trigger, start_batches
+from matchmart.views import named_scores
 
 
 def _facts(spark: SparkSession, model_dir: str) -> KeyedTable:
-    schema = MATCHES.schema_with(required("row_no", LONG), SEGMENT_FIELD)
-    return KeyedTable(spark, table_path(model_dir, MATCHES.name), schema, ["match_id"])
+    origin = optional("row_no", LONG), optional("unnamed_roles", LONG)
+    return model_tables(spark, model_dir)[MATCHES].with_columns(*origin)
 
 
-def _dimensions(spark: SparkSession, model_dir: str) -> Model:
-    return Model(lambda each: read_or_empty(spark, table_path(model_dir, each.name), each.schema))
+def _new_or_earlier(offered: DataFrame, facts: KeyedTable) -> DataFrame:
+    """The offered matches that are unknown, or that the stream has only from a later row."""
+    known = facts.rows_near(offered).select("match_id", F.struct("row_no").alias("known"))
+    return offered.join(known, "match_id", "left").where("known IS NULL OR row_no < known.row_no")
+
+
+def _fill_unnamed_roles(facts: KeyedTable, officials: DataFrame) -> None:
+    """Once there is an official without a name, give it the roles that were waiting for it."""
+    done = f"{facts.path}/_UNNAMED_ROLES_FILLED"
+    if files.exists(facts.spark, done):
+        return
+    [unnamed] = officials.where(F.col("official_name") == "").agg(F.min("official_id")).first()
+    if unnamed is None:
+        return
+    filled = {
+        column: F.when(F.getbit("unnamed_roles", F.lit(bit)) == 1, unnamed).otherwise(F.col(column))
+        for bit, column in enumerate(f"{role}_id" for role in ROLES)
+    }
+    waiting = facts.read().where(F.col("unnamed_roles") > 0)
+    facts.upsert(waiting.withColumns(filled | {"unnamed_roles": F.lit(0).cast(LONG)}))
+    files.write_text(facts.spark, done, "")
 
 
 def start_match_load(
@@ -34,51 +51,24 @@ def start_match_load(
 ) -> StreamingQuery:
     """Load a stream of raw rows into a model, which ends with the same matches as a rebuild.
 
-    Members keep the id that they first got. A match stays in the segment of the batch that first
-    brought it, and an old segment is rewritten only if a row with a lower ``row_no`` comes late.
-    Officials are resolved against those known by the end of the row's own batch.
+    Members keep the id that they first got. A streamed match is replaced if a row with a lower
+    ``row_no`` comes late. Matches that the model has from any other job stay as they are.
     """
     spark = raw.sparkSession
-    facts = _facts(spark, model_dir)
-    paths = {table: table_path(model_dir, table.name) for table in DIMENSIONS}
+    tables, facts = tables_to_extend(spark, model_dir), _facts(spark, model_dir)
 
     def load_batch(rows: DataFrame, batch_id: int) -> None:
         # The batch is read once per table, and as Parquet each read takes only its own columns.
         rows = materialize(rows)
-        added = all_new_members(rows, _dimensions(spark, model_dir))
-        dimensions = append_members(added, paths)
-
-        def new_or_earlier(current: DataFrame) -> DataFrame:
-            loaded = current.select("match_id", SEGMENT, F.col("row_no").alias("loaded_row_no"))
-            return (
-                match_facts(rows, Model.of(dimensions))
-                .join(loaded, "match_id", "left")
-                .where(F.coalesce(F.col("row_no") < F.col("loaded_row_no"), F.lit(True)))
-                .fillna({SEGMENT: batch_id})
-                .drop("loaded_row_no")
-            )
-
-        facts.upsert(new_or_earlier, step=batch_id)
-        if read_status(spark, model_dir) != Status(finished=True):
-            files.make_folder(spark, facts.path)
-            write_status(spark, model_dir, Status(finished=True))
+        added, dimensions = extend_dimensions(rows, read_model(tables))
+        append_members(added, tables)
+        facts.upsert(_new_or_earlier(materialize(match_facts(rows, dimensions)), facts))
+        _fill_unnamed_roles(facts, tables[OFFICIALS].read())
 
     return start_batches(raw, load_batch, model_dir, "match_load", trigger)
 
 
 def loaded_scores(spark: SparkSession, model_dir: str) -> DataFrame:
     """The loaded matches by year and team name, each with the raw row that it came from."""
-    dimensions = _dimensions(spark, model_dir)
-    lookups = [
-        TinyLookup(dimensions.editions, "edition_id"),
-        *(Lookup(teams_on(dimensions, side), f"{side}_team_id") for side in SIDES),
-    ]
-    return lookup_all(_facts(spark, model_dir).read(), lookups).select(
-        "match_id",
-        "row_no",
-        "edition_year",
-        "home_team_name",
-        "away_team_name",
-        "home_goals",
-        "away_goals",
-    )
+    tables = model_tables(spark, model_dir) | {MATCHES: _facts(spark, model_dir)}
+    return named_scores(read_model(tables), "row_no")

@@ -2,33 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from matchmart.schema import LONG, required
 from matchmart.scratch import scratch_scope
-from matchmart.sources.tables import read_or_empty, replace_table
+from matchmart.sources import files
+from matchmart.sources.tables import LayoutError, read_or_empty, replace_table
+from matchmart.sources.upsert import KeyedTable
 
 CHECKPOINT_FOLDER = "_checkpoints"
 # A backlog is worked off in batches of about this size.
 MAX_BATCH_BYTES = 256 * 2**30
+# By default Spark passes over files dated a week before the newest, as those of a backfill are.
+MAX_FILE_AGE = "365000d"
 
 # The keyword arguments of DataStreamWriter.trigger, such as {"availableNow": True}.
 Trigger = dict[str, object]
 
 
 def file_stream(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
-    return spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+    return spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=MAX_FILE_AGE)
 
 
-def watch_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that land anywhere below a folder."""
-    return file_stream(spark).schema(schema).parquet(folder, recursiveFileLookup=True)
+def watch_parquet(
+    spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The rows of the Parquet files that land anywhere below a folder, however old they are."""
+    reader = file_stream(spark, max_batch_bytes).schema(schema)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def start_batches(
@@ -53,6 +60,21 @@ def start_batches(
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
+def update_once(
+    table: KeyedTable, updates: DataFrame, values: Mapping[str, Column], batch_id: int
+) -> None:
+    """Set ``values``, computed from each update and its current row, unless the batch already did.
+
+    Every row notes the batch that last changed it.
+    """
+    table = table.with_columns(required("batch_id", LONG))
+    table.upsert(
+        updates.join(table.rows_near(updates), list(table.key), "left")
+        .where(~F.col("batch_id").eqNullSafe(batch_id))
+        .withColumns({**values, "batch_id": F.lit(batch_id).cast(LONG)})
+    )
+
+
 @dataclass(frozen=True, eq=False)
 class BatchTable:
     """A table that grows by one folder per batch. A repeated batch replaces its own folder."""
@@ -62,6 +84,9 @@ class BatchTable:
     schema: StructType
 
     def folder(self, batch_id: int) -> str:
+        """Where a batch is to be written."""
+        if files.names_like(self.spark, self.path, "*.parquet"):
+            raise LayoutError(f"A folder per batch would hide the files that {self.path} has.")
         return f"{self.path}/batch_id={batch_id}"
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:

@@ -7,49 +7,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from matchmart.load.feed import edition_segment, latest_versions
-from matchmart.operators.rows import first_per_key
-from matchmart.schema import FEED_SCHEMA, LONG, optional, required
+from matchmart.schema import LONG, required
 from matchmart.scratch import materialize
 from matchmart.sources.tables import table_path
-from matchmart.sources.upsert import SEGMENT, SEGMENT_FIELD, KeyedTable
-from matchmart.streaming.runner import BatchTable, Trigger, start_batches
+from matchmart.sources.upsert import KeyedTable
+from matchmart.streaming.runner import Trigger, start_batches, update_once
+from matchmart.streaming.versions import newer_versions, version_table
 from matchmart.views import appearances, contested
 
 _KEY = ["edition_id", "team_id"]
 _MEASURES = ["match_count", "wins", "goals_for", "goals_against"]
+_COUNTED = ["edition_id", "home_team_id", "away_team_id", "home_goals", "away_goals"]
 
-# Versions compare by their first two fields, and a null sending time sorts lowest.
-_VERSION_FIELDS = [
-    "sent_at",
-    "message_id",
-    "edition_id",
-    "home_team_id",
-    "away_team_id",
-    "home_goals",
-    "away_goals",
-]
-_VERSION = StructType([optional(name, FEED_SCHEMA[name].dataType) for name in _VERSION_FIELDS])
-_HISTORY = StructType(
-    [required("match_id", LONG), required("version", _VERSION), optional("replaced", _VERSION)]
-)
-
-
-def _totals(spark: SparkSession, output_dir: str) -> KeyedTable:
-    schema = StructType([*(required(name, LONG) for name in _KEY + _MEASURES), SEGMENT_FIELD])
+
+def totals_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    schema = StructType([required(name, LONG) for name in (*_KEY, *_MEASURES)])
     return KeyedTable(spark, table_path(output_dir, "team_totals"), schema, _KEY)
 
 
-def _newer_versions(messages: DataFrame, history: DataFrame) -> DataFrame:
-    """Each match whose current ``version`` the messages change, and the one ``replaced``."""
-    offered = materialize(
-        latest_versions(messages).select("match_id", F.struct(*_VERSION_FIELDS).alias("version"))
-    )
-    concerned = history.join(offered, "match_id", "left_semi")
-    current = first_per_key(concerned, ["match_id"], [F.desc("batch_id")])
-    return offered.join(
-        current.select("match_id", F.col("version").alias("replaced")), "match_id", "left"
-    ).where(F.coalesce(F.col("version") > F.col("replaced"), F.lit(True)))
+def counted_versions(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The version of each match that the totals include."""
+    return version_table(spark, table_path(output_dir, "counted_versions"), _COUNTED)
 
 
 def _differences(changes: DataFrame) -> DataFrame:
@@ -65,15 +43,9 @@ def _differences(changes: DataFrame) -> DataFrame:
             F.sum(sign * F.col("goals_for")).alias("more_goals_for"),
             F.sum(sign * F.col("goals_against")).alias("more_goals_against"),
         )
-        .withColumn(SEGMENT, edition_segment())
     )
 
 
-def _added(totals: DataFrame, differences: DataFrame) -> DataFrame:
-    sums = ((F.zeroifnull(name) + F.col(f"more_{name}")).alias(name) for name in _MEASURES)
-    return differences.join(totals, [*_KEY, SEGMENT], "left").select(*_KEY, *sums, SEGMENT)
-
-
 def start_team_totals(
     feed: DataFrame, output_dir: str, trigger: Trigger | None = None
 ) -> StreamingQuery:
@@ -83,16 +55,19 @@ def start_team_totals(
     to other teams, and never recounts the matches that it doesn't mention.
     """
     spark = feed.sparkSession
-    history = BatchTable(spark, table_path(output_dir, "match_versions"), _HISTORY)
-    totals = _totals(spark, output_dir)
+    totals = totals_table(spark, output_dir).created()
+    counted = counted_versions(spark, output_dir).created()
+    sums = {name: F.zeroifnull(name) + F.col(f"more_{name}") for name in _MEASURES}
 
     def count_batch(messages: DataFrame, batch_id: int) -> None:
-        changes = history.write(_newer_versions(messages, history.read_before(batch_id)), batch_id)
-        totals.upsert(lambda current: _added(current, _differences(changes)), step=batch_id)
+        changes = newer_versions(messages, counted)
+        # The versions are noted last, so that a repeated batch finds the same changes.
+        update_once(totals, materialize(_differences(changes)), sums, batch_id)
+        counted.upsert(changes)
 
     return start_batches(feed, count_batch, output_dir, "team_totals", trigger)
 
 
 def read_team_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current totals, without teams whose only matches were all taken back."""
-    return _totals(spark, output_dir).read().where(F.col("match_count") > 0).drop(SEGMENT)
+    return totals_table(spark, output_dir).read().where(F.col("match_count") > 0)

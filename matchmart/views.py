@@ -31,6 +31,17 @@ def side_names(model: Model) -> list[Lookup]:
     ]
 
 
+def named_scores(model: Model, *extra: str) -> DataFrame:
+    """Every match with its year, team names and full-time goals. Unknown ids give nulls."""
+    names = [team_names(model, f"{side}_team_id", f"{side}_team_name") for side in SIDES]
+    lookups = [
+        TinyLookup(model.editions, "edition_id", "left"),
+        *(Lookup(teams, teams.columns[0], "left") for teams in names),
+    ]
+    described = ["edition_year", "home_team_name", "away_team_name", "home_goals", "away_goals"]
+    return lookup_all(model.matches, lookups).select("match_id", *extra, *described)
+
+
 def _matches_of(model: Model, members: DataFrame, key: str) -> DataFrame:
     """The matches of a few members, at most one for each label or year that the caller named.
 

@@ -4,7 +4,7 @@ import pytest
 
 from matchmart import build_session
 from tests.samples import odd_tables
-from tests.support import AS_IF_LARGE, write_tables
+from tests.support import AS_IF_LARGE, folder_from, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(folder_from("TEST_DATA_DIR", "sf0.001, sf0.01 and sf0.1"), "sf0.01")
 
 
 @pytest.fixture(scope="session")

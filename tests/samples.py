@@ -71,6 +71,13 @@ KICKOFFS = [
 NOTES = [None, None, None, "AVALON II won on penalties", "côte won", "AxB (x) won", "Coin toss"]
 STAGE_NAMES = ["Final", "FINAL", "Group 1", "Group 7", "Group H", "group a", "First round", "Idle"]
 YEARS = [2010, 1930, 2002, 2014, 2018, 1998, 2022, 1942]
+_CHAIN = ["Guest 1", *(f"Former {number}" for number in range(30)), "Guest 2"]
+_LINKS = [
+    *zip(_CHAIN, _CHAIN[1:]),
+    *(("Avalon", other) for other in (" AVALON ", "Avalo", "Avalo", "Avalon", *BLANKS)),
+    *(("Borea\t", "Borea"), ("Borea", "Borea\t"), ("", "X"), ("Y", ""), ("côte", "CÔTE")),
+]
+NAME_PAIRS = [(number, *names) for number, names in enumerate(_LINKS)]
 
 
 def raw_row(row_no, **changes):
@@ -183,6 +190,7 @@ def odd_tables(seed=7):
     return {
         "raw_matches": raw,
         "match_feed": feed,
+        "team_name_pairs": list(NAME_PAIRS),
         "stored_matches": stored,
         "stored_editions": list(enumerate(YEARS, 1)),
         "stored_stages": list(enumerate(STAGE_NAMES, 1)),

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
+from datetime import datetime
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_type
 
 from matchmart.model import Model
-from matchmart.schema import FEED_SCHEMA, RAW_SCHEMA, TABLES
+from matchmart.schema import FEED_SCHEMA, NAME_PAIRS_SCHEMA, RAW_SCHEMA, TABLES
 
 SCHEMAS = {
     "raw_matches": RAW_SCHEMA,
     "match_feed": FEED_SCHEMA,
+    "team_name_pairs": NAME_PAIRS_SCHEMA,
     **{table.stored_name: table.schema for table in TABLES},
 }
 
@@ -28,6 +33,12 @@ AS_IF_LARGE = {
 }
 
 
+def folder_from(variable, contents):
+    if variable not in os.environ:
+        pytest.fail(f"Set {variable} to the folder that holds {contents}.", pytrace=False)
+    return os.environ[variable]
+
+
 def arrow_table(rows, schema):
     """Rows given as dicts, in which a missing column is null, or as tuples."""
     fields = pa.schema((field.name, to_arrow_type(field.dataType)) for field in schema)
@@ -60,6 +71,21 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def backdate(path: Path, months: int) -> None:
+    then = datetime.now().timestamp() - months * 31 * 24 * 3600
+    os.utime(path, (then, then))
+
+
+def deliver(folder: Path, rows, schema) -> str:
+    """Put rows into a folder's ``inbox``, as a file dated a month before the last one."""
+    inbox = folder / "inbox"
+    inbox.mkdir(parents=True, exist_ok=True)
+    number = len(list(inbox.iterdir()))
+    pq.write_table(arrow_table(rows, schema), inbox / f"{number}.parquet")
+    backdate(inbox / f"{number}.parquet", months=number)
+    return str(inbox)
+
+
 def records(folder, name):
     """The rows of a table as dicts, read without Spark."""
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
@@ -78,12 +104,15 @@ def rows_of(result):
     return [tuple(row) for row in result.collect()]
 
 
-def _comparable(row):
+def _comparable_cell(cell):
     """Sums of doubles depend on their order in the last digits, and NaN doesn't equal itself."""
-    return tuple(
-        ("NaN" if math.isnan(cell) else float(f"{cell:.12g}")) if isinstance(cell, float) else cell
-        for cell in row
-    )
+    if isinstance(cell, float):
+        return "NaN" if math.isnan(cell) else float(f"{cell:.12g}")
+    return cell.timestamp() if isinstance(cell, datetime) else cell
+
+
+def _comparable(row):
+    return tuple(map(_comparable_cell, row))
 
 
 def assert_same_rows(actual, expected, ordered=False):
@@ -101,3 +130,24 @@ def assert_matches_sql(result, folder, statement, ordered=False):
 
 def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def work_of(spark, action) -> dict[str, int]:
+    """How many rows Spark ``shuffled`` and ``written`` for an action."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        listed = newest_first.iterator()
+        while listed.hasNext():
+            yield listed.next()
+
+    last_before = next((stage.stageId() for stage in stages()), -1)
+    action()
+    new = list(takewhile(lambda stage: stage.stageId() > last_before, stages()))
+    return {
+        "shuffled": sum(stage.shuffleWriteRecords() for stage in new),
+        "written": sum(stage.outputRecords() for stage in new),
+    }

@@ -50,6 +50,9 @@ STATEMENTS = RANKINGS | {
     "insert_new_matches": plans.MATCHES_AFTER_INSERT,
     "upsert_match_corrections": plans.MATCHES_AFTER_UPSERT,
     "append_fixtures_with_defaults": plans.APPENDED_FIXTURES,
+    "merge_team_spellings": plans.MERGED_TEAM_RECORDS,
+    "match_version_history": plans.MATCH_VERSIONS,
+    "diff_model_versions": quality.REBUILD_DIFFERENCES,
     "audit_row_counts": quality.ROW_COUNTS,
     "check_unique_keys": quality.REPEATED_KEYS,
     "check_required_columns": quality.REQUIRED_COLUMN_NULLS,

@@ -1,3 +1,5 @@
+import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -6,11 +8,14 @@ from matchmart import open_model
 from matchmart.load.dimensions import ConflictingInitialsError
 from matchmart.load.jobs import flatten_match_model, load_teams
 from matchmart.plans import apply_feed, merge, rebuild
+from matchmart.plans.history import matches_as_of, version_history
+from matchmart.plans.team_merge import merge_team_spellings
 from matchmart.quality.integrity import IntegrityError, validate
-from matchmart.schema import RAW_SCHEMA, TABLES
-from matchmart.sources.store import UnfinishedModelError, write_model
+from matchmart.quality.jobs import quarantine_raw_rows
+from matchmart.schema import FEED_SCHEMA, MATCHES, RAW_SCHEMA, TABLES
+from matchmart.sources.store import UnfinishedModelError
 from matchmart.sources.tables import read_raw
-from tests.samples import match, message, raw_row
+from tests.samples import NOON, match, message, raw_row
 from tests.support import assert_same_rows, frame, model_of, records, rows_of, write_tables
 
 STORED = {
@@ -49,7 +54,8 @@ def test_a_stopped_rebuild_is_marked_and_repaired(
     spark, odd_dir, tmp_path, undisturbed, monkeypatch, resumes
 ):
     folder, raw = str(tmp_path), read_raw(spark, odd_dir)
-    write_model(open_model(spark, odd_dir), folder)
+    shutil.copytree(odd_dir, folder, dirs_exist_ok=True)
+    scratch_before = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
     first_export = raw if resumes else frame(spark, CONFLICTING, RAW_SCHEMA)
     with pytest.raises(InterruptedError):
         rebuild.rebuild_model(first_export, folder, run_id="monday", progress=stop_after_dimensions)
@@ -59,7 +65,10 @@ def test_a_stopped_rebuild_is_marked_and_repaired(
     if resumes:
         monkeypatch.setattr(rebuild, "normalize", lambda *_, **__: pytest.fail("built again"))
     rebuild.rebuild_model(raw, folder, run_id="monday" if resumes else "tuesday")
-    assert contents(folder) == undisturbed
+    assert contents(folder, lambda table: table.stored_name) == undisturbed
+    assert open_model(spark, folder).matches.count() == len(undisturbed[MATCHES.name])
+    assert not any((tmp_path / f"{table.name}.parquet").exists() for table in TABLES)
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == scratch_before
 
 
 def test_conflicting_initials_are_reported_or_refused(spark, tmp_path):
@@ -185,3 +194,49 @@ def test_rejected_offers_are_kept_with_their_reason(spark, tmp_path, job, expect
     assert sorted(rows_of(result.select("match_id", "home_goals"))) == [(1, 2), (2, 4)]
     rejected = records(tmp_path / "out", "rejected_offers")
     assert {offer["message_id"]: offer["reason"] for offer in rejected} == expected
+
+
+def test_dropped_rows_are_kept_unaltered(spark, odd_dir, tmp_path):
+    listed = quarantine_raw_rows(spark, odd_dir, str(tmp_path)).count()
+    raw = {row["row_no"]: row for row in records(odd_dir, "raw_matches")}
+    dropped = records(tmp_path, "dropped_raw_rows")
+    assert len(dropped) == listed > 0
+    assert all(row.items() >= raw[row["row_no"]].items() for row in dropped)
+
+
+def test_the_flat_table_has_a_folder_per_edition(spark, odd_dir, tmp_path):
+    years = {row.edition_year for row in flatten_match_model(spark, odd_dir, str(tmp_path)).collect()}
+    folders = {path.name for path in (tmp_path / "flat_matches.parquet").glob("*/")}
+    assert folders == {f"edition_year={year or '__HIVE_DEFAULT_PARTITION__'}" for year in years}
+
+
+def test_merging_teams_changes_nothing_but_their_ids(spark, odd_dir, tmp_path):
+    merged = merge_team_spellings(spark, odd_dir, str(tmp_path))
+    survivor = dict(rows_of(merged.select("old_team_id", "team_id")))
+    teams = [team for team in records(odd_dir, "stored_teams") if team["team_id"] in survivor.values()]
+    matches = [
+        row | {side: survivor.get(row[side], row[side]) for side in ("home_team_id", "away_team_id")}
+        for row in records(odd_dir, "stored_matches")
+    ]
+    assert len(teams) == len(survivor) - 4
+
+    def assert_written():
+        for name, expected in (("stored_teams", teams), ("stored_matches", matches)):
+            assert_same_rows(map(dict.values, records(tmp_path, name)), map(dict.values, expected))
+
+    assert_written()
+    merge_team_spellings(spark, odd_dir, str(tmp_path))
+    assert_written()
+
+
+def test_an_earlier_state_can_be_read_back(spark):
+    feed = [
+        message(1, match(1, score=(2, 0)), sent_minute=10),
+        message(2, match(2, score=(3, 0)), sent_minute=20),
+        message(3, match(1, score=(1, 0)), sent_minute=30),
+    ]
+    stored = frame(spark, [match(1)], MATCHES.schema)
+    history = version_history(stored, frame(spark, feed, FEED_SCHEMA))
+    states = (matches_as_of(history, NOON + timedelta(minutes=minute)) for minute in (0, 20, 30))
+    goals = [dict(rows_of(state.select("match_id", "home_goals"))) for state in states]
+    assert goals == [{1: 1}, {1: 2, 2: 3}, {1: 1, 2: 3}]

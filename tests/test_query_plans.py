@@ -9,7 +9,7 @@ from matchmart.load.facts import match_facts
 from matchmart.quality.load_audit import dropped_rows
 from matchmart.reports import editions, finals, teams
 from matchmart.sources.tables import read_raw
-from tests.support import plan_of
+from tests.support import AS_IF_LARGE, plan_of
 
 SCORE = {"home_goals", "away_goals"}
 TEAMS = {"home_team_id", "away_team_id"}
@@ -41,3 +41,15 @@ def test_cleaning_stays_within_what_the_jvm_compiles(spark, data_dir, configure,
     job(read_raw(spark, data_dir), open_model(spark, data_dir)).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
+
+
+@pytest.mark.parametrize("settings, most", [({}, 1), (AS_IF_LARGE, 5)])
+def test_the_fact_load_shuffles_few_times_and_its_long_texts_once(
+    spark, data_dir, configure, settings, most
+):
+    configure(settings | {"spark.sql.adaptive.enabled": "false"})
+    facts = match_facts(read_raw(spark, data_dir), open_model(spark, data_dir))
+    plan = spark._jvm.PythonSQLUtils.explainString(facts._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert len(shuffled) <= most
+    assert sum("win_note" in columns for columns in shuffled) == 1

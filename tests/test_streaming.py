@@ -1,21 +1,27 @@
-"""Streams end with the result of the batch jobs, although every batch is interrupted once."""
+"""Streams end with the result of the batch jobs, although every batch is interrupted once.
+
+Each file is dated a month before the one delivered ahead of it, as in a backfill.
+"""
 
 import random
 from collections import Counter
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from matchmart import open_model
-from matchmart.load.sql import RAW_VIEWS
-from matchmart.plans.sql import FEED_VIEWS, REBUILT_ROW_COUNTS
+from matchmart.load.facts import NAMED_COLUMNS, with_names
+from matchmart.load.sql import LOADED_MATCHES, RAW_VIEWS
+from matchmart.plans.sql import FEED_VIEWS, MAINTAINED_SCORES, REBUILT_ROW_COUNTS
+from matchmart.plans.upkeep import maintain_model
 from matchmart.quality.integrity import row_counts, validate
 from matchmart.schema import FEED_SCHEMA, MATCHES, RAW_SCHEMA
+from matchmart.sources.store import working_tables
 from matchmart.sources.tables import read_raw
 from matchmart.streaming import (
+    corrections,
     csv_inbox,
     feed_health,
     jobs,
@@ -26,12 +32,14 @@ from matchmart.streaming import (
 )
 from tests.samples import match, message, odd_tables, raw_row
 from tests.support import (
-    arrow_table,
     assert_matches_sql,
     assert_same_rows,
+    backdate,
+    deliver,
     records,
     rows_of,
     run_sql,
+    write_tables,
 )
 
 
@@ -49,7 +57,7 @@ def run(spark, tmp_path, monkeypatch):
 
         return runner.start_batches(stream, handle_and_fail_once, *others)
 
-    for module in (csv_inbox, feed_health, match_inserts, match_load, team_totals):
+    for module in (corrections, csv_inbox, feed_health, match_inserts, match_load, team_totals):
         monkeypatch.setattr(module, "start_batches", start_batches)
 
     def run_twice(job, **parameters):
@@ -62,9 +70,8 @@ def run(spark, tmp_path, monkeypatch):
     return run_twice
 
 
-def deliver(tmp_path: Path, rows, schema):
-    inbox = tmp_path / "inbox"
-    pq.write_table(arrow_table(rows, schema), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+def matches_by_name(model):
+    return with_names(model.matches, model, F.col("official_name")).select(*NAMED_COLUMNS)
 
 
 def halves(rows):
@@ -76,6 +83,7 @@ def test_csv_files_are_imported_once(spark, tmp_path, run):
     (tmp_path / "inbox/b.csv").write_text('Year,MatchID\n1930,1\n\n ,2\n1934\n1938,"3\n')
     run(jobs.watch_csv_exports)
     (tmp_path / "inbox/a.csv").write_text("MatchID,City,Year\n4,Alfa,1950\n")
+    backdate(tmp_path / "inbox/a.csv", months=1)
     (tmp_path / "inbox/c.csv").write_text("Year,MatchID\n\n")
     tallies = {Path(file).name: counts for file, *counts in rows_of(run(jobs.watch_csv_exports))}
     assert tallies == {"a.csv": [0, 1, 1], "b.csv": [2, 2, 1]}
@@ -96,6 +104,17 @@ def test_shuffled_raw_rows_end_as_a_rebuild_does(spark, odd_dir, tmp_path, run):
     model = open_model(spark, str(tmp_path / "out"))
     validate(model)
     assert_matches_sql(row_counts(model), odd_dir, REBUILT_ROW_COUNTS)
+    assert_matches_sql(matches_by_name(model), odd_dir, LOADED_MATCHES)
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_the_unnamed_official_gets_the_same_roles_in_any_order(spark, tmp_path, order):
+    rows = [raw_row(1, referee="NOPAREN", assistant2="NONE"), raw_row(2, assistant1="(XAB)")]
+    for row in rows[::order]:
+        deliver(tmp_path, [row], RAW_SCHEMA)
+        jobs.watch_raw_rows(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
+    streamed = matches_by_name(open_model(spark, str(tmp_path / "out")))
+    assert_matches_sql(streamed, write_tables(tmp_path / "in", raw_matches=rows), LOADED_MATCHES)
 
 
 def test_a_batch_without_loadable_rows_leaves_a_readable_model(spark, tmp_path, run):
@@ -121,6 +140,24 @@ def test_offers_are_accepted_once(odd_dir, tmp_path, run):
     assert reasons.count("missing_match_id") == len(without_id) > 0
 
 
+def test_a_model_is_maintained_from_a_shuffled_feed(spark, odd_dir, tmp_path, run):
+    def maintain(spark, inbox, output_dir):
+        return maintain_model(spark, odd_dir, output_dir, inbox=inbox)
+
+    feed, folder = odd_tables()["match_feed"], tmp_path / "out"
+    working_tables(open_model(spark, odd_dir), str(folder))
+    for rows, job in zip(halves(feed), (jobs.watch_corrections, maintain)):
+        deliver(tmp_path, rows, FEED_SCHEMA)
+        result = run(job)
+
+    assert_matches_sql(result, odd_dir, MAINTAINED_SCORES)
+    compacted = [(row["match_id"], row["home_goals"]) for row in records(folder, "stored_matches")]
+    assert_same_rows(compacted, rows_of(result.select("match_id", "home_goals")))
+    reasons = [offer["reason"] for offer in records(folder, "rejected_corrections")]
+    assert reasons.count("missing_match_id") == [row["match_id"] for row in feed].count(None)
+    assert len(records(folder / "reports", "contents")) == 15
+
+
 def test_totals_of_a_shuffled_feed(odd_dir, tmp_path, run):
     for rows in halves(odd_tables()["match_feed"]):
         deliver(tmp_path, rows, FEED_SCHEMA)
@@ -168,3 +205,5 @@ def test_late_and_repeated_messages_update_their_utc_hour(tmp_path, run, configu
         rows_of(result.withColumn("hour_start", F.unix_seconds("hour_start"))),
         [(start, *(count[start] for count in counts)) for start in counts[0]],
     )
+    settings = (tmp_path / "out/_checkpoints/feed_health/offsets/0").read_text()
+    assert "RocksDBStateStoreProvider" in settings

@@ -1,15 +1,18 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchmart.schema import LONG, MATCHES, required
+from matchmart.schema import LONG, MATCHES, TEXT, optional, required
 from matchmart.sources import files
-from matchmart.sources.tables import conform, replace_table, working_copy
-from matchmart.sources.upsert import SEGMENT_FIELD, KeyedTable
-from tests.support import columns_frame, rows_of
+from matchmart.sources.tables import LayoutError, append_rows, conform, replace_table, working_copy
+from matchmart.sources.upsert import KeyedTable
+from matchmart.streaming.runner import BatchTable, update_once
+from tests.support import AS_IF_LARGE, columns_frame, rows_of, work_of
 
-COUNTERS = StructType([required("key", LONG), required("value", LONG), SEGMENT_FIELD])
+COUNTERS = StructType([required("key", LONG), required("value", LONG)])
 
 
 def test_conform_matches_by_name_and_fills_defaults(spark):
@@ -41,42 +44,88 @@ def test_a_table_from_elsewhere_is_never_copied_over(spark, tmp_path):
     assert working_copy(spark.range(1), str(tmp_path / "table")).count() == 5
 
 
+def test_files_and_partition_folders_are_never_mixed(spark, tmp_path):
+    rows = columns_frame(spark, key=[1], value=[2])
+    replace_table(rows, str(tmp_path / "partitioned"), "key")
+    with pytest.raises(LayoutError):
+        append_rows(rows, str(tmp_path / "partitioned"))
+    replace_table(rows, str(tmp_path / "plain"))
+    with pytest.raises(LayoutError):
+        BatchTable(spark, str(tmp_path / "plain"), COUNTERS).write(rows, 0)
+
+
 @pytest.fixture
 def counters(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "counters"), COUNTERS, ["key"])
-    table.upsert(lambda _: columns_frame(spark, key=[1, 2, 3], value=[0, 0, 0], segment=[0, 0, 1]))
+    table.overwrite(columns_frame(spark, key=[1, 2, 3], value=[0, 0, 0]))
     return table
 
 
-def count_up(current):
-    return current.where("key = 1").selectExpr("key", "value + 1 AS value", "segment")
+def count_up(table):
+    table.upsert(table.read().where("key = 1").selectExpr("key", "value + 1 AS value"))
+
+
+def stop(*_):
+    raise InterruptedError
+
 
+def test_an_upsert_writes_only_the_rows_that_it_changes(spark, counters):
+    base = sorted(Path(counters.path).glob("*.parquet"))
+    assert work_of(spark, lambda: count_up(counters))["written"] == 1
+    assert sorted(rows_of(counters.read())) == [(1, 1), (2, 0), (3, 0)]
+    assert sorted(Path(counters.path).glob("*.parquet")) == base
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_the_latest_row_of_each_key_counts(spark, counters, configure, large):
+    configure(AS_IF_LARGE if large else {})
+    counters.upsert(spark.range(3, 400).selectExpr("id AS key", "5L AS value"))
+    count_up(counters)
+    count_up(counters)
+    counters.append(columns_frame(spark, key=[-1], value=[9]))
+    expected = {-1: 9, 1: 2, 2: 0} | dict.fromkeys(range(3, 400), 5)
+    assert sorted(rows_of(counters.read())) == sorted(expected.items())
+    for wanted in ([1, 2, 3, 777], range(300)):
+        keys = columns_frame(spark, key=wanted)
+        found = rows_of(counters.rows_near(keys).join(keys, "key"))
+        assert sorted(found) == [(key, expected[key]) for key in wanted if key in expected]
+
+
+def test_an_upsert_that_broke_off_leaves_no_trace(counters, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_text", stop)
+        count_up(counters)
+    assert sorted(rows_of(counters.read())) == [(1, 0), (2, 0), (3, 0)]
+    count_up(counters)
+    assert sorted(rows_of(counters.read())) == [(1, 1), (2, 0), (3, 0)]
 
-def test_an_upsert_rewrites_only_the_segments_it_touches(counters):
-    untouched = sorted(Path(counters.path, "segment=1").iterdir())
-    counters.upsert(count_up)
-    assert sorted(rows_of(counters.read())) == [(1, 1, 0), (2, 0, 0), (3, 0, 1)]
-    assert sorted(Path(counters.path, "segment=1").iterdir()) == untouched
 
+def test_a_batch_takes_effect_once_even_across_a_compaction(spark, counters):
+    for batch_id in (7, 7, 8, 8):
+        update_once(counters, columns_frame(spark, key=[1]), {"value": F.col("value") + 1}, batch_id)
+        counters.compact()
+    assert counters.read().where("key = 1").first().value == 2
 
-def test_a_step_takes_effect_once(counters):
-    counters.upsert(count_up, step=7)
-    counters.upsert(count_up, step=7)
-    assert counters.read().where("key = 1").first().value == 1
 
+def test_a_compaction_keeps_all_rows_and_columns_and_leaves_a_plain_table(spark, counters, tmp_path):
+    noted = counters.with_columns(optional("note", TEXT))
+    noted.upsert(columns_frame(spark, key=[4, 2], value=[7, 8], note=["new", "changed"]))
+    count_up(counters)
+    assert [counters.compact(), counters.compact()] == [2, 0]
+    written = [tuple(row.values()) for row in pq.read_table(counters.path).to_pylist()]
+    assert written == [(1, 1, None), (2, 8, "changed"), (3, 0, None), (4, 7, "new")]
+    assert [path.name for path in tmp_path.rglob("*") if path.is_dir()] == ["counters"]
 
-@pytest.mark.parametrize("step, expected", [(1, 1), (None, 2)])
-def test_an_upsert_that_broke_off_is_finished_by_the_next(counters, monkeypatch, step, expected):
-    write_text = files.write_text
 
-    def stop_in_the_middle_of_the_swap(spark, location, text):
-        write_text(spark, location, text)
-        for part in Path(counters.path, "segment=0").iterdir():
-            part.unlink()
-        raise InterruptedError
+def test_a_compaction_that_broke_off_is_finished_by_the_next_writer(counters, monkeypatch):
+    def stop_in_the_middle_of_the_swap(table, rows):
+        replace_table(rows.limit(1), table.path)
+        stop()
 
+    count_up(counters)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "write_text", stop_in_the_middle_of_the_swap)
-        counters.upsert(count_up, step)
-    counters.upsert(count_up, step)
-    assert sorted(rows_of(counters.read())) == [(1, expected, 0), (2, 0, 0), (3, 0, 1)]
+        patch.setattr(KeyedTable, "overwrite", stop_in_the_middle_of_the_swap)
+        counters.compact()
+    assert sorted(rows_of(counters.read())) == [(1, 1), (2, 0), (3, 0)]
+    count_up(counters)
+    assert sorted(rows_of(counters.read())) == [(1, 2), (2, 0), (3, 0)]
