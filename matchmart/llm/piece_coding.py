@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ class StreamEncoder:
     def ids(self, characters: Iterable[str]) -> Iterator[int]:
         """An unknown character becomes its bytes; without byte pieces, a run of them is one id."""
         after_unknown = False
-        for piece in self._segmenter.split(characters):
+        for piece in chain.from_iterable(self._segmenter.split(characters)):
             if (number := self._ids.get(piece)) is not None:
                 yield number
             elif self._byte_ids:

@@ -1,55 +1,44 @@
 """Splitting a stream of characters into the pieces of a vocabulary, by streaming Viterbi.
 
-Every boundary between characters keeps one backpointer, to the start of the best piece that ends
-there. Only boundaries from which a piece is still growing can be built on, so the window of live
-boundaries is never longer than the longest piece. Whatever lies before the point where their paths
-meet is final, and is given out and forgotten.
+Every boundary between characters keeps the last piece of the best path to it, whose length is its
+backpointer. Only boundaries from which a piece is still growing can be built on, so the window of
+live boundaries is never longer than the longest piece. Whatever lies before the point where their
+paths meet is final, and is given out and forgotten.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import lru_cache
 
 # How much less likely than the rarest piece SentencePiece takes an unknown character to be.
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_PAIRS = 2**18
+REMEMBERED_STEPS = 2**18
 
+# Takes the longer pieces that end in a new character, longest first, and that character.
+Chooser = Callable[[Sequence[str], str], str]
 
-@dataclass(slots=True, eq=False)
-class Boundary:
-    """The end of the best path over the first ``position`` characters."""
 
-    position: int
-    piece: str
-    back: Boundary | None
-    score: float = 0.0
-
-
-# The live boundaries from oldest to newest, each with the text read since.
-Window = list[tuple[str, Boundary]]
-
-
-def _meeting_point(live: set[Boundary]) -> Boundary:
-    """The last boundary through which the paths of all live boundaries run."""
+def _meeting_point(last_pieces: list[str], window: int) -> int:
+    """The last boundary through which the paths of all boundaries in the window run."""
+    live = set(range(len(last_pieces) - window - 1, len(last_pieces)))
     while len(live) > 1:
-        latest = max(live, key=lambda boundary: boundary.position)
+        latest = max(live)
         live.remove(latest)
-        live.add(latest.back)
+        live.add(latest - len(last_pieces[latest]))
     return live.pop()
 
 
-def _commit(end: Boundary) -> list[str]:
-    """The pieces on the path to a boundary that have not been given out yet."""
-    pieces, boundary = [], end
-    while boundary.back:
-        pieces.append(boundary.piece)
-        boundary = boundary.back
-    end.back = None
-    return pieces[::-1]
+def _path_to(last_pieces: list[str], boundary: int) -> list[str]:
+    path = []
+    while boundary:
+        path.append(piece := last_pieces[boundary])
+        boundary -= len(piece)
+    return path[::-1]
 
 
 class Segmenter(ABC):
@@ -57,26 +46,33 @@ class Segmenter(ABC):
 
     def __init__(self, scores: Mapping[str, float]):
         self._scores = scores
-        self._beginnings = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
+        self._beginnings = {piece[:end] for piece in scores for end in range(1, len(piece))}
         self._longest = max(map(len, scores), default=1)
+        self._step = lru_cache(REMEMBERED_STEPS)(self._endings)
+
+    def _endings(self, text: str) -> tuple[str, tuple[str, ...]]:
+        """The longest ending of a text that can grow into a piece, and those that are pieces."""
+        endings = [sys.intern(text[start:]) for start in range(len(text))]
+        growing = next((each for each in endings if each in self._beginnings), "")
+        return growing, tuple(each for each in endings[:-1] if each in self._scores)
 
     @abstractmethod
-    def _best_ending(self, window: Window, position: int) -> Boundary:
-        """The best path whose last piece is one of the window's texts."""
-
-    def split(self, characters: Iterable[str]) -> Iterator[str]:
-        """The pieces of the best path, each soon after no further text can change it."""
-        beginnings, last = self._beginnings, Boundary(0, "", None)
-        window: Window = []
-        for position, char in enumerate(characters, 1):
-            window = [
-                (grown, start) for text, start in window if (grown := text + char) in beginnings
-            ]
-            window.append((char, last))
-            last = self._best_ending(window, position)
-            if position % self._longest == 0:
-                yield from _commit(_meeting_point({last, *(start for _, start in window)}))
-        yield from _commit(last)
+    def _chooser(self, last_pieces: list[str]) -> Chooser:
+        """A function that finds the last piece for each new boundary of one stream."""
+
+    def split(self, characters: Iterable[str]) -> Iterator[list[str]]:
+        """The pieces of the best path, in runs, each soon after no further text can change it."""
+        last_pieces, window, next_look = [""], "", self._longest
+        step, choose = self._step, self._chooser(last_pieces)
+        for char in characters:
+            window, candidates = step(window + char)
+            last_pieces.append(choose(candidates, char))
+            if len(last_pieces) > next_look:
+                meeting = _meeting_point(last_pieces, len(window))
+                yield _path_to(last_pieces, meeting)
+                del last_pieces[:meeting]
+                next_look = max(self._longest, 2 * len(last_pieces))
+        yield _path_to(last_pieces, len(last_pieces) - 1)
 
 
 class UnigramSegmenter(Segmenter):
@@ -86,14 +82,18 @@ class UnigramSegmenter(Segmenter):
         super().__init__(scores)
         self._unknown = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
 
-    def _best_ending(self, window: Window, position: int) -> Boundary:
-        def score(entry: tuple[str, Boundary]) -> float:
-            text, start = entry
-            otherwise = self._unknown if len(text) == 1 else -math.inf
-            return start.score + self._scores.get(text, otherwise)
+    def _chooser(self, last_pieces: list[str]) -> Chooser:
+        totals = deque([0.0], self._longest)
 
-        best = max(window, key=score)
-        return Boundary(position, *best, score(best))
+        def total(piece: str) -> float:
+            return totals[-len(piece)] + self._scores.get(piece, self._unknown)
+
+        def choose(candidates: Sequence[str], char: str) -> str:
+            best = max((*candidates, char), key=total)
+            totals.append(total(best))
+            return best
+
+        return choose
 
 
 class MergeSegmenter(Segmenter):
@@ -106,7 +106,7 @@ class MergeSegmenter(Segmenter):
 
     def __init__(self, scores: Mapping[str, float]):
         super().__init__(scores)
-        self._may_follow = lru_cache(REMEMBERED_PAIRS)(self._merges_back)
+        self._may_follow = lru_cache(REMEMBERED_STEPS)(self._merges_back)
 
     def _merges_back(self, first: str, second: str) -> bool:
         symbols = list(first + second)
@@ -118,9 +118,13 @@ class MergeSegmenter(Segmenter):
             symbols[place] += symbols.pop(place + 1)
         return symbols[-1] == second
 
-    def _best_ending(self, window: Window, position: int) -> Boundary:
-        for text, start in window:
-            # The last entry is a single character, and is right if no other is.
-            if len(text) == 1 or (text in self._scores and self._may_follow(start.piece, text)):
-                break
-        return Boundary(position, text, start)
+    def _chooser(self, last_pieces: list[str]) -> Chooser:
+        may_follow = self._may_follow
+
+        def choose(candidates: Sequence[str], char: str) -> str:
+            for piece in candidates:
+                if may_follow(last_pieces[-len(piece)], piece):
+                    return piece
+            return char
+
+        return choose
