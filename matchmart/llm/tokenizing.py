@@ -1,16 +1,19 @@
 """Encoding batches of texts with a public tokenizer file, each distinct word only once.
 
-Most tokenizers never join a character to the space after it. The place before such a space is a
-safe boundary: the two sides can be encoded apart, and give the ids of the whole. That bounds the
-work per call however long a text is, and lets a worker remember the ids of frequent words.
+A tokenizer never joins certain pairs of characters, such as a letter and the space after it. The
+place between them is a safe boundary: the two sides can be encoded apart, and give the ids of the
+whole. That bounds the work per call however long a text is, and lets a worker remember the ids of
+the frequent words between such boundaries.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator
+import string
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -48,13 +51,18 @@ def _blank_endings() -> np.ndarray:
 _BLANK_ENDINGS = _blank_endings()
 
 
-def split_safely(texts: pa.StringArray, min_bytes: int = 1) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut texts at safe boundaries, about ``min_bytes`` or more apart.
+def split_safely(
+    texts: pa.StringArray, safe_pairs: np.ndarray, min_bytes: int = 1
+) -> tuple[pa.StringArray, np.ndarray]:
+    """Cut texts at safe boundaries, about ``min_bytes`` or more apart, but never after a blank.
 
-    Returns the parts, and the places among them at which the texts start and end.
+    ``safe_pairs[a, b]`` says whether there is one between two bytes. Returns the parts, and the
+    places among them at which the texts start and end.
     """
     data, offsets = text_buffers(texts)
-    cuts = np.flatnonzero(data[2:] == ord(" ")) + 2
+    if np.diff(offsets).max(initial=0) <= min_bytes:
+        return texts, np.arange(len(offsets))
+    cuts = 2 + np.flatnonzero(safe_pairs.ravel()[data[1:-1].astype(np.uint16) << 8 | data[2:]])
     cuts = cuts[~_BLANK_ENDINGS[data[cuts - 2], data[cuts - 1]]]
     if min_bytes > 1:
         cuts = cuts[np.diff(cuts // min_bytes, prepend=0) > 0]
@@ -71,30 +79,30 @@ def _offsets(lengths: np.ndarray) -> np.ndarray:
 class Encoder:
     """Gives the ids of ``encode_all`` for whole texts, after ``normalize``.
 
-    A tokenizer that is not ``separable`` has no safe boundaries, and gets each text in one piece.
+    A tokenizer without any ``safe_pairs`` gets each text in one piece.
     """
 
     def __init__(
         self,
         encode_all: EncodeAll,
-        separable: bool,
+        safe_pairs: np.ndarray,
         normalize: Callable[[pa.StringArray], pa.StringArray] = lambda texts: texts,
         capacity: int = REMEMBERED_WORDS,
     ):
-        self._encode_all, self._separable, self._normalize = encode_all, separable, normalize
+        self._encode_all, self._safe_pairs, self._normalize = encode_all, safe_pairs, normalize
         self._capacity = capacity
         self._words, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
         self._uses = np.zeros(0, np.int64)
 
     def lengths(self, texts: pa.StringArray) -> np.ndarray:
         """How many ids each text has. The ids themselves are never put in a row."""
-        segments, bounds = self._split(self._normalize(texts), SEGMENT_BYTES)
+        segments, bounds = split_safely(self._normalize(texts), self._safe_pairs, SEGMENT_BYTES)
         lengths = [np.zeros(0, np.int64), *(lengths for lengths, _, _ in self._encoded(segments))]
         return np.diff(_offsets(np.concatenate(lengths))[bounds])
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text."""
-        segments, bounds = self._split(self._normalize(texts), SEGMENT_BYTES)
+        segments, bounds = split_safely(self._normalize(texts), self._safe_pairs, SEGMENT_BYTES)
         lengths, ids = [np.zeros(0, np.int64)], [pa.array([], pa.int32())]
         for batch_lengths, word_ids, codes in self._encoded(segments):
             lengths.append(batch_lengths)
@@ -102,17 +110,12 @@ class Encoder:
         offsets = _offsets(np.concatenate(lengths))[bounds]
         return pa.ListArray.from_arrays(offsets, pa.concat_arrays(ids))
 
-    def _split(self, texts: pa.StringArray, min_bytes: int) -> tuple[pa.StringArray, np.ndarray]:
-        if self._separable:
-            return split_safely(texts, min_bytes)
-        return texts, np.arange(len(texts) + 1)
-
     def _encoded(
         self, segments: pa.StringArray
     ) -> Iterator[tuple[np.ndarray, pa.ListArray, np.ndarray]]:
         """Per batch: each segment's number of ids, the distinct words' ids, and the word order."""
         for batch in balanced_batches(segments, BATCH_BYTES + BATCH_BYTES // 2):
-            words, bounds = self._split(batch, 1)
+            words, bounds = split_safely(batch, self._safe_pairs)
             words = words.dictionary_encode()
             ids, codes = self._recall(words.dictionary), words.indices.to_numpy()
             yield np.diff(_offsets(ids.value_lengths().to_numpy()[codes])[bounds]), ids, codes
@@ -146,15 +149,29 @@ class Encoder:
             self._uses = self._uses[kept]
 
 
-def _splits_before_spaces(settings: dict) -> bool:
-    """Whether a ``tokenizers`` file is plain byte-level, for which safe boundaries are certain."""
-    splitter = settings.get("pre_tokenizer") or {}
-    return (
-        not settings.get("normalizer")
-        and splitter.get("type") == "ByteLevel"
+def _pairs_in(tokens: Iterable[str]) -> np.ndarray:
+    """Whether two bytes follow each other in any of the tokens."""
+    joined = np.zeros((256, 256), bool)
+    for pair in {pair for token in tokens for pair in pairwise(token.encode())}:
+        joined[pair] = True
+    return joined
+
+
+def _byte_level_safe_pairs(settings: dict) -> np.ndarray:
+    """The safe pairs of a ``tokenizers`` file. They are certain only if it is plain byte-level."""
+    safe_pairs = np.zeros((256, 256), bool)
+    splitter, added = settings.get("pre_tokenizer") or {}, settings["added_tokens"]
+    if (
+        splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not any(" " in each["content"] or each["rstrip"] for each in settings["added_tokens"])
-    )
+        and not settings.get("normalizer")
+        and not any(token["rstrip"] or token["single_word"] for token in added)
+    ):
+        safe_pairs[:, ord(" ")] = True
+        if not splitter["add_prefix_space"]:
+            letters, marks = list(string.ascii_letters.encode()), list(string.punctuation.encode())
+            safe_pairs[:, ord("\n")] = safe_pairs[np.ix_(letters, marks)] = True
+    return safe_pairs & ~_pairs_in(token["content"] for token in added)
 
 
 def _tokenizers_encoder(content: bytes) -> Encoder:
@@ -167,20 +184,23 @@ def _tokenizers_encoder(content: bytes) -> Encoder:
     def encode_all(texts: list[str]) -> list[list[int]]:
         return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return Encoder(encode_all, _splits_before_spaces(json.loads(content)))
+    return Encoder(encode_all, _byte_level_safe_pairs(json.loads(content)))
 
 
 def piece_encoder(content: bytes, encode_all: EncodeAll) -> Encoder:
     """An encoder for a SentencePiece model. ``encode_all`` gets normalised text with spaces."""
     model = SentencePieceProcessor(model_proto=content)
-    pieces = model.id_to_piece(list(range(len(model))))
+    pieces = {each.replace(SPACE_MARK, " ") for each in model.id_to_piece(list(range(len(model))))}
 
     def normalize(texts: pa.StringArray) -> pa.StringArray:
         marked = (model.normalize(text) for text in texts.to_pylist())
         return pa.array([text.replace(SPACE_MARK, " ") for text in marked], pa.string())
 
-    separable = not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces)
-    return Encoder(encode_all, separable and SPACE_MARK in pieces, normalize)
+    # Unknown characters in a row become one id, unless the model spells them out as bytes.
+    known = [byte for byte in range(128) if {chr(byte), f"<0x{byte:02X}>"} & pieces]
+    safe_pairs = np.zeros((256, 256), bool)
+    safe_pairs[:, known] = True
+    return Encoder(encode_all, safe_pairs & ~_pairs_in(pieces), normalize)
 
 
 @lru_cache(maxsize=1)
