@@ -15,7 +15,7 @@ from matchmart.llm.class_model import score_documents, train_class_model
 from matchmart.llm.exact_dedup import exact_duplicates
 from matchmart.llm.extraction import extract_main_text
 from matchmart.llm.packing import cut_into_pieces, pack_pieces
-from matchmart.llm.piece_coding import decode_pieces, encode_pieces
+from matchmart.llm.piece_coding import encode_and_decode
 from matchmart.llm.quality import assess_quality
 from matchmart.llm.sharding import assign_shards
 from matchmart.llm.simhash import near_duplicates
@@ -120,8 +120,7 @@ def sentencepiece_round_trip(
 ) -> DataFrame:
     """Each document's SentencePiece ids, the text they decode to, and whether that is its own."""
     model_file = tokenizer_path(PIECE_MODEL, tokenizer_dir)
-    encoded = encode_pieces(read_corpus_table(spark, folder).select("doc_id", "text"), model_file)
-    return decode_pieces(encoded, model_file, target="decoded").select(
+    return encode_and_decode(read_corpus_table(spark, folder), model_file).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),

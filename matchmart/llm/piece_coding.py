@@ -13,7 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.llm.batches import balanced_slices, ship_library, text_function, whole_text
+from matchmart.llm.batches import (
+    balanced_slices,
+    ship_library,
+    struct_of,
+    text_function,
+    whole_text,
+)
 from matchmart.llm.piece_model import Kind, Piece, PieceModel
 from matchmart.llm.tokenizing import Encoder, piece_encoder, share_tokenizer
 from matchmart.llm.viterbi import MergeSegmenter, UnigramSegmenter
@@ -134,3 +140,18 @@ def decode_pieces(
             yield from map(_decoder(model.value).decode, parts)
 
     return encoded.withColumn(target, decode(source))
+
+
+def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
+    """Add the ``ids`` of :func:`encode_pieces`, and the text that they are ``decoded`` to.
+
+    Both happen in one Python worker, where chaining the two steps would take two per task.
+    """
+    model = share_tokenizer(docs.sparkSession, model_file)
+
+    def both(texts: pa.StringArray) -> pa.StructArray:
+        ids = viterbi_encoder(model.value).encode(texts)
+        return struct_of(ids=ids, decoded=_decoder(model.value).decode(ids))
+
+    coded = text_function(docs.sparkSession, both, "ids array<int>, decoded string")(whole_text())
+    return docs.withColumns({"ids": coded["ids"], "decoded": coded["decoded"]})
