@@ -24,6 +24,8 @@ from matchmart.scratch import materialize_measured
 THRESHOLD = 0.7
 # By how many standard errors a feature must be more common in toxic texts to be considered.
 MIN_SIGNIFICANCE = 3.0
+# And by what factor it must raise the odds of a text being toxic.
+MIN_ODDS_RATIO = 2.25
 # The cost of a unit of weight, in losses of one toxic example.
 SPARSITY = 0.1
 ROLES = ("confirmed", "unlabelled")
@@ -55,7 +57,9 @@ def _frequencies(batches: Iterable[pa.StringArray]) -> Iterator[pa.RecordBatch]:
         yield from text_frequencies(texts)
 
 
-def _select_features(sample: DataFrame, sizes: dict[str, int], limit: int) -> pa.StringArray:
+def _select_features(
+    sample: DataFrame, sizes: dict[str, int], prior: float, limit: int
+) -> pa.StringArray:
     """The features that are most clearly more common in confirmed texts than in unlabelled ones."""
     counts = union_all(
         summarize_texts(sample.where(role), _frequencies, "feature string, texts long").select(
@@ -65,12 +69,14 @@ def _select_features(sample: DataFrame, sizes: dict[str, int], limit: int) -> pa
     )
     confirmed, unlabelled = map(F.col, ROLES)
     pooled = (confirmed + unlabelled) / sum(sizes.values())
-    excess = confirmed / sizes["confirmed"] - unlabelled / sizes["unlabelled"]
-    significance = excess / F.sqrt(pooled * sum(1 / size for size in sizes.values()))
+    in_toxic, in_all = confirmed / sizes["confirmed"], unlabelled / sizes["unlabelled"]
+    significance = (in_toxic - in_all) / F.sqrt(pooled * sum(1 / size for size in sizes.values()))
+    in_harmless = (in_all - prior * in_toxic) / (1 - prior)
     candidates = (
         counts.groupBy("feature")
         .agg(*(F.sum(role).alias(role) for role in ROLES))
         .where((confirmed > 1) & (significance > MIN_SIGNIFICANCE))
+        .where(in_toxic > MIN_ODDS_RATIO * in_harmless)
     )
     best = top_k(candidates, [significance.desc(), "feature"], limit)
     return pa.array([row.feature for row in best.collect()], pa.string())
@@ -122,7 +128,7 @@ def train_toxicity_model(
     )
     if not all(sizes.values()):
         return ToxicityModel(pa.array([], pa.string()), np.array([-np.inf]))
-    vocabulary = _select_features(sample, sizes, max_features)
+    vocabulary = _select_features(sample, sizes, prior, max_features)
     sparsity = SPARSITY * prior / sizes["confirmed"]
     return ToxicityModel(vocabulary, fit_weights(_examples(sample, vocabulary), prior, sparsity))
 
