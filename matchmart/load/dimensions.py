@@ -19,7 +19,7 @@ from matchmart.load.clean import official_values, split_official, team_mentions
 from matchmart.model import Model
 from matchmart.operators.bloom import narrow_to
 from matchmart.operators.keys import number_rows
-from matchmart.operators.lookup import lookup
+from matchmart.operators.lookup import fits_broadcast, lookup
 from matchmart.schema import CITIES, DIMENSIONS, EDITIONS, OFFICIALS, STADIUMS, STAGES, TEAMS, Table
 from matchmart.scratch import materialize
 from matchmart.session import map_concurrently
@@ -134,7 +134,9 @@ def extend_dimension(raw: DataFrame, model: Model, table: Table) -> Extension:
     Only the stored members that the export may name are shuffled. A name that is stored several
     times stands for its lowest id.
     """
-    names, offered = member_names(table), materialize(OFFERED[table](raw))
+    names, offered = member_names(table), OFFERED[table](raw)
+    if not fits_broadcast(model[table]):
+        offered = materialize(offered)
     namesakes = _possible_namesakes(model, table, offered)
     known = materialize(namesakes.groupBy(*names).agg(F.min(table.key).alias(table.key)))
     unknown = offered.join(known, names, "left_anti")

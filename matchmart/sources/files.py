@@ -17,10 +17,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = hadoop_path(spark, location)
+    return file_system.isFile(path)
+
+
 def names_like(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names in a folder that match a glob pattern. A missing folder has none."""
     file_system, path = hadoop_path(spark, folder)
-    if not file_system.exists(path) or not file_system.getFileStatus(path).isDirectory():
+    if not file_system.isDirectory(path):
         return []
     matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
     return [entry.getPath().getName() for entry in file_system.listStatus(path, matching)]

@@ -65,12 +65,12 @@ class KeyedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are all new."""
-        self._finish_rewrite()
+        self._make_writable()
         append_rows(rows.select(*self.schema.names), self.path)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows with distinct keys, all of them or none."""
-        self._finish_rewrite()
+        self._make_writable()
         folder = self._step_folder(len(self.created()._step_folders()))
         rows, observation = observed(rows.select(*self.schema.names), changes=F.count("*"))
         replace_table(rows, folder)
@@ -122,6 +122,12 @@ class KeyedTable:
         if staged := self._staged_copy():
             self.overwrite(self.spark.read.parquet(staged))
 
+    def _make_writable(self) -> None:
+        """Finish a rewrite that broke off, and turn a table that is a single file into a folder."""
+        self._finish_rewrite()
+        if files.is_file(self.spark, self.path):
+            self.rewrite(self.spark.read.parquet(self.path))
+
     def _step_folder(self, step: int) -> str:
         return f"{self.path}/_changes/{STEP}={step}"
 

@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from matchmart.operators.bloom import narrow_to, without_keys
 from matchmart.operators.constraints import null_counts, orphans, repeated_keys
 from matchmart.operators.keys import number_rows
 from matchmart.operators.lookup import PIECE, lookup
-from matchmart.operators.rows import absent_rows, first_per_key, top_k_resolved
+from matchmart.operators.rows import absent_rows, first_per_key, top_k_in_two_levels, top_k_resolved
 from matchmart.operators.running import with_bands, with_earlier, with_trailing_sums
 from matchmart.operators.similarity import one_edit_pairs
 from tests.support import assert_same_rows, columns_frame, plan_of, rows_of
@@ -123,3 +124,20 @@ def test_constraint_checks_treat_null_as_unknown(spark):
     assert rows_of(repeated_keys(child, ["parent_id"])) == [(9, 2)]
     assert rows_of(null_counts(child, ["parent_id"])) == [("parent_id", 5, 2)]
     assert rows_of(orphans(child, ["parent_id"], parent, "id")) == [("parent_id", 9, 2)]
+
+
+def test_shortlists_merged_in_two_levels_give_the_same_top_rows(spark):
+    rows = spark.range(0, ROWS, 1, 9).selectExpr("id", "hash(id) % 50 AS value")
+    order = [F.desc("value"), "id"]
+    assert rows_of(top_k_in_two_levels(rows, order, 70)) == rows_of(rows.orderBy(*order).limit(70))
+
+
+@pytest.mark.parametrize("count", [0, 5, 1000])
+def test_a_large_table_is_narrowed_to_hardly_more_than_some_keys(spark, as_if_large, count):
+    table = spark.range(ROWS).selectExpr("nullif(id, 1) AS id", "-id AS other")
+    keys = spark.range(0, 3 * count, 3)
+    wanted = set(range(0, 3 * count, 3))
+    near = {row.id for row in narrow_to(table, keys, ["id"]).collect()}
+    assert wanted <= near and len(near) <= count + 3
+    rest = [row for row in rows_of(table) if row[0] not in wanted]
+    assert_same_rows(rows_of(without_keys(table, keys, ["id"])), rest)
