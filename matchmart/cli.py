@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ from matchmart.streaming import jobs as streaming
 Job = Callable[..., DataFrame]
 
 
-def _public_functions(*modules: ModuleType) -> list[Job]:
+def public_functions(*modules: ModuleType) -> list[Job]:
     return [
         function
         for module in modules
@@ -48,8 +48,8 @@ JOBS: dict[str, Job] = {
         merge.insert_new_officials,
         team_merge.merge_team_spellings,
         history.match_version_history,
-        *_public_functions(end_to_end, apply_feed, upkeep, load, reports, quality, analytics),
-        *_public_functions(matching, ratings, estimates, learning, streaming),
+        *public_functions(end_to_end, apply_feed, upkeep, load, reports, quality, analytics),
+        *public_functions(matching, ratings, estimates, learning, streaming),
     )
 }
 
@@ -65,10 +65,10 @@ def _parameter(text: str) -> tuple[str, object]:
         return name, value
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="matchmart", description="Load and analyse match data.")
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="matchmart", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -90,8 +90,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    args = build_parser().parse_args(argv)
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Mapping[str, Job] = JOBS,
+) -> None:
+    args = build_parser(jobs).parse_args(argv)
     parameters = dict(args.set)
     if getattr(args, "output_dir", None):
         parameters["output_dir"] = args.output_dir
@@ -100,7 +104,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("matchmart").setLevel(logging.INFO)
     spark = spark or build_session()
     with scratch_scope(spark):
-        result = JOBS[args.job](spark, args.folder, **parameters)
+        result = jobs[args.job](spark, args.folder, **parameters)
         if args.save:
             result.write.parquet(args.save)
         else:
