@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.llm import jobs
+from matchmart.cli import main
+from matchmart.llm import production
 from matchmart.llm.exact_dedup import drop_exact_duplicates
 from matchmart.llm.packing import pack_pieces
 from matchmart.llm.quality import drop_low_quality
@@ -23,7 +24,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Each row is judged by its text alone. Without a confirmed toxic document, all rows stay.
     """
-    return drop_toxic(docs, jobs.toxicity_model(docs, sf_dir))
+    return drop_toxic(docs, production.toxicity_model(docs, sf_dir))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,17 +34,17 @@ def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row per text: that with the largest id, or with a null id if there is no other."""
-    return drop_exact_duplicates(docs, jobs.KEPT_COPY)
+    return drop_exact_duplicates(docs, production.KEPT_COPY)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row per SimHash group: that with the smallest id, or a null id if it has no other."""
+    """Keep one row per SimHash group: that with the smallest id, of which null comes last."""
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each input row, with its token ids and its place in a sequence."""
-    packed = pack_pieces(jobs.document_pieces(docs))
+    packed = pack_pieces(production.document_pieces(docs))
     return packed.select(*packed.drop("ids").columns, "ids")
 
 
@@ -58,7 +59,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result to the shared folder."""
-    docs = jobs.read_corpus_table(spark, sf_dir)
+    docs = production.read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

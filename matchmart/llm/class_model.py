@@ -1,7 +1,7 @@
 """Scoring documents with a class-based bigram language model.
 
-A text's tokens are its words, with A to Z in lower case, and then an end token. The probability of a
-token is that of its class after the class before it, times that of the token within its class.
+A text's tokens are its words, with A to Z in lower case, and then an end token. The probability of
+a token is that of its class after the class before it, times that of the token within its class.
 
 All counts cover the whole training corpus. The vocabulary grows with it and stays a table. Only its
 frequent end, whose size is a parameter, is sent to the workers; the other words are joined.
@@ -120,8 +120,9 @@ def _frequent_from(vocabulary: DataFrame, max_words: int) -> float:
 
 def _choose_units(vocabulary: DataFrame, n_words: int, words: int, endings: int) -> Units:
     common = top_k(vocabulary, [F.desc("count"), "word"], words).select("word").toArrow()
+    listed = F.broadcast(vocabulary.sparkSession.createDataFrame(common))
     by_ending = (
-        vocabulary.join(F.broadcast(vocabulary.sparkSession.createDataFrame(common)), "word", "anti")
+        vocabulary.join(listed, "word", "left_anti")
         .groupBy(F.right("word", F.lit(ENDING_CHARS)).alias("ending"))
         .agg(F.sum("count").alias("count"), F.count("*").alias("words"))
     )

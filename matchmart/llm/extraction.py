@@ -1,8 +1,8 @@
 """Extracting the main text of web pages by the consensus of each host.
 
-One page can mislead: a short article may lose to a long box beside it. But the pages of a host share
-a few templates. So every page votes for the path of its best container, and all pages are then read
-again at the paths that won on their host.
+One page can mislead: a short article may lose to a long box beside it. But the pages of a host
+share a few templates. So every page votes for the path of its best container, and all pages are
+then read again at the paths that won on their host.
 """
 
 from __future__ import annotations

@@ -1,12 +1,8 @@
-"""The corpus operators with their production settings, over the tables of a data folder.
-
-The folder holds ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, ``toxic``) for some of
-them, and ``pages`` (``page_id``, ``url``, ``html``).
-"""
+"""The corpus operators with their production settings, each as a job over a data folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.llm import toxicity
@@ -14,48 +10,25 @@ from matchmart.llm.batches import whole_text
 from matchmart.llm.class_model import score_documents, train_class_model
 from matchmart.llm.exact_dedup import exact_duplicates
 from matchmart.llm.extraction import extract_main_text
-from matchmart.llm.packing import cut_into_pieces, pack_pieces
+from matchmart.llm.packing import pack_pieces
 from matchmart.llm.piece_coding import encode_and_decode
+from matchmart.llm.production import (
+    BYTE_TOKENIZER,
+    KEPT_COPY,
+    PIECE_MODEL,
+    SHARDS,
+    TOKEN_LIMIT,
+    document_pieces,
+    held_out_from_language_model,
+    held_out_from_toxicity,
+    read_corpus_table,
+    toxicity_model,
+)
 from matchmart.llm.quality import assess_quality
 from matchmart.llm.sharding import assign_shards
 from matchmart.llm.simhash import near_duplicates
 from matchmart.llm.token_counts import count_tokens
 from matchmart.llm.tokenizing import tokenizer_path
-from matchmart.sources.tables import table_path
-
-BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
-TOKEN_LIMIT = 1024
-SHARDS = 16
-# Of equal texts, the one with the largest id is the most recent.
-KEPT_COPY = "largest"
-
-
-def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
-
-
-def _in_fold(fold: int, folds: int) -> Column:
-    """Whether a document lies in one of some fixed folds. A null id lies in none."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
-
-
-def _toxicity_held_out() -> Column:
-    return _in_fold(1, 3)
-
-
-def toxicity_model(docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
-    """A classifier for two thirds of ``docs``. Their labels give its examples and its prior."""
-    labels = read_corpus_table(docs.sparkSession, folder, "labels").where(~_toxicity_held_out())
-    toxic = F.col("toxic").cast("int")
-    [[prior]] = labels.agg(F.avg(toxic)).collect()
-    training = docs.where(~_toxicity_held_out())
-    return toxicity.train_toxicity_model(training, labels.where(toxic == 1), prior or 0.0)
-
-
-def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of at most 2,048 tokens of some documents, each with a checksum of its ids."""
-    pieces = cut_into_pieces(docs, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +66,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_corpus_table(spark, folder)
     return toxicity.score_toxicity(docs, toxicity_model(docs, folder)).select(
         "doc_id",
-        _toxicity_held_out().alias("held_out"),
+        held_out_from_toxicity().alias("held_out"),
         "score",
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
     )
@@ -131,7 +104,7 @@ def sentencepiece_round_trip(
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a class-based model. A seventh is held out of training."""
-    docs, held_out = read_corpus_table(spark, folder), _in_fold(2, 7)
+    docs, held_out = read_corpus_table(spark, folder), held_out_from_language_model()
     model = train_class_model(docs.where(~held_out))
     return score_documents(docs, model).select(
         "doc_id",

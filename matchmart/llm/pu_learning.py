@@ -1,9 +1,9 @@
 """Learning a linear classifier from positive and unlabelled examples alone.
 
-Unlabelled examples are a mix of both classes, with a known share of positives, the prior. Their loss
-as negatives, less the positives' loss as negatives weighted by the prior, therefore estimates the
-loss on the true negatives. A model that memorises its positives drives that estimate below zero,
-which no true loss can be, so training then steps back (Kiryo et al., 2017).
+Unlabelled examples are a mix of both classes, with a known share of positives, the prior. Their
+loss as negatives, less the positives' loss as negatives weighted by the prior, therefore estimates
+the loss on the true negatives. A model that memorises its positives drives that estimate below
+zero, which no true loss can be, so training then steps back (Kiryo et al., 2017).
 """
 
 from __future__ import annotations

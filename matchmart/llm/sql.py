@@ -11,7 +11,8 @@ FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
 BASE_QUALITY_MEASURES = f"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '{_WORD}') AS words,
-           [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '{_WORD}')] AS lines
+           [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '{_WORD}')]
+               AS lines
     FROM documents
 ),
 placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
@@ -21,7 +22,8 @@ windows AS (
 ),
 repeated AS (
     SELECT doc_id, count(DISTINCT place + step) AS n
-    FROM (FROM windows QUALIFY count(run) OVER (PARTITION BY doc_id, run) > 1), range(3) steps (step)
+    FROM (FROM windows QUALIFY count(run) OVER (PARTITION BY doc_id, run) > 1),
+         range(3) steps (step)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words,

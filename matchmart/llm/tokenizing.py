@@ -33,7 +33,7 @@ SEGMENT_BYTES = 2**16
 # A tokenizer library needs hundreds of bytes for every token of a call.
 LIBRARY_BATCH_BYTES = 2**17
 REMEMBERED_WORDS = 600_000
-# Appended to a SentencePiece model, these bytes turn off its dummy prefix and its trimming of spaces.
+# Appended to a SentencePiece model, these bytes turn off its dummy prefix and space trimming.
 _LEAVE_SPACES_ALONE = b"\x1a\x04\x18\x00\x20\x00"
 
 EncodeAll = Callable[[list[str]], list[list[int]]]

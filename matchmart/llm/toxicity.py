@@ -1,7 +1,7 @@
 """Scoring toxicity with a classifier learnt from confirmed toxic documents and unlabelled text.
 
-Moderation yields examples of abuse, but rarely any of harmless text. So no document is ever taken to
-be harmless here: training needs only the ids of toxic ones, and their share of the corpus.
+Moderation yields examples of abuse, but rarely any of harmless text. So no document is ever taken
+to be harmless here: training needs only the ids of toxic ones, and their share of the corpus.
 """
 
 from __future__ import annotations

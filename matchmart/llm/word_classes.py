@@ -1,8 +1,8 @@
 """Exchange clustering: sorting words into the classes under which a bigram model is likeliest.
 
 Up to a constant, the log likelihood of a class bigram model is the sum of ``n log n`` over the
-counts of class pairs, less twice that sum over the counts of classes (Brown et al., 1992). Each word
-in turn is taken out and put where that sum gains most (Kneser and Ney, 1993).
+counts of class pairs, less twice that sum over the counts of classes (Brown et al., 1992). Each
+word in turn is taken out and put where that sum gains most (Kneser and Ney, 1993).
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ def log_likelihood(class_pairs: np.ndarray) -> float:
     return float(_n_log_n(class_pairs).sum() - 2 * _n_log_n(class_pairs.sum(axis=1)).sum())
 
 
-def _gains(class_pairs: np.ndarray, after: np.ndarray, before: np.ndarray, own: float) -> np.ndarray:
+def _gains(
+    class_pairs: np.ndarray, after: np.ndarray, before: np.ndarray, own: float
+) -> np.ndarray:
     """What the pair counts gain, class by class, from a word with these neighbours' classes."""
     now, diagonal = _n_log_n(class_pairs), class_pairs.diagonal()
     across = _n_log_n(class_pairs + after) - now + (_n_log_n(class_pairs.T + before) - now.T)

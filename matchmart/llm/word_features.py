@@ -27,7 +27,7 @@ def _bare_words(texts: pa.StringArray) -> Words:
 
 
 def _features(words: Words) -> Iterator[pa.StringArray]:
-    """Each kind of feature for every distinct word: the word itself, and stems such as ``idio-``."""
+    """Each kind of feature for every distinct word: the word itself, and stems like ``walk-``."""
     folded = pc.utf8_lower(pc.utf8_trim(words.distinct, CLINGING_MARKS))
     yield folded
     lengths = pc.utf8_length(folded)

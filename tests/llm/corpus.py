@@ -10,8 +10,8 @@ import pyarrow as pa
 # Extra columns with names that the operators use themselves.
 CLASHING_NAMES = """
     row_no key document kept keep_id group_size content content_hash variant fingerprint component
-    contested score measures n_words n_tokens size shard slot piece length offset ids word count host
-    path paths confirmed _place _salt _word _bits
+    contested score measures n_words n_tokens size shard slot piece length offset ids word count
+    host path paths confirmed _place _salt _word _bits
 """.split()
 
 ODD_TEXTS = [
@@ -21,8 +21,8 @@ ODD_TEXTS = [
     "one",
     "One  TWO\tthree",
     "  leading and trailing  ",
-    "ÄÖÜ äöü İstanbul ß \U0001f3c6 é ﬁn",
-    "no break   next\u0085line   wide　 space \x1c unit \x00 nul",
+    "ÄÖÜ äöü İstanbul ß \U0001f3c6 e\u0301 ﬁn",
+    "no\u00a0break \u00a0 next\u0085line \u2028 wide\u3000 space \x1c unit \x00 nul",
     "it's  <|endoftext|> we'll<|endoftext|>  <s> </s> <unk> ▁ mark",
     "a #b *c* $5 & <d> | 10%\n\nsame line\nsame line\n \n \nsame line\r\nsame line",
     "春眠不觉晓处处闻啼鸟" * 30,
@@ -58,7 +58,8 @@ def odd_rows():
 def table_of(**columns):
     """A table with some more columns whose names clash."""
     size = len(next(iter(columns.values())))
-    return pa.table(columns | {name: pa.array([name] * size, pa.string()) for name in CLASHING_NAMES})
+    extra = {name: pa.array([name] * size, pa.string()) for name in CLASHING_NAMES}
+    return pa.table(columns | extra)
 
 
 def documents_table(rows):

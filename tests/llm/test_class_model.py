@@ -94,10 +94,10 @@ def test_scores_follow_from_the_counts_with_most_words_joined(spark, as_if_large
 def test_the_job_beats_the_unigram_model_on_held_out_documents(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in records(data_dir, "documents")}
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in texts}
-    counts = Counter(each for n, text in texts.items() if not held_out[n] for each in tokens_of(text))
+    counts = Counter(token for n in texts if not held_out[n] for token in tokens_of(texts[n]))
     expected = [
-        (doc_id, held_out[doc_id], n_tokens, n_known, counts.total(), pytest.approx(score, rel=1e-9))
-        for doc_id, (n_tokens, n_known, score) in zip(texts, base_scores(texts.values(), counts))
+        (doc_id, held_out[doc_id], *sizes, counts.total(), pytest.approx(score, rel=1e-9))
+        for doc_id, (*sizes, score) in zip(texts, base_scores(texts.values(), counts))
     ]
     rows = sorted(jobs.language_model_scores(spark, data_dir).collect())
     assert [row[:6] for row in rows] == sorted(expected)

@@ -22,9 +22,11 @@ LAYOUTS = [
     <section id=comments>{f"<article><p>{CHATTER}</p></article>" * 9}</section></main>""",
     f"""<div class="cookieNotice">{CHATTER}</div><div class="post tag-social"><h1>Title</h1>
     <div class=text><p>{FIRST}<div class="ad-slot">Buy</div><p>{SECOND}</div>{LINKS}
-    <form><label>Mail</label><textarea><p>Hi</textarea></form></div><div id=sidebar>{CHATTER}</div>""",
+    <form><label>Mail</label><textarea><p>Hi</textarea></form></div>
+    <div id=sidebar>{CHATTER}</div>""",
     f"""<form><div class="content-and-sidebar"><div><h1><a href=/>Title</a></h1>{BODY}
-    <p style="display: none">Unseen</p><button>More</button></div></div></form><div>Imprint</div>""",
+    <p style="display: none">Unseen</p><button>More</button></div></div></form>
+    <div>Imprint</div>""",
     f"""<TABLE><TR><TD>{LINKS}<TD><H1>Title</H1>{FIRST}<BR> <BR>{SECOND}<TR><TD>Imprint</TABLE>""",
     f"""<div class=a><div class=b><h1>Title</h1><section><p>{FIRST}</section><section><p>{SECOND}
     </section></div><div class=c>{f"<div class=d><p>{CHATTER}</div>" * 2}</div></div>""",
@@ -51,13 +53,13 @@ def test_furniture_is_left_out_of_any_layout(layout):
     [
         ("plain text, 1 < 2", "plain text, 1 < 2"),
         ("<p>a &amp;amp; b&nbsp;&#233;&#x1F3C6; &lt;i&gt; &am", "a &amp; b é\U0001f3c6 <i> &am"),
-        ("<p> one\n\t<b>t</b>wo<br>three </p><p> </p><ul><li>4<li>5</ul>", "one two three\n\n4\n\n5"),
+        ("<p> one\n\t<b>t</b>wo<br>3 </p><p> </p><ul><li>4<li>5</ul>", "one two 3\n\n4\n\n5"),
         ("<p><b>bold<br><p>next</i></div></p>tail", "bold\n\nnext\n\ntail"),
         ("<title>T</title><script>a='</p><p>x'</script><style>p{}</style><!-- <p>c -->ok", "ok"),
         ("<p title='a > b'>text<svg><text>no</text></svg><img alt=\"x\"> on<p", "text on"),
         ("<p>seen<script>never closed<p>unseen", "seen"),
         ("<nav>only a menu</nav><footer>and a footer</footer>", ""),
-        ("<p>&#" + "9" * 5000 + ";", "�"),
+        ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
     ],
     ids=range(9),
 )
@@ -67,9 +69,9 @@ def test_markup_is_read_as_a_browser_reads_it(markup, expected):
 
 def test_no_markup_is_too_broken_deep_or_long():
     dice = random.Random(0)
-    parts = "<p> </p> <div> </div> <li> <td> <h1> <svg> </svg> <form> <a </a> <!-- = ' \" > & x".split()
+    parts = "<p> </p> <div> </div> <li> <td> <h1> <svg> </svg> <form> <a </a> <!-- = ' \" > & x"
     for _ in range(2000):
-        page = Page(" ".join(dice.choices(parts, k=30)))
+        page = Page(" ".join(dice.choices(parts.split(), k=30)))
         assert page.best_path() is None or page.main_text([page.best_path()])[0]
     assert own_text("<div><b>" * 20_000 + "deep" + "</i>" * 20_000) == "deep"
     assert own_text("<p>word" * 30_000).count("word") == 30_000
@@ -81,14 +83,12 @@ def test_paths_leave_out_what_varies_between_pages():
 
 
 def test_the_host_outvotes_a_page_that_misleads(spark, as_if_large):
-    def page(number, text, kind="story"):
+    def page(number, text):
+        kind = "story" if number > 2 else "faq"
         return f"<div class='{kind} n{number}'><p>{text}</div><div class=box><p>{FIRST}</div>"
 
     texts = {number: prose(number, 90) for number in range(12)} | {12: "Short.", 13: ""}
-    rows = [
-        (number, f"https://News.example:80/{number}", page(number, text, "story" if number > 2 else "faq"))
-        for number, text in texts.items()
-    ]
+    rows = [(n, f"https://News.example:80/{n}", page(n, text)) for n, text in texts.items()]
     expected = [(number, url, texts[number]) for number, url, _ in rows]
     others = [
         ((20, "http://lone.example/", page(20, "Short.")), FIRST),

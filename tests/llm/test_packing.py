@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from matchmart.llm import jobs
+from matchmart.llm import jobs, production
 from matchmart.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from matchmart.llm.packing_plan import fit_patterns, plan_packing
 from tests.llm.corpus import documents, odd_rows
@@ -66,7 +66,7 @@ def test_a_plan_for_billions_of_pieces_stays_small():
 
 
 def test_odd_rows_are_cut_packed_and_assembled_without_loss(spark, tokenizer_file, as_if_large):
-    path = tokenizer_file(jobs.BYTE_TOKENIZER)
+    path = tokenizer_file(production.BYTE_TOKENIZER)
     packed = pack_pieces(cut_into_pieces(documents(spark, odd_rows()), path, 64), 64)
     placed = packed.collect()
     assert_same_rows([row[:5] for row in placed], plain_pieces(odd_rows(), path, 64))
@@ -85,7 +85,7 @@ def test_pieces_that_fit_no_sequence_are_refused(spark):
 
 def test_the_job_needs_hardly_more_sequences_than_its_tokens_fill(spark, data_dir, tokenizer_file):
     rows = [(row["doc_id"], row["text"]) for row in records(data_dir, "documents")]
-    pieces = plain_pieces(rows, tokenizer_file(jobs.BYTE_TOKENIZER), 2048)
+    pieces = plain_pieces(rows, tokenizer_file(production.BYTE_TOKENIZER), 2048)
     placed = jobs.packed_pieces(spark, data_dir).collect()
     assert_same_rows([row[:5] for row in placed], [(*p[:4], zlib.crc32(p[4])) for p in pieces])
     assert count_sequences(placed, 2048) <= sum(row.length for row in placed) / 2048 + 2

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from matchmart.llm import jobs
+from matchmart.llm import jobs, production
 from matchmart.llm.piece_coding import (
     Decoder,
     StreamEncoder,
@@ -36,7 +36,7 @@ def unigram_model(pieces):
 
 @pytest.fixture(scope="module")
 def bpe_model(tokenizer_file):
-    return Path(tokenizer_file(jobs.PIECE_MODEL)).read_bytes()
+    return Path(tokenizer_file(production.PIECE_MODEL)).read_bytes()
 
 
 def test_the_stream_finds_the_ids_that_merging_does(bpe_model):
@@ -65,7 +65,8 @@ def test_unigram_models_give_the_most_likely_path(across_words):
     texts = {"".join(dice.choices(letters, k=dice.randint(1, 5))) for _ in range(150)}
     texts |= {"▁", "▁a", "▁bc", "dd"}
     # Scores in 64ths add up exactly, in single precision as in double.
-    content = unigram_model((text, -dice.randint(64, 999) / 64, Kind.NORMAL) for text in sorted(texts))
+    pieces = [(text, -dice.randint(64, 999) / 64, Kind.NORMAL) for text in sorted(texts)]
+    content = unigram_model(pieces)
     samples = ["".join(dice.choices("aabbcc  de", k=dice.randrange(80))) for _ in range(500)]
     library = SentencePieceProcessor(model_proto=content)
     encoded = viterbi_encoder(content).encode(pa.array(samples))
@@ -89,7 +90,7 @@ def test_any_ids_decode_as_in_the_library(bpe_model):
 
 
 def test_odd_rows_make_the_round_trip(spark, tokenizer_file):
-    path, rows = tokenizer_file(jobs.PIECE_MODEL), odd_rows()
+    path, rows = tokenizer_file(production.PIECE_MODEL), odd_rows()
     result = decode_pieces(encode_pieces(documents(spark, rows), path), path).collect()
     encoded = library_ids(path, [text for _, text in rows])
     # The model's own mark for a space is the one character that does not come back.
@@ -97,11 +98,12 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer_file):
         (doc_id, tuple(ids), (text or "").replace("▁", " "), "score")
         for (doc_id, text), ids in zip(rows, encoded)
     ]
-    assert_same_rows([(row.doc_id, tuple(row.ids), row.text, row.score) for row in result], expected)
+    actual = [(row.doc_id, tuple(row.ids), row.text, row.score) for row in result]
+    assert_same_rows(actual, expected)
 
 
 def test_the_job_encodes_as_the_library_does(spark, data_dir, tokenizer_file):
     texts = {row["doc_id"]: row["text"] for row in records(data_dir, "documents")}
-    encoded = library_ids(tokenizer_file(jobs.PIECE_MODEL), texts.values())
+    encoded = library_ids(tokenizer_file(production.PIECE_MODEL), texts.values())
     expected = [(n, ids, len(ids), text, True) for (n, text), ids in zip(texts.items(), encoded)]
     assert sorted(jobs.sentencepiece_round_trip(spark, data_dir).collect()) == sorted(expected)

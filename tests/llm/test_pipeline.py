@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from matchmart.llm import jobs
+from matchmart.llm import jobs, production
 from matchmart.scratch import materialize
 from tests.llm.corpus import documents_table, ids_and_texts, odd_rows, prose, words_of
 from tests.llm.test_extraction import pages_table
@@ -32,8 +32,8 @@ FIRST_COLUMNS = {
 
 
 def write_corpus(folder, rows, labels):
-    columns = {"doc_id": pa.array(labels, pa.int64()), "toxic": pa.array(labels.values(), pa.int32())}
-    pq.write_table(pa.table(columns), folder / "labels.parquet")
+    ids, toxic = pa.array(labels, pa.int64()), pa.array(labels.values(), pa.int32())
+    pq.write_table(pa.table({"doc_id": ids, "toxic": toxic}), folder / "labels.parquet")
     pq.write_table(documents_table(rows), folder / "documents.parquet")
     pq.write_table(pages_table([]), folder / "pages.parquet")
     return str(folder)
@@ -61,13 +61,13 @@ def test_every_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path, toke
     distinct = list({text: (doc_id, text) for doc_id, text in by_id}.values())
     dissimilar = [row for row in distinct if row != near_copy]
 
-    docs = jobs.read_corpus_table(spark, folder)
+    docs = production.read_corpus_table(spark, folder)
     *filters, (_, pack) = corpus_pipeline.STAGES
     for (_, stage), expected in zip(filters, (harmless, sound, distinct, dissimilar), strict=True):
         docs = materialize(stage(spark, docs, folder))
         assert_same_rows(ids_and_texts(docs), expected)
 
     placed = pack(spark, docs, folder).collect()
-    expected = plain_pieces(dissimilar, tokenizer_file(jobs.BYTE_TOKENIZER), 2048)
+    expected = plain_pieces(dissimilar, tokenizer_file(production.BYTE_TOKENIZER), 2048)
     assert_same_rows([(*row[:4], row.ids) for row in placed], expected)
     assert count_sequences(placed, 2048) <= sum(row.length for row in placed) / 2048 + 2

@@ -46,8 +46,8 @@ def test_suffixes_prefixes_and_repeats_equal_those_found_by_brute_force(alphabet
         suffixes = [symbols[start:] for start in range(len(symbols))]
         order = suffix_array(np.array(symbols))
         assert [suffixes[start] for start in order] == sorted(suffixes)
-        neighbours = zip([[], *sorted(suffixes)], sorted(suffixes))
-        assert list(lcp_array(np.array(symbols), order)) == [len(commonprefix(n)) for n in neighbours]
+        prefixes = map(commonprefix, zip([[], *sorted(suffixes)], sorted(suffixes)))
+        assert list(lcp_array(np.array(symbols), order)) == list(map(len, prefixes))
 
         ends = [
             start + max((len(commonprefix([own, s])) for s in suffixes if s is not own), default=0)
@@ -61,9 +61,10 @@ def test_texts_of_one_batch_are_measured_apart():
     dice, rules = random.Random(1), Rules(min_repeat=4)
     texts = ["".join(dice.choices(["a ", "bé ", "c\n", " "], k=n % 60)) for n in range(300)] * 2
     for text, measured in zip(texts[5:], measure_texts(pa.array(texts)[5:], rules).to_pylist()):
-        spans = [range(s["start"], s["start"] + s["length"]) for s in measured.pop("repeated_spans")]
+        spans = measured.pop("repeated_spans")
+        covered = {span["start"] + step for span in spans for step in range(span["length"])}
         assert tuple(measured.values()) == plain_measures(text, 4)
-        assert {place for span in spans for place in span} == in_repeated_windows(words_of(text), 4)
+        assert covered == in_repeated_windows(words_of(text), 4)
 
 
 def test_a_very_long_text_of_one_word():
@@ -74,7 +75,7 @@ def test_a_very_long_text_of_one_word():
 
 def test_odd_rows_are_measured_and_filtered_one_by_one(spark):
     docs = documents(spark, odd_rows())
-    result = assess_quality(docs).select("doc_id", *BASE_MEASURES, "covered_chars", "longest_repeat")
+    result = assess_quality(docs).drop("repeated_spans", "base_failed", "kept")
     expected = [(doc_id, *plain_measures(text, Rules.min_repeat)) for doc_id, text in odd_rows()]
     assert_same_rows(rows_of(result), expected)
     long_enough = [row for row in odd_rows() if len(words_of(row[1])) >= 50]

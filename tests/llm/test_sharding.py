@@ -90,7 +90,7 @@ def test_the_job_balances_bytes_with_built_in_expressions_only(spark, data_dir):
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
     assert_same_rows(
         [(row.doc_id, row.size, row.text_crc32, row.law, row.grown_shard) for row in rows],
-        [(doc_id, len(text) + 1, zlib.crc32(text), "bytes", None) for doc_id, text in texts.items()],
+        [(n, len(text) + 1, zlib.crc32(text), "bytes", None) for n, text in texts.items()],
     )
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
     for row in rows:

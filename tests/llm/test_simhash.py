@@ -27,7 +27,7 @@ def signed(bits):
 
 def plain_fingerprint(text):
     words = words_of(ascii_lower(text))
-    shingles = [words[start : start + 4] for start in range(max(1, len(words) - 3))] if words else []
+    shingles = [words[start : start + 4] for start in range(max(1, len(words) - 3)) if words]
     hashes = [f"{xxhash.xxh64_intdigest(' '.join(each).encode(), 42):064b}" for each in shingles]
     bits = ("01"[2 * column.count("1") > len(hashes)] for column in zip(*hashes))
     return signed(int("0" + "".join(bits), 2))

@@ -6,7 +6,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from matchmart.llm import jobs, tokenizing
+from matchmart.llm import jobs, production, tokenizing
 from matchmart.llm.batches import balanced_batches
 from matchmart.llm.token_counts import count_tokens
 from tests.llm.corpus import documents, odd_rows
@@ -14,8 +14,8 @@ from tests.support import assert_same_rows, records, rows_of
 
 # Made-up fragments that meet at every kind of boundary.
 FRAGMENTS = [
-    *"a B 1 . é 梦 's 'll the <|endoftext|> <s> ▁ ́ \U0001f3c6".split(),
-    *"     \n\t\r \u0085  　᠎​\x1c\x00",
+    *"a B 1 . é 梦 's 'll the <|endoftext|> <s> ▁ \u0301 \U0001f3c6".split(),
+    *"     \n\t\r\u00a0\u0085\u2003\u2028\u3000\u180e\u200b\x1c\x00",
 ]
 
 
@@ -55,7 +55,7 @@ def test_splitting_batching_and_forgetting_change_no_id(tokenizer_file, monkeypa
 
 
 def test_odd_rows_are_counted_one_by_one(spark, tokenizer_file):
-    path, rows = tokenizer_file(jobs.BYTE_TOKENIZER), odd_rows()
+    path, rows = tokenizer_file(production.BYTE_TOKENIZER), odd_rows()
     encoded = library_ids(path, [text for _, text in rows])
     expected = [(n, len((text or "").encode()), len(ids)) for (n, text), ids in zip(rows, encoded)]
     assert_same_rows(rows_of(count_tokens(documents(spark, rows), path)), expected)
@@ -63,7 +63,7 @@ def test_odd_rows_are_counted_one_by_one(spark, tokenizer_file):
 
 def test_the_job_counts_as_the_library_does(spark, data_dir, tokenizer_file):
     rows = records(data_dir, "documents")
-    encoded = library_ids(tokenizer_file(jobs.BYTE_TOKENIZER), [row["text"] for row in rows])
+    encoded = library_ids(tokenizer_file(production.BYTE_TOKENIZER), [row["text"] for row in rows])
     expected = [
         (row["doc_id"], len(row["text"].encode()), len(ids), len(ids) > 1024)
         for row, ids in zip(rows, encoded)

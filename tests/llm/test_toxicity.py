@@ -40,9 +40,8 @@ def test_unconfirmed_insults_are_found_and_odd_rows_left_alone(spark):
     toxic = [(1000 + n, insulting(n, dice.choice(["", "ed", "ing", "er"]))) for n in range(1, 101)]
     rows = [*odd_rows(), *toxic, *((2000 + n, prose(500 + n, 70)) for n in range(400))]
     confirmed = columns_frame(spark, doc_id=[None, 1001, 99999, *range(1001, 1041)])
-    model = train_toxicity_model(
-        documents(spark, rows), confirmed, len(toxic) / len(rows), max_confirmed=30, max_unlabelled=400
-    )
+    prior, bounds = len(toxic) / len(rows), {"max_confirmed": 30, "max_unlabelled": 400}
+    model = train_toxicity_model(documents(spark, rows), confirmed, prior, **bounds)
 
     unseen = [(1, insulting(777, "ish")), (None, insulting(778, "")), *toxic[40:]]
     docs = documents(spark, odd_rows() + unseen)
