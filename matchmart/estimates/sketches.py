@@ -96,10 +96,10 @@ def attendance_quantiles(
     return (
         with_merge_group(matches.where(F.isnotnull("attendance")))
         .groupBy("edition_year", "merge_group")
-        .agg(F.count("*").alias("count"), F.max("attendance").alias("highest"), sketch.alias("part"))
+        .agg(F.count("*").alias("n"), F.max("attendance").alias("highest"), sketch.alias("part"))
         .rollup("edition_year")
         .agg(
-            F.sum("count").alias("match_count"),
+            F.sum("n").alias("match_count"),
             F.max("highest").alias("highest"),
             F.kll_merge_agg_double("part").alias("sketch"),
         )

@@ -43,8 +43,9 @@ def _reassigned(matches: DataFrame, removed: DataFrame) -> DataFrame:
     for column, table in successors.items():
         matches = mark_possible(matches, table, [column], f"check_{column}")
     suspects = matches.where("check_home_team_id OR check_away_team_id")
+    lookups = [Lookup(table, column, "left") for column, table in successors.items()]
     return (
-        lookup_all(suspects, [Lookup(table, column, "left") for column, table in successors.items()])
+        lookup_all(suspects, lookups)
         .where("new_home_team_id IS NOT NULL OR new_away_team_id IS NOT NULL")
         .withColumns({column: F.coalesce(f"new_{column}", column) for column in _TEAM_COLUMNS})
     )

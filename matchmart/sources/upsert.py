@@ -1,8 +1,8 @@
 """Parquet tables whose rows can be replaced by key, in a way that survives a stop at any point.
 
 The files at the top of a table's folder are its base. An upsert leaves them alone and writes only
-the changed rows, as the next numbered folder below ``_changes``. Readers here take the latest row of
-each key. Other Parquet readers see just the base, until a compaction folds the changes into it.
+the changed rows, as the next numbered folder below ``_changes``. Readers here take the latest row
+of each key. Other Parquet readers see just the base, until a compaction folds the changes into it.
 """
 
 from __future__ import annotations

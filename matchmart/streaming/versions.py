@@ -1,4 +1,4 @@
-"""Remembering which version of each match a stream has applied, since messages come in any order."""
+"""Remembering which version of each match a stream has applied, as messages come in any order."""
 
 from __future__ import annotations
 

@@ -205,7 +205,8 @@ def test_dropped_rows_are_kept_unaltered(spark, odd_dir, tmp_path):
 
 
 def test_the_flat_table_has_a_folder_per_edition(spark, odd_dir, tmp_path):
-    years = {row.edition_year for row in flatten_match_model(spark, odd_dir, str(tmp_path)).collect()}
+    flat = flatten_match_model(spark, odd_dir, str(tmp_path))
+    years = {row.edition_year for row in flat.collect()}
     folders = {path.name for path in (tmp_path / "flat_matches.parquet").glob("*/")}
     assert folders == {f"edition_year={year or '__HIVE_DEFAULT_PARTITION__'}" for year in years}
 
@@ -213,9 +214,10 @@ def test_the_flat_table_has_a_folder_per_edition(spark, odd_dir, tmp_path):
 def test_merging_teams_changes_nothing_but_their_ids(spark, odd_dir, tmp_path):
     merged = merge_team_spellings(spark, odd_dir, str(tmp_path))
     survivor = dict(rows_of(merged.select("old_team_id", "team_id")))
-    teams = [team for team in records(odd_dir, "stored_teams") if team["team_id"] in survivor.values()]
+    kept, sides = set(survivor.values()), ("home_team_id", "away_team_id")
+    teams = [team for team in records(odd_dir, "stored_teams") if team["team_id"] in kept]
     matches = [
-        row | {side: survivor.get(row[side], row[side]) for side in ("home_team_id", "away_team_id")}
+        row | {side: survivor.get(row[side], row[side]) for side in sides}
         for row in records(odd_dir, "stored_matches")
     ]
     assert len(teams) == len(survivor) - 4

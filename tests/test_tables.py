@@ -101,13 +101,14 @@ def test_an_upsert_that_broke_off_leaves_no_trace(counters, monkeypatch):
 
 
 def test_a_batch_takes_effect_once_even_across_a_compaction(spark, counters):
+    updates = columns_frame(spark, key=[1])
     for batch_id in (7, 7, 8, 8):
-        update_once(counters, columns_frame(spark, key=[1]), {"value": F.col("value") + 1}, batch_id)
+        update_once(counters, updates, {"value": F.col("value") + 1}, batch_id)
         counters.compact()
     assert counters.read().where("key = 1").first().value == 2
 
 
-def test_a_compaction_keeps_all_rows_and_columns_and_leaves_a_plain_table(spark, counters, tmp_path):
+def test_a_compaction_leaves_a_plain_table_with_all_rows_and_columns(spark, counters, tmp_path):
     noted = counters.with_columns(optional("note", TEXT))
     noted.upsert(columns_frame(spark, key=[4, 2], value=[7, 8], note=["new", "changed"]))
     count_up(counters)
