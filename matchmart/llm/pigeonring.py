@@ -132,7 +132,8 @@ def spanning_links(fingerprints: DataFrame, distance: int, bucket_rows: int = 20
             break
         entries = materialize(lookup(entries, crowded, BUCKET, "left"))
         settled.append(entries.where("varying IS NULL").select("fingerprint", *BUCKET))
-        pending = entries.where("varying IS NOT NULL").selectExpr("fingerprint", "varying AS ring")
+        # Different buckets can lead to the same ring.
+        pending = entries.selectExpr("fingerprint", "varying AS ring").dropna().distinct()
 
     buckets = union_all([entries, *settled]).repartition(*BUCKET).sortWithinPartitions(*BUCKET)
     return map_batches(buckets, partial(_link, distance=distance), "src long, dst long").distinct()
