@@ -39,7 +39,7 @@ IMPLIED_ENDS = {
 ADVERT_WORDS = _names("ad ads adv advert adverts advertisement advertising sponsor sponsored promo")
 FURNITURE_WORDS = ADVERT_WORDS | _names(
     """nav navbar navigation menu menubar toolbar breadcrumb breadcrumbs pagination pager footer
-    foot contentinfo copyright sidebar side aside complementary widget related recommended share
+    foot contentinfo copyright sidebar side aside complementary related recommended share
     sharing social banner cookie cookies consent gdpr notice alert popup modal dialog newsletter
     subscribe signup login search comment comments reply replies respond disqus"""
 )
