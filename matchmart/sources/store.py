@@ -91,8 +91,12 @@ def working_tables(
     """Tables of the model in a folder. Those that it lacks start as copies of the stored ones."""
     spark = stored[needed[0]].sparkSession
     tables = model_tables(spark, folder)
-    map_concurrently(spark, lambda table: working_copy(stored[table], tables[table].path), needed)
-    return {table: tables[table] for table in needed}
+
+    def prepare(table: Table) -> KeyedTable:
+        working_copy(stored[table], tables[table].path)
+        return tables[table].for_writing()
+
+    return map_concurrently(spark, prepare, needed)
 
 
 def tables_to_extend(spark: SparkSession, folder: str) -> dict[Table, KeyedTable]:
@@ -100,7 +104,7 @@ def tables_to_extend(spark: SparkSession, folder: str) -> dict[Table, KeyedTable
     if read_status(spark, folder) is None and not _uses_stored_names(spark, folder):
         write_status(spark, folder, Status(finished=True))
     tables = model_tables(spark, folder)
-    return map_concurrently(spark, lambda table: tables[table].created(), TABLES)
+    return map_concurrently(spark, lambda table: tables[table].for_writing(), TABLES)
 
 
 def write_dimensions(model: Model, folder: str, run_id: str | None = None) -> None:

@@ -42,10 +42,13 @@ class KeyedTable:
         """The same table with a writer's bookkeeping columns, which are null in others' rows."""
         return replace(self, schema=StructType([*self.schema, *extra]))
 
-    def created(self) -> KeyedTable:
-        """This table, written without rows if it isn't there yet."""
+    def for_writing(self) -> KeyedTable:
+        """This table as a complete folder, made empty if it is missing or from a single file."""
+        self._finish_rewrite()
         if not files.exists(self.spark, self.path):
-            replace_table(read_or_empty(self.spark, self.path, self.schema), self.path)
+            self.overwrite(read_or_empty(self.spark, self.path, self.schema))
+        elif files.is_file(self.spark, self.path):
+            self.rewrite(self.spark.read.parquet(self.path))
         return self
 
     def read(self) -> DataFrame:
@@ -65,13 +68,13 @@ class KeyedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are all new."""
-        self._make_writable()
+        self._finish_rewrite()
         append_rows(rows.select(*self.schema.names), self.path)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows with distinct keys, all of them or none."""
-        self._make_writable()
-        folder = self._step_folder(len(self.created()._step_folders()))
+        self._finish_rewrite()
+        folder = self._step_folder(len(self._step_folders()))
         rows, observation = observed(rows.select(*self.schema.names), changes=F.count("*"))
         replace_table(rows, folder)
         if observation.get["changes"]:
@@ -122,12 +125,6 @@ class KeyedTable:
         if staged := self._staged_copy():
             self.overwrite(self.spark.read.parquet(staged))
 
-    def _make_writable(self) -> None:
-        """Finish a rewrite that broke off, and turn a table that is a single file into a folder."""
-        self._finish_rewrite()
-        if files.is_file(self.spark, self.path):
-            self.rewrite(self.spark.read.parquet(self.path))
-
     def _step_folder(self, step: int) -> str:
         return f"{self.path}/_changes/{STEP}={step}"
 

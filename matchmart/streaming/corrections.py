@@ -34,14 +34,15 @@ def start_corrections(
     """
     spark = feed.sparkSession
     tables, rejected = model_tables(spark, model_dir), rejected_corrections(spark, model_dir)
-    applied = applied_versions(spark, model_dir).created()
+    matches = tables[MATCHES].for_writing()
+    applied = applied_versions(spark, model_dir).for_writing()
 
     def apply_batch(messages: DataFrame, batch_id: int) -> None:
         screened = materialize(rules.with_invalid_reason(materialize(messages), read_model(tables)))
         rejected.write(rules.rejected(screened), batch_id)
         changes = newer_versions(rules.accepted(screened), applied)
         # The versions are noted last, so that a repeated batch finds the same changes.
-        tables[MATCHES].upsert(changes)
+        matches.upsert(changes)
         applied.upsert(changes)
 
     return start_batches(feed, apply_batch, model_dir, "corrections", trigger)

@@ -79,7 +79,7 @@ def start_feed_health(
     long after it is repeated. The state store therefore keeps one small entry per message.
     """
     spark = feed.sparkSession
-    hours = hours_table(spark, output_dir).created()
+    hours = hours_table(spark, output_dir).for_writing()
     values = {name: F.zeroifnull(name) + F.col(f"new_{name}") for name in _MESSAGE_COUNTS}
     values["deliveries"] = F.col("so_far")
 

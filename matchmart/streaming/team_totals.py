@@ -55,8 +55,8 @@ def start_team_totals(
     to other teams, and never recounts the matches that it doesn't mention.
     """
     spark = feed.sparkSession
-    totals = totals_table(spark, output_dir).created()
-    counted = counted_versions(spark, output_dir).created()
+    totals = totals_table(spark, output_dir).for_writing()
+    counted = counted_versions(spark, output_dir).for_writing()
     sums = {name: F.zeroifnull(name) + F.col(f"more_{name}") for name in _MEASURES}
 
     def count_batch(messages: DataFrame, batch_id: int) -> None:

@@ -41,8 +41,9 @@ def test_no_writer_hides_the_matches_of_another(spark, tmp_path, stream_first):
 
 
 def sized_model(folder, size):
+    """A model in which every growing table is a folder with ``size`` rows."""
     numbers = range(1, size + 1)
-    return write_tables(
+    write_tables(
         folder,
         stored_matches=[match(number) for number in numbers],
         stored_editions=[(1, 2002)],
@@ -52,6 +53,11 @@ def sized_model(folder, size):
         stored_teams=[(number, f"Team {number}", None) for number in numbers],
         stored_officials=[(number, f"Official {number}", None) for number in numbers],
     )
+    for table in list(folder.glob("*.parquet")):
+        part = table.rename(folder / "part.parquet")
+        table.mkdir()
+        part.rename(table / part.name)
+    return str(folder)
 
 
 def offers(numbers, score=(1, 0)):
@@ -91,4 +97,5 @@ def test_a_batch_costs_the_same_beside_a_larger_model(spark, tmp_path, as_if_lar
         return work_of(spark, lambda: start().awaitTermination())
 
     small, large = work_beside(10), work_beside(5000)
-    assert large == small and small["written"] > 0
+    # New members get other ids, which may fall into other partitions.
+    assert large == pytest.approx(small, abs=10) and small["written"] > 0
