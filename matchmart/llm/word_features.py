@@ -14,6 +14,7 @@ from matchmart.llm.words import Words, places_in
 
 # A stem is the beginning of a word. It lets all inflections count towards one weight.
 STEM_CHARS = (4, 5, 6, 7)
+CONTEXT_WORDS = 800
 # Punctuation beyond ASCII that clings to words.
 CLINGING_MARKS = "¡¿«»‹›“”„‘’‚…–—、。，！？"
 
@@ -52,8 +53,9 @@ def feature_matrix(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ascending text numbers, feature numbers and values of the features that occur.
 
-    A value is a count, damped by the root of the text's length: a stray word means less in a book
-    than in a line, but a long text can't hide many.
+    A value is a count, damped by the root of the text's length: a stray word means less on a page
+    than in a line. But each is diluted by ``CONTEXT_WORDS`` at most, so no text is long enough to
+    hide a passage.
     """
     words = _bare_words(texts)
     size, pairs = max(1, len(vocabulary)), []
@@ -63,4 +65,5 @@ def feature_matrix(
         pairs.append(words.owners[known] * size + columns[known])
     pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
     rows, columns = np.divmod(pairs, size)
-    return rows, columns, counts / np.sqrt(1 + words.counts() / 100)[rows]
+    diluting_words = np.minimum(words.counts()[rows], CONTEXT_WORDS * counts)
+    return rows, columns, counts / np.sqrt(1 + diluting_words / 100)

@@ -43,7 +43,8 @@ def test_unconfirmed_insults_are_found_and_odd_rows_left_alone(spark):
     prior, bounds = len(toxic) / len(rows), {"max_confirmed": 30, "max_unlabelled": 400}
     model = train_toxicity_model(documents(spark, rows), confirmed, prior, **bounds)
 
-    unseen = [(1, insulting(777, "ish")), (None, insulting(778, "")), *toxic[40:]]
+    buried = " ".join([prose(779, 50_000), *(insulting(seed, "") for seed in range(780, 783))])
+    unseen = [(1, insulting(777, "ish")), (None, insulting(778, "")), (2, buried), *toxic[40:]]
     docs = documents(spark, odd_rows() + unseen)
     scored = [(row.doc_id, round(row.score)) for row in score_toxicity(docs, model).collect()]
     assert_same_rows(scored, [(n, 0) for n, _ in odd_rows()] + [(n, 1) for n, _ in unseen])
