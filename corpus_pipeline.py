@@ -58,11 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to the shared folder."""
+    """Apply the stages to the folder's documents. Each reads what the last one wrote as Parquet."""
+    *filters, last = (stage for _, stage in STAGES)
     docs = production.read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
+    for stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":

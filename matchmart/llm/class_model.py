@@ -205,8 +205,9 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     probability), ``perplexity``, and ``base_score``: the log10 probability under an add-one
     unigram model of the same counts, to compare with.
 
-    A null or empty text is just the end token. Every row is scored on its own, whatever its id.
-    Other columns are ignored; no rows give no rows.
+    Texts of any length are scored whole, and a null or empty one is just the end token. Every row
+    is scored on its own, even if its id is null or repeated. Other columns are ignored; no rows
+    give no rows.
     """
     spark = docs.sparkSession
     tables = spark.sparkContext.broadcast(model.tables)

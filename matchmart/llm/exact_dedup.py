@@ -56,8 +56,9 @@ def exact_duplicates(
     one column per entry of ``digests``, computed from the normalised text. The smallest id stays,
     or the largest. Texts count as equal only if their bytes are, whatever their hashes.
 
-    Null and empty texts form one group. Of repeated rows exactly one is kept, and a null id stays
-    only if its group has no other. Other columns are ignored; no rows give no rows.
+    Texts of any length are compared whole, and null and empty ones form one group. Of repeated
+    rows exactly one is kept, and a null id stays only if its group has no other. Other columns are
+    ignored; no rows give no rows.
     """
     digests = digests or {}
     content = normalize(whole_text())

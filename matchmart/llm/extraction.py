@@ -75,9 +75,9 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     may be a stored result of :func:`host_paths`; by default the pages vote themselves. A page that
     has no winning path, or no host, is read at its own best container, and its ``path`` is null.
 
-    Null or empty html gives the empty text, and broken markup is read as far as it goes. Every row
-    votes and is extracted, whatever its id; of paths with equal votes, the first in text order
-    leads. Other columns are ignored; no rows give no rows.
+    Html of any length is read whole, even if it is broken, and null or empty html gives the empty
+    text. Every row votes and is extracted, even if its id is null or repeated; of paths with equal
+    votes, the first in text order leads. Other columns are ignored; no rows give no rows.
     """
     winners = materialize(host_paths(pages)) if winners is None else winners
     located = pages.select(

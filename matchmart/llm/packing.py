@@ -51,8 +51,8 @@ def cut_into_pieces(
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, as little-endian
     unsigned 32-bit numbers. Only a document's first piece can be shorter than the capacity.
 
-    A null or empty text is one piece that holds the end id. Every row is cut on its own, whatever
-    its id. Other columns are ignored; no rows give no rows.
+    A null or empty text is one piece that holds the end id. Every row is cut on its own, even if
+    its id is null or repeated. Other columns are ignored; no rows give no rows.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
 
@@ -104,8 +104,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length``, keeping other columns.
 
     Only the histogram of lengths is collected. The pieces of a length are then counted off in many
-    blocks, so one that a third of the corpus has is spread like any other. Repeated rows are
-    pieces of their own; no rows give no rows.
+    blocks, so one that a third of the corpus has is spread like any other. Pieces of equal
+    length may swap places between runs. Repeated rows are separate pieces; no rows give no rows.
     """
     spark = pieces.sparkSession
     rows = pieces.drop("sequence_id", "offset")

@@ -109,8 +109,10 @@ def encode_pieces(
 ) -> DataFrame:
     """Add each text's ids under a unigram or BPE model, as the SentencePiece library gives them.
 
-    No begin or end id is added, and nothing is shuffled. Null and empty texts have no ids. Every
-    row is encoded on its own, and keeps its columns, but for one named ``target``.
+    No begin or end id is added, and nothing is shuffled. Texts of any length are encoded whole,
+    and null and empty ones have no ids. Of equally likely paths, that with the longer last piece
+    wins. Every row is encoded on its own, repeated or not, and keeps its columns, but for one
+    named ``target``; no rows give no rows.
     """
     model = share_tokenizer(docs.sparkSession, model_file)
 

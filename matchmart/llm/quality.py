@@ -105,8 +105,9 @@ def assess_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     A repeat is a run of words that occurs twice in one text, overlapping or not, and all its
     occurrences count. ``repeated_spans`` is the union of the long ones, in words from 0.
 
-    Null, empty and blank texts measure 0 and fail for their length. Every row is judged on its
-    own, whatever its id. Other columns are ignored; no rows give no rows.
+    Texts of any length are measured whole, and a measure that equals its limit passes. Null, empty
+    and blank texts measure 0 and fail for their length. Every row is judged on its own, even if
+    its id is null or repeated. Other columns are ignored; no rows give no rows.
     """
     measures = F.col("measures")
     return docs.select("doc_id", _measures(docs, rules).alias("measures")).select(

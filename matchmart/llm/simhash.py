@@ -58,9 +58,9 @@ def near_duplicates(
     ``kept`` and ``text_key``. Fingerprints are close if at most ``max_distance`` bits differ.
     Shingles ignore the case of A to Z, and a text with too few words is a single shingle.
 
-    Null, empty and blank texts have the fingerprint 0, which links like any other. Of repeated
-    rows at most one is kept, and a null id names a group only if it has no other. Other columns
-    are ignored; no rows give no rows.
+    All shingles count, however long the text, and a tied bit is 0. Null, empty and blank texts
+    have the fingerprint 0, which links like any other. Of repeated rows at most one is kept, and a
+    null id names a group only if it has no other. Other columns are ignored; no rows give no rows.
     """
 
     def fingerprints(texts: pa.StringArray) -> pa.Array:

@@ -17,8 +17,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     library gives without added tokens, truncation or padding. Long texts are split at safe
     boundaries, the parts are encoded in batches of equal size, and only lengths return to Spark.
 
-    Null and empty texts count 0. Every row is counted on its own, whatever its id. Other columns
-    are ignored; no rows give no rows.
+    Null and empty texts count 0. Every row is counted on its own, even if its id is null or
+    repeated. Other columns are ignored; no rows give no rows.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
 

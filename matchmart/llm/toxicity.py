@@ -140,8 +140,9 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every document, ``doc_id`` and a ``score`` from 0 to 1 that depends on its text alone.
 
-    Null and empty texts get the lowest score that the model gives. Every row is scored on its own,
-    whatever its id. Other columns are ignored; no rows give no rows.
+    Texts of any length are read whole, and null and empty ones get the lowest score that the model
+    gives. Every row is scored on its own, even if its id is null or repeated. Other columns are
+    ignored; no rows give no rows.
     """
     return docs.select("doc_id", _score(docs, model).alias("score"))
 
