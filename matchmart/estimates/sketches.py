@@ -70,6 +70,7 @@ def frequent_teams(raw: DataFrame, min_share: float = 0.0005, error: float = 0.0
         with_merge_group(team_mentions(raw))
         .groupBy("merge_group")
         .agg(F.count("*").alias("mentions"), sketch.alias("sketch"))
+        # Grouping by a constant gives no row, rather than a void sketch, for an empty export.
         .groupBy(F.lit("all"))
         .agg(F.sum("mentions").alias("mentions"), items.alias("items"))
         .select("mentions", F.inline("items").alias("team_name", "estimate"))
