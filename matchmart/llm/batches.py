@@ -21,6 +21,8 @@ from matchmart.sources import files
 
 # Kernels need a few dozen bytes per word, so this bounds a worker's memory.
 BATCH_BYTES = 4 * 2**20
+TRANSFER_BYTES = 7 * 2**20
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -30,7 +32,7 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let the Python workers import this package, unless it was submitted as an archive."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if context in _supplied or not package.is_dir():
@@ -45,6 +47,16 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package, and bound Spark's Arrow batches unless the session has its own bound.
+
+    By default a batch of texts reaches 64 MB, which the executor and its worker both hold twice.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 def text_buffers(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets at which the texts start and end."""
     _, offsets, data = texts.buffers()
@@ -79,7 +91,7 @@ def text_function(
     batch_bytes: int = BATCH_BYTES,
 ) -> Callable[[Column], Column]:
     """A column function from a kernel that gives one value for each of some non-null texts."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -94,7 +106,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` with a kernel from this package."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(kernel, schema)
 
 

@@ -10,7 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.llm.batches import balanced_batches, map_batches, ship_library, struct_of, whole_text
+from matchmart.llm.batches import (
+    balanced_batches,
+    map_batches,
+    prepare_workers,
+    struct_of,
+    whole_text,
+)
 from matchmart.llm.packing_plan import Pattern, plan_packing
 from matchmart.llm.tokenizing import library_encoder, share_tokenizer
 from matchmart.operators.running import with_earlier
@@ -116,7 +122,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
     # A plan has a few patterns per possible length.
     slots = spark.sparkContext.broadcast(Slots(plan_packing(_histogram(rows, capacity))))
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf("sequence_id long, offset long")
     def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchmart.llm.batches import (
     balanced_slices,
-    ship_library,
+    prepare_workers,
     struct_of,
     text_function,
     whole_text,
@@ -133,7 +133,7 @@ def decode_pieces(
     decoded on its own, and keeps its columns, but for one named ``target``.
     """
     model = share_tokenizer(encoded.sparkSession, model_file)
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
