@@ -7,7 +7,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.llm.batches import (
@@ -24,6 +24,8 @@ from matchmart.scratch import materialize
 from matchmart.session import shuffle_partitions
 
 CAPACITY, END_ID = 2048, 0
+# Blocks are hashed to tasks, so it takes several per task to spread a common length evenly.
+BLOCKS_PER_TASK = 16
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -106,6 +108,15 @@ def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
     return histogram
 
 
+def _block(histogram: np.ndarray, tasks: int) -> Column:
+    """Deal each length over enough blocks that none has a large share of the pieces or tokens."""
+    tokens = histogram * np.arange(len(histogram))
+    shares = np.maximum(histogram / max(1, histogram.sum()), tokens / max(1, tokens.sum()))
+    blocks = 1 + (shares * tasks * BLOCKS_PER_TASK).astype(int)
+    by_length = F.expr(f"array({', '.join(map(str, blocks))})")
+    return F.pmod(F.xxhash64("row_no"), by_length[F.col("length").cast("int")])
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length``, keeping other columns.
 
@@ -114,14 +125,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     length may swap places between runs. Repeated rows are separate pieces; no rows give no rows.
     """
     spark = pieces.sparkSession
-    rows = pieces.drop("sequence_id", "offset")
-    rows = materialize(
-        rows.select("length", F.monotonically_increasing_id().alias("row_no"), F.struct("*"))
-        .toDF("length", "row_no", "piece")
-        .withColumn("block", F.pmod(F.xxhash64("row_no"), F.lit(shuffle_partitions(spark))))
-    )
+    columns = ["length", F.monotonically_increasing_id(), F.struct("*")]
+    rows = pieces.drop("sequence_id", "offset").select(*columns).toDF("length", "row_no", "piece")
+    rows = materialize(rows)
+    histogram = _histogram(rows, capacity)
+    rows = rows.withColumn("block", _block(histogram, shuffle_partitions(spark)))
     # A plan has a few patterns per possible length.
-    slots = spark.sparkContext.broadcast(Slots(plan_packing(_histogram(rows, capacity))))
+    slots = spark.sparkContext.broadcast(Slots(plan_packing(histogram)))
     prepare_workers(spark)
 
     @F.arrow_udf("sequence_id long, offset long")
