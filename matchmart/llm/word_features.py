@@ -54,16 +54,18 @@ def feature_matrix(
     """The ascending text numbers, feature numbers and values of the features that occur.
 
     A value is a count, damped by the root of the text's length: a stray word means less on a page
-    than in a line. But each is diluted by ``CONTEXT_WORDS`` at most, so no text is long enough to
-    hide a passage.
+    than in a line. But only the ``CONTEXT_WORDS`` around each occurrence dilute it, so a passage
+    weighs the same in a book as in a long article.
     """
-    words = _bare_words(texts)
-    size, pairs = max(1, len(vocabulary)), []
-    for features in _features(words):
-        columns = places_in(features, vocabulary)[words.codes]
-        known = np.flatnonzero(columns >= 0)
-        pairs.append(words.owners[known] * size + columns[known])
-    pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+    words, size = _bare_words(texts), max(1, len(vocabulary))
+    by_kind = np.stack([places_in(features, vocabulary) for features in _features(words)])
+    kinds, places = np.nonzero((by_kind >= 0)[:, words.codes])
+    pairs = words.owners[places] * size + by_kind[kinds, words.codes[places]]
+    order = np.argsort(pairs, kind="stable")
+    pairs, firsts, counts = np.unique(pairs[order], return_index=True, return_counts=True)
+    # Occurrences that lie close together share their context.
+    new_context = np.minimum(np.diff(places[order], prepend=0), CONTEXT_WORDS)
+    new_context[firsts] = CONTEXT_WORDS
     rows, columns = np.divmod(pairs, size)
-    diluting_words = np.minimum(words.counts()[rows], CONTEXT_WORDS * counts)
+    diluting_words = np.minimum(words.counts()[rows], np.add.reduceat(new_context, firsts))
     return rows, columns, counts / np.sqrt(1 + diluting_words / 100)
