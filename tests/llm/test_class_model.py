@@ -34,6 +34,8 @@ def class_scores(texts, training, class_of, n_classes):
     pairs, sizes = np.zeros((n_classes, n_classes)), np.ones(n_classes)
     for token, count in counts.items():
         sizes[class_of[token]] += count + 1
+    # No unknown word can fall into the class of the end token.
+    sizes[class_of[END]] = counts[END] + 1
     for tokens in map(tokens_of, training):
         for before, token in zip([END, *tokens], tokens):
             pairs[class_of[before], class_of[token]] += 1
