@@ -22,13 +22,13 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def names_like(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The names in a folder that match a glob pattern. A missing folder has none."""
+def count_like(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many names in a folder match a glob pattern. A missing folder has none."""
     file_system, path = hadoop_path(spark, folder)
     if not file_system.isDirectory(path):
-        return []
+        return 0
     matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-    return [entry.getPath().getName() for entry in file_system.listStatus(path, matching)]
+    return len(file_system.listStatus(path, matching))
 
 
 def make_folder(spark: SparkSession, location: str) -> None:

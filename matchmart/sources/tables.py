@@ -74,7 +74,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -
 
 def append_rows(rows: DataFrame, path: str) -> DataFrame:
     """Add rows to a table that has no partition folders, and return the whole table."""
-    if files.names_like(rows.sparkSession, path, "*=*"):
+    if files.count_like(rows.sparkSession, path, "*=*"):
         raise LayoutError(f"{path} is partitioned, so Spark would not see files added at its top.")
     rows.write.mode("append").parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)

@@ -3,6 +3,10 @@
 The files at the top of a table's folder are its base. An upsert leaves them alone and writes only
 the changed rows, as the next numbered folder below ``_changes``. Readers here take the latest row
 of each key. Other Parquet readers see just the base, until a compaction folds the changes into it.
+
+A stream upserts in every batch, so folders would pile up. Every sixteenth folder therefore also
+takes in the latest rows of the fifteen before it, every 256th those of the 255 before it, and so
+on. The folders to read, and the times that a row is written, grow only with the logarithm.
 """
 
 from __future__ import annotations
@@ -23,12 +27,31 @@ from matchmart.sources import files
 from matchmart.sources.tables import append_rows, read_or_empty, read_table, replace_table
 
 STEP = "step"
+# Part of the layout: a table's readers and writers must agree on it.
+MERGED_STEPS = 16
 # Changes count once their folder has this file.
 _COMMITTED = "_COMMITTED"
 # A note that names a staged copy counts only if it was written through to this end.
 _STAGED = "\nstaged"
 
 
+def _first_held(step: int) -> int:
+    """The first of the consecutive steps whose changes the folder of ``step`` holds."""
+    span = 1
+    while (step + 1) % (span * MERGED_STEPS) == 0:
+        span *= MERGED_STEPS
+    return step + 1 - span
+
+
+def covering_steps(first: int, end: int) -> list[int]:
+    """The fewest steps whose folders hold all changes from ``first`` up to before ``end``."""
+    steps = []
+    while end > first:
+        steps.append(end - 1)
+        end = _first_held(end - 1)
+    return steps
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key. It may have only one writer at a time."""
@@ -74,8 +97,14 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows with distinct keys, all of them or none."""
         self._finish_rewrite()
-        folder = self._step_folder(len(self._step_folders()))
-        rows, observation = observed(rows.select(*self.schema.names), changes=F.count("*"))
+        step, rows = self._committed_steps(), rows.select(*self.schema.names)
+        if earlier := covering_steps(_first_held(step), step):
+            versions = self._changes_as_written(earlier).unionByName(
+                rows.withColumn(STEP, F.lit(step)), allowMissingColumns=True
+            )
+            rows = self._latest(versions)
+        folder = self._step_folder(step)
+        rows, observation = observed(rows, changes=F.count("*"))
         replace_table(rows, folder)
         if observation.get["changes"]:
             files.write_text(self.spark, f"{folder}/{_COMMITTED}", "")
@@ -104,18 +133,23 @@ class KeyedTable:
         The new base is sorted by key, so that looking up a few keys skips most of it.
         """
         self._finish_rewrite()
-        if steps := self._step_folders():
+        if steps := self._committed_steps():
+            folders = map(self._step_folder, covering_steps(0, steps))
             reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-            written = reader.parquet(self.path, *steps).schema
+            written = reader.parquet(self.path, *folders).schema
             extra = (column for column in written if column.name not in self.schema.names)
             rows = self.with_columns(*extra).read()
             self.rewrite(rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key))
-        return len(steps)
+        return steps
 
     @property
     def _note(self) -> str:
         return f"{self.path}.rewrite"
 
+    @property
+    def _changes_folder(self) -> str:
+        return f"{self.path}/_changes"
+
     def _staged_copy(self) -> str | None:
         note = files.read_text(self.spark, self._note) or ""
         folder = posixpath.join(posixpath.dirname(self.path), note.removesuffix(_STAGED))
@@ -126,24 +160,31 @@ class KeyedTable:
             self.overwrite(self.spark.read.parquet(staged))
 
     def _step_folder(self, step: int) -> str:
-        return f"{self.path}/_changes/{STEP}={step}"
+        return f"{self._changes_folder}/{STEP}={step}"
+
+    def _committed_steps(self) -> int:
+        """How many upserts count. Only the last folder can be that of one that broke off."""
+        begun = files.count_like(self.spark, self._changes_folder, f"{STEP}=*")
+        if begun and not files.exists(self.spark, f"{self._step_folder(begun - 1)}/{_COMMITTED}"):
+            return begun - 1
+        return begun
 
-    def _step_folders(self) -> list[str]:
-        """The committed changes. Only the last folder can be that of an upsert that broke off."""
-        begun = files.names_like(self.spark, f"{self.path}/_changes", f"{STEP}=*")
-        folders = list(map(self._step_folder, range(len(begun))))
-        complete = not folders or files.exists(self.spark, f"{folders[-1]}/{_COMMITTED}")
-        return folders if complete else folders[:-1]
+    def _changes_as_written(self, steps: Sequence[int]) -> DataFrame:
+        """The rows of some steps, with their ``step`` and the columns of all their writers."""
+        reader = self.spark.read.options(basePath=self._changes_folder, mergeSchema=True)
+        changes = reader.parquet(*map(self._step_folder, steps))
+        return changes.withColumn(STEP, F.col(STEP).cast(LONG))
 
     def _parts(self) -> tuple[DataFrame, DataFrame | None]:
         """The base, and the changes with their ``step`` if there are any."""
         if staged := self._staged_copy():
             return read_table(self.spark, staged, self.schema), None
         base = read_table(self.spark, self.path, self.schema)
-        if not (steps := self._step_folders()):
+        if not (steps := covering_steps(0, self._committed_steps())):
             return base, None
         reader = self.spark.read.schema(self.with_columns(required(STEP, LONG)).schema)
-        return base, reader.option("basePath", f"{self.path}/_changes").parquet(*steps)
+        folders = map(self._step_folder, steps)
+        return base, reader.option("basePath", self._changes_folder).parquet(*folders)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self.key, [F.desc(STEP)]).drop(STEP)

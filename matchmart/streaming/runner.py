@@ -85,7 +85,7 @@ class BatchTable:
 
     def folder(self, batch_id: int) -> str:
         """Where a batch is to be written."""
-        if files.names_like(self.spark, self.path, "*.parquet"):
+        if files.count_like(self.spark, self.path, "*.parquet"):
             raise LayoutError(f"A folder per batch would hide the files that {self.path} has.")
         return f"{self.path}/batch_id={batch_id}"
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchmart.schema import LONG, MATCHES, TEXT, optional, required
-from matchmart.sources import files
+from matchmart.sources import files, upsert
 from matchmart.sources.tables import LayoutError, append_rows, conform, replace_table, working_copy
-from matchmart.sources.upsert import KeyedTable
+from matchmart.sources.upsert import KeyedTable, covering_steps
 from matchmart.streaming.runner import BatchTable, update_once
 from tests.support import AS_IF_LARGE, columns_frame, rows_of, work_of
 
@@ -100,6 +100,41 @@ def test_an_upsert_that_broke_off_leaves_no_trace(counters, monkeypatch):
     assert sorted(rows_of(counters.read())) == [(1, 1), (2, 0), (3, 0)]
 
 
+def test_the_folders_to_read_stay_few_however_many_upserts_there_were():
+    assert covering_steps(0, 0) == []
+    assert covering_steps(0, 256 + 2 * 16 + 1) == [288, 287, 271, 255]
+    assert max(len(covering_steps(0, steps)) for steps in range(16**3 + 1)) == 3 * 15
+
+
+@pytest.fixture
+def merging_in_pairs(monkeypatch):
+    monkeypatch.setattr(upsert, "MERGED_STEPS", 2)
+
+
+def test_merged_changes_give_the_same_rows_from_fewer_folders(spark, counters, merging_in_pairs):
+    expected = dict.fromkeys([1, 2, 3], 0)
+    for step, keys in enumerate([[1, 4], [1, 5], [2, 4], [5], [1, 6], [2]], start=1):
+        counters.upsert(columns_frame(spark, key=keys, value=[step] * len(keys)))
+        expected |= dict.fromkeys(keys, step)
+        current = counters.read()
+        assert sorted(rows_of(current)) == sorted(expected.items())
+        assert len({Path(file).parent for file in current.inputFiles()}) == 1 + step.bit_count()
+
+
+def test_merging_keeps_other_writers_columns_and_survives_a_stop(
+    spark, counters, merging_in_pairs, monkeypatch
+):
+    noted = counters.with_columns(optional("note", TEXT))
+    noted.upsert(columns_frame(spark, key=[1, 2], value=[7, 8], note=["replaced", "stays"]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_text", stop)
+        count_up(counters)
+    assert sorted(rows_of(noted.read())) == [(1, 7, "replaced"), (2, 8, "stays"), (3, 0, None)]
+    count_up(counters)
+    assert counters.compact() == 2
+    assert sorted(rows_of(noted.read())) == [(1, 8, None), (2, 8, "stays"), (3, 0, None)]
+
+
 def test_a_batch_takes_effect_once_even_across_a_compaction(spark, counters):
     updates = columns_frame(spark, key=[1])
     for batch_id in (7, 7, 8, 8):
