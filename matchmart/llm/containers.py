@@ -10,6 +10,9 @@ from matchmart.llm.html_tree import CONTAINERS, HEADINGS, Element, Role, parse_h
 
 PATH_SEPARATOR = " > "
 ARTICLE_TAGS = ("article", "main")
+# Tags and classes that name an article's container.
+ARTICLE_NAMES = frozenset({"article", "content", "entry", "post", "story"})
+SUSPECT_ROLES = (Role.SUSPECT, Role.FRAME)
 # The share of a container's prose that counts for its parent, if that holds other text as well.
 INHERITED_SHARE = 0.5
 ARTICLE_BONUS, TITLE_BONUS = 0.5, 2.5
@@ -45,10 +48,11 @@ class Page:
                 chars[element.parent] += chars[element]
                 link_chars[element.parent] += link_chars[element]
 
+        frames = () if chars[self._body] else self._frames_around_articles()
         wrappers = {
             ancestor
-            for element in titled - {None}
-            if element.role is Role.SUSPECT
+            for element in titled.union(frames) - {None}
+            if element.role in SUSPECT_ROLES
             and chars[element] >= max(MIN_WRAPPED_CHARS, chars[self._body])
             for ancestor in _ancestry(element)
         }
@@ -61,7 +65,7 @@ class Page:
                 parent in furniture
                 or role is Role.FURNITURE
                 or (role is Role.HEADER and element not in in_article)
-                or ((role is Role.SUSPECT or is_menu(element)) and element not in wrappers)
+                or ((role in SUSPECT_ROLES or is_menu(element)) and element not in wrappers)
             ):
                 furniture.add(element)
             elif role is Role.HEADER or parent in in_header:
@@ -69,6 +73,15 @@ class Page:
         # Of an article's own header, the headings stay, but not the byline or the date.
         return furniture | {element for element in in_header if element.tag not in HEADINGS}
 
+    def _frames_around_articles(self) -> set[Element]:
+        """Where a page that has no text outside its furniture may still hold an article."""
+        around = set()
+        for element in reversed(self._elements[1:]):
+            named = element.role is Role.CONTENT and ARTICLE_NAMES & {*element.step.split(".")}
+            if named or element in around:
+                around.add(element.parent)
+        return {element for element in around if element.role is Role.FRAME}
+
     @cached_property
     def _scores(self) -> dict[Element, float]:
         """Each container's prose, weighted by how directly it holds that and the title.
@@ -125,13 +138,19 @@ class Page:
         return "\n\n".join(block.text for block in self._blocks if block.element in inside)
 
     def main_text(self, paths: Iterable[str]) -> tuple[str, str | None]:
-        """The text at the first of the paths that the page has, and that path.
+        """The text at the first of the paths that holds any, and that path.
 
-        A page that has none of them gives the text of its own best container, and no path.
+        A page that has some of the paths, but only empty, has no article. One that has none of
+        them gives the text of its own best container, and no path.
         """
+        empty_paths = []
         for path in paths:
             if containers := self._containers_at(path):
-                return self._text_in(containers), path
+                if text := self._text_in(containers):
+                    return text, path
+                empty_paths.append(path)
+        if empty_paths:
+            return "", empty_paths[0]
         best = self._best(self._scores)
         return self._text_in([best] if self._scores[best] else []), None
 

@@ -37,11 +37,12 @@ IMPLIED_ENDS = {
 
 # Words in classes, ids and roles that mark something other than an article.
 ADVERT_WORDS = _names("ad ads adv advert adverts advertisement advertising sponsor sponsored promo")
-FURNITURE_WORDS = ADVERT_WORDS | _names(
+SIDEBAR_WORDS = _names("sidebar side aside")
+FURNITURE_WORDS = (ADVERT_WORDS | SIDEBAR_WORDS) | _names(
     """nav navbar navigation menu menubar toolbar breadcrumb breadcrumbs pagination pager footer
-    foot contentinfo copyright sidebar side aside complementary related recommended share
-    sharing social banner cookie cookies consent gdpr notice alert popup modal dialog newsletter
-    subscribe signup login search comment comments reply replies respond disqus"""
+    foot contentinfo copyright complementary related recommended share sharing social banner cookie
+    cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup login search
+    comment comments reply replies respond disqus"""
 )
 HEADER_WORDS = _names("header masthead topbar")
 
@@ -72,6 +73,8 @@ class Role(Enum):
     HEADER = auto()
     # Furniture by its name only, which a wrapper around the whole article may have too.
     SUSPECT = auto()
+    # A suspect of the kind that often holds a whole page: a plain form, or a sidebar's layout.
+    FRAME = auto()
     FURNITURE = auto()
 
 
@@ -111,7 +114,9 @@ def _role(tag: str, values: dict[str, str], classes: list[str]) -> Role:
         return Role.FURNITURE if words & ADVERT_WORDS else Role.CONTENT
     if tag == "header" or words & HEADER_WORDS:
         return Role.FURNITURE if words & FURNITURE_WORDS else Role.HEADER
-    return Role.SUSPECT if tag == "form" or words & FURNITURE_WORDS else Role.CONTENT
+    if (words - SIDEBAR_WORDS) & FURNITURE_WORDS:
+        return Role.SUSPECT
+    return Role.FRAME if tag == "form" or words & SIDEBAR_WORDS else Role.CONTENT
 
 
 @lru_cache(maxsize=1024)

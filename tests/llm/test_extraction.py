@@ -77,6 +77,39 @@ def test_no_markup_is_too_broken_deep_or_long():
     assert own_text("<p>word" * 30_000).count("word") == 30_000
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<form id=page><div class=content>{}</div></form>",
+        "<div class='layout sidebar-left'><article>{}</article><div class=sidebar>More</div></div>",
+    ],
+)
+def test_an_article_without_a_main_heading_is_found_in_a_frame_around_the_page(frame):
+    markup = "<header><h1>Site</h1></header>" + frame.format(f"<h2>Title</h2>{BODY}")
+    assert own_text(markup) == f"Title\n\n{FIRST}\n\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        (f"<div class=sidebar><h2>About</h2><div class=box>{BODY}</div></div>", ""),
+        (f"<section id=comments><article>{BODY}</article></section>", ""),
+        (f"<form class=signup><div class=content>{BODY}</div></form>", ""),
+        (f"<div><p>Brief.</p></div><div class=sidebar><article>{BODY}</article></div>", "Brief."),
+    ],
+    ids=["sidebar", "comments", "form", "teaser"],
+)
+def test_furniture_does_not_stand_in_for_a_short_or_missing_article(markup, text):
+    assert own_text(markup) == text
+
+
+def test_an_empty_container_gives_way_to_a_later_winning_path_but_not_to_other_text():
+    page = Page(f"<div class=post></div><div class=story><p>{FIRST}</div>")
+    post, story = "body > div.post", "body > div.story"
+    assert page.main_text([post, story]) == (FIRST, story)
+    assert page.main_text([post]) == ("", post)
+
+
 def test_paths_leave_out_what_varies_between_pages():
     markup = '<body class=p7><div id=x class="Wide post-1234 tag-cats"><p>text</div>'
     assert Page(markup).best_path() == "body > div.post-*.wide"
