@@ -4,7 +4,8 @@ A text's tokens are its words, with A to Z in lower case, and then an end token.
 a token is that of its class after the class before it, times that of the token within its class.
 
 All counts cover the whole training corpus. The vocabulary grows with it and stays a table. Only its
-frequent end, whose size is a parameter, is sent to the workers; the other words are joined.
+frequent end, whose size is a parameter, is sent to the workers; the other words are joined. During
+training the workers also hold the class of every word, a byte each.
 """
 
 from __future__ import annotations
@@ -16,66 +17,73 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.llm.batches import lists_of, struct_of, summarize_texts, text_function, whole_text
-from matchmart.llm.word_classes import class_pair_counts, exchange_classes
+from matchmart.llm.batches import (
+    lists_of,
+    map_batches,
+    struct_of,
+    summarize_texts,
+    text_buffers,
+    text_function,
+    texts_from_buffers,
+    whole_text,
+)
+from matchmart.llm.word_classes import exchange_classes
+from matchmart.llm.word_pairs import WordPairs, count_word_pairs, exchange_all_words, pack, unpack
 from matchmart.llm.words import Words, places_in
+from matchmart.operators.keys import number_rows
 from matchmart.operators.lookup import lookup
 from matchmart.operators.rows import top_k
-from matchmart.scratch import materialize, materialize_measured
+from matchmart.scratch import materialize, scratch_scope
 
 ENDING_CHARS = 3
+END_CLASS = 0
 END_UNIT, OTHER_UNIT, FIRST_WORD_UNIT = 0, 1, 2
 PARTIAL_SCORES = """
-    n_tokens long, n_known long, log_counts double, class_score double, rare_words array<string>
+    n_tokens long, n_known long, log_counts double, classes binary, rare_words array<string>
 """
 
 
 @dataclass(frozen=True)
 class Units:
-    """What is clustered: the end token, each common word, and all other words by their ending.
-
-    A rare word has too few neighbours to be placed on its own. ``sizes`` says how many distinct
-    words each unit stands for.
-    """
+    """Groups that start in one class: each common word, and all other words by their ending."""
 
     words: pa.StringArray
     endings: pa.StringArray
-    sizes: np.ndarray
 
-    def sequence(self, words: Words) -> np.ndarray:
-        """The unit of every token of some texts. It ends in the end token that precedes them."""
-        own = places_in(words.distinct, self.words)
-        shared = places_in(pc.utf8_slice_codeunits(words.distinct, -ENDING_CHARS), self.endings)
+    def __len__(self) -> int:
+        return FIRST_WORD_UNIT + len(self.words) + len(self.endings)
+
+    def of(self, words: pa.StringArray) -> np.ndarray:
+        own = places_in(words, self.words)
+        shared = places_in(pc.utf8_slice_codeunits(words, -ENDING_CHARS), self.endings)
         choices = [FIRST_WORD_UNIT + own, FIRST_WORD_UNIT + len(self.words) + shared]
-        units = np.select([own >= 0, shared >= 0], choices, OTHER_UNIT)
-        return words.with_ends(units[words.codes], END_UNIT)
+        return np.select([own >= 0, shared >= 0], choices, OTHER_UNIT)
 
 
 @dataclass(frozen=True)
 class Tables:
-    """The part of a model that every worker holds. Its size is set by the training parameters.
+    """The part of a model that every worker holds. Its size is set by the training parameters."""
 
-    ``steps[a, b]`` is the log10 probability of class ``b`` after class ``a``, divided by the sum
-    of the smoothed counts in ``b``. Adding the log10 of a token's count plus one completes it.
-    """
-
-    units: Units
-    classes: np.ndarray
-    steps: np.ndarray
     frequent_words: pa.StringArray
     frequent_counts: np.ndarray
+    frequent_classes: np.ndarray
     n_texts: int
 
     def score(self, texts: pa.StringArray) -> pa.StructArray:
-        """``PARTIAL_SCORES``: everything but the counts of the rare words."""
+        """``PARTIAL_SCORES``: everything but the counts and the classes of the rare words.
+
+        ``classes`` has the class of each token, where ``END_CLASS`` stands in for a rare word's.
+        """
         words = _tokens(texts)
-        classes = self.classes[self.units.sequence(words)]
+        places = places_in(words.distinct, self.frequent_words)
+        classes = np.insert(self.frequent_classes, 0, END_CLASS)[places + 1]
+        classes = words.with_ends(classes[words.codes], END_CLASS)
         n_tokens = words.counts() + 1
-        steps = self.steps[np.roll(classes, 1), classes]
-        counts = np.r_[self.frequent_counts, 0][places_in(words.distinct, self.frequent_words)]
+        offsets = np.r_[0, np.cumsum(n_tokens)] * classes.itemsize
+        counts = np.r_[self.frequent_counts, 0][places]
         rare = (counts == 0)[words.codes]
         log_counts = words.totals(np.log10(counts + 1)[words.codes]) + math.log10(self.n_texts + 1)
         rare_words = words.distinct.take(words.codes[rare])
@@ -83,21 +91,35 @@ class Tables:
             n_tokens=n_tokens,
             n_known=words.totals(~rare) + (self.n_texts > 0),
             log_counts=log_counts,
-            class_score=np.add.reduceat(steps, np.cumsum(n_tokens) - n_tokens),
+            classes=texts_from_buffers(classes, offsets).view(pa.binary()),
             rare_words=lists_of(rare_words, words.owners[rare], len(texts)),
         )
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. ``rare_words`` has the ``word`` and ``count`` of those not in the tables."""
+    """A trained model.
+
+    ``rare_words`` has the ``word``, ``count`` and ``word_class`` of those not in the tables. A word
+    never seen takes the ``word_class`` of its ``ending`` from ``endings``, or else ``open_class``.
+
+    ``steps[a, b]`` is the log10 probability of class ``b`` after class ``a``, divided by the sum
+    of the smoothed counts in ``b``. Adding the log10 of a token's count plus one completes it.
+    """
 
     tables: Tables
     rare_words: DataFrame
+    endings: DataFrame
+    open_class: int
+    steps: np.ndarray
     n_tokens: int
     n_distinct: int
 
 
+def _ending() -> Column:
+    return F.right("word", F.lit(ENDING_CHARS))
+
+
 def _tokens(texts: pa.StringArray) -> Words:
     return Words.of(pc.ascii_lower(texts))
 
@@ -118,36 +140,43 @@ def _frequent_from(vocabulary: DataFrame, max_words: int) -> float:
     return floor
 
 
-def _choose_units(vocabulary: DataFrame, n_words: int, words: int, endings: int) -> Units:
+def _choose_units(vocabulary: DataFrame, words: int, endings: int) -> Units:
     common = top_k(vocabulary, [F.desc("count"), "word"], words).select("word").toArrow()
     listed = F.broadcast(vocabulary.sparkSession.createDataFrame(common))
     by_ending = (
         vocabulary.join(listed, "word", "left_anti")
-        .groupBy(F.right("word", F.lit(ENDING_CHARS)).alias("ending"))
-        .agg(F.sum("count").alias("count"), F.count("*").alias("words"))
+        .groupBy(_ending().alias("ending"))
+        .agg(F.sum("count").alias("count"))
     )
     shared = top_k(by_ending, [F.desc("count"), "ending"], endings).toArrow()
-    sizes = np.r_[np.ones(len(common), np.int64), shared["words"].to_numpy()]
-    sizes = np.r_[0, n_words - sizes.sum(), sizes]
-    return Units(common["word"].combine_chunks(), shared["ending"].combine_chunks(), sizes)
+    return Units(common["word"].combine_chunks(), shared["ending"].combine_chunks())
+
 
+def _starting_classes(
+    vocabulary: DataFrame, pairs: WordPairs, units: Units, n_classes: int, max_sweeps: int
+) -> np.ndarray:
+    """A first class for each id, from clustering the units one after the other."""
 
-def _count_pairs(docs: DataFrame, units: Units) -> np.ndarray:
-    """How often each unit follows each other one in the corpus."""
-    size = len(units.sizes)
+    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, found = batch["id"].to_numpy(), units.of(batch["word"])
+            yield pa.record_batch({"ids": [pack(ids)], "units": [pack(found)]})
 
-    def count(batches: Iterable[pa.StringArray]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size * size, np.int64)
-        for sequence in map(units.sequence, map(_tokens, batches)):
-            np.add.at(counts, np.roll(sequence, 1) * size + sequence, 1)
-        seen = np.flatnonzero(counts).astype(np.int32)
-        yield from pa.table({"pair": seen, "count": counts[seen]}).to_batches(2**16)
+    unit_of = np.full(pairs.layout.n_ids, END_UNIT, np.min_scalar_type(len(units)))
+    for ids, found in map_batches(vocabulary, locate, "ids binary, units binary").collect():
+        unit_of[unpack(ids)] = unpack(found)
+    classes = exchange_classes(pairs.by_class(unit_of, len(units)), n_classes, max_sweeps)
+    return classes.astype(np.min_scalar_type(n_classes))[unit_of]
 
-    counted = summarize_texts(docs, count, "pair int, count long").groupBy("pair").sum("count")
-    pairs = np.zeros(size * size)
-    for batch in counted.toArrow().to_batches():
-        pairs[batch[0].to_numpy()] = batch[1].to_numpy()
-    return pairs.reshape(size, size)
+
+def _with_classes(vocabulary: DataFrame, classes: np.ndarray) -> DataFrame:
+    shared = vocabulary.sparkSession.sparkContext.broadcast(classes)
+
+    def class_of(ids: pa.Array) -> pa.Array:
+        return pa.array(shared.value[ids.to_numpy()], pa.int32())
+
+    word_class = F.arrow_udf(class_of, "int")("id")
+    return vocabulary.select("word", "count", word_class.alias("word_class"))
 
 
 def _transitions(class_pairs: np.ndarray) -> np.ndarray:
@@ -161,41 +190,93 @@ def _transitions(class_pairs: np.ndarray) -> np.ndarray:
 def train_class_model(
     docs: DataFrame,
     n_classes: int = 48,
-    clustered_words: int = 1400,
-    clustered_endings: int = 600,
+    starting_words: int = 1400,
+    starting_endings: int = 600,
     max_sweeps: int = 6,
     max_frequent_words: int = 250_000,
 ) -> ClassModel:
     """Count a corpus, and sort all its words into classes by exchange clustering.
 
-    The ``clustered_words`` most common words move between classes one by one, and the rest in
-    groups that share an ending. Clustering sees only the counts of pairs of those units.
-    ``max_frequent_words`` bounds what is broadcast, and has no effect on any score. Null and empty
-    texts count as an end token; every row counts, whatever its id; no rows give a uniform model.
+    In each sweep every word, however rare, chooses its class by all its own neighbours. Words that
+    choose at once need a fair start, which comes from clustering the ``starting_words`` most common
+    ones and the rest by ``starting_endings`` endings. No word is tied to where it starts.
+
+    ``max_frequent_words`` bounds the words broadcast, and has no effect on any score. Null and
+    empty texts count as an end token; every row counts, whatever its id; no rows give a uniform
+    model.
     """
     counted = summarize_texts(docs, _count_words, "word string, count long")
-    vocabulary, seen = materialize_measured(
-        counted.groupBy("word").agg(F.sum("count").alias("count")), words=F.count("*")
-    )
-    units = _choose_units(vocabulary, seen["words"], clustered_words, clustered_endings)
-    pairs = _count_pairs(docs, units)
-    classes = exchange_classes(pairs, n_classes, max_sweeps)
-    class_pairs = class_pair_counts(pairs, classes, n_classes)
+    counted = counted.groupBy("word").agg(F.sum("count").alias("count"))
+    vocabulary = number_rows(counted, ["count", "word"], "id")
+    n_words, n_tokens = vocabulary.agg(F.count("*"), F.sum("count")).first()
+    units = _choose_units(vocabulary, starting_words, starting_endings)
+    with scratch_scope(docs.sparkSession):
+        pairs = count_word_pairs(docs, _tokens, vocabulary, n_words, n_tokens or 0)
+        classes = _starting_classes(vocabulary, pairs, units, n_classes, max_sweeps)
+        classes, class_pairs = exchange_all_words(pairs, classes, n_classes, max_sweeps)
+    members = np.array([np.count_nonzero(classes[1:] == number) for number in range(n_classes)])
     # Within a class every word's count is raised by one, and one more stands for unknown words.
-    smoothed_sizes = class_pairs.sum(axis=0) + np.bincount(classes, units.sizes, n_classes) + 1
+    smoothed_sizes = class_pairs.sum(axis=0) + members + 1
 
-    is_frequent = F.col("count") >= _frequent_from(vocabulary, max_frequent_words)
-    frequent = vocabulary.where(is_frequent).toArrow()
+    words = materialize(_with_classes(vocabulary, classes))
+    commonest = F.mode("word_class", deterministic=True).alias("word_class")
+    is_frequent = F.col("count") >= _frequent_from(words, max_frequent_words)
+    frequent = words.where(is_frequent).toArrow()
     tables = Tables(
-        units,
-        classes,
-        np.log10(_transitions(class_pairs) / smoothed_sizes),
         frequent["word"].combine_chunks(),
         frequent["count"].to_numpy(),
-        n_texts=int(pairs[END_UNIT].sum()),
+        frequent["word_class"].to_numpy().astype(classes.dtype),
+        n_texts=int(class_pairs[END_CLASS].sum()),
+    )
+    return ClassModel(
+        tables,
+        rare_words=words.where(~is_frequent),
+        endings=materialize(words.groupBy(_ending().alias("ending")).agg(commonest)),
+        open_class=1 + int(members[1:].argmax()),
+        steps=np.log10(_transitions(class_pairs) / smoothed_sizes),
+        n_tokens=int(class_pairs.sum()),
+        n_distinct=n_words + (tables.n_texts > 0),
+    )
+
+
+def _look_up_rare_words(partial: DataFrame, model: ClassModel) -> DataFrame:
+    """For each ``row_no`` with rare words, what their counts add, and their classes in order."""
+    occurrences = partial.select("row_no", F.posexplode("rare_words").alias("place", "word"))
+    found = materialize(
+        lookup(occurrences, model.rare_words, "word", "left")
+        .withColumn("ending", F.when(F.isnull("count"), _ending()))
+        .drop("word")
     )
-    n_distinct = seen["words"] + (tables.n_texts > 0)
-    return ClassModel(tables, vocabulary.where(~is_frequent), int(pairs.sum()), n_distinct)
+    unseen = found.where(F.isnull("count")).drop("word_class")
+    guessed = lookup(unseen, model.endings, "ending", "left")
+    n_classes, word_class = len(model.steps), F.coalesce("word_class", F.lit(model.open_class))
+    placed = F.sort_array(F.collect_list(F.col("place").cast("long") * n_classes + word_class))
+    return (
+        found.where(F.isnotnull("count"))
+        .unionByName(guessed)
+        .repartition("row_no")
+        .groupBy("row_no")
+        .agg(
+            F.count("count").alias("rare_known"),
+            F.sum(F.log10(F.col("count") + 1)).alias("rare_log"),
+            F.transform(placed, lambda each: (each % n_classes).cast("int")).alias("rare_classes"),
+        )
+    )
+
+
+def _class_score(model: ClassModel) -> Column:
+    """The sum of a text's steps, once its ``rare_classes`` fill the gaps in its ``classes``."""
+    steps, class_type = model.steps, model.tables.frequent_classes.dtype
+
+    def add_steps(classes: pa.Array, rare_classes: pa.Array) -> pa.Array:
+        data, offsets = text_buffers(classes.cast(pa.binary()))
+        sequence, offsets = data.copy().view(class_type), offsets // class_type.itemsize
+        gaps = sequence == END_CLASS
+        gaps[offsets[1:] - 1] = False
+        sequence[gaps] = rare_classes.flatten().to_numpy()
+        return pa.array(np.add.reduceat(steps[np.roll(sequence, 1), sequence], offsets[:-1]))
+
+    return F.arrow_udf(add_steps, "double")("classes", "rare_classes")
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -217,16 +298,11 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
             "doc_id", F.monotonically_increasing_id().alias("row_no"), "scores.*"
         )
     )
-    occurrences = partial.select("row_no", F.explode("rare_words").alias("word"))
-    rare = (
-        lookup(occurrences, model.rare_words, "word")
-        .groupBy("row_no")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log"))
-    )
+    scored = partial.join(_look_up_rare_words(partial, model), "row_no", "left")
     log_counts = F.col("log_counts") + F.coalesce("rare_log", F.lit(0.0))
     n_tokens, log_probability = F.col("n_tokens"), log_counts + F.col("class_score")
     log_total = math.log10(model.n_tokens + model.n_distinct + 1)
-    return partial.join(rare, "row_no", "left").select(
+    return scored.withColumn("class_score", _class_score(model)).select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),

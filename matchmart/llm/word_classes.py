@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# A gain below this share of the likelihood's largest term may be a rounding error.
+ROUNDING_SHARE = 1e-14
+
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
@@ -73,3 +76,72 @@ def exchange_classes(pairs: np.ndarray, n_classes: int, max_sweeps: int) -> np.n
         if np.array_equal(classes, earlier):
             break
     return classes
+
+
+def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
+def _add_side_gains(gains: np.ndarray, class_pairs: np.ndarray, neighbours: np.ndarray) -> None:
+    """Add what each row of ``class_pairs`` gains from each word's row of ``neighbours``."""
+    n_classes = len(class_pairs)
+    words, others = np.divmod(np.flatnonzero(neighbours > 0), n_classes)
+    # Most counts are small, so words share the same few terms.
+    keys = neighbours[words, others].astype(np.int64) * n_classes + others
+    distinct, kinds = np.unique(keys, return_inverse=True)
+    terms = _rise(class_pairs.T[distinct % n_classes], (distinct // n_classes)[:, None])
+    lengths = np.bincount(words, minlength=len(gains))
+    starts = np.cumsum(lengths) - lengths
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        gains[alike] += terms[kinds[starts[alike] + np.arange(length)[:, None]]].sum(axis=0)
+
+
+def best_classes(
+    class_pairs: np.ndarray,
+    homes: np.ndarray,
+    after: np.ndarray,
+    before: np.ndarray,
+    own: np.ndarray,
+) -> np.ndarray:
+    """For each of some words, the class where the likelihood is highest if it alone moves.
+
+    ``class_pairs`` counts the words in their ``homes``. ``own`` says how often a word follows
+    itself, and its rows of ``after`` and ``before`` count its other neighbours by class. A word
+    stays unless it gains by moving, and none enters or leaves class 0.
+    """
+    rows, sizes = np.arange(len(homes)), class_pairs.sum(axis=1)
+    totals = after.sum(axis=1) + own
+    distinct, kinds = np.unique(totals, return_inverse=True)
+    gains = (-2 * _rise(sizes, distinct[:, None]))[kinds]
+    _add_side_gains(gains, class_pairs, after)
+    _add_side_gains(gains, class_pairs.T, before)
+
+    # Where the old and the new class meet, a move changes a count in several ways at once.
+    touched = (after > 0) | (before > 0) | (own > 0)[:, None]
+    touched[rows, homes] = False
+    word, new = np.divmod(np.flatnonzero(touched), len(class_pairs))
+    to_new, from_new = after[word, new], before[word, new]
+    to_home, from_home = after[rows, homes], before[rows, homes]
+    outward, inward = class_pairs[homes[word], new], class_pairs[new, homes[word]]
+    within = class_pairs[new, new]
+    for counts, change, added in (
+        (within, to_new, from_new),
+        (inward, -from_new, to_home[word]),
+        (outward, -to_new, from_home[word]),
+    ):
+        both = np.flatnonzero((change != 0) & (added != 0))
+        counts, change, added = counts[both], change[both], added[both]
+        gains[word[both], new[both]] += _rise(counts + change, added) - _rise(counts, added)
+    twice = np.flatnonzero(own)
+    gains[twice] += _rise(class_pairs.diagonal() + after[twice] + before[twice], own[twice, None])
+
+    lost = _rise(outward, -to_new) + _rise(inward, -from_new)
+    staying = (
+        2 * _rise(sizes[homes], -totals)
+        - _rise(class_pairs[homes, homes], -(to_home + from_home + own))
+        - np.bincount(word, lost, len(homes))
+    )
+    gains[rows, homes] = staying + ROUNDING_SHARE * _n_log_n(sizes.sum())
+    best = 1 + gains[:, 1:].argmax(axis=1)
+    return np.where((homes > 0) & (gains[rows, best] > gains[rows, homes]), best, homes)

@@ -4,12 +4,12 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from matchmart.llm import jobs
+from matchmart.llm import jobs, word_pairs
 from matchmart.llm.class_model import score_documents, train_class_model
 from matchmart.llm.word_classes import class_pair_counts, exchange_classes, log_likelihood
+from matchmart.llm.word_pairs import count_word_pairs, exchange_all_words
 from matchmart.llm.words import Words
 from tests.llm.corpus import ascii_lower, documents, odd_rows, prose, words_of
 from tests.support import records
@@ -52,6 +52,18 @@ def class_scores(texts, training, class_of, n_classes):
         yield sum(map(math.log10, map(probability, [END, *tokens], tokens)))
 
 
+def classes_of(words, model):
+    """Known words have their own class; others the commonest of their ending, or of all words."""
+    known = dict(zip(model.tables.frequent_words.to_pylist(), model.tables.frequent_classes))
+    known |= {row.word: row.word_class for row in model.rare_words.collect()}
+
+    def guess(word):
+        alike = [known[other] for other in known if other[-3:] == word[-3:]]
+        return np.bincount(alike or [*known.values()] or [1]).argmax()
+
+    return {word: known[word] if word in known else guess(word) for word in words} | {END: 0}
+
+
 def test_exchange_finds_the_word_kinds_of_a_small_grammar():
     kinds = [[0], [1, 2, 3], [4, 5, 6, 7], [8, 9, 10]]
     pairs = np.zeros((11, 11))
@@ -72,14 +84,48 @@ def test_no_single_move_improves_the_final_classes():
         assert log_likelihood(class_pair_counts(pairs, moved, 5)) <= reached + 1e-6
 
 
+def test_rare_words_of_one_ending_are_told_apart_by_their_neighbours(spark):
+    # Made-up words, each seen once, and more of them than start in a class of their own.
+    texts = [f"the n{n:04}ing fell" for n in range(1500)]
+    texts += [f"we v{n:04}ing it" for n in range(1500)]
+    model = train_class_model(documents(spark, enumerate(texts)), n_classes=7)
+    probes = ["the n1499ing fell", "the v1499ing fell", "we v1499ing it", "we n1499ing it"]
+    rows = sorted(score_documents(documents(spark, enumerate(probes)), model).collect())
+    assert rows[0].score > rows[1].score + 1
+    assert rows[2].score > rows[3].score + 1
+
+
+def test_sweeps_over_the_table_of_pairs_make_the_best_move_of_every_word(spark, monkeypatch):
+    monkeypatch.setattr(word_pairs, "BLOCK_TOKENS", 200)
+    streams = 1 + np.random.default_rng(0).zipf(1.4, (20, 30)) % 24
+    docs = documents(spark, enumerate(" ".join(map(str, stream)) for stream in streams))
+    vocabulary = spark.range(1, 25).selectExpr("id", "string(id) AS word")
+    table = count_word_pairs(docs, Words.of, vocabulary, 24, streams.size)
+    stream, pairs = np.pad(streams, ((0, 0), (0, 1))).ravel(), np.zeros((25, 25))
+    np.add.at(pairs, (np.roll(stream, 1), stream), 1)
+    assert np.array_equal(table.by_class(np.arange(25), 25), pairs)
+
+    def assert_best(chosen, classes):
+        assert chosen[0] == 0
+        for word in range(1, 25):
+            moves = {n: np.where(np.arange(25) == word, n, classes) for n in range(1, 5)}
+            reach = {n: log_likelihood(class_pair_counts(pairs, moves[n], 5)) for n in moves}
+            assert reach[chosen[word]] == pytest.approx(max(reach.values()), abs=1e-6)
+
+    start = np.r_[0, 1 + np.arange(24) % 4]
+    assert_best(table.best_classes(start, table.by_class(start, 5)), start)
+    final, class_pairs = exchange_all_words(table, start, 5, 50)
+    assert_best(final, final)
+    assert np.array_equal(class_pairs, class_pair_counts(pairs, final, 5))
+
+
 @pytest.mark.parametrize("training", [odd_rows(), []], ids=["odd", "empty"])
 def test_scores_follow_from_the_counts_with_most_words_joined(spark, as_if_large, training):
     model = train_class_model(documents(spark, training), 6, 30, 20, max_frequent_words=50)
     rows = [*odd_rows(), (900, "never seen " * 50 + prose(99, 100))]
     texts = [text for _, text in rows]
     words = sorted({word for text in texts for word in tokens_of(text)} - {END})
-    units = model.tables.units.sequence(Words.of(pa.array([" ".join(words)])))
-    class_of = dict(zip([*words, END], model.tables.classes[units]))
+    class_of = classes_of(words, model)
     counts = Counter(token for _, text in training for token in tokens_of(text))
     scores = class_scores(texts, [text for _, text in training], class_of, 6)
     expected = [
