@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from functools import cached_property
+from hashlib import md5
 
 from matchmart.llm.html_tree import CONTAINERS, HEADINGS, Element, Role, parse_html
 
@@ -119,6 +120,38 @@ class Page:
         steps = [element.step for element in _ancestry(best)]
         return PATH_SEPARATOR.join(reversed(steps)) if self._scores[best] else None
 
+    @cached_property
+    def _keys(self) -> dict[Element, str]:
+        """A digest of each path, chained step by step so that it stays short at any depth."""
+        keys = {}
+        for element in self._elements:
+            if element not in self._furniture:
+                keys[element] = _digest(keys.get(element.parent, "") + element.step)
+        return keys
+
+    def path_keys(self) -> list[str]:
+        """The keys of the paths of all containers, even the empty ones."""
+        return sorted({self._keys[container] for container in self._scores})
+
+    def layout(self) -> str:
+        """A digest that the pages with the same paths share."""
+        return _digest("".join(self.path_keys()))
+
+    def choices(self) -> list[str]:
+        """The key of the best path, and then the keys of the paths that offer another text."""
+        best = self._best(self._scores)
+        if not self._scores[best]:
+            return []
+        own, inside = self._keys[best], set()
+        for element, key in self._keys.items():
+            if key == own or element.parent in inside:
+                inside.add(element)
+        filled = {block.element for block in self._blocks}
+        for element, key in reversed(self._keys.items()):
+            if element in filled and key != own:
+                filled.add(element.parent)
+        return [own, *sorted({self._keys[each] for each in self._scores if each in filled} - {own})]
+
     def _containers_at(self, path: str) -> list[Element]:
         steps, depths = path.split(PATH_SEPARATOR), {None: 0}
         for element in self._elements:
@@ -137,12 +170,17 @@ class Page:
         inside -= self._furniture
         return "\n\n".join(block.text for block in self._blocks if block.element in inside)
 
-    def main_text(self, paths: Iterable[str]) -> tuple[str, str | None]:
+    def main_text(
+        self, paths: Sequence[str], outvoted: Collection[str] = ()
+    ) -> tuple[str, str | None]:
         """The text at the first of the paths that holds any, and that path.
 
+        If its own best path is among them and not ``outvoted``, only that and those around count.
         A page that has some of the paths, but only empty, has no article. One that has none of
         them gives the text of its own best container, and no path.
         """
+        if len(paths) > 1 and (own := self.best_path()) in paths and own not in outvoted:
+            paths = [path for path in paths if path == own or own.startswith(path + PATH_SEPARATOR)]
         empty_paths = []
         for path in paths:
             if containers := self._containers_at(path):
@@ -155,6 +193,10 @@ class Page:
         return self._text_in([best] if self._scores[best] else []), None
 
 
+def _digest(text: str) -> str:
+    return md5(text.encode(), usedforsecurity=False).hexdigest()
+
+
 def _ancestry(element: Element | None) -> Iterable[Element]:
     while element:
         yield element

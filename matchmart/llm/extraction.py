@@ -1,8 +1,12 @@
 """Extracting the main text of web pages by the consensus of each host.
 
 One page can mislead: a short article may lose to a long box beside it. But the pages of a host
-share a few templates. So every page votes for the path of its best container, and all pages are
-then read again at the paths that won on their host.
+share templates. So every page votes for the path of its best container, and all pages are then
+read again at the paths that won on their host.
+
+A path is outvoted if another leads among the pages that have text at it. That is the fate of a box
+beside most articles, but not of a template, however rare it is and however many the host has. An
+outvoted path keeps only the votes of the pages that have no text at the leading one.
 """
 
 from __future__ import annotations
@@ -10,17 +14,24 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.llm.batches import balanced_batches, map_batches, text_function, whole_text
-from matchmart.llm.containers import Page
+from matchmart.llm.batches import (
+    balanced_batches,
+    map_batches,
+    struct_of,
+    text_function,
+    whole_text,
+)
+from matchmart.llm.containers import PATH_SEPARATOR, Page
 from matchmart.operators.lookup import lookup
 from matchmart.scratch import materialize
 
-# A path wins with this many votes, and this share of those of its host's leading path.
-MIN_VOTES, MIN_SHARE_OF_LEADER = 2, 0.25
-WINNERS_PER_HOST = 8
+# One page alone is no consensus.
+MIN_VOTES = 2
+_BALLOT = "path string, choices array<string>, layout string, keys array<string>"
+_HOST = 8
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
 
@@ -29,38 +40,87 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
 
 
-def _best_paths(htmls: pa.StringArray) -> pa.StringArray:
-    return pa.array([Page(html).best_path() for html in htmls.to_pylist()], pa.string())
+def _vote(htmls: pa.StringArray) -> pa.StructArray:
+    pages, lists = map(Page, htmls.to_pylist()), pa.list_(pa.string())
+    paths, choices, layouts, keys = zip(
+        *((page.best_path(), page.choices(), page.layout(), page.path_keys()) for page in pages)
+    )
+    return struct_of(
+        path=pa.array(paths, pa.string()),
+        choices=pa.array(choices, lists),
+        layout=pa.array(layouts, pa.string()),
+        keys=pa.array(keys, lists),
+    )
+
 
+def _layouts(htmls: pa.StringArray) -> pa.StringArray:
+    return pa.array([Page(html).layout() for html in htmls.to_pylist()], pa.string())
 
-def host_paths(pages: DataFrame) -> DataFrame:
-    """Each ``host`` on which pages agree, and its winning ``paths`` by falling number of votes.
 
-    Votes are summed before they are shuffled, and each task passes on only a host's leading paths.
-    """
-    best_path = text_function(pages.sparkSession, _best_paths, "string")(whole_text("html"))
-    ranking = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
+def _ballots(pages: DataFrame) -> DataFrame:
+    """Each distinct ``_BALLOT`` of a ``host``, and the number of its ``votes``."""
+    ballot = text_function(pages.sparkSession, _vote, _BALLOT)(whole_text("html"))
     return (
         pages.where(_host() != "")
-        .select(_host().alias("host"), best_path.alias("path"))
+        .select(_host().alias("host"), ballot.alias("ballot"))
+        .select("host", "ballot.*")
+        .groupBy("host", "path", "choices", "layout", "keys")
+        .agg(F.count("*").alias("votes"))
+    )
+
+
+def _leaders(ballots: DataFrame) -> DataFrame:
+    """For each path's ``key``, the key of the ``leader`` among the pages that have text at it."""
+    chosen = F.get("choices", 0).alias("chosen")
+    return (
+        ballots.select("host", "path", "votes", chosen, F.explode("choices").alias("key"))
+        .groupBy("host", "key", "path", "chosen")
+        .agg((-F.sum("votes")).alias("rank"))
+        .groupBy("host", "key")
+        .agg(F.min(F.struct("rank", "path", "chosen"))["chosen"].alias("leader"))
+    )
+
+
+def _winners(ballots: DataFrame, leaders: DataFrame) -> DataFrame:
+    """A row for every winning ``path`` of a ``host``. More votes give a lower ``rank``."""
+    return (
+        lookup(ballots.withColumn("key", F.get("choices", 0)), leaders, ["host", "key"])
+        .where((F.col("leader") == F.col("key")) | ~F.array_contains("choices", F.col("leader")))
         .groupBy("host", "path")
-        .agg(F.count("path").alias("votes"))
-        .where(F.col("votes") >= MIN_VOTES)
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= WINNERS_PER_HOST)
-        .withColumn("leader", F.first("votes").over(ranking))
-        .where(F.col("votes") >= MIN_SHARE_OF_LEADER * F.col("leader"))
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
+        .agg((-F.sum("votes")).alias("rank"))
+        .where(-F.col("rank") >= MIN_VOTES)
     )
 
 
+def _ranked_paths() -> Column:
+    return F.sort_array(F.collect_list(F.struct("rank", "path")))["path"].alias("paths")
+
+
+def host_paths(pages: DataFrame) -> DataFrame:
+    """Each ``host`` on which pages agree, and all its winning ``paths`` by falling votes."""
+    ballots = materialize(_ballots(pages))
+    return _winners(ballots, materialize(_leaders(ballots))).groupBy("host").agg(_ranked_paths())
+
+
+def _layout_paths(ballots: DataFrame, leaders: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winning ``paths`` that each ``layout`` of a ``host`` has, and the ``outvoted``."""
+    steps = F.split("path", PATH_SEPARATOR)
+    key = F.aggregate(steps, F.lit(""), lambda outer, step: F.md5(F.concat(outer, step)))
+    present = ballots.select("host", "layout", F.explode("keys").alias("key")).distinct()
+    winners = materialize(winners.withColumn("key", key).join(leaders, ["host", "key"], "left"))
+    outvoted = F.collect_list(F.when(F.col("leader") != F.col("key"), F.col("path")))
+    found = lookup(present, winners, ["host", "key"])
+    return found.groupBy("host", "layout").agg(_ranked_paths(), outvoted.alias("outvoted"))
+
+
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for htmls in balanced_batches(batch["html"]):
             pages, batch = batch[: len(htmls)], batch[len(htmls) :]
             winners = (paths or () for paths in pages["paths"].to_pylist())
-            texts, paths = zip(*map(Page.main_text, map(Page, htmls.to_pylist()), winners))
+            outvoted = (paths or () for paths in pages["outvoted"].to_pylist())
+            parsed = map(Page, htmls.to_pylist())
+            texts, paths = zip(*map(Page.main_text, parsed, winners, outvoted))
             yield (
                 pages.select(["page_id", "url"])
                 .append_column("text", pa.array(texts, pa.string()))
@@ -79,12 +139,20 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     text. Every row votes and is extracted, even if its id is null or repeated; of paths with equal
     votes, the first in text order leads. Other columns are ignored; no rows give no rows.
     """
-    winners = materialize(host_paths(pages)) if winners is None else winners
+    ballots = materialize(_ballots(pages))
+    leaders = materialize(_leaders(ballots))
+    if winners is None:
+        winners = _winners(ballots, leaders)
+    else:
+        winners = winners.select("host", F.posexplode("paths").alias("rank", "path"))
+    paths = materialize(_layout_paths(ballots, leaders, winners))
+    layout = text_function(pages.sparkSession, _layouts, "string")(whole_text("html"))
     located = pages.select(
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),
         whole_text("html").alias("html"),
         _host().alias("host"),
+        layout.alias("layout"),
     )
     schema = "page_id long, url string, text string, path string"
-    return map_batches(lookup(located, winners, "host", "left"), _extract, schema)
+    return map_batches(lookup(located, paths, ["host", "layout"], "left"), _extract, schema)

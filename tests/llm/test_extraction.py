@@ -137,6 +137,36 @@ def test_the_host_outvotes_a_page_that_misleads(spark, as_if_large):
     assert rows_of(host_paths(pages)) == [("news.example", winners)]
 
 
+@pytest.mark.parametrize("teaser", ["", "<p>Read this next."], ids=["empty", "teaser"])
+def test_every_template_keeps_its_articles_however_many_and_rare(spark, as_if_large, teaser):
+    kinds = ["story"] * 20 + [f"kind{letter}" for letter in "abcdefghijkl"] * 2
+    rows, expected = [], []
+    for number, kind in enumerate(kinds):
+        url, text = f"https://news.example/{number}", prose(number, 90)
+        beside = "" if kind == "story" else f"<div class=story>{teaser}</div>"
+        rows.append((number, url, f"{beside}<div class={kind}><p>{text}</div>"))
+        expected.append((number, url, text, f"body > div.{kind}"))
+    pages = spark.createDataFrame(pages_table(rows)).coalesce(2)
+    assert_same_rows(rows_of(extract_main_text(pages)), expected)
+    assert_same_rows(rows_of(extract_main_text(pages, host_paths(pages))), expected)
+
+
+def test_an_outvoted_path_is_read_only_where_the_leading_one_is_empty(spark):
+    parts = [(FIRST, "Teaser.")] * 20 + [("", SECOND)] * 2 + [("Short.", CHATTER)]
+    markup = "<div class=story><p>{}</div><div class=faq><p>{}</div>"
+    rows = [(n, "https://news.example/", markup.format(*texts)) for n, texts in enumerate(parts)]
+    found = extract_main_text(spark.createDataFrame(pages_table(rows)).coalesce(2))
+    expected = [(n, story or faq) for n, (story, faq) in enumerate(parts)]
+    assert_same_rows(rows_of(found.select("page_id", "text")), expected)
+
+
+def test_an_article_is_not_cut_down_to_a_part_that_wins_with_fewer_votes():
+    page = Page(f"<div class=story><p>Lead.<div class=quote><p>{FIRST}</div></div>")
+    story, quote = "body > div.story", "body > div.story > div.quote"
+    assert page.best_path() == quote
+    assert page.main_text([story, quote]) == (f"Lead.\n\n{FIRST}", story)
+
+
 def test_the_job_returns_the_blocks_of_each_article(spark, data_dir):
     def article(markup):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", markup)[1])
