@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.functions.numbers import to_integer
 from matchmart.functions.text import official_name
 from matchmart.load.clean import loadable_rows
 from matchmart.load.dimensions import VENUE_NAMES, member_names, venues
 from matchmart.model import Model
-from matchmart.operators.lookup import (
-    Lookup,
-    TinyLookup,
-    fits_broadcast,
-    lookup_all,
-    lookup_by_role,
-)
+from matchmart.operators.blocks import BLOCK, Blocks, Roles
+from matchmart.operators.constraints import repeated_keys
+from matchmart.operators.lookup import Lookup, TinyLookup, fits_broadcast, lookup_all
 from matchmart.operators.rows import first_per_key, union_all
 from matchmart.schema import (
     CSV_HEADERS,
@@ -28,6 +26,7 @@ from matchmart.schema import (
     SIDES,
     STADIUMS,
     TEAMS,
+    TEXT,
     Table,
 )
 from matchmart.scratch import materialize
@@ -56,6 +55,7 @@ _NAMED_BY = {
 _DESCRIBED_BY = _NAMED_BY | {
     f"{side}_team_id": [f"{side}_team_name", f"{side}_initials"] for side in SIDES
 }
+_DESCRIPTION = ("name", "detail")
 
 
 def _written_venues(model: Model) -> DataFrame:
@@ -64,10 +64,30 @@ def _written_venues(model: Model) -> DataFrame:
     return model.stadiums if named else materialize(venues(model))
 
 
-def _tagged(table: Table, columns: Sequence[str]) -> Column:
-    """A key that means one member among all growing dimensions, or null if the first column is."""
-    key = F.struct(F.lit(_GROWING.index(table)).alias("table"), F.array(*columns).alias("parts"))
-    return F.when(F.isnotnull(columns[0]), key)
+def _name_code(names: Sequence[str], seed: int) -> Column:
+    """A number that stands in for a member's names in shuffles, or null if the first is."""
+    return F.when(F.isnotnull(names[0]), F.xxhash64(F.lit(seed), *names))
+
+
+def _seed_without_clashes(members: Mapping[Table, DataFrame]) -> int:
+    """The first seed under which the different names of each dimension get different codes."""
+    # The empty name is the only one that is looked up without having to be a member.
+    unnamed = members[OFFICIALS].sparkSession.range(1).select(F.lit(""))
+    officials = members[OFFICIALS].select("official_name").where("official_name <> ''")
+    names = {table: rows.select(*member_names(table)) for table, rows in members.items()}
+    names[OFFICIALS] = officials.union(unnamed)
+    key = ["table", "code"]
+
+    def has_clashes(seed: int) -> bool:
+        coded = union_all(
+            rows.select(F.lit(table.name), _name_code(rows.columns, seed), F.array(*rows.columns))
+            .toDF(*key, "names")
+            for table, rows in names.items()
+        )
+        # The names themselves are shuffled only if some code is repeated.
+        return not any(repeated_keys(rows, key).isEmpty() for rows in (coded, coded.distinct()))
+
+    return next(seed for seed in count() if not has_clashes(seed))
 
 
 def _fact_columns(resolved: DataFrame) -> DataFrame:
@@ -85,13 +105,9 @@ def match_facts(raw: DataFrame, dimensions: Model, stored: DataFrame | None = No
     a bit for each role that stayed null for that reason.
 
     Small dimensions are joined before repeats are dropped, so that the only shuffle carries ids.
-    With large ones, repeats go first, and the names alone pass through a single join.
+    With large ones, the rows are shuffled once too, with codes that are checked to tell all names
+    apart, and the ids are brought to them.
     """
-
-    def first_new(rows: DataFrame) -> DataFrame:
-        firsts = first_per_key(rows, ["match_id"], ["row_no"])
-        return firsts if stored is None else firsts.join(stored, "match_id", "left_anti")
-
     members = {table: dimensions[table] for table in _GROWING}
     members[STADIUMS] = _written_venues(dimensions)
     members = {each: rows.select(each.key, *member_names(each)) for each, rows in members.items()}
@@ -105,24 +121,35 @@ def match_facts(raw: DataFrame, dimensions: Model, stored: DataFrame | None = No
         for column, names in _NAMED_BY.items():
             ids = members[MATCHES.parents[column]].toDF(column, *names)
             lookups.append(Lookup(ids, names, "left"))
-        return first_new(_fact_columns(lookup_all(rows, lookups)))
-
-    keys = {column: _tagged(MATCHES.parents[column], names) for column, names in _NAMED_BY.items()}
-    ids = union_all(
-        members[table].select(_tagged(table, member_names(table)), table.key).toDF("key", "value")
-        for table in _GROWING
-    )
-    # Hot names are counted in the export itself, which needs no conversion and no sorting.
+        firsts = first_per_key(_fact_columns(lookup_all(rows, lookups)), ["match_id"], ["row_no"])
+        return firsts if stored is None else firsts.join(stored, "match_id", "left_anti")
+
+    seed, blocks = _seed_without_clashes(members), Blocks.sized_for("match_id", raw)
+    codes = {column: _name_code(names, seed) for column, names in _NAMED_BY.items()}
+    only_empty = {role: F.when(F.col(role) == "", "") for role in ROLES}
+    firsts = blocks.deal_firsts(rows.withColumns(codes | only_empty), ["row_no"])
+    if stored is not None:
+        firsts = blocks.without(firsts, stored)
+
+    def ids(table: Table) -> Roles:
+        coded = members[table].select(_name_code(member_names(table), seed), table.key)
+        return Roles(coded.toDF("key", "id"), MATCHES.columns_by_parent[table])
+
+    # The names to fetch are read from the export itself, which needs only one conversion.
     trimmed = {name: F.trim(name) for names in _NAMED_BY.values() for name in names}
-    named = raw.withColumns(trimmed | officials)
-    resolved = lookup_by_role(first_new(rows), "match_id", keys, ids, like=named)
+    named = raw.withColumns(trimmed | officials | {"match_id": to_integer("match_id")})
+    found = blocks.lookup_by_role(firsts, [*map(ids, _GROWING)], named.withColumns(codes))
+    resolved = found.withColumns({column: F.col(column)["id"] for column in codes})
     return _fact_columns(lookup_all(resolved, lookups))
 
 
-def with_names(matches: DataFrame, model: Model, official_label: Column) -> DataFrame:
+def with_names(
+    matches: DataFrame, model: Model, official_label: Column, blocks: Blocks | None = None
+) -> DataFrame:
     """Add what each id of a match stands for. A null or unknown id gives nulls.
 
-    ``official_label`` is an expression over the officials table that fills the role columns.
+    ``official_label`` is an expression over the officials table that fills the role columns. With
+    ``blocks``, the result is dealt out in those.
     """
     members = {
         STADIUMS: _written_venues(model).select("stadium_id", *VENUE_NAMES),
@@ -137,24 +164,34 @@ def with_names(matches: DataFrame, model: Model, official_label: Column) -> Data
         for column, names in _DESCRIBED_BY.items():
             described = members[MATCHES.parents[column]].toDF(column, *names)
             lookups.append(Lookup(described, column, "left"))
-        return lookup_all(matches, lookups)
+        return lookup_all(blocks.deal(matches) if blocks else matches, lookups)
 
-    keys = {f"_{column}": _tagged(MATCHES.parents[column], [column]) for column in _DESCRIBED_BY}
-    descriptions = union_all(
-        rows.select(_tagged(table, [table.key]), F.array(*rows.columns[1:])).toDF("key", "value")
-        for table, rows in members.items()
-    )
+    def descriptions(table: Table) -> Roles:
+        rows = members[table]
+        if table is OFFICIALS:
+            rows = rows.withColumn("detail", F.lit(None).cast(TEXT))
+        columns = [f"_{column}" for column in MATCHES.columns_by_parent[table]]
+        return Roles(rows.toDF("key", *_DESCRIPTION), columns)
+
+    keys = {f"_{column}": F.col(column) for column in _DESCRIBED_BY}
     texts = {
-        name: F.col(f"_{column}")[place]
+        name: F.col(f"_{column}")[part]
         for column, names in _DESCRIBED_BY.items()
-        for place, name in enumerate(names)
+        for name, part in zip(names, _DESCRIPTION)
     }
-    described = lookup_by_role(matches, "match_id", keys, descriptions)
-    return lookup_all(described.withColumns(texts).drop(*keys), lookups)
+    layout = blocks or Blocks.sized_for("match_id", matches)
+    dealt, source = layout.deal(matches).withColumns(keys), matches.withColumns(keys)
+    described = layout.lookup_by_role(dealt, [*map(descriptions, _GROWING)], source)
+    named = lookup_all(described.withColumns(texts).drop(*keys), lookups)
+    return named if blocks else named.drop(BLOCK)
+
 
+def flat_matches(model: Model, blocks: Blocks | None = None) -> DataFrame:
+    """Every match with the columns of an export, and its officials as ``NAME (COUNTRY)``.
 
-def flat_matches(model: Model) -> DataFrame:
-    """Every match with the columns of an export, and its officials as ``NAME (COUNTRY)``."""
+    With ``blocks``, the result is dealt out in those.
+    """
     with_country = F.concat("official_name", F.lit(" ("), "country", F.lit(")"))
     label = F.when(F.col("country") != "", with_country).otherwise(F.col("official_name"))
-    return with_names(model.matches, model, label).select(*CSV_HEADERS.values())
+    named = with_names(model.matches, model, label, blocks)
+    return named.select(*CSV_HEADERS.values(), *([BLOCK] if blocks else []))

@@ -7,7 +7,7 @@ counted first; their rows are dealt over several pieces, and only their table ro
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -21,6 +21,8 @@ from matchmart.session import broadcast_limit, shuffle_partitions
 SALT, PIECE = "_salt", "_piece"
 # The size from which a key is hot, and the size of its pieces, in average shuffle partitions.
 HOT_SIZE, PIECE_SIZE = 1 / 4, 1 / 32
+# Keys are counted in so many hash buckets per shuffle partition, however many values they have.
+BUCKETS_PER_PARTITION = 256
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -73,12 +75,20 @@ def with_salt(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SALT, F.xxhash64(F.spark_partition_id(), *rows.columns[:2]))
 
 
+def _bucket(key: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(buckets))
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """Into how many pieces to deal each hot value of a key, by the value's hash."""
+    """Into how many pieces to deal each hot value of a key, and the few that share its bucket."""
 
     key: list[str]
     pieces: dict[int, int]
+    buckets: int
+
+    def is_hot(self) -> Column:
+        return _bucket(self.key, self.buckets).isin(list(self.pieces))
 
     def deal(self, salted: DataFrame) -> DataFrame:
         """Give every row one of the pieces of its key."""
@@ -96,7 +106,7 @@ class HotKeys:
         # Fewer than 1 / HOT_SIZE values per shuffle partition can be hot.
         hot = F.broadcast(rows.sparkSession.createDataFrame(pa.table(columns)))
         return (
-            rows.join(hot, F.xxhash64(*self.key) == F.col("_hash"), "left")
+            rows.join(hot, _bucket(self.key, self.buckets) == F.col("_hash"), "left")
             .fillna({"_pieces": 1})
             .withColumn(PIECE, piece)
             .drop(*columns)
@@ -105,15 +115,16 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[list[str]]) -> list[HotKeys]:
     """Count the hot values of several keys in one pass."""
+    buckets = BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     # The constant after the keys counts all rows, so the highest count is the total.
-    hashes = F.array(*(F.xxhash64(*key) for key in keys), F.lit(0))
+    hashes = F.array(*(_bucket(key, buckets) for key in keys), F.lit(0))
     values = rows.select(F.posexplode(hashes).alias("key_no", "hash"))
     counts = values.groupBy("key_no", "hash").count()
     total = counts.agg(F.max("count")).scalar()
     size = F.col("count") / total * shuffle_partitions(rows.sparkSession)
     hot = counts.where(size > HOT_SIZE).withColumn("pieces", F.ceil(size / PIECE_SIZE)).collect()
     return [
-        HotKeys(key, {value.hash: value.pieces for value in hot if value.key_no == key_no})
+        HotKeys(key, {value.hash: value.pieces for value in hot if value.key_no == key_no}, buckets)
         for key_no, key in enumerate(keys)
     ]
 
@@ -162,29 +173,3 @@ def lookup(
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for an inner, left, semi or anti join, safe from hot keys."""
     return lookup_all(rows, [Lookup(table, on, how)], costly=costly)
-
-
-def lookup_by_role(
-    rows: DataFrame,
-    row_key: str,
-    keys: Mapping[str, Column],
-    table: DataFrame,
-    like: DataFrame | None = None,
-) -> DataFrame:
-    """Add a column per entry of ``keys``: the ``value`` that a table has for that ``key``, if any.
-
-    One join per role would shuffle the wide rows once for each. Here the keys alone go through a
-    single join, and the values come back by ``row_key``, which must be unique.
-    """
-
-    def mentions(source: DataFrame) -> DataFrame:
-        by_role = F.posexplode(F.array(*keys.values())).alias("role", "key")
-        return source.select(row_key, by_role).where(F.isnotnull("key"))
-
-    counted = mentions(rows if like is None else like)
-    found = lookup_all(mentions(rows), [Lookup(table, "key")], like=counted)
-    values = (
-        F.max(F.when(F.col("role") == role, F.col("value"))).alias(name)
-        for role, name in enumerate(keys)
-    )
-    return rows.join(found.groupBy(row_key).agg(*values), row_key, "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -28,6 +29,8 @@ RECOMMENDED_SETTINGS = {
 }
 
 MAX_CONCURRENT_ACTIONS = 8
+# So many matches with all their names take about 50 MB to sort.
+ROWS_PER_TASK = 125_000
 
 
 def build_session(
@@ -57,6 +60,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks to use the cores, and to give each no more than about ``ROWS_PER_TASK`` rows."""
+    spark = rows.sparkSession
+    fewest = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return max(fewest, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows a broadcast; negative if it allows none."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
