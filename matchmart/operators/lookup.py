@@ -8,7 +8,7 @@ counted first; their rows are dealt over several pieces, and only their table ro
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 import pyarrow as pa
@@ -30,17 +30,22 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
+    return estimated_bytes(rows) * times <= broadcast_limit(rows.sparkSession)
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table to join. Its key columns have the same names and types as in the rows."""
+    """A table to join. Its key columns have the same names and types as in the rows.
+
+    Every broadcast passes through the driver. A job that joins such a table again and again gives
+    the number of its ``uses``, which then share the broadcast limit.
+    """
 
     table: DataFrame
     on: str | Sequence[str]
     how: str = "inner"
+    uses: int = field(default=1, kw_only=True)
 
     @property
     def key(self) -> list[str]:
@@ -48,7 +53,13 @@ class Lookup:
 
     def small_table(self) -> DataFrame | None:
         """The table, if joining it needs no shuffle."""
-        return self.table if fits_broadcast(self.table) else None
+        return self.table if fits_broadcast(self.table, self.uses) else None
+
+    def join_to(self, rows: DataFrame) -> DataFrame:
+        """The plain join, for rows without hot keys."""
+        # Spark weighs each join alone, and would broadcast the table every time.
+        over_share = self.uses > 1 and self.small_table() is None
+        return rows.join(self.table.hint("merge") if over_share else self.table, self.key, self.how)
 
 
 @dataclass(frozen=True)
@@ -130,7 +141,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[list[str]]) -> list[HotKeys]:
 
 
 def _join(rows: DataFrame, item: Lookup) -> DataFrame:
-    return rows.join(item.table, item.key, item.how)
+    return item.join_to(rows)
 
 
 def lookup_all(
@@ -158,7 +169,8 @@ def lookup_all(
     rows = reduce(_join, small, with_salt(rows))
     for item, hot in zip(large, hot_keys):
         if hot.pieces:
-            rows, item = hot.deal(rows), Lookup(hot.copy(item.table), [*item.key, PIECE], item.how)
+            rows = hot.deal(rows)
+            item = replace(item, table=hot.copy(item.table), on=[*item.key, PIECE])
         rows = _join(rows, item)
     return rows.drop(SALT, PIECE)
 

@@ -43,11 +43,13 @@ def margin_ratings(
     )
 
 
-def _play_edition(meetings: DataFrame, ratings: DataFrame, start: float, pace: float) -> DataFrame:
+def _play_edition(
+    meetings: DataFrame, ratings: DataFrame, start: float, pace: float, editions: int
+) -> DataFrame:
     """All teams so far, with their matches in an edition and their ratings before and after it."""
     lookups = [
-        Lookup(ratings.toDF("team_id", "rating"), "team_id", "left"),
-        Lookup(ratings.toDF("opponent_id", "opponent_rating"), "opponent_id", "left"),
+        Lookup(ratings.toDF(team, rating), team, "left", uses=2 * editions)
+        for team, rating in (("team_id", "rating"), ("opponent_id", "opponent_rating"))
     ]
     expected = f"match_count / (1 + pow(10, (opponent_rating - rating) / {ELO_SCALE}))"
     # Teams that sat out come through the union, with no matches and no surprise.
@@ -88,8 +90,7 @@ def elo_by_edition(model: Model, start: float = 1500.0, pace: float = 100.0) ->
     history = [state]
     for year in years:
         this_year = meetings.where(F.col("edition_year") == year)
-        state = materialize(
-            _play_edition(this_year, state.select("team_id", "rating_after"), start, pace)
-        )
+        ratings = state.select("team_id", "rating_after")
+        state = materialize(_play_edition(this_year, ratings, start, pace, len(years)))
         history.append(state.withColumn("edition_year", F.lit(year).cast("long")))
     return union_all(history).where(F.col("match_count") > 0)
