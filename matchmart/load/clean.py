@@ -18,6 +18,7 @@ from matchmart.functions.text import (
     official_country,
     official_name,
 )
+from matchmart.operators.blocks import Blocks
 from matchmart.operators.rows import first_per_key
 from matchmart.schema import CSV_HEADERS, GOAL_COLUMNS, ROLES, SIDES
 
@@ -84,8 +85,13 @@ def loadable_rows(raw: DataFrame) -> DataFrame:
     return typed.select(*others, F.inline(F.array(F.struct(*integers)))).dropna(subset=integers)
 
 
-def first_loadable_rows(raw: DataFrame) -> DataFrame:
-    """The row that counts for each match id. A faulty row never blocks a sound later one."""
+def first_loadable_rows(raw: DataFrame, blocks: Blocks | None = None) -> DataFrame:
+    """The row that counts for each match id. A faulty row never blocks a sound later one.
+
+    With ``blocks``, the result is dealt out in those.
+    """
+    if blocks:
+        return blocks.deal_firsts(loadable_rows(raw), ["row_no"])
     return first_per_key(loadable_rows(raw), ["match_id"], ["row_no"])
 
 

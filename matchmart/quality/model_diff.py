@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.text import official_name
@@ -15,6 +15,7 @@ from matchmart.load.clean import first_loadable_rows
 from matchmart.load.dimensions import OFFERED, member_names, venues
 from matchmart.load.facts import NAMED_COLUMNS, with_names
 from matchmart.model import Model
+from matchmart.operators.blocks import BLOCK, Blocks
 from matchmart.operators.rows import first_per_key, union_all
 from matchmart.schema import DIMENSIONS, OFFICIALS, ROLES, STADIUMS, TEAMS, TEXT, Table
 from matchmart.scratch import materialize
@@ -22,25 +23,23 @@ from matchmart.scratch import materialize
 _ATTRIBUTES = {TEAMS: ["initials"], OFFICIALS: ["country"]}
 
 
+def _version(compared: Sequence[str]) -> Column:
+    return F.struct(F.lit(True).alias("present"), *compared)
+
+
 def _differences(
-    kind: str, stored: DataFrame, rebuilt: DataFrame, key: Sequence[str], compared: Sequence[str]
+    kind: str, versions: DataFrame, key: Sequence[str], compared: Sequence[str]
 ) -> DataFrame:
-    """The keys that only one side has, or whose compared columns differ. Keys must be unique."""
-    values = F.struct(F.lit(True).alias("present"), *compared)
+    """The keys that lack their ``old`` or their ``new`` version, or whose versions differ."""
     old, new = F.col("old"), F.col("new")
     names = (F.when(~old[name].eqNullSafe(new[name]), name) for name in sorted(compared))
     change = F.when(old.isNull(), "added").when(new.isNull(), "dropped").otherwise("changed")
-    return (
-        stored.select(*key, values.alias("old"))
-        .join(rebuilt.select(*key, values.alias("new")), list(key), "full")
-        .where(~old.eqNullSafe(new))
-        .select(
-            F.lit(kind).alias("kind"),
-            F.col(key[0]).cast(TEXT).alias("natural_key"),
-            (F.col(key[1]) if key[1:] else F.lit(None).cast(TEXT)).alias("city_name"),
-            change.alias("change_kind"),
-            F.when(old != new, F.concat_ws(",", *names)).alias("changed_columns"),
-        )
+    return versions.where(~old.eqNullSafe(new)).select(
+        F.lit(kind).alias("kind"),
+        F.col(key[0]).cast(TEXT).alias("natural_key"),
+        (F.col(key[1]) if key[1:] else F.lit(None).cast(TEXT)).alias("city_name"),
+        change.alias("change_kind"),
+        F.when(old != new, F.concat_ws(",", *names)).alias("changed_columns"),
     )
 
 
@@ -56,12 +55,21 @@ def rebuild_differences(raw: DataFrame, model: Model) -> DataFrame:
         kind, names = table.key.removesuffix("_id"), member_names(table)
         stored = venues(model) if table is STADIUMS else model[table]
         stored = first_per_key(stored, names, [table.key])
-        return _differences(kind, stored, offered[table], names, _ATTRIBUTES.get(table, []))
+        compared = _ATTRIBUTES.get(table, [])
+        old = stored.select(*names, _version(compared).alias("old"))
+        new = offered[table].select(*names, _version(compared).alias("new"))
+        return _differences(kind, old.join(new, names, "full"), names, compared)
 
     officials = {role: official_name(role) for role in ROLES}
     if offered[OFFICIALS].where(F.col("official_name") == "").isEmpty():
         officials = {role: F.nullif(name, F.lit("")) for role, name in officials.items()}
-    rebuilt = first_loadable_rows(raw).withColumns(officials)
-    stored = with_names(model.matches, model, F.col("official_name"))
-    matches = _differences("match", stored, rebuilt, NAMED_COLUMNS[:1], NAMED_COLUMNS[1:])
+    blocks = Blocks.sized_for("match_id", raw, model.matches)
+    rebuilt = first_loadable_rows(raw, blocks).withColumns(officials)
+    stored = with_names(model.matches, model, F.col("official_name"), blocks)
+    key, compared = NAMED_COLUMNS[:1], NAMED_COLUMNS[1:]
+    versions = blocks.pair(
+        rebuilt.select(BLOCK, *key, _version(compared).alias("new")),
+        stored.select(BLOCK, *key, _version(compared).alias("old")),
+    )
+    matches = _differences("match", versions, key, compared)
     return union_all([*map(members, DIMENSIONS), matches])
