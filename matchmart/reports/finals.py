@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.text import ascii_lower
 from matchmart.model import Model
-from matchmart.operators.lookup import lookup
-from matchmart.views import appearances, matches_in_stages, team_names
+from matchmart.operators.lookup import lookup_all
+from matchmart.views import appearances, matches_in_stages, report_names
 
 FINAL = "Final"
 
@@ -34,7 +34,7 @@ def unbeaten_finalists(model: Model, stage: str = FINAL) -> DataFrame:
     A final is a title if the team scored more or the note names it, and a loss if it scored fewer
     or there is a note that doesn't. One final can be both, or neither.
     """
-    finalists = lookup(appearances(matches_in_stages(model, [stage])), team_names(model), "team_id")
+    finalists = lookup_all(appearances(matches_in_stages(model, [stage])), [report_names(model)])
     named = note_names("team")
     return (
         finalists.groupBy("team_id", "team")
@@ -54,7 +54,7 @@ def finalists_without_title(model: Model, stage: str = FINAL) -> DataFrame:
 
     The win note is ignored, and a level final goes to the away side.
     """
-    return (
+    untitled = (
         appearances(matches_in_stages(model, [stage]))
         .groupBy("team_id")
         .agg(
@@ -62,7 +62,6 @@ def finalists_without_title(model: Model, stage: str = FINAL) -> DataFrame:
             F.bool_or(F.col("team_id") == winner_without_note()).alias("has_title"),
         )
         .where(~F.col("has_title"))
-        .join(team_names(model), "team_id")
-        .select("team", "finals")
-        .orderBy(F.desc("finals"), "team")
     )
+    named = report_names(model).join_to(untitled)
+    return named.select("team", "finals").orderBy(F.desc("finals"), "team")

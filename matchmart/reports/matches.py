@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from matchmart.model import Model
 from matchmart.operators.lookup import Lookup, TinyLookup, lookup, lookup_all
 from matchmart.operators.rows import top_k_resolved
-from matchmart.views import appearances, goal_margin, side_names, team_names
+from matchmart.schema import SIDES
+from matchmart.views import appearances, goal_margin, report_names
 
 
 def top_attendance(model: Model, limit: int = 10) -> DataFrame:
     """Which matches drew the largest crowds?"""
     details = [
         TinyLookup(model.editions, "edition_id"),
-        *side_names(model),
+        *(report_names(model, f"{side}_team_id", f"{side}_team") for side in SIDES),
         Lookup(model.stadiums, "stadium_id"),
     ]
     best = top_k_resolved(
@@ -42,8 +43,8 @@ def _biggest_wins(model: Model, sides: DataFrame, limit: int) -> DataFrame:
     details = [
         TinyLookup(model.editions, "edition_id"),
         TinyLookup(model.stages.withColumnRenamed("stage_name", "stage"), "stage_id"),
-        Lookup(team_names(model, "team_id", "winner"), "team_id"),
-        Lookup(team_names(model, "opponent_id", "loser"), "opponent_id"),
+        report_names(model, "team_id", "winner"),
+        report_names(model, "opponent_id", "loser"),
     ]
     wins = sides.where(F.col("goals_for") > F.col("goals_against")).select(
         "match_id",

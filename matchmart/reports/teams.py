@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.numbers import round_half_away
 from matchmart.model import Model
-from matchmart.operators.lookup import Lookup, lookup_all
+from matchmart.operators.lookup import lookup_all
 from matchmart.operators.rows import top_k
 from matchmart.views import (
     appearances,
@@ -17,7 +17,7 @@ from matchmart.views import (
     matches_in_stages,
     matches_in_years,
     pairing,
-    team_names,
+    report_names,
     total_goals,
 )
 
@@ -69,7 +69,7 @@ def _best_teams(
 ) -> DataFrame:
     """Name the teams and rank them by falling measures, then by name."""
     columns = [name for name in totals.columns if name != "team_id"]
-    named = totals.join(team_names(model), "team_id").select("team", *columns)
+    named = report_names(model).join_to(totals).select("team", *columns)
     return top_k(named, [*map(F.desc_nulls_last, measures), "team", *tie_breaks], limit)
 
 
@@ -176,9 +176,7 @@ def rivalries(model: Model, min_meetings: int = 3, limit: int = 10) -> DataFrame
         .agg(F.count("*").alias("meetings"), F.sum(total_goals()).alias("total_goals"))
         .where(F.col("meetings") >= min_meetings)
     )
-    names = [
-        Lookup(team_names(model, f"{team}_id", team), f"{team}_id") for team in ("team_a", "team_b")
-    ]
+    names = [report_names(model, f"{team}_id", team) for team in ("team_a", "team_b")]
     named = lookup_all(pairs, names, costly=True)
     return top_k(
         named.select("team_a", "team_b", "meetings", "total_goals"),

@@ -12,6 +12,8 @@ from matchmart.operators.lookup import Lookup, TinyLookup, lookup_all
 from matchmart.schema import SIDES
 
 POINTS_FOR_WIN, POINTS_FOR_DRAW = 3, 1
+# How often the fifteen reports together join the teams' names.
+NAME_JOINS_IN_REPORTS = 15
 
 
 def dated_matches(model: Model) -> DataFrame:
@@ -23,6 +25,11 @@ def team_names(model: Model, id_column: str = "team_id", name_column: str = "tea
     return model.teams.select("team_id", "team_name").toDF(id_column, name_column)
 
 
+def report_names(model: Model, id_column: str = "team_id", name_column: str = "team") -> Lookup:
+    """The teams' names for a report, which may run in one job with all the others."""
+    return Lookup(team_names(model, id_column, name_column), id_column, uses=NAME_JOINS_IN_REPORTS)
+
+
 def side_names(model: Model) -> list[Lookup]:
     """The lookups that give a match its ``home_team`` and ``away_team``."""
     return [

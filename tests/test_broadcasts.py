@@ -3,7 +3,9 @@
 import re
 
 from matchmart import open_model
+from matchmart.operators.lookup import estimated_bytes
 from matchmart.ratings import strength
+from matchmart.reports.book import REPORTS
 from tests.samples import match
 from tests.support import plan_of, write_tables
 
@@ -40,3 +42,10 @@ def test_elo_ratings_are_not_broadcast_for_every_edition(spark, tmp_path, config
     configure({LIMIT: "3000"})
     assert strength.elo_by_edition(league(spark, tmp_path, editions=4)).count() == 400
     assert len(plans) == 4 and not any(map(TEAM_BROADCAST.search, plans))
+
+
+def test_team_names_are_not_broadcast_for_every_report(spark, tmp_path, configure):
+    model = league(spark, tmp_path, editions=1)
+    configure({LIMIT: str(estimated_bytes(model.teams))})
+    plans = {name: plan_of(report(model)) for name, report in REPORTS.items()}
+    assert not [name for name, plan in plans.items() if TEAM_BROADCAST.search(plan)]
