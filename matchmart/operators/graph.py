@@ -17,6 +17,7 @@ from matchmart.operators.lookup import (
     PIECE,
     SALT,
     Lookup,
+    estimated_bytes,
     find_hot_keys,
     fits_broadcast,
     lookup,
@@ -24,7 +25,7 @@ from matchmart.operators.lookup import (
     with_salt,
 )
 from matchmart.scratch import Iterations, materialize, materialize_measured, observed, scratch_dir
-from matchmart.session import shuffle_partitions
+from matchmart.session import broadcast_limit, task_count
 from matchmart.sources.tables import append_rows
 
 ENDS = ("src", "dst")
@@ -34,26 +35,29 @@ ENDS = ("src", "dst")
 def edge_join(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that attaches a table of ``node`` values to the edges by their ``src``.
 
-    Small tables are broadcast. When the first large one comes, the edges are partitioned, sorted
-    and cached, with those of hubs dealt over several pieces, and never shuffled again.
+    Tables are broadcast while all of them together stay within the broadcast limit, since each one
+    passes through the driver. After that the edges are partitioned, sorted and cached, with those
+    of hubs dealt over several pieces, and never shuffled again.
     """
     hot = laid_out = None
+    allowance = broadcast_limit(edges.sparkSession)
 
     def join(values: DataFrame) -> DataFrame:
-        nonlocal hot, laid_out
+        nonlocal hot, laid_out, allowance
         values = values.withColumnRenamed("node", "src")
-        if fits_broadcast(values):
+        allowance -= estimated_bytes(values)
+        if allowance >= 0:
             return edges.join(F.broadcast(values), "src")
         if laid_out is None:
             [hot] = find_hot_keys(edges, [["src"]])
             laid_out = (
                 hot.deal(with_salt(edges))
                 .drop(SALT)
-                .repartition(shuffle_partitions(edges.sparkSession), "src", PIECE)
+                .repartition(task_count(edges), "src", PIECE)
                 .sortWithinPartitions("src", PIECE)
                 .persist()
             )
-        return laid_out.join(hot.copy(values), ["src", PIECE])
+        return laid_out.join(hot.copy(values).hint("merge"), ["src", PIECE]).drop(PIECE)
 
     try:
         yield join

@@ -3,11 +3,12 @@
 import re
 
 from matchmart import open_model
+from matchmart.operators.graph import edge_join
 from matchmart.operators.lookup import estimated_bytes
 from matchmart.ratings import strength
 from matchmart.reports.book import REPORTS
 from tests.samples import match
-from tests.support import plan_of, write_tables
+from tests.support import assert_same_rows, plan_of, rows_of, write_tables
 
 LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 TEAM_BROADCAST = re.compile(r"BroadcastHashJoin \[\w*(team|opponent)\w*_id")
@@ -49,3 +50,14 @@ def test_team_names_are_not_broadcast_for_every_report(spark, tmp_path, configur
     configure({LIMIT: str(estimated_bytes(model.teams))})
     plans = {name: plan_of(report(model)) for name, report in REPORTS.items()}
     assert not [name for name, plan in plans.items() if TEAM_BROADCAST.search(plan)]
+
+
+def test_the_steps_of_a_graph_loop_share_the_limit(spark, configure):
+    edges = spark.range(1000).selectExpr("id AS src", "id + 1 AS dst")
+    values = spark.range(1000).selectExpr("id AS node", "-id AS value")
+    configure({LIMIT: str(2 * estimated_bytes(values))})
+    with edge_join(edges) as join:
+        steps = [join(values) for _ in range(4)]
+        broadcast = ["BroadcastHashJoin [src" in plan_of(step) for step in steps]
+        assert broadcast == [True, True, False, False]
+        assert_same_rows(rows_of(steps[-1]), rows_of(steps[0]))
