@@ -3,6 +3,9 @@
 import pytest
 
 from matchmart.load.jobs import load_matches
+from matchmart.plans.rebuild import rebuild_model
+from matchmart.schema import ROLES
+from matchmart.sources.tables import read_raw
 from tests.samples import raw_row
 from tests.support import work_of, write_tables
 
@@ -22,3 +25,28 @@ def shuffles_per_match(spark, as_if_large):
 
 def test_loading_and_naming_take_one_shuffle_each(spark, folder, shuffles_per_match):
     assert shuffles_per_match(lambda: load_matches(spark, folder).collect()) < 2.5
+
+
+@pytest.fixture
+def cost_of_officials(tmp_path, shuffles_per_match):
+    """How many more shuffles per match a job takes when every match names three officials."""
+
+    def cost(job, name, officials):
+        folder = write_tables(tmp_path / name, raw_matches=[row | officials for row in EXPORT])
+        return shuffles_per_match(lambda: job(folder))
+
+    crew = {role: f"{role} (AAA)" for role in ROLES}
+    return lambda job: cost(job, "with", crew) - cost(job, "without", {})
+
+
+def test_references_add_no_shuffle_to_a_restarted_rebuild(spark, cost_of_officials):
+    def stop(step):
+        raise InterruptedError
+
+    def stop_and_restart(folder):
+        raw, model_dir = read_raw(spark, folder), f"{folder}/model"
+        with pytest.raises(InterruptedError):
+            rebuild_model(raw, model_dir, run_id="monday", progress=stop)
+        assert rebuild_model(raw, model_dir, run_id="monday").matches.count() == MATCH_COUNT
+
+    assert cost_of_officials(stop_and_restart) < 0.1
