@@ -4,10 +4,11 @@ import pytest
 
 from matchmart.load.jobs import load_matches
 from matchmart.plans.rebuild import rebuild_model
-from matchmart.schema import ROLES
+from matchmart.plans.upkeep import maintain_model
+from matchmart.schema import FEED_SCHEMA, ROLES
 from matchmart.sources.tables import read_raw
 from tests.samples import raw_row
-from tests.support import work_of, write_tables
+from tests.support import deliver, work_of, write_tables
 
 MATCH_COUNT = 3000
 EXPORT = [raw_row(number, stage_name="Group 1") for number in range(1, MATCH_COUNT + 1)]
@@ -50,3 +51,12 @@ def test_references_add_no_shuffle_to_a_restarted_rebuild(spark, cost_of_officia
         assert rebuild_model(raw, model_dir, run_id="monday").matches.count() == MATCH_COUNT
 
     assert cost_of_officials(stop_and_restart) < 0.1
+
+
+def test_references_add_no_shuffle_to_the_upkeep(spark, tmp_path, cost_of_officials):
+    inbox = deliver(tmp_path, [], FEED_SCHEMA)
+
+    def maintain(folder):
+        maintain_model(spark, folder, f"{folder}/model", inbox=inbox)
+
+    assert cost_of_officials(maintain) < 0.1
