@@ -17,6 +17,7 @@ from matchmart.load.clean import (
 )
 from matchmart.load.facts import flat_matches
 from matchmart.model import Model
+from matchmart.operators.blocks import BLOCK, Blocks
 from matchmart.operators.bloom import narrow_to
 from matchmart.operators.lookup import lookup
 from matchmart.schema import CSV_HEADERS, SIDES
@@ -124,12 +125,14 @@ def lost_values(raw: DataFrame, model: Model) -> DataFrame:
     fields = ", ".join(
         f"'{name}', string(loaded.{name}), string(modelled.{name})" for name in columns
     )
+    blocks = Blocks.sized_for("match_id", raw, model.matches)
+    sides = {"loaded": first_loadable_rows(raw, blocks), "modelled": flat_matches(model, blocks)}
     loaded, modelled = (
-        rows.select("match_id", F.struct(*columns).alias(name))
-        for name, rows in (("loaded", first_loadable_rows(raw)), ("modelled", flat_matches(model)))
+        rows.select(BLOCK, "match_id", F.struct(*columns).alias(name))
+        for name, rows in sides.items()
     )
     return (
-        loaded.join(modelled, "match_id")
+        blocks.pair(loaded, modelled)
         .where("loaded <> modelled")
         .selectExpr("match_id", f"stack({len(columns)}, {fields})")
         .toDF("match_id", "column_name", "raw_value", "model_value")

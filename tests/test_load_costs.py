@@ -5,6 +5,7 @@ import pytest
 from matchmart.load.jobs import load_matches
 from matchmart.plans.rebuild import rebuild_model
 from matchmart.plans.upkeep import maintain_model
+from matchmart.quality.jobs import normalization_losses
 from matchmart.schema import FEED_SCHEMA, ROLES
 from matchmart.sources.tables import read_raw
 from tests.samples import raw_row
@@ -60,3 +61,7 @@ def test_references_add_no_shuffle_to_the_upkeep(spark, tmp_path, cost_of_offici
         maintain_model(spark, folder, f"{folder}/model", inbox=inbox)
 
     assert cost_of_officials(maintain) < 0.1
+
+
+def test_references_add_no_shuffle_to_finding_losses(spark, cost_of_officials):
+    assert cost_of_officials(lambda folder: normalization_losses(spark, folder).collect()) < 0.1
