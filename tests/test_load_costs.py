@@ -3,6 +3,7 @@
 import pytest
 
 from matchmart.load.jobs import load_matches
+from matchmart.plans.merge import merge_export_into_model
 from matchmart.plans.rebuild import rebuild_model
 from matchmart.plans.upkeep import maintain_model
 from matchmart.quality.jobs import normalization_losses
@@ -65,3 +66,7 @@ def test_references_add_no_shuffle_to_the_upkeep(spark, tmp_path, cost_of_offici
 
 def test_references_add_no_shuffle_to_finding_losses(spark, cost_of_officials):
     assert cost_of_officials(lambda folder: normalization_losses(spark, folder).collect()) < 0.1
+
+
+def test_references_add_no_shuffle_to_a_merge(spark, cost_of_officials):
+    assert cost_of_officials(lambda folder: merge_export_into_model(spark, folder)) < 0.1
