@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchmart import open_model, session
+from matchmart.load.facts import flat_matches
 from matchmart.quality.model_diff import rebuild_differences
 from matchmart.sources.tables import read_raw
 from tests.samples import match
@@ -27,3 +28,7 @@ def largest_task(rows):
 def test_versions_are_compared_in_tasks_of_a_fixed_size(spark, folder):
     differences = rebuild_differences(read_raw(spark, folder), open_model(spark, folder))
     assert largest_task(differences) < 1.5 * TASK_ROWS
+
+
+def test_matches_are_flattened_in_tasks_of_a_fixed_size(spark, folder):
+    assert largest_task(flat_matches(open_model(spark, folder))) < 1.5 * TASK_ROWS
