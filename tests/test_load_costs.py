@@ -4,7 +4,7 @@ import pytest
 
 from matchmart.load.jobs import load_matches
 from matchmart.plans.merge import merge_export_into_model
-from matchmart.plans.rebuild import rebuild_model
+from matchmart.plans.rebuild import rebuild_match_model, rebuild_model
 from matchmart.plans.upkeep import maintain_model
 from matchmart.quality.jobs import normalization_losses
 from matchmart.schema import FEED_SCHEMA, ROLES
@@ -70,3 +70,7 @@ def test_references_add_no_shuffle_to_finding_losses(spark, cost_of_officials):
 
 def test_references_add_no_shuffle_to_a_merge(spark, cost_of_officials):
     assert cost_of_officials(lambda folder: merge_export_into_model(spark, folder)) < 0.1
+
+
+def test_a_rebuild_shuffles_once_to_load_and_once_to_validate(spark, folder, shuffles_per_match):
+    assert shuffles_per_match(lambda: rebuild_match_model(spark, folder).collect()) < 2.5
