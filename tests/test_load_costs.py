@@ -7,10 +7,11 @@ from matchmart.plans.merge import merge_export_into_model
 from matchmart.plans.rebuild import rebuild_match_model, rebuild_model
 from matchmart.plans.upkeep import maintain_model
 from matchmart.quality.jobs import normalization_losses
-from matchmart.schema import FEED_SCHEMA, ROLES
+from matchmart.schema import FEED_SCHEMA, RAW_SCHEMA, ROLES
 from matchmart.sources.tables import read_raw
+from matchmart.streaming.jobs import watch_raw_rows
 from tests.samples import raw_row
-from tests.support import deliver, work_of, write_tables
+from tests.support import deliver, records, work_of, write_tables
 
 MATCH_COUNT = 3000
 EXPORT = [raw_row(number, stage_name="Group 1") for number in range(1, MATCH_COUNT + 1)]
@@ -74,3 +75,12 @@ def test_references_add_no_shuffle_to_a_merge(spark, cost_of_officials):
 
 def test_a_rebuild_shuffles_once_to_load_and_once_to_validate(spark, folder, shuffles_per_match):
     assert shuffles_per_match(lambda: rebuild_match_model(spark, folder).collect()) < 2.5
+
+
+def test_references_add_no_shuffle_to_a_batch(spark, tmp_path_factory, cost_of_officials):
+    def stream(folder):
+        rows = records(folder, "raw_matches")
+        inbox = deliver(tmp_path_factory.mktemp("stream"), rows, RAW_SCHEMA)
+        watch_raw_rows(spark, inbox, f"{folder}/model")
+
+    assert cost_of_officials(stream) < 0.1
