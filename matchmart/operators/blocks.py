@@ -20,7 +20,7 @@ from matchmart.session import task_count
 
 BLOCK = "_block"
 BLOCK_BITS = 10
-# Spark searches a list from its start, so a block's lists are cut into this many short ones.
+# Spark searches a list from its start, so a block's long lists are cut into this many short ones.
 SLOTS = 31
 
 
@@ -30,7 +30,12 @@ def _slot(key: Column | str) -> Column:
 
 def _by_slot(items: Column, slot_of: Callable[[Column], Column]) -> Column:
     slots = F.sequence(F.lit(0), F.lit(SLOTS - 1))
-    return F.transform(slots, lambda slot: F.filter(items, lambda item: slot_of(item) == slot))
+    cut = F.transform(slots, lambda slot: F.filter(items, lambda item: slot_of(item) == slot))
+    return F.when(F.size(items) > SLOTS, cut).otherwise(F.array(items))
+
+
+def _slot_with(slots: str, key: str) -> Column:
+    return F.get(slots, _slot(key) % F.size(slots))
 
 
 def _keys_and_values(entries: Column) -> Column:
@@ -80,7 +85,7 @@ class Blocks:
         """The dealt rows whose id is not among those ``present``."""
         ids = _by_slot(F.collect_set(self.id_column), _slot).alias("_present")
         listed = self.deal(present.select(self.id_column)).groupBy(BLOCK).agg(ids)
-        candidates = F.get("_present", _slot(self.id_column))
+        candidates = _slot_with("_present", self.id_column)
         is_present = F.array_contains(candidates, F.col(self.id_column)).eqNullSafe(True)
         return dealt.join(listed, BLOCK, "left").where(~is_present).drop("_present")
 
@@ -128,7 +133,7 @@ class Blocks:
         listed = per_block.agg(*(_keys_and_values(lists[name]).alias(name) for name in lists))
 
         def value(column: str, number: int) -> Column:
-            slot = F.get(f"_list{number}", _slot(column))
+            slot = _slot_with(f"_list{number}", column)
             place = F.array_position(slot["keys"], F.col(column)).cast("int")
             return F.get(slot["values"], place - 1)
 

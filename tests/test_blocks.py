@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchmart.load import facts, sql
 from matchmart.load.jobs import load_matches
-from matchmart.operators.blocks import BLOCK, Blocks, Roles
+from matchmart.operators.blocks import BLOCK, SLOTS, Blocks, Roles, _by_slot, _slot
 from tests.samples import raw_row
 from tests.support import assert_matches_sql, assert_same_rows, columns_frame, rows_of, write_tables
 
@@ -42,3 +42,8 @@ def test_names_whose_codes_clash_are_kept_apart(spark, tmp_path, as_if_large, mo
     monkeypatch.setattr(facts, "_name_code", lambda names, seed: code(names, seed) * min(seed, 1))
     folder = write_tables(tmp_path, raw_matches=[raw_row(1), raw_row(2, home_team_name="Delos")])
     assert_matches_sql(load_matches(spark, folder), folder, sql.LOADED_MATCHES)
+
+
+def test_a_short_list_is_not_padded_with_empty_slots(spark):
+    lists = columns_frame(spark, items=[[5], list(range(100))])
+    assert rows_of(lists.select(F.size(_by_slot(F.col("items"), _slot)))) == [(1,), (SLOTS,)]
