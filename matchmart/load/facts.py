@@ -13,7 +13,7 @@ from matchmart.functions.text import official_name
 from matchmart.load.clean import loadable_rows
 from matchmart.load.dimensions import VENUE_NAMES, member_names, venues
 from matchmart.model import Model
-from matchmart.operators.blocks import BLOCK, Blocks, Roles
+from matchmart.operators.blocks import BLOCK, Blocks, Roles, need_blocks
 from matchmart.operators.constraints import repeated_keys
 from matchmart.operators.lookup import Lookup, TinyLookup, fits_broadcast, lookup_all
 from matchmart.operators.rows import first_per_key, union_all
@@ -117,7 +117,7 @@ def match_facts(raw: DataFrame, dimensions: Model, stored: DataFrame | None = No
         TinyLookup(dimensions.editions, "edition_year", "left"),
         TinyLookup(dimensions.stages, "stage_name", "left"),
     ]
-    if all(map(fits_broadcast, members.values())):
+    if not need_blocks(*members.values()):
         for column, names in _NAMED_BY.items():
             ids = members[MATCHES.parents[column]].toDF(column, *names)
             lookups.append(Lookup(ids, names, "left"))
@@ -127,7 +127,9 @@ def match_facts(raw: DataFrame, dimensions: Model, stored: DataFrame | None = No
     seed, blocks = _seed_without_clashes(members), Blocks.sized_for("match_id", raw)
     codes = {column: _name_code(names, seed) for column, names in _NAMED_BY.items()}
     only_empty = {role: F.when(F.col(role) == "", "") for role in ROLES}
-    firsts = blocks.deal_firsts(rows.withColumns(codes | only_empty), ["row_no"])
+    texts = [name for names in _DESCRIBED_BY.values() for name in names if name not in ROLES]
+    coded_rows = rows.withColumns(codes | only_empty).drop(*texts)
+    firsts = blocks.deal_firsts(coded_rows, ["row_no", *coded_rows.drop("row_no").columns])
     if stored is not None:
         firsts = blocks.without(firsts, stored)
 
@@ -135,10 +137,11 @@ def match_facts(raw: DataFrame, dimensions: Model, stored: DataFrame | None = No
         coded = members[table].select(_name_code(member_names(table), seed), table.key)
         return Roles(coded.toDF("key", "id"), MATCHES.columns_by_parent[table])
 
-    # The names to fetch are read from the export itself, which needs only one conversion.
+    # Hot names are counted in the export itself, which needs only one conversion.
     trimmed = {name: F.trim(name) for names in _NAMED_BY.values() for name in names}
     named = raw.withColumns(trimmed | officials | {"match_id": to_integer("match_id")})
-    found = blocks.lookup_by_role(firsts, [*map(ids, _GROWING)], named.withColumns(codes))
+    roles = [*map(ids, _GROWING)]
+    found = blocks.lookup_by_role(firsts, roles, named.withColumns(codes), in_place=True)
     resolved = found.withColumns({column: F.col(column)["id"] for column in codes})
     return _fact_columns(lookup_all(resolved, lookups))
 

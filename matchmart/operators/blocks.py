@@ -14,9 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchmart.operators.lookup import Lookup, find_hot_keys, lookup_all
+from matchmart.operators.lookup import LargeLookup, find_hot_keys, fits_broadcast, lookup_all
 from matchmart.operators.rows import first_per_key, union_all
-from matchmart.session import task_count
+from matchmart.session import fit_one_task, task_count
 
 BLOCK = "_block"
 BLOCK_BITS = 10
@@ -47,6 +47,14 @@ def _keys_and_values(entries: Column) -> Column:
     )
 
 
+def need_blocks(*tables: DataFrame) -> bool:
+    """Whether tables are too large for every task to hold them whole, once for each role.
+
+    The broadcast limit alone doesn't tell: it weighs one compressed table, not its hash tables.
+    """
+    return not (all(map(fits_broadcast, tables)) and fit_one_task(tables))
+
+
 class Roles(NamedTuple):
     """A table that starts with an integer ``key``, and the columns that point to it."""
 
@@ -105,23 +113,32 @@ class Blocks:
         )
 
     def lookup_by_role(
-        self, dealt: DataFrame, roles: Sequence[Roles], source: DataFrame
+        self, dealt: DataFrame, roles: Sequence[Roles], source: DataFrame, in_place: bool = False
     ) -> DataFrame:
         """Replace each role's key by a struct of its table's other columns, or null without a row.
 
         All tables have the same columns. Of several rows for a key, the greatest counts. The keys
         to fetch are read from ``source``: the rows before they were dealt, or more than those.
+
+        With ``in_place`` they come from the dealt rows, and ``source`` only shows which are hot.
+        That saves a shuffle if the rows come from :meth:`deal_firsts` in an order over all their
+        columns. Spark can then drop none of them, and so reads the same shuffle twice.
         """
         table_of = {column: number for number, each in enumerate(roles) for column in each.columns}
-        keys = (
+        keys = [
             F.struct(F.lit(number).alias("table"), F.col(column).alias("key"))
             for column, number in table_of.items()
-        )
-        mentions = source.select(self._block, F.inline(F.array(*keys))).where(F.isnotnull("key"))
+        ]
+
+        def mentions(rows: DataFrame, block: Column | str) -> DataFrame:
+            return rows.select(block, F.inline(F.array(*keys))).where(F.isnotnull("key"))
+
+        in_source = mentions(source, self._block)
+        wanted = (mentions(dealt, BLOCK) if in_place else in_source).distinct()
         members = union_all(
             each.table.withColumn("table", F.lit(number)) for number, each in enumerate(roles)
         )
-        found = lookup_all(mentions.distinct(), [Lookup(members, ["table", "key"])], like=mentions)
+        found = lookup_all(wanted, [LargeLookup(members, ["table", "key"])], like=in_source)
 
         details = F.struct(*roles[0].table.columns[1:])
         entry = F.struct("key", details.alias("value"), _slot("key").alias("slot"))

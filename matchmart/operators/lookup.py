@@ -77,6 +77,17 @@ class TinyLookup(Lookup):
         return super().small_table()
 
 
+@dataclass(frozen=True)
+class LargeLookup(Lookup):
+    """A table with too many rows to hand to every task, however small its files are."""
+
+    def small_table(self) -> DataFrame | None:
+        return None
+
+    def join_to(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.table.hint("merge"), self.key, self.how)
+
+
 def with_salt(rows: DataFrame) -> DataFrame:
     """Add a number that scatters rows, and that a retried task computes again identically.
 

@@ -7,10 +7,11 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -67,6 +68,12 @@ def task_count(rows: DataFrame) -> int:
     return max(fewest, math.ceil(rows.count() / ROWS_PER_TASK))
 
 
+def fit_one_task(tables: Iterable[DataFrame]) -> bool:
+    """Whether the tables together have no more than ``ROWS_PER_TASK`` rows."""
+    rows = reduce(lambda upper, lower: upper.union(lower), (table.select() for table in tables))
+    return rows.count() <= ROWS_PER_TASK
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows a broadcast; negative if it allows none."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
