@@ -29,6 +29,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
+
 MAX_CONCURRENT_ACTIONS = 8
 # So many matches with all their names take about 50 MB to sort.
 ROWS_PER_TASK = 125_000
@@ -57,6 +59,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def file_codec(spark: SparkSession) -> str:
+    """The session's own choice, or else a codec that makes smaller files than Spark's default."""
+    return spark.conf.get(CODEC_SETTING, None) or "zstd"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from matchmart.schema import FEED_SCHEMA, NAME_PAIRS_SCHEMA, RAW_SCHEMA, Table
+from matchmart.session import file_codec
 from matchmart.sources import files
 
 RAW_TABLE = "raw_matches"
@@ -68,7 +69,8 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -
     """Write rows in place of whatever the table held, and return the written table."""
     # Every task writes its own share of each folder, so a large folder costs no shuffle.
     writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, compression=file_codec(rows.sparkSession))
     return read_table(rows.sparkSession, path, rows.schema)
 
 
@@ -76,7 +78,7 @@ def append_rows(rows: DataFrame, path: str) -> DataFrame:
     """Add rows to a table that has no partition folders, and return the whole table."""
     if files.count_like(rows.sparkSession, path, "*=*"):
         raise LayoutError(f"{path} is partitioned, so Spark would not see files added at its top.")
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").parquet(path, compression=file_codec(rows.sparkSession))
     return read_table(rows.sparkSession, path, rows.schema)
 
 

@@ -11,6 +11,7 @@ on. The folders to read, and the times that a row is written, grow only with the
 
 from __future__ import annotations
 
+import math
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -23,12 +24,15 @@ from matchmart.operators.bloom import narrow_to, without_keys
 from matchmart.operators.rows import first_per_key
 from matchmart.schema import LONG, required
 from matchmart.scratch import observed, scratch_dir, scratch_scope
+from matchmart.session import shuffle_partitions
 from matchmart.sources import files
 from matchmart.sources.tables import append_rows, read_or_empty, read_table, replace_table
 
 STEP = "step"
 # Part of the layout: a table's readers and writers must agree on it.
 MERGED_STEPS = 16
+# A compaction gives a task no more rows than it can sort in memory.
+SORTED_ROWS_PER_TASK = 1_000_000
 # Changes count once their folder has this file.
 _COMMITTED = "_COMMITTED"
 # A note that names a staged copy counts only if it was written through to this end.
@@ -136,10 +140,12 @@ class KeyedTable:
         if steps := self._committed_steps():
             folders = map(self._step_folder, covering_steps(0, steps))
             reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-            written = reader.parquet(self.path, *folders).schema
-            extra = (column for column in written if column.name not in self.schema.names)
+            written = reader.parquet(self.path, *folders)
+            extra = (column for column in written.schema if column.name not in self.schema.names)
             rows = self.with_columns(*extra).read()
-            self.rewrite(rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key))
+            tasks = math.ceil(written.count() / SORTED_ROWS_PER_TASK)
+            ranges = [tasks, *self.key] if tasks > shuffle_partitions(self.spark) else self.key
+            self.rewrite(rows.repartitionByRange(*ranges).sortWithinPartitions(*self.key))
         return steps
 
     @property

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from matchmart.schema import LONG, required
 from matchmart.scratch import scratch_scope
+from matchmart.session import CODEC_SETTING, default_settings, file_codec
 from matchmart.sources import files
 from matchmart.sources.tables import LayoutError, read_or_empty, replace_table
 from matchmart.sources.upsert import KeyedTable
@@ -49,7 +50,8 @@ def start_batches(
     """Call ``handle`` with every batch and its id, and clear its scratch tables afterwards."""
 
     def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession):
+        spark = batch.sparkSession
+        with scratch_scope(spark), default_settings(spark, {CODEC_SETTING: file_codec(spark)}):
             handle(batch, batch_id)
 
     writer = (

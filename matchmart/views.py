@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.model import Model
+from matchmart.operators.blocks import Blocks, Roles, need_blocks
 from matchmart.operators.lookup import Lookup, TinyLookup, lookup_all
 from matchmart.schema import SIDES
 
@@ -40,13 +41,19 @@ def side_names(model: Model) -> list[Lookup]:
 
 def named_scores(model: Model, *extra: str) -> DataFrame:
     """Every match with its year, team names and full-time goals. Unknown ids give nulls."""
-    names = [team_names(model, f"{side}_team_id", f"{side}_team_name") for side in SIDES]
-    lookups = [
-        TinyLookup(model.editions, "edition_id", "left"),
-        *(Lookup(teams, teams.columns[0], "left") for teams in names),
-    ]
-    described = ["edition_year", "home_team_name", "away_team_name", "home_goals", "away_goals"]
-    return lookup_all(model.matches, lookups).select("match_id", *extra, *described)
+    ids = {f"{side}_team_name": f"{side}_team_id" for side in SIDES}
+    matches, teams = model.matches, team_names(model, "key", "name")
+    lookups = [TinyLookup(model.editions, "edition_id", "left")]
+    if need_blocks(teams):
+        blocks = Blocks.sized_for("match_id", matches)
+        keys = {name: F.col(column) for name, column in ids.items()}
+        dealt, source = blocks.deal(matches).withColumns(keys), matches.withColumns(keys)
+        found = blocks.lookup_by_role(dealt, [Roles(teams, list(ids))], source)
+        matches = found.withColumns({name: F.col(name)["name"] for name in ids})
+    else:
+        lookups += [Lookup(team_names(model, key, name), key, "left") for name, key in ids.items()]
+    described = ["edition_year", *ids, "home_goals", "away_goals"]
+    return lookup_all(matches, lookups).select("match_id", *extra, *described)
 
 
 def _matches_of(model: Model, members: DataFrame, key: str) -> DataFrame:

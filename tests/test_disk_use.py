@@ -2,11 +2,16 @@
 
 import re
 
-from matchmart import session
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
+from matchmart import open_model, session
 from matchmart.load.normalize import normalize
-from matchmart.sources.tables import read_raw
-from tests.samples import raw_row
-from tests.support import plan_of, work_of, write_tables
+from matchmart.sources import upsert
+from matchmart.sources.tables import read_raw, replace_table
+from matchmart.views import named_scores
+from tests.samples import match, raw_row
+from tests.support import assert_same_rows, plan_of, rows_of, work_of, write_tables
 
 MATCH_COUNT = 2000
 NUMBERS = range(1, MATCH_COUNT + 1)
@@ -27,3 +32,44 @@ def test_many_members_are_not_broadcast_though_their_files_are_small(spark, tmp_
     matches = normalize(raw).matches
     assert not re.search(r"BroadcastHashJoin \[(referee|table)", plan_of(matches))
     assert sorted(matches.collect()) == expected
+
+
+def test_scores_get_both_team_names_in_one_shuffle(spark, tmp_path, as_if_large):
+    folder = write_tables(
+        tmp_path,
+        stored_matches=[match(number, 1, 2 + number % 2, (3, 1)) for number in NUMBERS],
+        stored_editions=[(1, 2002)],
+        stored_teams=[(1, "Avalon", None), (2, "Borea", None)],
+    )
+    scores = named_scores(open_model(spark, folder))
+    assert work_of(spark, scores.collect)["shuffled"] < 1.5 * MATCH_COUNT
+    expected = [(each, 2002, "Avalon", None if each % 2 else "Borea", 3, 1) for each in NUMBERS]
+    assert_same_rows(rows_of(scores), expected)
+
+
+def test_a_compaction_sorts_in_tasks_of_a_fixed_size(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(upsert, "SORTED_ROWS_PER_TASK", 200, raising=False)
+    rows = spark.range(MATCH_COUNT)
+    table = upsert.KeyedTable(spark, str(tmp_path / "ids"), rows.schema, ["id"]).for_writing()
+    table.upsert(rows)
+    tasks, rewrite = [], upsert.KeyedTable.rewrite
+
+    def noting_tasks(self, ordered):
+        tasks.extend(rows_of(ordered.groupBy(F.spark_partition_id()).count()))
+        rewrite(self, ordered)
+
+    monkeypatch.setattr(upsert.KeyedTable, "rewrite", noting_tasks)
+    table.compact()
+    assert max(size for _, size in tasks) < 300
+    assert_same_rows(rows_of(table.read()), rows_of(rows))
+
+
+def test_tables_are_packed_tightly_unless_the_session_names_a_codec(spark, tmp_path):
+    def codec(name):
+        replace_table(spark.range(1, numPartitions=1), str(tmp_path / name))
+        [path] = tmp_path.glob(f"{name}/*.parquet")
+        return pq.read_metadata(path).row_group(0).column(0).compression
+
+    assert codec("open") == "ZSTD"
+    with session.default_settings(spark, {session.CODEC_SETTING: "gzip"}):
+        assert codec("chosen") == "GZIP"
