@@ -18,7 +18,7 @@ from matchmart.load.normalize import append_members
 from matchmart.model import Model
 from matchmart.quality.integrity import row_counts, validate
 from matchmart.schema import MATCHES, OFFICIALS, Table
-from matchmart.scratch import materialize, scratch_dir, scratch_scope
+from matchmart.scratch import cached, materialize, scratch_dir, scratch_scope
 from matchmart.sources.store import open_model, read_model, working_tables
 from matchmart.sources.tables import read_raw
 from matchmart.sources.upsert import KeyedTable
@@ -32,11 +32,13 @@ def merge_export(raw: DataFrame, tables: Mapping[Table, KeyedTable]) -> None:
     """
     with scratch_scope(raw.sparkSession):
         added, dimensions = extend_dimensions(raw, read_model(tables))
-        stored = tables[MATCHES].rows_near(raw.select(to_integer("match_id").alias("match_id")))
-        added[MATCHES] = materialize(match_facts(raw, dimensions, stored))
-        validate(Model.of(added), parents=dimensions)
-        append_members(added, tables)
-        tables[MATCHES].append(added[MATCHES])
+        matches = tables[MATCHES]
+        stored = matches.keys_near(raw.select(to_integer("match_id").alias("match_id")))
+        added[MATCHES] = match_facts(raw, dimensions, stored).select(*MATCHES.columns)
+        with cached(added[MATCHES]):
+            validate(Model.of(added), parents=dimensions)
+            append_members(added, tables)
+            matches.append(added[MATCHES])
 
 
 def merge_export_into_model(

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,14 +12,11 @@ from matchmart.load.facts import match_facts
 from matchmart.load.normalize import normalize
 from matchmart.model import Model
 from matchmart.quality.integrity import row_counts, validate
-from matchmart.scratch import scratch_dir, scratch_scope
-from matchmart.session import default_settings
+from matchmart.scratch import cached, scratch_dir, scratch_scope
 from matchmart.sources.store import dimensions_of_run, write_dimensions, write_matches
 from matchmart.sources.tables import read_raw, replace_table, table_path
 
 CONFLICTS_TABLE = "team_initials_conflicts"
-# Without this, a cached table keeps every shuffle partition, and is written as that many files.
-_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 log = logging.getLogger(__name__)
 
@@ -29,18 +25,6 @@ def _log_progress(step: str) -> None:
     log.info("Rebuild: wrote the %s", step)
 
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[None]:
-    """Compute rows once for all actions in the block. Lost parts are computed again."""
-    with default_settings(rows.sparkSession, _MERGE_SMALL_PARTITIONS):
-        rows.persist()
-    try:
-        rows.count()
-        yield
-    finally:
-        rows.unpersist()
-
-
 def rebuild_model(
     raw: DataFrame,
     folder: str,
@@ -64,7 +48,7 @@ def rebuild_model(
             written = write_matches(match_facts(raw, dimensions), folder)
         else:
             model = normalize(raw, strict=strict)
-            with _cached(model.matches):
+            with cached(model.matches):
                 validate(model)
                 replace_table(conflicting_teams(model.teams), table_path(folder, CONFLICTS_TABLE))
                 write_dimensions(model, folder, run_id)

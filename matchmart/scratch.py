@@ -17,8 +17,12 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from matchmart.session import default_settings
 from matchmart.sources.files import hadoop_path
 
+# Without this, a cached table keeps every shuffle partition, and is written as that many files.
+_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -79,6 +83,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write(rows, scratch_dir(rows.sparkSession, "table"))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Compute rows once for all actions in the block. Lost parts are computed again."""
+    with default_settings(rows.sparkSession, _MERGE_SMALL_PARTITIONS):
+        rows.persist()
+    try:
+        rows.count()
+        yield
+    finally:
+        rows.unpersist()
+
+
 def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """Have the first action on the returned rows also take some aggregates over them."""
     observation = Observation()

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from matchmart.operators.bloom import narrow_to, without_keys
-from matchmart.operators.rows import first_per_key
+from matchmart.operators.lookup import fits_broadcast
+from matchmart.operators.rows import first_per_key, union_all
 from matchmart.schema import LONG, required
 from matchmart.scratch import observed, scratch_dir, scratch_scope
 from matchmart.session import shuffle_partitions
@@ -93,6 +94,15 @@ class KeyedTable:
         versions = changes.unionByName(base.withColumn(STEP, F.lit(-1)))
         return self._latest(narrow_to(versions, keys, self.key))
 
+    def keys_near(self, keys: DataFrame) -> DataFrame:
+        """Those of some keys that the table has, perhaps repeated and among others of its own."""
+        base, changes = self._parts()
+        held = union_all(part.select(*self.key) for part in (base, changes) if part is not None)
+        # A filter made of more keys than the table has costs more than it can save.
+        if fits_broadcast(held) or held.count() <= keys.count():
+            return held
+        return narrow_to(held, keys, self.key)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are all new."""
         self._finish_rewrite()

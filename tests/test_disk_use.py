@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchmart import open_model, session
 from matchmart.load.normalize import normalize
+from matchmart.plans.merge import merge_export_into_model
 from matchmart.sources import upsert
 from matchmart.sources.tables import read_raw, replace_table
 from matchmart.views import named_scores
@@ -73,3 +74,11 @@ def test_tables_are_packed_tightly_unless_the_session_names_a_codec(spark, tmp_p
     assert codec("open") == "ZSTD"
     with session.default_settings(spark, {session.CODEC_SETTING: "gzip"}):
         assert codec("chosen") == "GZIP"
+
+
+def test_a_merge_writes_a_new_match_once(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", raw_matches=[raw_row(number) for number in NUMBERS])
+    model_dir = str(tmp_path / "model")
+    work = work_of(spark, lambda: merge_export_into_model(spark, folder, model_dir))
+    assert work["written"] < 1.5 * MATCH_COUNT
+    assert open_model(spark, model_dir).matches.count() == MATCH_COUNT
