@@ -12,9 +12,10 @@ from matchmart.load import clean
 from matchmart.load.dimensions import link_to_cities, new_members, refuse_conflicting_initials
 from matchmart.load.facts import NAMED_COLUMNS, flat_matches, with_names
 from matchmart.load.normalize import normalize
+from matchmart.operators.blocks import BLOCK, Blocks
 from matchmart.schema import CITIES, EDITIONS, OFFICIALS, STADIUMS, STAGES, TEAMS, Table
 from matchmart.scratch import scratch_dir
-from matchmart.session import map_concurrently
+from matchmart.session import fit_one_task, map_concurrently
 from matchmart.sources.store import open_model, write_model
 from matchmart.sources.tables import read_raw, replace_table, table_path
 
@@ -86,6 +87,9 @@ def flatten_match_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Join the model back into one wide table shaped like an export, with a folder per edition."""
-    flat = flat_matches(open_model(spark, data_dir))
+    model = open_model(spark, data_dir)
+    # Each task sorts its wide rows by edition, so it must not get all the matches of a large file.
+    blocks = None if fit_one_task([model.matches]) else Blocks.sized_for("match_id", model.matches)
+    flat = flat_matches(model, blocks).drop(BLOCK)
     folder = output_dir or scratch_dir(spark, "flat")
     return replace_table(flat, table_path(folder, FLAT_TABLE), partition_by="edition_year")

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from matchmart import open_model, session
+from matchmart.load.jobs import flatten_match_model
 from matchmart.load.normalize import normalize
 from matchmart.plans.merge import merge_export_into_model
 from matchmart.sources import upsert
@@ -82,3 +83,12 @@ def test_a_merge_writes_a_new_match_once(spark, tmp_path):
     work = work_of(spark, lambda: merge_export_into_model(spark, folder, model_dir))
     assert work["written"] < 1.5 * MATCH_COUNT
     assert open_model(spark, model_dir).matches.count() == MATCH_COUNT
+
+
+def test_flat_matches_are_sorted_in_small_tasks_beside_few_members(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 200)
+    matches = [match(number * 10_000) for number in NUMBERS]
+    folder = write_tables(tmp_path / "in", stored_matches=matches, stored_editions=[(1, 2002)])
+    flatten_match_model(spark, folder, str(tmp_path / "out"))
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("out/**/part-*.parquet")]
+    assert sum(sizes) == MATCH_COUNT and max(sizes) < 300
