@@ -10,7 +10,7 @@ from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.numbers import to_integer
@@ -20,7 +20,17 @@ from matchmart.model import Model
 from matchmart.operators.bloom import narrow_to
 from matchmart.operators.keys import number_rows
 from matchmart.operators.lookup import fits_broadcast, lookup
-from matchmart.schema import CITIES, DIMENSIONS, EDITIONS, OFFICIALS, STADIUMS, STAGES, TEAMS, Table
+from matchmart.schema import (
+    CITIES,
+    DIMENSIONS,
+    EDITIONS,
+    OFFICIALS,
+    ROLES,
+    STADIUMS,
+    STAGES,
+    TEAMS,
+    Table,
+)
 from matchmart.scratch import materialize
 from matchmart.session import map_concurrently
 
@@ -42,12 +52,18 @@ def offered_editions(raw: DataFrame) -> DataFrame:
     return raw.select(year).distinct().dropna()
 
 
+def _first_row_as(column: str, number: int) -> Column:
+    """The earliest row with a mention on one side, or in one role."""
+    return F.min(F.when(F.col(column) == number, F.col("row_no")))
+
+
 def offered_teams(raw: DataFrame) -> DataFrame:
     """Each team name with the initials of its first mention, and whether others disagree."""
+    first_side = F.when(_first_row_as("side_no", 0) == F.min("row_no"), 0).otherwise(1)
     return (
         team_mentions(raw)
-        .groupBy("team_name", "initials", "side_no")
-        .agg(F.min("row_no").alias("row_no"))
+        .groupBy("team_name", "initials")
+        .agg(F.min("row_no").alias("row_no"), first_side.alias("side_no"))
         .groupBy("team_name")
         .agg(
             F.min_by("initials", F.struct("row_no", "side_no")).alias("initials"),
@@ -59,10 +75,11 @@ def offered_teams(raw: DataFrame) -> DataFrame:
 
 def offered_officials(raw: DataFrame) -> DataFrame:
     """Each official's name with the country given in their most senior role, earliest first."""
+    first_row = F.coalesce(*(_first_row_as("role_no", number) for number in range(len(ROLES))))
     return (
         official_values(raw)
-        .groupBy("value", "role_no")
-        .agg(F.min("row_no").alias("row_no"))
+        .groupBy("value")
+        .agg(F.min("role_no").alias("role_no"), first_row.alias("row_no"))
         .transform(split_official)
         .groupBy("official_name")
         .agg(F.min_by("country", F.struct("role_no", "row_no")).alias("country"))

@@ -3,12 +3,15 @@
 import re
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from matchmart import open_model, session
+from matchmart.load.dimensions import offered_officials, offered_teams
 from matchmart.load.jobs import flatten_match_model
 from matchmart.load.normalize import normalize
 from matchmart.plans.merge import merge_export_into_model
+from matchmart.schema import ROLES
 from matchmart.sources import upsert
 from matchmart.sources.tables import read_raw, replace_table
 from matchmart.views import named_scores
@@ -92,3 +95,12 @@ def test_flat_matches_are_sorted_in_small_tasks_beside_few_members(spark, tmp_pa
     flatten_match_model(spark, folder, str(tmp_path / "out"))
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("out/**/part-*.parquet")]
     assert sum(sizes) == MATCH_COUNT and max(sizes) < 300
+
+
+@pytest.mark.parametrize("offered", [offered_teams, offered_officials])
+def test_a_member_is_not_shuffled_once_per_side_or_role(spark, tmp_path, as_if_large, offered):
+    columns = ["home_team_name", "away_team_name", *ROLES]
+    export = [raw_row(each, **dict.fromkeys(columns, f"Name {each} (AAA)")) for each in NUMBERS]
+    members = offered(read_raw(spark, write_tables(tmp_path, raw_matches=export)))
+    assert work_of(spark, members.collect)["shuffled"] <= 2 * MATCH_COUNT
+    assert members.count() == MATCH_COUNT
