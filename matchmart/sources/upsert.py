@@ -16,7 +16,7 @@ import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -94,6 +94,12 @@ class KeyedTable:
         versions = changes.unionByName(base.withColumn(STEP, F.lit(-1)))
         return self._latest(narrow_to(versions, keys, self.key))
 
+    def rows_where(self, condition: Column) -> DataFrame:
+        """The current rows that meet a condition. Only keys that ever met it are shuffled."""
+        parts = (part for part in self._parts() if part is not None)
+        keys = union_all(part.where(condition).select(*self.key) for part in parts)
+        return self.rows_near(keys).where(condition)
+
     def keys_near(self, keys: DataFrame) -> DataFrame:
         """Those of some keys that the table has, perhaps repeated and among others of its own."""
         base, changes = self._parts()

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from matchmart.load.dimensions import extend_dimensions
 from matchmart.load.facts import match_facts
 from matchmart.load.normalize import append_members
+from matchmart.model import Model
+from matchmart.operators.bloom import without_keys
 from matchmart.schema import LONG, MATCHES, OFFICIALS, ROLES, optional
 from matchmart.scratch import materialize
 from matchmart.sources import files
@@ -17,6 +19,15 @@ from matchmart.sources.upsert import KeyedTable
 from matchmart.streaming.runner import Trigger, start_batches
 from matchmart.views import named_scores
 
+_SCORE_COLUMNS = (
+    "match_id",
+    "edition_id",
+    "home_team_id",
+    "away_team_id",
+    "home_goals",
+    "away_goals",
+)
+
 
 def _facts(spark: SparkSession, model_dir: str) -> KeyedTable:
     origin = optional("row_no", LONG), optional("unnamed_roles", LONG)
@@ -25,8 +36,12 @@ def _facts(spark: SparkSession, model_dir: str) -> KeyedTable:
 
 def _new_or_earlier(offered: DataFrame, facts: KeyedTable) -> DataFrame:
     """The offered matches that are unknown, or that the stream has only from a later row."""
-    known = facts.rows_near(offered).select("match_id", F.struct("row_no").alias("known"))
-    return offered.join(known, "match_id", "left").where("known IS NULL OR row_no < known.row_no")
+    known = facts.rows_near(offered).select("match_id", F.col("row_no").alias("known_row"))
+    # Only ids and row numbers are compared, so that whole matches needn't be shuffled for it.
+    offers = offered.select("match_id", "row_no").join(known, "match_id")
+    is_earlier = (F.col("row_no") < F.col("known_row")).eqNullSafe(True)
+    outdated = materialize(offers.where(~is_earlier).select("match_id"))
+    return without_keys(offered, outdated, ["match_id"])
 
 
 def _fill_unnamed_roles(facts: KeyedTable, officials: DataFrame) -> None:
@@ -41,7 +56,7 @@ def _fill_unnamed_roles(facts: KeyedTable, officials: DataFrame) -> None:
         column: F.when(F.getbit("unnamed_roles", F.lit(bit)) == 1, unnamed).otherwise(F.col(column))
         for bit, column in enumerate(f"{role}_id" for role in ROLES)
     }
-    waiting = facts.read().where(F.col("unnamed_roles") > 0)
+    waiting = facts.rows_where(F.col("unnamed_roles") > 0)
     facts.upsert(waiting.withColumns(filled | {"unnamed_roles": F.lit(0).cast(LONG)}))
     files.write_text(facts.spark, done, "")
 
@@ -70,5 +85,7 @@ def start_match_load(
 
 def loaded_scores(spark: SparkSession, model_dir: str) -> DataFrame:
     """The loaded matches by year and team name, each with the raw row that it came from."""
-    tables = model_tables(spark, model_dir) | {MATCHES: _facts(spark, model_dir)}
-    return named_scores(read_model(tables), "row_no")
+    model = read_model(model_tables(spark, model_dir))
+    # Naming reads the matches several times, and each read would pick their latest versions anew.
+    scores = materialize(_facts(spark, model_dir).read().select(*_SCORE_COLUMNS, "row_no"))
+    return named_scores(Model(lambda table: scores if table is MATCHES else model[table]), "row_no")

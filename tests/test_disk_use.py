@@ -14,6 +14,7 @@ from matchmart.plans.merge import merge_export_into_model
 from matchmart.schema import ROLES
 from matchmart.sources import upsert
 from matchmart.sources.tables import read_raw, replace_table
+from matchmart.streaming.match_load import _new_or_earlier
 from matchmart.views import named_scores
 from tests.samples import match, raw_row
 from tests.support import assert_same_rows, plan_of, rows_of, work_of, write_tables
@@ -104,3 +105,25 @@ def test_a_member_is_not_shuffled_once_per_side_or_role(spark, tmp_path, as_if_l
     members = offered(read_raw(spark, write_tables(tmp_path, raw_matches=export)))
     assert work_of(spark, members.collect)["shuffled"] <= 2 * MATCH_COUNT
     assert members.count() == MATCH_COUNT
+
+
+def test_a_batch_is_compared_with_known_matches_by_id_alone(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4000"})
+    ids = spark.range(MATCH_COUNT).toDF("match_id")
+    known = ids.where("match_id > 0").selectExpr("*", "nullif(match_id, 1) AS row_no")
+    facts = upsert.KeyedTable(spark, str(tmp_path / "facts"), known.schema, ["match_id"])
+    facts.overwrite(known)
+    batch = ids.selectExpr("*", "3L AS row_no", "'note' AS win_note")
+    kept = _new_or_earlier(replace_table(batch, str(tmp_path / "batch")), facts)
+    assert "SortMergeJoin" not in plan_of(kept)
+    assert sorted(row.match_id for row in kept.collect()) == [0, *range(4, MATCH_COUNT)]
+
+
+def test_a_few_current_rows_are_found_without_shuffling_the_rest(spark, tmp_path, as_if_large):
+    rows = spark.range(MATCH_COUNT).selectExpr("id", "id < 2 AS waiting")
+    table = upsert.KeyedTable(spark, str(tmp_path / "rows"), rows.schema, ["id"]).for_writing()
+    table.upsert(rows)
+    table.upsert(spark.range(1, 3).selectExpr("id", "id = 2 AS waiting"))
+    waiting = table.rows_where(F.col("waiting"))
+    assert work_of(spark, waiting.collect)["shuffled"] < 10
+    assert_same_rows(rows_of(waiting), [(0, True), (2, True)])
