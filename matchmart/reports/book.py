@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import inspect
 import json
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -38,12 +39,17 @@ REPORTS = {
 }
 CONTENTS_TABLE = "contents"
 
-_FROM_TEAM_EDITIONS = (
-    teams.underdog_winners,
-    teams.best_debuts,
-    teams.most_conceded,
-    teams.scoring_editions,
-)
+# The tables that several reports start from, and those reports.
+_STARTING_POINTS = {
+    teams.team_editions: (
+        teams.underdog_winners,
+        teams.best_debuts,
+        teams.most_conceded,
+        teams.scoring_editions,
+    ),
+    finals.final_appearances: (finals.unbeaten_finalists, finals.finalists_without_title),
+    editions.edition_scores: (editions.edition_goals, editions.draw_rate),
+}
 
 Selection = Sequence[str] | Mapping[str, Mapping[str, Any]]
 
@@ -64,6 +70,15 @@ def _parameters(selection: Selection | None) -> dict[str, dict[str, Any]]:
     return chosen
 
 
+def _shared_tables(model: Model, chosen: Mapping[str, Mapping[str, Any]]) -> Iterator[DataFrame]:
+    """The tables from which more than one chosen report starts, with the same parameters."""
+    for table, reports in _STARTING_POINTS.items():
+        _, *needed = inspect.signature(table).parameters
+        calls = (given for name, given in chosen.items() if REPORTS[name] in reports)
+        uses = Counter(tuple(given[name] for name in needed) for given in calls)
+        yield from (table(model, *arguments) for arguments, count in uses.items() if count > 1)
+
+
 def publish_reports(model: Model, folder: str, reports: Selection | None = None) -> DataFrame:
     """Write each report as a table of its own, and return the written table of contents.
 
@@ -80,12 +95,13 @@ def publish_reports(model: Model, folder: str, reports: Selection | None = None)
             F.count("*").alias("row_count"),
         )
 
-    # Spark recognises the cached plan inside every report that starts from it.
-    shared = teams.team_editions(model)
+    # Spark recognises a cached plan inside every report that starts from it.
+    shared = list(_shared_tables(model, chosen))
     try:
-        if sum(REPORTS[name] in _FROM_TEAM_EDITIONS for name in chosen) > 1:
-            shared.persist().count()
-        entries = map_concurrently(shared.sparkSession, publish, chosen)
+        for table in shared:
+            table.persist().count()
+        entries = map_concurrently(model.matches.sparkSession, publish, chosen)
     finally:
-        shared.unpersist()
+        for table in shared:
+            table.unpersist()
     return replace_table(union_all(entries.values()), table_path(folder, CONTENTS_TABLE))

@@ -20,16 +20,21 @@ def _per_edition(model: Model, matches: DataFrame, **measures: Column) -> DataFr
     )
 
 
-def edition_goals(model: Model, limit: int = 10) -> DataFrame:
-    """Which editions saw the most goals?"""
-    goals = F.sum(total_goals())
-    totals = _per_edition(
+def edition_scores(model: Model) -> DataFrame:
+    """Each edition's matches, goals and draws. Two reports start from these."""
+    return _per_edition(
         model,
         model.matches,
         match_count=F.count("*"),
-        total_goals=goals,
-        avg_goals=round_half_away(goals / F.count("*"), 2),
+        total_goals=F.sum(total_goals()),
+        draws=F.count_if(F.col("home_goals") == F.col("away_goals")),
     )
+
+
+def edition_goals(model: Model, limit: int = 10) -> DataFrame:
+    """Which editions saw the most goals?"""
+    average = round_half_away(F.col("total_goals") / F.col("match_count"), 2)
+    totals = edition_scores(model).drop("draws").withColumn("avg_goals", average)
     return top_k(totals, [F.desc("total_goals"), "edition_year"], limit)
 
 
@@ -38,14 +43,8 @@ def draw_rate(model: Model, limit: int = 10) -> DataFrame:
 
     A level score is a draw even if a shoot-out followed.
     """
-    draws = F.count_if(F.col("home_goals") == F.col("away_goals"))
-    totals = _per_edition(
-        model,
-        model.matches,
-        match_count=F.count("*"),
-        draws=draws,
-        draw_pct=round_half_away(draws / F.count("*") * 100, 1),
-    )
+    share = round_half_away(F.col("draws") / F.col("match_count") * 100, 1)
+    totals = edition_scores(model).drop("total_goals").withColumn("draw_pct", share)
     return top_k(totals, [F.desc("draw_pct"), "edition_year"], limit)
 
 

@@ -28,13 +28,20 @@ def winner_without_note() -> Column:
     return F.when(home_won, F.col("home_team_id")).otherwise(F.col("away_team_id"))
 
 
+def final_appearances(model: Model, stage: str = FINAL) -> DataFrame:
+    """Every final once for each of its teams. Both reports start from these."""
+    return appearances(matches_in_stages(model, [stage])).select(
+        "team_id", "match_id", "won", "lost", "win_note", winner_without_note().alias("winner_id")
+    )
+
+
 def unbeaten_finalists(model: Model, stage: str = FINAL) -> DataFrame:
     """Which finalists never lost a final?
 
     A final is a title if the team scored more or the note names it, and a loss if it scored fewer
     or there is a note that doesn't. One final can be both, or neither.
     """
-    finalists = lookup_all(appearances(matches_in_stages(model, [stage])), [report_names(model)])
+    finalists = lookup_all(final_appearances(model, stage), [report_names(model)])
     named = note_names("team")
     return (
         finalists.groupBy("team_id", "team")
@@ -55,11 +62,11 @@ def finalists_without_title(model: Model, stage: str = FINAL) -> DataFrame:
     The win note is ignored, and a level final goes to the away side.
     """
     untitled = (
-        appearances(matches_in_stages(model, [stage]))
+        final_appearances(model, stage)
         .groupBy("team_id")
         .agg(
             F.count("*").alias("finals"),
-            F.bool_or(F.col("team_id") == winner_without_note()).alias("has_title"),
+            F.bool_or(F.col("team_id") == F.col("winner_id")).alias("has_title"),
         )
         .where(~F.col("has_title"))
     )

@@ -15,8 +15,10 @@ import math
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -30,6 +32,8 @@ from matchmart.sources import files
 from matchmart.sources.tables import append_rows, read_or_empty, read_table, replace_table
 
 STEP = "step"
+# Beside the changes, the rows of the base count as this step.
+BASE_STEP = -1
 # Part of the layout: a table's readers and writers must agree on it.
 MERGED_STEPS = 16
 # A compaction gives a task no more rows than it can sort in memory.
@@ -91,7 +95,7 @@ class KeyedTable:
         base, changes = self._parts()
         if changes is None:
             return narrow_to(base, keys, self.key)
-        versions = changes.unionByName(base.withColumn(STEP, F.lit(-1)))
+        versions = changes.unionByName(base.withColumn(STEP, F.lit(BASE_STEP)))
         return self._latest(narrow_to(versions, keys, self.key))
 
     def rows_where(self, condition: Column) -> DataFrame:
@@ -150,7 +154,8 @@ class KeyedTable:
     def compact(self) -> int:
         """Fold the changes into the base, keeping every writer's columns. Returns their number.
 
-        The new base is sorted by key, so that looking up a few keys skips most of it.
+        The new base is sorted by key, so that looking up a few keys skips most of it. That sort
+        also brings the versions of a key together, so the replaced ones are dropped without a join.
         """
         self._finish_rewrite()
         if steps := self._committed_steps():
@@ -158,10 +163,12 @@ class KeyedTable:
             reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
             written = reader.parquet(self.path, *folders)
             extra = (column for column in written.schema if column.name not in self.schema.names)
-            rows = self.with_columns(*extra).read()
+            base, changes = self.with_columns(*extra)._parts()
+            versions = base.withColumn(STEP, F.lit(BASE_STEP)).unionByName(changes)
             tasks = math.ceil(written.count() / SORTED_ROWS_PER_TASK)
             ranges = [tasks, *self.key] if tasks > shuffle_partitions(self.spark) else self.key
-            self.rewrite(rows.repartitionByRange(*ranges).sortWithinPartitions(*self.key))
+            rows = self._without_replaced(versions.repartitionByRange(*ranges))
+            self.rewrite(rows.sortWithinPartitions(*self.key))
         return steps
 
     @property
@@ -210,3 +217,13 @@ class KeyedTable:
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self.key, [F.desc(STEP)]).drop(STEP)
+
+    def _without_replaced(self, versions: DataFrame) -> DataFrame:
+        """The rows of :meth:`read`: each key's latest change, and the base rows that have none.
+
+        A null key equals no other, so a change never replaces a base row that has one.
+        """
+        latest_first = Window.partitionBy(*self.key).orderBy(F.desc(STEP))
+        unchanged = reduce(or_, map(F.isnull, self.key), F.rank().over(latest_first) == 1)
+        stays = (F.row_number().over(latest_first) == 1) | ((F.col(STEP) == BASE_STEP) & unchanged)
+        return versions.withColumn("_stays", stays).where("_stays").drop("_stays", STEP)

@@ -132,8 +132,7 @@ def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def work_of(spark, action) -> dict[str, int]:
-    """How many rows Spark ``shuffled`` and ``written`` for an action."""
+def _stages_of(spark, action) -> list:
     context = spark.sparkContext._jsc.sc()
 
     def stages():
@@ -146,7 +145,17 @@ def work_of(spark, action) -> dict[str, int]:
 
     last_before = next((stage.stageId() for stage in stages()), -1)
     action()
-    new = list(takewhile(lambda stage: stage.stageId() > last_before, stages()))
+    return list(takewhile(lambda stage: stage.stageId() > last_before, stages()))
+
+
+def rows_read(spark, action) -> int:
+    """How many rows Spark's scans gave for an action."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def work_of(spark, action) -> dict[str, int]:
+    """How many rows Spark ``shuffled`` and ``written`` for an action."""
+    new = _stages_of(spark, action)
     return {
         "shuffled": sum(stage.shuffleWriteRecords() for stage in new),
         "written": sum(stage.outputRecords() for stage in new),
