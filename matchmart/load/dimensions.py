@@ -7,7 +7,6 @@ reduces the export to distinct values before its first shuffle, so a hot name co
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -96,6 +95,19 @@ OFFERED: dict[Table, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+def _member_sources(raw: DataFrame) -> dict[Table, DataFrame]:
+    """For each dimension, rows that offer the same members as the export.
+
+    Editions, stages, cities and stadiums depend only on which texts occur, so one pass collects
+    those for all four. Teams and officials also depend on where a name occurs first.
+    """
+    groups = [member_names(table) for table in (EDITIONS, STAGES, STADIUMS)]
+    names = [name for group in groups for name in group]
+    texts = raw.select(*(blank_to_null(name).alias(name) for name in names))
+    distinct = materialize(texts.groupingSets(groups, *names).count().select(*names))
+    return {table: raw if table in (TEAMS, OFFICIALS) else distinct for table in DIMENSIONS}
+
+
 class Extension(NamedTuple):
     """The members that an export adds to a dimension, and the names and ids of all that it has."""
 
@@ -133,7 +145,10 @@ def link_to_cities(stadiums: DataFrame, cities: DataFrame) -> DataFrame:
 
 def new_dimensions(raw: DataFrame) -> dict[Table, DataFrame]:
     """:func:`new_members` of all six dimensions, with the stadiums linked to their cities."""
-    members = map_concurrently(raw.sparkSession, partial(new_members, raw), DIMENSIONS)
+    sources = _member_sources(raw)
+    members = map_concurrently(
+        raw.sparkSession, lambda table: new_members(sources[table], table), DIMENSIONS
+    )
     return members | {STADIUMS: materialize(link_to_cities(members[STADIUMS], members[CITIES]))}
 
 
@@ -163,7 +178,10 @@ def extend_dimension(raw: DataFrame, model: Model, table: Table) -> Extension:
 
 def extend_dimensions(raw: DataFrame, model: Model) -> tuple[dict[Table, DataFrame], Model]:
     """What an export adds to all six dimensions, and the dimensions to resolve its names with."""
-    extended = map_concurrently(raw.sparkSession, partial(extend_dimension, raw, model), DIMENSIONS)
+    sources = _member_sources(raw)
+    extended = map_concurrently(
+        raw.sparkSession, lambda table: extend_dimension(sources[table], model, table), DIMENSIONS
+    )
     added = {table: extension.added for table, extension in extended.items()}
     added[STADIUMS] = materialize(link_to_cities(added[STADIUMS], extended[CITIES].named))
     return added, Model(lambda table: extended[table].named)

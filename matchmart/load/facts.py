@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.numbers import to_integer
-from matchmart.functions.text import official_name
+from matchmart.functions.text import is_filled, official_name
 from matchmart.load.clean import loadable_rows
 from matchmart.load.dimensions import VENUE_NAMES, member_names, venues
 from matchmart.model import Model
@@ -126,22 +126,25 @@ def match_facts(raw: DataFrame, dimensions: Model, stored: DataFrame | None = No
 
     seed, blocks = _seed_without_clashes(members), Blocks.sized_for("match_id", raw)
     codes = {column: _name_code(names, seed) for column, names in _NAMED_BY.items()}
-    only_empty = {role: F.when(F.col(role) == "", "") for role in ROLES}
-    texts = [name for names in _DESCRIBED_BY.values() for name in names if name not in ROLES]
-    coded_rows = rows.withColumns(codes | only_empty).drop(*texts)
-    firsts = blocks.deal_firsts(coded_rows, ["row_no", *coded_rows.drop("row_no").columns])
-    if stored is not None:
-        firsts = blocks.without(firsts, stored)
 
     def ids(table: Table) -> Roles:
         coded = members[table].select(_name_code(member_names(table), seed), table.key)
         return Roles(coded.toDF("key", "id"), MATCHES.columns_by_parent[table])
 
-    # Hot names are counted in the export itself, which needs only one conversion.
+    # Hot ids and names are counted in the export itself, which needs only one conversion.
     trimmed = {name: F.trim(name) for names in _NAMED_BY.values() for name in names}
-    named = raw.withColumns(trimmed | officials | {"match_id": to_integer("match_id")})
+    identified = raw.where(is_filled("match_id"))
+    named = identified.withColumns(trimmed | officials | {"match_id": to_integer("match_id")})
     roles = [*map(ids, _GROWING)]
-    found = blocks.lookup_by_role(firsts, roles, named.withColumns(codes), in_place=True)
+    hot_ids, hot_names = blocks.find_hot(named.withColumns(codes), roles)
+
+    only_empty = {role: F.when(F.col(role) == "", "") for role in ROLES}
+    texts = [name for names in _DESCRIBED_BY.values() for name in names if name not in ROLES]
+    coded_rows = rows.withColumns(codes | only_empty).drop(*texts)
+    firsts = blocks.deal_firsts(coded_rows, ["row_no", *coded_rows.drop("row_no").columns], hot_ids)
+    if stored is not None:
+        firsts = blocks.without(firsts, stored)
+    found = blocks.lookup_by_role(firsts, roles, firsts, hot_names)
     resolved = found.withColumns({column: F.col(column)["id"] for column in codes})
     return _fact_columns(lookup_all(resolved, lookups))
 

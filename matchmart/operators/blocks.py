@@ -14,7 +14,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchmart.operators.lookup import LargeLookup, find_hot_keys, fits_broadcast, lookup_all
+from matchmart.operators.lookup import (
+    PIECE,
+    HotKeys,
+    LargeLookup,
+    find_hot_keys,
+    fits_broadcast,
+    lookup_all,
+    with_salt,
+)
 from matchmart.operators.rows import first_per_key, union_all
 from matchmart.session import fit_one_task, task_count
 
@@ -22,6 +30,8 @@ BLOCK = "_block"
 BLOCK_BITS = 10
 # Spark searches a list from its start, so a block's long lists are cut into this many short ones.
 SLOTS = 31
+# What a role points to: the number of a table, and a key in it.
+_TARGET = ["table", "key"]
 
 
 def _slot(key: Column | str) -> Column:
@@ -62,6 +72,16 @@ class Roles(NamedTuple):
     columns: Sequence[str]
 
 
+def _mentions(rows: DataFrame, roles: Sequence[Roles], beside: Column | str) -> DataFrame:
+    """The target of every role that a row fills, beside one other value of the row."""
+    targets = (
+        F.struct(F.lit(number).alias("table"), F.col(column).alias("key"))
+        for number, each in enumerate(roles)
+        for column in each.columns
+    )
+    return rows.select(beside, F.inline(F.array(*targets))).where(F.isnotnull("key"))
+
+
 @dataclass(frozen=True)
 class Blocks:
     """One way of dealing out rows by an integer id. Dealt rows carry their ``BLOCK``."""
@@ -80,10 +100,20 @@ class Blocks:
     def deal(self, rows: DataFrame) -> DataFrame:
         return rows.select("*", self._block).repartition(self.tasks, BLOCK)
 
-    def deal_firsts(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    def find_hot(self, rows: DataFrame, roles: Sequence[Roles]) -> list[HotKeys]:
+        """The hot values for :meth:`deal_firsts` and for :meth:`lookup_by_role`, in one pass.
+
+        A row's id is counted once for each role that it fills.
+        """
+        return find_hot_keys(_mentions(rows, roles, self.id_column), [[self.id_column], _TARGET])
+
+    def deal_firsts(
+        self, rows: DataFrame, order: Sequence[Column | str], hot: HotKeys | None = None
+    ) -> DataFrame:
         """Deal out the first row of every id. A hot id loses its repeats before the shuffle."""
         key = [self.id_column]
-        [hot] = find_hot_keys(rows, [key])
+        if hot is None:
+            [hot] = find_hot_keys(rows, [key])
         if hot.pieces:
             firsts = first_per_key(rows.where(hot.is_hot()), key, order)
             rows = rows.where(~hot.is_hot()).unionByName(firsts)
@@ -113,32 +143,35 @@ class Blocks:
         )
 
     def lookup_by_role(
-        self, dealt: DataFrame, roles: Sequence[Roles], source: DataFrame, in_place: bool = False
+        self,
+        dealt: DataFrame,
+        roles: Sequence[Roles],
+        source: DataFrame,
+        hot: HotKeys | None = None,
     ) -> DataFrame:
         """Replace each role's key by a struct of its table's other columns, or null without a row.
 
         All tables have the same columns. Of several rows for a key, the greatest counts. The keys
         to fetch are read from ``source``: the rows before they were dealt, or more than those.
+        Unless the ``hot`` ones are given, it is read once more to count them.
 
-        With ``in_place`` they come from the dealt rows, and ``source`` only shows which are hot.
-        That saves a shuffle if the rows come from :meth:`deal_firsts` in an order over all their
-        columns. Spark can then drop none of them, and so reads the same shuffle twice.
+        The dealt rows can be their own source. That saves a shuffle if they come from
+        :meth:`deal_firsts` in an order over all their columns. Spark can then drop none of them,
+        and so reads the same shuffle twice.
         """
         table_of = {column: number for number, each in enumerate(roles) for column in each.columns}
-        keys = [
-            F.struct(F.lit(number).alias("table"), F.col(column).alias("key"))
-            for column, number in table_of.items()
-        ]
-
-        def mentions(rows: DataFrame, block: Column | str) -> DataFrame:
-            return rows.select(block, F.inline(F.array(*keys))).where(F.isnotnull("key"))
-
-        in_source = mentions(source, self._block)
-        wanted = (mentions(dealt, BLOCK) if in_place else in_source).distinct()
+        mentions = _mentions(source, roles, BLOCK if source is dealt else self._block)
+        wanted = mentions.distinct()
         members = union_all(
             each.table.withColumn("table", F.lit(number)) for number, each in enumerate(roles)
         )
-        found = lookup_all(wanted, [LargeLookup(members, ["table", "key"])], like=in_source)
+        if hot is None:
+            found = lookup_all(wanted, [LargeLookup(members, _TARGET)], like=mentions)
+        elif hot.pieces:
+            copies = LargeLookup(hot.copy(members), [*_TARGET, PIECE])
+            found = copies.join_to(hot.deal(with_salt(wanted)))
+        else:
+            found = LargeLookup(members, _TARGET).join_to(wanted)
 
         details = F.struct(*roles[0].table.columns[1:])
         entry = F.struct("key", details.alias("value"), _slot("key").alias("slot"))

@@ -88,6 +88,9 @@ class KeyedTable:
         base, changes = self._parts()
         if changes is None:
             return base
+        # A table that a stream began has all its rows in the changes until it is compacted.
+        if base.isEmpty():
+            return self._latest(changes)
         return without_keys(base, changes, self.key).unionByName(self._latest(changes))
 
     def rows_near(self, keys: DataFrame) -> DataFrame:

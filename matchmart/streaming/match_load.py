@@ -73,7 +73,7 @@ def start_match_load(
     tables, facts = tables_to_extend(spark, model_dir), _facts(spark, model_dir)
 
     def load_batch(rows: DataFrame, batch_id: int) -> None:
-        # The batch is read once per table, and as Parquet each read takes only its own columns.
+        # The batch is read several times, and as Parquet each read takes only its own columns.
         rows = materialize(rows)
         added, dimensions = extend_dimensions(rows, read_model(tables))
         append_members(added, tables)

@@ -3,12 +3,18 @@
 import pytest
 
 from matchmart import open_model
+from matchmart.load.dimensions import extend_dimensions, new_dimensions, new_members
+from matchmart.load.facts import match_facts
+from matchmart.model import Model
+from matchmart.operators.lookup import PIECE
 from matchmart.reports.book import REPORTS, publish_reports
+from matchmart.sources.tables import read_raw
 from matchmart.sources.upsert import KeyedTable
-from tests.samples import match
+from tests.samples import match, raw_row
 from tests.support import (
     assert_same_rows,
     columns_frame,
+    plan_of,
     records,
     rows_of,
     rows_read,
@@ -70,3 +76,52 @@ def test_reports_give_the_same_together_as_alone(spark, tmp_path, stage):
     for name, parameters in chosen.items():
         together = [tuple(row.values()) for row in records(folder, name)]
         assert_same_rows(together, rows_of(REPORTS[name](model, **parameters)))
+
+
+def test_six_dimensions_take_three_passes_over_an_export(spark, tmp_path):
+    folder = write_tables(tmp_path, raw_matches=[raw_row(each) for each in NUMBERS])
+    raw, model = read_raw(spark, folder), open_model(spark, folder)
+    assert rows_read(spark, lambda: new_dimensions(raw)) < 3.5 * ROWS
+    assert rows_read(spark, lambda: extend_dimensions(raw, model)) < 3.5 * ROWS
+
+
+def test_dimensions_get_the_same_members_together_as_alone(spark, tmp_path):
+    # Made-up rows with deliberately missing and garbled texts.
+    export = [
+        *[raw_row(1, edition_year=" 2002x", stage_name=None, stadium_name=None)] * 2,
+        raw_row(2, edition_year="n/a", stage_name=" ", stadium_name="Bowl", city_name=None),
+        raw_row(3, edition_year=None, stadium_name="", city_name=" Lonely "),
+        raw_row(4, edition_year="9" * 30, stage_name="\t", stadium_name=" Arena"),
+        raw_row(5, edition_year="2002"),
+        {"row_no": 6},
+    ]
+    raw = read_raw(spark, write_tables(tmp_path, raw_matches=export))
+    for table, together in new_dimensions(raw).items():
+        alone = new_members(raw, table)
+        assert_same_rows(rows_of(together.select(*alone.columns)), rows_of(alone))
+
+
+def test_hot_ids_and_names_are_counted_in_one_pass(spark, tmp_path, as_if_large):
+    raw = read_raw(spark, write_tables(tmp_path, raw_matches=[raw_row(each) for each in NUMBERS]))
+    dimensions = Model.of(new_dimensions(raw))
+    # The other two reads count the rows and load them.
+    assert rows_read(spark, lambda: match_facts(raw, dimensions).collect()) < 3.5 * ROWS
+
+
+def test_a_load_still_prunes_a_hot_id_and_spreads_a_hot_name(spark, tmp_path, as_if_large):
+    export = [raw_row(each, match_id=str(min(each, ROWS // 2))) for each in NUMBERS]
+    export += [raw_row(-1, match_id=None), raw_row(-2, match_id=" ")]
+    raw = read_raw(spark, write_tables(tmp_path, raw_matches=export))
+    facts = match_facts(raw, Model.of(new_dimensions(raw)))
+    assert "hashpartitioning(match_id" in plan_of(facts) and PIECE in plan_of(facts)
+    loaded = [(row.match_id, row.row_no, row.home_team_id) for row in facts.collect()]
+    assert_same_rows(loaded, [(each, each, 1) for each in NUMBERS[: ROWS // 2]])
+
+
+def test_changes_without_a_base_are_read_once(spark, tmp_path, as_if_large):
+    rows = spark.range(ROWS).selectExpr("nullif(id, 0) AS id", "0L AS value")
+    table = KeyedTable(spark, str(tmp_path / "rows"), rows.schema, ["id"]).for_writing()
+    table.upsert(rows)
+    table.upsert(columns_frame(spark, id=[None, 1, 1], value=[1, 1, 1]))
+    assert rows_read(spark, lambda: table.read().collect()) < 1.5 * ROWS
+    assert_same_rows(rows_of(table.read()), [(each or None, int(each < 2)) for each in range(ROWS)])
