rebuild_after_stop: keep the validated matches for the restart

Symptom: A stopped rebuild threw away the matches that it had just loaded and validated, so the restart loaded them from the export again.
Evidence: On 0.07 GB the restart read the export four more times and repeated the 126 MB shuffle of the match load, about a third of the job's CPU.
Fix: A rebuild with a run_id writes its validated matches beside the model and moves those files into the table at the end, so a restart only has the move left. If the move itself broke off, the matches are loaded again as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1404 -> 969 s, shuffle 3.60 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 7.94 -> 7.29 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 5509 -> 3884 s, shuffle 23.76 -> 15.13 GB, spill 0.78 -> 0.78 GB, read 47.73 -> 43.85 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1366 -> 950 s, shuffle 3.71 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 7.34 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -13,7 +13,13 @@ from matchmart.load.normalize import normalize
 from matchmart.model import Model
 from matchmart.quality.integrity import row_counts, validate
 from matchmart.scratch import cached, scratch_dir, scratch_scope
-from matchmart.sources.store import dimensions_of_run, write_dimensions, write_matches
+from matchmart.sources.store import (
+    dimensions_of_run,
+    stage_matches,
+    staged_matches,
+    write_dimensions,
+    write_matches,
+)
 from matchmart.sources.tables import read_raw, replace_table, table_path
 
 CONFLICTS_TABLE = "team_initials_conflicts"
@@ -38,20 +44,25 @@ def rebuild_model(
     The new model is validated before anything is written, so a refused load leaves the old one
     untouched. Teams with conflicting initials are listed beside it. A stop during the replacement
     leaves the folder marked as unfinished, and running the rebuild again repairs it. An attempt
-    with the same ``run_id`` is taken to have the same export, and keeps the written dimensions.
+    with the same ``run_id`` is taken to have the same export, and keeps the written dimensions
+    and the matches that were validated with them.
 
     ``progress`` is told when the ``"dimensions"`` and the ``"matches"`` have been written.
     """
     spark = raw.sparkSession
     with scratch_scope(spark, keep_on_failure=False):
         if dimensions := dimensions_of_run(spark, folder, run_id):
-            written = write_matches(match_facts(raw, dimensions), folder)
+            if (matches := staged_matches(spark, folder)) is None:
+                matches = match_facts(raw, dimensions)
+            written = write_matches(matches, folder)
         else:
             model = normalize(raw, strict=strict)
-            with cached(model.matches):
+            # The inner scope keeps the staged matches after a stop.
+            with cached(model.matches), scratch_scope(spark):
                 validate(model)
+                staged = None if run_id is None else stage_matches(model.matches, folder)
                 replace_table(conflicting_teams(model.teams), table_path(folder, CONFLICTS_TABLE))
-                write_dimensions(model, folder, run_id)
+                write_dimensions(model, folder, run_id, staged)
                 progress("dimensions")
                 written = write_matches(model.matches, folder)
     progress("matches")

@@ -31,6 +31,17 @@ def count_like(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.listStatus(path, matching))
 
 
+def move_like(spark: SparkSession, folder: str, pattern: str, target_folder: str) -> None:
+    """Move the files that match a glob pattern to another folder of the same file system."""
+    file_system, path = hadoop_path(spark, folder)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    for entry in file_system.listStatus(path, matching):
+        source = entry.getPath()
+        _, target = hadoop_path(spark, f"{target_folder}/{source.getName()}")
+        if not file_system.rename(source, target):
+            raise OSError(f"Could not move {source} to {target_folder}")
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = hadoop_path(spark, location)
     file_system.mkdirs(path)

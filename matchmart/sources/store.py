@@ -8,6 +8,7 @@ without the file holds a model from earlier loads, whose tables have their ``sto
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -15,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.model import Model
 from matchmart.schema import DIMENSIONS, MATCHES, TABLES, Table
+from matchmart.scratch import scratch_dir
 from matchmart.session import map_concurrently
 from matchmart.sources import files
-from matchmart.sources.tables import conform, table_path, working_copy
+from matchmart.sources.tables import conform, read_table, replace_table, table_path, working_copy
 from matchmart.sources.upsert import KeyedTable
 
 STATUS_FILE = "_model_status.json"
@@ -29,11 +31,15 @@ class UnfinishedModelError(RuntimeError):
 
 @dataclass(frozen=True)
 class Status:
-    """How the last write ended. An unfinished one names its run once the dimensions are written."""
+    """How the last write ended. An unfinished one names its run once the dimensions are written.
+
+    ``staged`` then names the folder beside the tables that has all of the run's matches, if any.
+    """
 
     finished: bool
     stored_names: bool = False
     run_id: str | None = None
+    staged: str | None = None
 
 
 def read_status(spark: SparkSession, folder: str) -> Status | None:
@@ -45,7 +51,8 @@ def read_status(spark: SparkSession, folder: str) -> Status | None:
     except json.JSONDecodeError:
         # Only a write that broke off leaves a status that can't be read.
         return Status(finished=False)
-    return Status(noted["finished"], noted.get("stored_names", False), noted.get("run_id"))
+    stored_names = noted.get("stored_names", False)
+    return Status(noted["finished"], stored_names, noted.get("run_id"), noted.get("staged"))
 
 
 def write_status(spark: SparkSession, folder: str, status: Status) -> None:
@@ -107,7 +114,16 @@ def tables_to_extend(spark: SparkSession, folder: str) -> dict[Table, KeyedTable
     return map_concurrently(spark, lambda table: tables[table].for_writing(), TABLES)
 
 
-def write_dimensions(model: Model, folder: str, run_id: str | None = None) -> None:
+def stage_matches(matches: DataFrame, folder: str) -> str:
+    """Write the next model's matches beside the present one, and return their folder's name."""
+    staged = scratch_dir(matches.sparkSession, "matches", folder)
+    replace_table(conform(matches, MATCHES), staged)
+    return posixpath.basename(staged)
+
+
+def write_dimensions(
+    model: Model, folder: str, run_id: str | None = None, staged: str | None = None
+) -> None:
     """Begin to replace the model in a folder, under the table names that it has."""
     spark = model.teams.sparkSession
     status = Status(finished=False, stored_names=_uses_stored_names(spark, folder))
@@ -116,7 +132,7 @@ def write_dimensions(model: Model, folder: str, run_id: str | None = None) -> No
     map_concurrently(
         spark, lambda table: tables[table].overwrite(conform(model[table], table)), DIMENSIONS
     )
-    write_status(spark, folder, replace(status, run_id=run_id))
+    write_status(spark, folder, replace(status, run_id=run_id, staged=staged))
 
 
 def dimensions_of_run(spark: SparkSession, folder: str, run_id: str | None) -> Model | None:
@@ -127,12 +143,33 @@ def dimensions_of_run(spark: SparkSession, folder: str, run_id: str | None) -> M
     return read_model(_tables(spark, folder, status.stored_names))
 
 
+def _staged_folder(spark: SparkSession, folder: str) -> str | None:
+    name = read_status(spark, folder).staged
+    return f"{folder}/{name}" if name and files.exists(spark, f"{folder}/{name}") else None
+
+
+def staged_matches(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The matches that belong to an unfinished model's dimensions, if they are still staged."""
+    staged = _staged_folder(spark, folder)
+    return read_table(spark, staged, MATCHES.schema) if staged else None
+
+
 def write_matches(matches: DataFrame, folder: str) -> Model:
-    """Complete what :func:`write_dimensions` began, and return the written model."""
-    spark = matches.sparkSession
-    stored_names = read_status(spark, folder).stored_names
-    _tables(spark, folder, stored_names)[MATCHES].overwrite(conform(matches, MATCHES))
-    write_status(spark, folder, Status(finished=True, stored_names=stored_names))
+    """Complete what :func:`write_dimensions` began, and return the written model.
+
+    If the matches are staged, their files become those of the table and nothing is written again.
+    """
+    spark, rows = matches.sparkSession, conform(matches, MATCHES)
+    status = read_status(spark, folder)
+    table = _tables(spark, folder, status.stored_names)[MATCHES]
+    if staged := _staged_folder(spark, folder):
+        # A stop during the move leaves only some of the files staged, which no restart may use.
+        write_status(spark, folder, replace(status, staged=None))
+        table.overwrite(rows.limit(0))
+        files.move_like(spark, staged, "*.parquet", table.path)
+    else:
+        table.overwrite(rows)
+    write_status(spark, folder, Status(finished=True, stored_names=status.stored_names))
     return open_model(spark, folder)
 
 

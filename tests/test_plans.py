@@ -13,10 +13,20 @@ from matchmart.plans.team_merge import merge_team_spellings
 from matchmart.quality.integrity import IntegrityError, validate
 from matchmart.quality.jobs import quarantine_raw_rows
 from matchmart.schema import FEED_SCHEMA, MATCHES, RAW_SCHEMA, TABLES
+from matchmart.sources import files
 from matchmart.sources.store import UnfinishedModelError
 from matchmart.sources.tables import read_raw
 from tests.samples import NOON, match, message, raw_row
-from tests.support import assert_same_rows, frame, model_of, records, rows_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    model_of,
+    records,
+    rows_of,
+    rows_read,
+    work_of,
+    write_tables,
+)
 
 STORED = {
     "stored_matches": [match(1, 40, 7, (2, 2), stadium_id=3)],
@@ -71,6 +81,53 @@ def test_a_stopped_rebuild_is_marked_and_repaired(
     assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == scratch_before
 
 
+def stopped_rebuild(spark, tmp_path, export):
+    folder = write_tables(tmp_path, raw_matches=export, **STORED)
+    raw = read_raw(spark, folder)
+    with pytest.raises(InterruptedError):
+        rebuild.rebuild_model(raw, folder, run_id="monday", progress=stop_after_dimensions)
+    return lambda: rebuild.rebuild_model(raw, folder, run_id="monday")
+
+
+def stored_match_ids(folder):
+    return sorted(row["match_id"] for row in records(folder, MATCHES.stored_name))
+
+
+@pytest.mark.parametrize(
+    "export, ids",
+    [([raw_row(2), raw_row(2), raw_row(3), raw_row(4, match_id=None)], [2, 3]), ([], [])],
+)
+def test_a_restart_does_not_load_the_matches_again(spark, tmp_path, export, ids):
+    restart = stopped_rebuild(spark, tmp_path, export)
+    assert stored_match_ids(tmp_path) == [1]
+    assert rows_read(spark, restart) == 0
+    assert stored_match_ids(tmp_path) == ids
+
+
+def test_a_restart_does_not_trust_matches_that_were_half_moved(spark, tmp_path, monkeypatch):
+    move = files.move_like
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    restart = stopped_rebuild(spark, tmp_path, [raw_row(2), raw_row(3)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move_like", move_and_stop)
+        restart()
+    with pytest.raises(UnfinishedModelError):
+        open_model(spark, str(tmp_path))
+    restart()
+    assert stored_match_ids(tmp_path) == [2, 3]
+
+
+def test_a_resumable_rebuild_writes_its_matches_once_and_leaves_no_copy(spark, tmp_path):
+    folder = write_tables(tmp_path, raw_matches=[raw_row(each) for each in range(500)])
+    work = work_of(spark, lambda: rebuild.rebuild_match_model(spark, folder, folder, run_id="one"))
+    assert work["written"] < 750 and not list(tmp_path.glob("matchmart-*"))
+    assert stored_match_ids(tmp_path) == list(range(500))
+
+
 def test_conflicting_initials_are_reported_or_refused(spark, tmp_path):
     data_dir, folder = write_tables(tmp_path / "in", raw_matches=CONFLICTING), str(tmp_path / "out")
     rebuild.rebuild_match_model(spark, data_dir, folder)
